@@ -1,0 +1,139 @@
+"""Folders of workbooks and receipt PDFs, decoded on the executors into cell rows and positioned words.
+
+The two built-in decoders cover what tills write: .xlsx sheets, and PDFs that print plain text in a standard font.
+For legacy .xls files or embedded fonts, pass a decoder built on a full library under that extension.
+"""
+
+import io
+import re
+import zipfile
+import zlib
+from collections.abc import Callable, Iterator, Mapping
+from datetime import datetime, timedelta
+from functools import reduce
+from xml.etree import ElementTree
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from bistrolake.functions.text import captured
+
+# Takes a file's bytes and returns {"rows": [{row_no, cells}]} or {"words": [{page_no, x0, y0, word}]}, or raises.
+Decoder = Callable[[bytes], dict[str, list[dict]]]
+
+_DECODED = """venue_id bigint, file_name string, extension string, error string,
+    rows array<struct<row_no: int, cells: array<string>>>,
+    words array<struct<page_no: int, x0: double, y0: double, word: string>>"""
+
+# Spreadsheets store a date as days since this one, marked only by one of these built-in number formats or a custom one.
+_DAY_ZERO = datetime(1899, 12, 30)
+_DATE_FORMATS = {"14": "d", "15": "d", "16": "d", "17": "d", "22": "d", "20": "h", "21": "h", "46": "h"}
+
+# The width of a character of the tills' fixed-width font, as a share of its size.
+_CHARACTER_WIDTH = 0.6
+_PDF_TEXT = re.compile(rb"(?P<begin>BT\b)|(?P<numbers>(?:[-\d.]+\s+)+)(?P<move>T[fdDm])|\((?P<text>(?:\\.|[^\\)])*)\)")
+
+
+def decode_xlsx(content: bytes) -> dict[str, list[dict]]:
+    """The first sheet as text cells; dates and times are written out in ISO form."""
+    book = zipfile.ZipFile(io.BytesIO(content))
+
+    def part(name: str, path: str) -> list[ElementTree.Element]:
+        return ElementTree.fromstring(book.read(name)).findall(path) if name in book.namelist() else []
+
+    shared = ["".join(item.itertext()) for item in part("xl/sharedStrings.xml", "{*}si")]
+    custom = {style.get("numFmtId"): style.get("formatCode") for style in part("xl/styles.xml", "{*}numFmts/*")}
+    codes = [(_DATE_FORMATS | custom).get(style.get("numFmtId"), "") for style in part("xl/styles.xml", "{*}cellXfs/*")]
+    letters = {str(index): set(re.sub(r'"[^"]*"|\[[^\]]{2,}\]', "", code).lower()) for index, code in enumerate(codes)}
+
+    def text(cell: ElementTree.Element) -> str | None:
+        value, kind, shown = cell.findtext("{*}v"), cell.get("t", "n"), letters.get(cell.get("s"), set())
+        if kind == "inlineStr":
+            return "".join(cell.itertext())
+        if value and kind == "s":
+            return shared[int(value)]
+        if value and kind == "n" and shown & set("dyh"):
+            seconds = round(float(value) * 86_400)
+            clock = f"{seconds // 3600:02}:{seconds // 60 % 60:02}:{seconds % 60:02}"
+            return str(_DAY_ZERO + timedelta(seconds=seconds)) if shown & set("dy") else clock
+        return value
+
+    def column(cell: ElementTree.Element) -> int:
+        return reduce(lambda number, letter: 26 * number + ord(letter) - 64, cell.get("r").rstrip("0123456789"), 0)
+
+    rows = []
+    for row in ElementTree.fromstring(book.read("xl/worksheets/sheet1.xml")).findall("{*}sheetData/*"):
+        cells = {column(cell): text(cell) for cell in row.findall("{*}c")}
+        filled = [cells.get(number + 1) for number in range(max(cells, default=0))]
+        rows.append({"row_no": int(row.get("r")) - 1, "cells": filled})
+    return {"rows": rows}
+
+
+def _page_words(stream: bytes, page_no: int, height: float) -> Iterator[dict]:
+    x = y = size = advance = 0.0
+    for token in _PDF_TEXT.finditer(stream):
+        numbers = [float(number) for number in (token["numbers"] or b"").split()]
+        if token["move"] == b"Tf":
+            size = numbers[-1]
+        elif token["move"] in (b"Td", b"TD"):
+            x, y, advance = x + numbers[-2], y + numbers[-1], 0.0
+        elif token["text"] is None:
+            x, y, advance = *(numbers[-2:] or (0.0, 0.0)), 0.0
+        else:
+            unescaped = re.sub(rb"\\([0-7]{3})|\\(.)", lambda m: m[2] or bytes([int(m[1], 8)]), token["text"])
+            shown, width = unescaped.decode("cp1252"), size * _CHARACTER_WIDTH
+            for word in re.finditer("[^ ]+", shown):
+                yield {"page_no": page_no, "x0": x + advance + word.start() * width, "y0": height - y, "word": word[0]}
+            advance += len(shown) * width
+
+
+def decode_pdf(content: bytes) -> dict[str, list[dict]]:
+    """The words of every page, numbered from 1, with y0 growing downwards."""
+    if not content.startswith(b"%PDF-") or not content.rstrip().endswith(b"%%EOF"):
+        raise ValueError("not a complete PDF")
+    objects = dict(re.findall(rb"(\d+) 0 obj(.*?)endobj", content, re.DOTALL))
+    pages = [body for body in objects.values() if re.search(rb"/Type\s*/Page\b", body)]
+    if not pages or b"/Type0" in content or b"/Encrypt" in content:
+        raise ValueError("this PDF needs a full decoder")
+    words = []
+    for page_no, page in enumerate(pages, 1):
+        height = float(re.search(rb"/MediaBox\s*\[[^\]]*?([\d.]+)\s*\]", page + content)[1])
+        contents = objects[re.search(rb"/Contents\s*(\d+)", page)[1]]
+        described, stream = re.match(rb"(.*?)stream\r?\n(.*)endstream", contents, re.DOTALL).groups()
+        words += _page_words(zlib.decompress(stream) if b"/FlateDecode" in described else stream, page_no, height)
+    return {"words": words}
+
+
+DECODERS: Mapping[str, Decoder] = {"xlsx": decode_xlsx, "xls": decode_xlsx, "pdf": decode_pdf}
+
+
+def decode_folder(spark: SparkSession, folder: str, decoders: Mapping[str, Decoder] = DECODERS) -> DataFrame:
+    """One row per file below ``<folder>/venue_id=<id>/``, with its rows or words, or the ``error`` that it caused.
+
+    Lock files and unknown extensions are passed over. Some tills name a modern workbook .xls, so that is tried too.
+    """
+
+    def decode(extension: str, content: bytes) -> dict:
+        try:
+            return {"error": None, "rows": None, "words": None} | decoders[extension](content)
+        except Exception as error:
+            return {"error": f"{type(error).__name__}: {error}", "rows": None, "words": None}
+
+    def decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            decoded = pd.DataFrame(map(decode, batch["extension"], batch["content"]), batch.index)
+            yield batch.drop(columns="content").join(decoded)
+
+    located = r"/venue_id=(\d+)/(.*\.([^./]+))\z"
+    return (
+        spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
+        .select(
+            captured("path", located, 1).cast("bigint").alias("venue_id"),
+            captured("path", located, 2).alias("file_name"),
+            F.lower(captured("path", located, 3)).alias("extension"),
+            "content",
+        )
+        .where(F.col("extension").isin(*decoders) & ~F.col("file_name").rlike(r"(\A|/)~\$"))
+        .mapInPandas(decode_batches, _DECODED)
+    )
