@@ -1,0 +1,39 @@
+"""From the files that venues upload to the two tables that the workbook and receipt jobs read."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+
+from bistrolake.operators.ordered import number_rows
+from bistrolake.registry import job
+from bistrolake.sources.binary_files import DECODERS, Decoder, decode_folder
+from bistrolake.storage.lake import Lake
+from bistrolake.storage.scratch import materialize
+
+FILE = ["venue_id", "file_name"]
+
+
+@job
+def binary_source_decoding(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, decoders: Mapping[str, Decoder] = DECODERS
+) -> DataFrame:
+    """Decode the workbooks and receipt PDFs under ``data_dir``, and say what each file held.
+
+    ``<output_dir>/decoded`` can then serve as the data folder of the workbook and receipt jobs. A corrupt file goes
+    to ``errors/binary_files`` and does not affect the others.
+    """
+    decoded = materialize(decode_folder(spark, data_dir, decoders))
+    pdfs = decoded.where("extension = 'pdf'")
+    receipt_ids = number_rows(pdfs.select(*FILE), [], FILE, "receipt_id", "bigint")
+    Lake(spark, output_dir).write_all(
+        {
+            "decoded/sheet_rows.parquet": decoded.selectExpr("venue_id", "file_name AS source_file", "inline(rows)"),
+            "decoded/receipt_pdfs.parquet": pdfs.join(receipt_ids, FILE).selectExpr(
+                "receipt_id", "venue_id", "file_name AS pdf_name", "words"
+            ),
+            "errors/binary_files": decoded.where("error IS NOT NULL").select(*FILE, "error"),
+        }
+    )
+    return decoded.selectExpr(
+        *FILE, "extension", "error IS NULL AS is_decoded", "size(rows) AS row_count", "size(words) AS word_count", "error"
+    )
