@@ -28,8 +28,9 @@ def _fields(record: Column, delimiter: Column) -> Column:
     written = F.regexp_extract_all(F.concat(delimiter, record), F.format_string(f"[%1$s]({_FIELD})", delimiter))
 
     def unquote(field: Column) -> Column:
-        inner = F.regexp_replace(field, r'\A"((?:[^"]++|"")*+)"?', "$1")
-        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+        inside, after = (F.regexp_extract(field, r'(?s)"((?:[^"]++|"")*+)"?(.*)', group) for group in (1, 2))
+        unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+        return F.when(field.startswith('"'), unquoted).otherwise(field)
 
     return F.transform(written, unquote)
 

@@ -6,14 +6,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
 def cents(amount: Column | str) -> Column:
     """An amount as a whole number of cents, whose sums and comparisons are exact."""
-    return F.rint(F.try_multiply(amount, F.lit(100.0)))
+    return F.rint(_column(amount) * 100)
 
 
 def percent(part: Column | str, whole: Column | str) -> Column:
     """100 times ``part`` over ``whole``; null when ``whole`` is 0."""
-    return F.try_divide(F.try_multiply(part, F.lit(100.0)), whole)
+    return F.try_divide(100.0 * _column(part), whole)
 
 
 def clip(value: Column, low: float, high: float) -> Column:

@@ -11,6 +11,7 @@ from bistrolake.operators.association import rank_correlation
 from bistrolake.operators.metrics import forecast_errors
 from bistrolake.operators.ordered import top_k
 from bistrolake.operators.reshape import melt
+from bistrolake.operators.skew import look_up
 from bistrolake.operators.splits import require_train_before_test
 from bistrolake.plans.article_panel import PANEL_KEY, with_memory, zero_filled_panel
 from bistrolake.plans.periods import PERIOD_DRIVERS, WEEK_DAYS, period_drivers
@@ -67,7 +68,7 @@ def article_sales_model(spark: SparkSession, data_dir: str, output_dir: str | No
         "reports/article_errors": forecast_errors(long, [*VENUE_ARTICLE, "forecast"], REPORTED_METRICS),
     }
     volumes = tested.groupBy(*VENUE_ARTICLE).agg(F.avg("actual").alias("volume"))
-    effects = model.levels.of_target("effect").join(volumes, VENUE_ARTICLE)
+    effects = model.levels.table.withColumnRenamed("units_per_day_level", "effect").join(volumes, VENUE_ARTICLE)
     in_parallel(
         spark,
         [
@@ -112,7 +113,7 @@ def article_sales_outlook(
     )
     weeks = (
         remembered.where("period_index = period_count")
-        .join(expected_drivers, VENUE)
+        .transform(look_up, expected_drivers, VENUE)
         .withColumn("weeks_ahead", F.explode(F.sequence(F.lit(1), F.lit(weeks_ahead))))
         .withColumns({name: F.expr(f"IF(weeks_ahead = 1, {name}, mean_pace)") for name in PACE_MEMORY})
     )

@@ -2,8 +2,9 @@
 
 from collections.abc import Mapping
 from functools import partial
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bistrolake import settings
@@ -20,9 +21,9 @@ from bistrolake.models.daily_forecast import (
     sales_series,
     with_known_inputs,
 )
-from bistrolake.models.pooled import PooledModel
+from bistrolake.models.pooled import ModelSpec, PooledModel, with_prediction
 from bistrolake.operators.reshape import small_table
-from bistrolake.plans.daily import SERVICE_DAYS
+from bistrolake.operators.skew import spread_by
 from bistrolake.plans.daily_features import with_memory, with_weather_flags
 from bistrolake.plans.weather import WEATHER_MEASURES, clean_weather, with_weather_outlook
 from bistrolake.registry import job
@@ -39,6 +40,8 @@ ALL_MODELS = (*NEXT_DAY_MODELS, REVENUE_LONG_RANGE, TICKET_LONG_RANGE)
 MEMORY_REACH_DAYS = 3
 DAYS_AHEAD = 30
 
+TARGET_DAY = ["venue_id", "target_date"]
+EVENT_INPUTS = ["has_event", "event_intensity"]
 OVERRIDABLE = {name: "double" for name in WEATHER_MEASURES} | {"has_event": "boolean", "event_intensity": "int"}
 WEATHER_SCENARIOS = {"unchanged": {}, "rain": {"precipitation_mm": 10}, "heat": {"temperature_max": 35}}
 
@@ -62,22 +65,30 @@ _WARNINGS = """array_compact(array(
 
 def _saved_models(tables: Tables, lake: Lake) -> list[PooledModel]:
     untrained = {model.target for model in ALL_MODELS if not PooledModel.is_saved(lake.spark, model.path(lake))}
-    history = materialize(daily_history(tables, *sorted(untrained))) if untrained else None
+    history = daily_history(tables, *sorted(untrained)) if untrained else None
     return in_parallel(lake.spark, [partial(model.saved, lake, history) for model in ALL_MODELS])
 
 
-def _override(days: DataFrame, overrides: DataFrame, columns: list[str], **also: str) -> DataFrame:
-    """Replace ``columns`` on the listed (venue_id, target_date). Half an override would mix sources and is refused."""
-    key = [*VENUE, "target_date"]
-    if missing := [name for name in key + columns if name not in overrides.columns]:
+def _require_complete(overrides: DataFrame | None, columns: list[str]) -> None:
+    """Half an override would mix sources in one row, and is usually a mistake."""
+    if overrides is None:
+        return
+    needed = TARGET_DAY + columns
+    if missing := [name for name in needed if name not in overrides.columns]:
         raise InvalidInputError(f"the overrides lack {missing}")
-    faults = overrides.groupBy(*key).agg(F.expr(f"count(*) > 1 OR count({', '.join(key + columns)}) = 0 AS is_faulty"))
+    faults = overrides.groupBy(*TARGET_DAY).agg(F.expr(f"count(*) > 1 OR count({', '.join(needed)}) = 0 AS is_faulty"))
     if not faults.where("is_faulty").isEmpty():
         raise InvalidInputError(f"each overridden date needs exactly one row with all of {columns}")
+
+
+def _override(days: DataFrame, overrides: DataFrame | None, columns: list[str], **also: str) -> DataFrame:
+    """Replace ``columns`` on the listed days, and set the constants in ``also`` there."""
+    if overrides is None:
+        return days
     values = [F.col(name).cast(OVERRIDABLE[name]).alias(name) for name in columns]
     given = F.struct(*values, *[F.lit(value).alias(name) for name, value in also.items()])
     return (
-        days.join(overrides.select(*key, given.alias("given")), key, "left")
+        days.join(overrides.select(*TARGET_DAY, given.alias("given")), TARGET_DAY, "left")
         .withColumns({name: F.coalesce(f"given.{name}", name) for name in (*columns, *also)})
         .drop("given")
     )
@@ -108,11 +119,8 @@ def scoring_inputs(
     )
     days = with_weather_outlook(materialize(days), clean_weather(tables["weather_days"]), tables["text_files"])
     days = with_known_inputs(days, tables)
-    if weather_overrides is not None:
-        days = _override(days, weather_overrides, WEATHER_MEASURES, weather_source="override")
-    if event_overrides is not None:
-        days = _override(days, event_overrides, ["has_event", "event_intensity"])
-    return with_weather_flags(days)
+    days = _override(days, weather_overrides, WEATHER_MEASURES, weather_source="override")
+    return with_weather_flags(_override(days, event_overrides, EVENT_INPUTS))
 
 
 @job
@@ -129,6 +137,8 @@ def daily_forecast_scoring(
     The models saved in ``output_dir`` are used; missing ones are trained first. Overrides are keyed by venue_id and
     target_date, and give either all seven weather measures, or has_event and event_intensity.
     """
+    _require_complete(weather_overrides, WEATHER_MEASURES)
+    _require_complete(event_overrides, EVENT_INPUTS)
     tables, lake = Tables(spark, data_dir), Lake(spark, output_dir)
     days, (revenue_near, ticket_near, revenue_far, ticket_far) = in_parallel(
         spark,
@@ -171,7 +181,7 @@ def forecast_weather_scenarios(
     if unknown := [name for name in changed if name not in OVERRIDABLE]:
         raise InvalidInputError(f"a scenario can set {list(OVERRIDABLE)}, but not {unknown}")
     lake = Lake(spark, output_dir)
-    history = materialize(daily_history(Tables(spark, data_dir), *MEMORY))
+    history = daily_history(Tables(spark, data_dir), *MEMORY)
     revenue, ticket = in_parallel(spark, [partial(model.saved, lake, history) for model in NEXT_DAY_MODELS])
     fields = "".join(f", {name}: {OVERRIDABLE[name]}" for name in changed)
     cases = [{"name": name, **overrides} for name, overrides in scenarios.items()]
@@ -194,18 +204,29 @@ def forecast_weather_scenarios(
     )
 
 
-def shuffled_copies(days: DataFrame, features: list[str], repeats: int, seed: int) -> DataFrame:
-    """One copy of the days per ``feature`` and ``repeat``, with only that feature reordered within each venue."""
-    draw = F.xxhash64(F.lit(seed), "repeat", *VENUE_DAY)
-    lottery = Window.partitionBy(*VENUE, "repeat").orderBy(draw, "service_date")
-    donors = days.withColumn("repeat", F.explode(F.sequence(F.lit(1), F.lit(repeats)))).select(
-        *VENUE, "repeat", (F.row_number().over(lottery) - 1).alias("place"), F.struct(*features).alias("donor")
-    )
+def shuffled_copies(prepared: DataFrame, spec: ModelSpec, features: list[str], repeats: int, seed: int) -> DataFrame:
+    """One copy of the prepared days per ``feature`` and ``repeat``, with only that feature reordered in each venue.
+
+    A venue's days are all prepared alike, so swapping a feature is swapping its stretch of the ``inputs`` array.
+    """
+    widths = {name: len(inputs) for name, inputs in spec.inputs().items()}
+    starts = dict(zip(widths, accumulate(widths.values(), initial=1)))
+    stretches = [{"feature": name, "start": starts[name], "width": widths[name]} for name in features]
+    swapped = """concat(slice(inputs, 1, start - 1), slice(donated, start, width),
+        slice(inputs, start + width, size(inputs))) AS inputs"""
+    deal, draw = [*VENUE, "repeat"], F.xxhash64(F.lit(seed), "repeat", *VENUE_DAY)
+    days = materialize(prepared.select(*VENUE_DAY, "actual", "level", "size", "inputs"))
+    copies = spread_by(days.withColumn("repeat", F.explode(F.sequence(F.lit(1), F.lit(repeats)))), deal)
+
+    def place(*order: Column | str) -> Column:
+        return F.row_number().over(Window.partitionBy(*deal).orderBy(*order)).alias("place")
+
+    donors = copies.select(*deal, place(draw, "service_date"), F.col("inputs").alias("donated"))
     return (
-        donors.join(days.withColumn("place", SERVICE_DAYS.position()), [*VENUE, "place"], "left")
-        .withColumn("feature", F.explode(constant(features, "array<string>")))
-        .withColumns({name: F.expr(f"IF(feature = '{name}', donor.{name}, {name})") for name in features})
-        .drop("donor", "place")
+        spread_by(copies.select("*", place("service_date")), [*deal, "place"])
+        .join(donors.hint("shuffle_hash"), [*deal, "place"])
+        .select("*", F.inline(constant(stretches, "array<struct<feature: string, start: int, width: int>>")))
+        .selectExpr(*VENUE_DAY, "feature", "repeat", "actual", "level", "size", swapped)
     )
 
 
@@ -217,8 +238,9 @@ def revenue_permutation_importance(
     days = REVENUE_NEXT_DAY.split(daily_history(Tables(spark, data_dir), "revenue"))
     model, test = REVENUE_NEXT_DAY.fit(days), days.where("is_test")
     mae = F.expr("avg(abs(predicted - actual)) AS mae")
+    shuffled = shuffled_copies(model.levels.apply(test), model.levels.spec, SHUFFLED_INPUTS, repeats, seed)
     per_feature = (
-        model.predict(shuffled_copies(test, SHUFFLED_INPUTS, repeats, seed))
+        with_prediction(shuffled, model.regressor, "predicted")
         .groupBy("feature", "repeat")
         .agg(mae)
         .groupBy("feature")

@@ -11,6 +11,7 @@ from bistrolake.functions.text import constant
 from bistrolake.operators.ordered import running_totals
 from bistrolake.operators.quantiles import exact_quantiles, value_counts
 from bistrolake.operators.reshape import melt
+from bistrolake.operators.skew import spread_by
 from bistrolake.storage.scratch import materialize
 
 # Candidate transformations of a positive variable x, in order of preference.
@@ -57,7 +58,7 @@ def correlation_matrix(frame: DataFrame, keys: Sequence[str], columns: Sequence[
     defined = (F.count("x") >= min_rows) & varies("x") & varies("y")
     return (
         frame.select(*keys, F.array(*[F.col(name).cast("double") for name in names]).alias("row"))
-        .repartition(*keys)
+        .transform(spread_by, keys)
         .select(*keys, "row", F.inline(pairs))
         .selectExpr(*pair, "IF(row[b] IS NULL, NULL, row[a]) AS x", "IF(row[a] IS NULL, NULL, row[b]) AS y")
         .withColumns({"x_rank": F.when(F.isnotnull("x"), average_rank(pair, "x"))})
@@ -88,7 +89,9 @@ def panel_correlation(frame: DataFrame, keys: Sequence[str], entity: str, x: str
     within = moments.groupBy(*keys).agg(
         F.expr("try_divide(sum(n * xy), sqrt(sum(n * xx) * sum(n * yy))) AS within_correlation")
     )
-    pooled = paired.groupBy(*keys).agg(F.count("_x").alias("row_count"), pearson("_x", "_y").alias("pooled_correlation"))
+    pooled = paired.groupBy(*keys).agg(
+        F.count("_x").alias("row_count"), pearson("_x", "_y").alias("pooled_correlation")
+    )
     return pooled.join(within, list(keys))
 
 
@@ -97,21 +100,29 @@ def best_transform(frame: DataFrame, keys: Sequence[str], columns: Sequence[str]
 
     The column is standardised and shifted just above zero first, so that every candidate is defined.
     """
-    group = [*keys, "variable_name"]
-    whole = Window.partitionBy(*group)
-    mean, deviation = F.avg("value").over(whole), F.stddev_pop("value").over(whole)
-    lowest = F.try_divide(F.min("value").over(whole) - mean, deviation)
-    strengths = F.array(*[F.abs(pearson(name, target)) for name in TRANSFORMS])
+    group, value = [*keys, "variable_name"], F.col("value")
+    statistics = (F.avg, F.stddev_pop, F.min, F.max)
+    mean, deviation, lowest, highest = (statistic(value).over(Window.partitionBy(*group)) for statistic in statistics)
+    values = melt({name: F.col(name).cast("double") for name in columns}, "variable_name", "value")
+    first_best = "int(array_position(transform(strengths, r -> r >= array_max(strengths) - 1e-9), true))"
     return (
-        frame.select(*keys, target, melt({name: F.col(name).cast("double") for name in columns}, "variable_name", "value"))
+        frame.select(*keys, target, values)
         .where("value IS NOT NULL")
-        .withColumn("x", F.try_divide(F.col("value") - mean, deviation) + 1.0001 * F.abs(lowest))
-        .withColumn("is_inner", (F.col("value") > F.min("value").over(whole)) & (F.col("value") < F.max("value").over(whole)))
+        .withColumns(
+            {
+                "x": F.try_divide(value - mean, deviation) + 1.0001 * F.try_divide(F.abs(lowest - mean), deviation),
+                "is_inner": (value > lowest) & (value < highest),
+            }
+        )
         .withColumns({name: F.expr(formula) for name, formula in TRANSFORMS.items()})
         .groupBy(*group)
-        .agg(F.count("*").alias("row_count"), strengths.alias("strengths"), F.bool_or("is_inner").alias("has_three_values"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.array(*[F.abs(pearson(name, target)) for name in TRANSFORMS]).alias("strengths"),
+            F.bool_or("is_inner").alias("has_three_values"),
+        )
         .where("has_three_values AND strengths[0] IS NOT NULL")
-        .withColumn("best", F.expr("array_position(transform(strengths, r -> r >= array_max(strengths) - 1e-9), true)").cast("int"))
+        .withColumn("best", F.expr(first_best))
         .select(
             *group,
             "row_count",
@@ -124,8 +135,8 @@ def best_transform(frame: DataFrame, keys: Sequence[str], columns: Sequence[str]
 
 def _contingency_cells(frame: DataFrame, categorical: Sequence[str], numeric: Sequence[str], target: str) -> DataFrame:
     """Rows per variable, category and class; a number's category is its bin between the distinct quintiles."""
-    values = {name: F.expr(f"named_struct('text', CAST({name} AS string), 'number', double(NULL))") for name in categorical}
-    values |= {name: F.expr(f"named_struct('text', string(NULL), 'number', CAST({name} AS double))") for name in numeric}
+    values = {name: F.expr(f"struct(string({name}) AS text, double(NULL) AS number)") for name in categorical}
+    values |= {name: F.expr(f"struct(string(NULL) AS text, double({name}) AS number)") for name in numeric}
     counts = materialize(
         frame.select(F.col(target).alias("class"), melt(values, "variable_name", "value"))
         .groupBy("variable_name", "value.text", "value.number", "class")
@@ -172,7 +183,8 @@ def cramers_v(frame: DataFrame, categorical: Sequence[str], numeric: Sequence[st
             F.expr("sum(pow(greatest(gap - 0.5, 0), 2) / expected) AS corrected"),
         )
         .withColumn("freedom", F.expr("least(category_count, class_count) - 1"))
-        .withColumn("chi_square", F.expr("IF(freedom < 1, NULL, IF(category_count * class_count = 4, corrected, plain))"))
+        .withColumn("statistic", F.expr("IF(category_count = 2 AND class_count = 2, corrected, plain)"))
+        .withColumn("chi_square", F.expr("IF(freedom > 0, statistic, NULL)"))
         .selectExpr(
             "variable_name",
             "row_count",

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bistrolake.operators.skew import look_up
 from bistrolake.storage.scratch import materialize
 
 
@@ -20,7 +21,7 @@ def frequent_pairs(baskets: DataFrame, keys: Sequence[str], basket_id: str, item
     contents = filled.select(*keys, basket_id, F.explode("items").alias("item"))
     frequent = contents.groupBy(*keys, "item").agg(F.count("*").alias("holders")).where(f"holders >= {min_baskets}")
     distinct_baskets = (
-        contents.join(frequent, [*keys, "item"])
+        look_up(contents, frequent, [*keys, "item"])
         .groupBy(*keys, basket_id)
         .agg(F.sort_array(F.collect_list(F.struct("item", "holders"))).alias("members"))
         .where("size(members) > 1")
@@ -37,7 +38,7 @@ def frequent_pairs(baskets: DataFrame, keys: Sequence[str], basket_id: str, item
             F.max("b.holders").alias("holders_b"),
         )
         .where(f"pair_baskets >= {min_baskets}")
-        .join(group_sizes, list(keys))
+        .transform(look_up, group_sizes, keys)
         .selectExpr(
             *keys,
             "item_a",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bistrolake.operators.ordered import first_per_key, running_totals
 from bistrolake.operators.quantiles import exact_quantiles, value_counts
+from bistrolake.operators.skew import look_up
 from bistrolake.storage.scratch import materialize
 
 
@@ -22,7 +23,7 @@ class Imputer:
         self.counts = materialize(value_counts(frame, keys, column).withColumnRenamed(column, "_fill"))
 
     def _fill(self, rows: DataFrame, fills: DataFrame, name: str) -> DataFrame:
-        return rows.join(fills, self.keys, "left").withColumn(name, F.coalesce(self.column, "_fill")).drop("_fill")
+        return look_up(rows, fills, self.keys, "left").withColumn(name, F.coalesce(self.column, "_fill")).drop("_fill")
 
     def by_mean(self, rows: DataFrame, name: str) -> DataFrame:
         mean = F.expr("sum(CAST(_fill AS double) * weight) / sum(weight) AS _fill")
@@ -54,7 +55,7 @@ class Imputer:
         holds = [F.col(key) == F.col(f"_holder_{key}") for key in self.keys]
         holds.append(F.expr("_ticket DIV _width = _cell AND _ticket >= _start AND _ticket < _end"))
         return (
-            rows.join(holders.where("_values = 1").select(*self.keys, "_end_total", "_width"), self.keys, "left")
+            look_up(rows, holders.where("_values = 1").select(*self.keys, "_end_total", "_width"), self.keys, "left")
             .withColumn("_ticket", ticket)
             .join(cells, holds, "left")
             .select(*rows.columns, F.coalesce(self.column, "_fill").alias(name))

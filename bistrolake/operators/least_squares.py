@@ -66,7 +66,7 @@ def _products(frame: DataFrame, keys: Sequence[str], target: str, terms: Sequenc
     return frame.groupBy(*keys).agg(F.expr(f"array({sums})").alias("products"), varies(target).alias("varies"))
 
 
-def _solve_each(groups: DataFrame, keys: Sequence[str], solve: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
+def _solve_each(groups: DataFrame, keys: Sequence[str], solve: Callable[..., Iterable], schema: str) -> DataFrame:
     """Turn each row of ``groups`` into the rows that ``solve`` yields for its columns after the keys."""
     key_count = len(keys)
 
@@ -100,7 +100,8 @@ def ols_summary(frame: DataFrame, keys: Sequence[str], target: str, terms: Terms
             loss = None if term == INTERCEPT or r2 is None else r2 - without
             yield term, products.rows, coefficient, error, coefficient / error if error else None, r2, loss
 
-    schema = "term string, row_count bigint, coefficient double, std_error double, t_value double, r2 double, r2_loss double"
+    schema = """term string, row_count bigint, coefficient double, std_error double, t_value double, r2 double,
+        r2_loss double"""
     return _solve_each(_products(frame, keys, target, terms).where("varies").drop("varies"), keys, solve, schema)
 
 

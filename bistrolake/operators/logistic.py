@@ -20,7 +20,7 @@ from bistrolake.operators.selection import INTERCEPT, Terms, criterion_costs
 from bistrolake.storage.scratch import materialize
 
 MAX_PASSES = 100
-STEP_TOLERANCE = 1e-10
+STEP_TOLERANCE = 1e-9
 
 
 class LogisticFit(NamedTuple):
@@ -96,7 +96,8 @@ class LogisticData:
         fits = []
         for index, (terms, point) in enumerate(models):
             sums, size = np.array([value for model, _, value in values if model == index]), len(point)
-            fits.append(LogisticFit(terms, point, float(sums[0]), sums[1 : 1 + size], sums[1 + size :].reshape(size, size)))
+            information = sums[1 + size :].reshape(size, size)
+            fits.append(LogisticFit(terms, point, float(sums[0]), sums[1 : 1 + size], information))
         return fits
 
     def _starting_point(self, terms: Terms) -> np.ndarray:
@@ -146,6 +147,7 @@ class LogisticData:
             "pseudo_r2": 1 - full.log_likelihood / base.log_likelihood,
             **{name: self.deviances([terms], cost)[0] for name, cost in criterion_costs(self.rows).items()},
         }
+        errors = full.standard_errors()
         losses = [None, *((fit.log_likelihood - full.log_likelihood) / base.log_likelihood for fit in reduced)]
         rows = [
             {
@@ -158,6 +160,6 @@ class LogisticData:
                 "odds_ratio": math.exp(coefficient),
                 "pseudo_r2_loss": loss,
             }
-            for term, coefficient, error, loss in zip((INTERCEPT, *terms), full.coefficients, full.standard_errors(), losses)
+            for term, coefficient, error, loss in zip((INTERCEPT, *terms), full.coefficients, errors, losses)
         ]
         return small_table(self.cells.sparkSession, rows, schema)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bistrolake.operators.series import Series
+from bistrolake.operators.skew import look_up
 
 
 def index_periods(frame: DataFrame, keys: Sequence[str], period: Sequence[str]) -> DataFrame:
@@ -23,7 +24,7 @@ def complete_grid(entities: DataFrame, periods: DataFrame, keys: Sequence[str])
     """
     counts = periods.where("period_index = 0").select(*keys, "period_count")
     return (
-        entities.join(counts, list(keys))
+        look_up(entities, counts, keys)
         .withColumn("period_index", F.expr("explode(sequence(0, period_count - 1))"))
         .join(periods.drop("period_count"), [*keys, "period_index"])
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bistrolake.operators.ordered import ranged_totals
-from bistrolake.operators.skew import split_hot_groups
+from bistrolake.operators.skew import look_up, split_hot_groups
 
 
 def value_counts(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -23,28 +23,32 @@ def exact_quantiles(
     there. Larger ones are counted by value and ranked across tasks, and only the two values around each level
     are brought together.
     """
-    values = frame.where(F.isnotnull(value)).selectExpr(
-        *keys, f"CAST({value} AS double) AS _value", f"CAST({weight or 1} AS bigint) AS _weight"
-    )
-    ordinary, hot = split_hot_groups(values, keys)
+    ordinary, hot = split_hot_groups(_weighted_values(frame, keys, value, weight), keys)
     quantiles = (_weighted_in_task if weight else _sorted_in_task)(ordinary, keys, levels)
-    return quantiles if hot is None else quantiles.unionByName(_across_tasks(hot, keys, levels))
+    if hot is None:
+        return quantiles
+    return quantiles.unionByName(quantiles_across_tasks(hot, keys, "_value", levels, "_weight"))
+
+
+def _weighted_values(frame: DataFrame, keys: Sequence[str], value: str, weight: str | None) -> DataFrame:
+    known = frame.where(F.isnotnull(value))
+    return known.selectExpr(*keys, f"double({value}) AS _value", f"bigint({weight or 1}) AS _weight")
 
 
 def _interpolate(lower: Column, upper: Column, position: Column) -> Column:
     return lower + (position - F.floor(position)) * (upper - lower)
 
 
-def _sorted_in_task(values: DataFrame, keys: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
-    def quantile(level: float) -> Column:
-        position = (F.size("_sorted") - 1) * level
-        lower, upper = (F.get("_sorted", index(position).cast("int")) for index in (F.floor, F.ceil))
-        return _interpolate(lower, upper, position)
+def quantile_of_sorted(values: str, level: float) -> Column:
+    """The quantile of an array column that is already sorted."""
+    position = (F.size(values) - 1) * level
+    lower, upper = (F.get(values, index(position).cast("int")) for index in (F.floor, F.ceil))
+    return _interpolate(lower, upper, position)
 
-    groups = values.groupBy(*keys).agg(F.collect_list("_value").alias("_values"))
-    return groups.withColumn("_sorted", F.sort_array("_values")).select(
-        *keys, *[quantile(level).alias(name) for name, level in levels.items()]
-    )
+
+def _sorted_in_task(values: DataFrame, keys: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
+    groups = values.groupBy(*keys).agg(F.sort_array(F.collect_list("_value")).alias("_sorted"))
+    return groups.select(*keys, *[quantile_of_sorted("_sorted", level).alias(name) for name, level in levels.items()])
 
 
 def _weighted_in_task(values: DataFrame, keys: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
@@ -52,7 +56,11 @@ def _weighted_in_task(values: DataFrame, keys: Sequence[str], levels: Mapping[st
     return groups.select(*keys, *[F.col("_at")[index].alias(name) for index, name in enumerate(levels)])
 
 
-def _across_tasks(values: DataFrame, keys: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
+def quantiles_across_tasks(
+    frame: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float], weight: str | None = None
+) -> DataFrame:
+    """``exact_quantiles`` for groups that are known to be hot."""
+
     def quantile(level: float) -> Column:
         position = (F.col("_through_total") - 1) * level
         lower, upper = (
@@ -60,6 +68,7 @@ def _across_tasks(values: DataFrame, keys: Sequence[str], levels: Mapping[str, f
         )
         return _interpolate(lower, upper, F.max(position))
 
+    values = _weighted_values(frame, keys, value, weight)
     counted = values.groupBy(*keys, "_value").agg(F.sum("_weight").alias("_weight"))
     ranked = ranged_totals(counted, keys, ["_value"], {"_through": F.col("_weight")})
     return ranked.groupBy(*keys).agg(*[quantile(level).alias(name) for name, level in levels.items()])
@@ -74,7 +83,7 @@ def histogram(frame: DataFrame, keys: Sequence[str], value: str, bins: int) -> D
     bin_no = F.expr(f"IF(high = low, 0, least(({bins} * ({value} - low)) DIV (high - low), {bins - 1}))")
     filled = (
         value_counts(frame, keys, value)
-        .join(extremes, list(keys))
+        .transform(look_up, extremes, keys)
         .groupBy(*keys, bin_no.cast("int").alias("bin_no"))
         .agg(F.sum("weight").alias("row_count"))
     )

@@ -20,6 +20,17 @@ def melt(columns: Mapping[str, Column], name: str, value: str) -> Column:
     return F.inline(F.array(*pairs))
 
 
+def with_computed(frame: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add or replace costly columns that a later step filters on.
+
+    After ``withColumns``, Spark would copy the expressions into the filter and push it down, computing them twice
+    and on more rows. It pushes nothing through the one-row generator used here.
+    """
+    computed = F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()])))
+    order = dict.fromkeys([*frame.columns, *columns])
+    return frame.select(*[name for name in order if name not in columns], computed).selectExpr(*order)
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` with null as a value like any other, the way grouping treats it."""
     renamed = {key: f"_right_{key}" for key in keys}

@@ -44,6 +44,11 @@ class Series:
     def lag(self, column: str, steps: int) -> Column:
         return F.lag(column, self.horizon + steps - 1).over(self.window)
 
+    def days_before(self, column: str, days: int) -> Column:
+        """The value exactly so many calendar days earlier in a series ordered by date; null if that day has no row."""
+        series = f"PARTITION BY {', '.join(self.keys)} ORDER BY {', '.join(self.order)}"
+        return F.expr(f"max({column}) OVER ({series} RANGE BETWEEN {days} PRECEDING AND {days} PRECEDING)")
+
     def rolling(
         self, aggregate: Callable[[str], Column], column: str, width: int, at_least: int | None = None
     ) -> Column:
@@ -80,6 +85,7 @@ def with_ewma(frame: DataFrame, keys: Sequence[str], position: str, column: str,
         raise InvalidInputError("the span must be greater than 1")
     growth = (span + 1) / (span - 1)
     block_steps = max(1, int(256 / math.log2(growth)))
+    rescale = growth**block_steps
     weight = F.when(F.isnotnull(column), F.pow(growth, F.col(position) % block_steps))
     this_block = Window.partitionBy(*keys, "_block").orderBy(position).rowsBetween(Window.unboundedPreceding, -1)
     previous_block = Window.partitionBy(*keys).orderBy("_block").rangeBetween(-1, -1)
@@ -90,8 +96,8 @@ def with_ewma(frame: DataFrame, keys: Sequence[str], position: str, column: str,
 
     return (
         frame.withColumn("_block", F.floor(F.col(position) / block_steps))
-        .withColumns({total: summed(term, previous_block) / growth**block_steps for total, term in terms.items()})
-        .withColumns({total: F.col(total) + summed(term, this_block) for total, term in terms.items()})
+        .withColumns({total: summed(term, this_block) for total, term in terms.items()})
+        .withColumns({total: F.col(total) + summed(term, previous_block) / rescale for total, term in terms.items()})
         .withColumn(name, F.try_divide("_weighted", "_weights"))
         .drop("_block", *terms)
     )

@@ -29,6 +29,25 @@ def split_hot_groups(frame: DataFrame, keys: Sequence[str]) -> tuple[DataFrame,
     return join_null_safe(frame, hot_keys, keys, "left_anti"), join_null_safe(frame, hot_keys, keys, "left_semi")
 
 
+def look_up(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join an aggregate with one row per key onto many rows, leaving Spark free to split a hot key.
+
+    Spark splits a skewed join partition only when both sides come straight from a shuffle, and an aggregate on the
+    same keys does not. Reshuffling the small side restores that, and shows its real size for the broadcast decision.
+    """
+    return rows.join(summary.hint("rebalance"), list(keys), how)
+
+
+def compact(frame: DataFrame, rows_per_task: int = 50_000) -> DataFrame:
+    """Merge nearly empty partitions, without a shuffle, before a fit that runs many short jobs over them."""
+    return frame.coalesce(frame.count() // rows_per_task + 1)
+
+
+def spread_by(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition by ``keys`` before a step that multiplies the rows, which Spark cannot foresee when it sizes tasks."""
+    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Deal a scan of few splits out to all cores before costly per-row work; a large scan is left unshuffled."""
     cores = frame.sparkSession.sparkContext.defaultParallelism

@@ -13,17 +13,17 @@ TRAIN_PCT = 80
 MIN_SERIES_ROWS = 10
 
 
-def chronological_split(frame: DataFrame, series: Series, skip_first: int = 0) -> DataFrame:
+def chronological_split(frame: DataFrame, place: str, length: str, skip_first: int = 0) -> DataFrame:
     """Mark the last fifth of each series ``is_test``, after setting aside its first rows; short series are left out.
 
-    Adds each row's ``position`` from 0 and the series' number of ``train_rows``.
+    ``place`` and ``length`` name the row's place in its series, from 0, and the series' length. Adds the row's
+    ``position`` among those kept, and the series' number of ``train_rows``.
     """
+    train_rows = F.expr(f"({length} - {skip_first}) * {TRAIN_PCT} DIV 100")
     return (
-        frame.withColumns({"position": series.position() - skip_first, "_rows": series.length() - skip_first})
-        .where(f"position >= 0 AND _rows >= {MIN_SERIES_ROWS}")
-        .withColumn("train_rows", F.expr(f"_rows * {TRAIN_PCT} DIV 100"))
+        frame.where(f"{place} >= {skip_first} AND {length} >= {skip_first + MIN_SERIES_ROWS}")
+        .withColumns({"position": F.col(place) - skip_first, "train_rows": train_rows})
         .withColumn("is_test", F.expr("position >= train_rows"))
-        .drop("_rows")
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from bistrolake.functions.text import unaccent
 from bistrolake.operators.ordered import top_k
+from bistrolake.operators.skew import look_up
 from bistrolake.storage.scratch import materialize
 
 TOKEN = r"[\p{L}\p{N}_]{2,}+"
@@ -36,7 +37,7 @@ def _vocabulary(postings: DataFrame, documents: DataFrame, corpus: Sequence[str]
     """Each term's ``frequency`` among the documents and its smoothed inverse, ``idf``."""
     frequencies = postings.groupBy(*corpus, "term").agg(F.sum("copies").alias("frequency"))
     if corpus:
-        sized = frequencies.join(documents.groupBy(*corpus).agg(F.count("*").alias("_size")), list(corpus))
+        sized = look_up(frequencies, documents.groupBy(*corpus).agg(F.count("*").alias("_size")), corpus)
     else:
         sized = frequencies.withColumn("_size", F.lit(documents.count()))
     return sized.withColumn("idf", F.expr("ln((1 + _size) / (1 + frequency)) + 1")).drop("_size")
@@ -68,7 +69,9 @@ def _contenders(documents: DataFrame, corpus: Sequence[str], doc_id: str, text:
     return documents.join(first_copies, doc_id).repartition(doc_id)
 
 
-def _plan_questions(asked: DataFrame, matches: DataFrame, term: list[str], question: list[str], k: int, min_score: float) -> DataFrame:
+def _plan_questions(
+    asked: DataFrame, matches: DataFrame, term: list[str], question: list[str], k: int, min_score: float
+) -> DataFrame:
     """Mark the question terms that are too weak to put a document among the hits (the MaxScore rule).
 
     A hit scores at least ``floor``: the minimum score, or what ``k`` documents already get from a single term.
@@ -82,7 +85,7 @@ def _plan_questions(asked: DataFrame, matches: DataFrame, term: list[str], quest
     whole = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     floor = F.greatest(F.max(F.expr("weight * assured")).over(whole), F.lit(min_score)) - _MARGIN
     return (
-        asked.join(limits, term)
+        look_up(asked, limits, term)
         .withColumns({"floor": floor, "reach": F.sum(F.expr("weight * best")).over(commonest_first)})
         .withColumn("is_minor", F.expr("reach < floor"))
     )
@@ -104,7 +107,8 @@ def search(
     with every document, only complete the scores of documents that rarer words have found. The result is exact.
     """
     term, question = [*corpus, "term"], [*corpus, question_id]
-    postings = materialize(term_counts(_contenders(documents, corpus, doc_id, text, k), [*corpus, doc_id, "copies"], text))
+    contenders = _contenders(documents, corpus, doc_id, text, k)
+    postings = materialize(term_counts(contenders, [*corpus, doc_id, "copies"], text))
     question_terms = term_counts(questions, question, text)
     wanted = question_terms.select(*term).distinct().withColumn("is_asked", F.lit(True))
     vocabulary = materialize(_vocabulary(postings, documents, corpus).join(wanted, term, "left"))
@@ -113,7 +117,10 @@ def search(
         postings.join(vocabulary, term)
         .withColumn("raw", F.expr("term_count * idf"))
         .groupBy(*corpus, doc_id)
-        .agg(F.expr("sqrt(sum(raw * raw)) AS length"), F.expr("collect_list(IF(is_asked, struct(term, raw), NULL)) AS found"))
+        .agg(
+            F.expr("sqrt(sum(raw * raw)) AS length"),
+            F.expr("collect_list(IF(is_asked, struct(term, raw), NULL)) AS found"),
+        )
         .selectExpr(*corpus, doc_id, "length", "inline(found)")
         .selectExpr(*term, doc_id, "raw / length AS doc_weight")
     )
@@ -127,7 +134,7 @@ def search(
         .join(matches, term)
         .groupBy(*question, doc_id)
         .agg(F.expr("sum(weight * doc_weight) AS major_score"))
-        .join(remainders, question)
+        .transform(look_up, remainders, question)
         .where("major_score >= needed")
         .selectExpr(*question, doc_id, "major_score", "inline_outer(minor_terms)")
         .join(matches, [*term, doc_id], "left")

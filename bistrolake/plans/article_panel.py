@@ -11,6 +11,7 @@ from bistrolake.operators.ordered import top_k
 from bistrolake.operators.panels import complete_grid, index_periods
 from bistrolake.operators.reshape import melt, union_all
 from bistrolake.operators.series import Series, with_ewma
+from bistrolake.operators.skew import look_up
 from bistrolake.plans.articles import SUGGESTIONS, is_invitation, resolve_departments
 from bistrolake.plans.daily import service_days, with_context
 from bistrolake.plans.periods import PERIOD_DRIVERS, period_drivers, report_periods, roll_up
@@ -32,11 +33,12 @@ MIN_FOOTFALL_PERIODS = 5
 
 def paid_sales(sales: DataFrame) -> DataFrame:
     """The rows of dated, finished reports, without invitations. A report printed on its last day is partial."""
-    return sales.where(F.expr("report_start <= report_end AND NOT report_generated_on <=> report_end") & ~is_invitation())
+    return sales.where("report_start <= report_end AND NOT report_generated_on <=> report_end").where(~is_invitation())
 
 
 def _filled(column: str) -> Column:
-    return F.coalesce(ARTICLE_HISTORY.nearest_earlier(column), ARTICLE_HISTORY.overall(F.first(column, ignorenulls=True)))
+    earliest = ARTICLE_HISTORY.overall(F.first(column, ignorenulls=True))
+    return F.coalesce(ARTICLE_HISTORY.nearest_earlier(column), earliest)
 
 
 def zero_filled_panel(sales: DataFrame) -> DataFrame:
@@ -55,7 +57,7 @@ def zero_filled_panel(sales: DataFrame) -> DataFrame:
     regulars = (
         observed.groupBy(*VENUE_ARTICLE)
         .agg(F.count("*").alias("periods_sold"), F.bool_or("is_catch_all").alias("is_catch_all"))
-        .join(periods.where("period_index = 0"), VENUE)
+        .transform(look_up, periods.where("period_index = 0"), VENUE)
         .where(f"NOT is_catch_all AND 100 * periods_sold >= {REGULAR_FROM_PCT} * period_count")
     )
     return (
@@ -83,15 +85,15 @@ def with_labels(panel: DataFrame, sales: DataFrame) -> DataFrame:
     article_week = [*VENUE_ARTICLE, "report_start"]
     names = sales.groupBy(*article_week).agg(F.max("article_name").alias("article_name"))
     departments = (
-        resolve_departments(sales).groupBy(*article_week).agg(F.min(F.struct("final_code", "final_name")).alias("department"))
+        resolve_departments(sales)
+        .groupBy(*article_week)
+        .agg(F.expr("min(struct(final_code AS department_code, final_name AS department_name)) AS department"))
     )
     return (
         panel.join(names, article_week, "left")
         .join(departments, article_week, "left")
         .withColumns({name: _filled(name) for name in ("article_name", "department")})
-        .selectExpr(
-            "* EXCEPT (department)", "department.final_code AS department_code", "department.final_name AS department_name"
-        )
+        .selectExpr("* EXCEPT (department)", "department.*")
     )
 
 
@@ -116,7 +118,11 @@ def panel_coverage(panel: DataFrame, sales: DataFrame) -> DataFrame:
         .agg(F.sum("amount").alias("amount"), F.sum("units").alias("units"))
         .join(kept, VENUE, "left")
         .fillna(0)
-        .select(*VENUE, percent("kept_amount", "amount").alias("revenue_pct"), percent("kept_units", "units").alias("units_pct"))
+        .select(
+            *VENUE,
+            percent("kept_amount", "amount").alias("revenue_pct"),
+            percent("kept_units", "units").alias("units_pct"),
+        )
     )
 
 

@@ -9,6 +9,7 @@ from bistrolake.operators.checks import require_same_count
 from bistrolake.operators.ordered import running_totals
 from bistrolake.operators.panels import complete_grid, index_periods
 from bistrolake.operators.series import Series
+from bistrolake.operators.skew import look_up
 from bistrolake.registry import job
 from bistrolake.schemas import VENUE, VENUE_ARTICLE
 from bistrolake.sources.tables import Tables
@@ -145,11 +146,12 @@ def article_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.sum("units").alias("units"), F.sum(cents("amount")).alias("cents"))
     )
     amounts = {"sales_rank": F.lit(1), "sold": F.col("cents")}
-    ranked = running_totals(materialize(articles), VENUE, [F.desc("cents"), "article_code"], amounts).where("sold_total > 0")
+    best_first = [F.desc("cents"), "article_code"]
+    ranked = running_totals(materialize(articles), VENUE, best_first, amounts).where("sold_total > 0")
     reach = ranked.groupBy(*VENUE).agg(
         *[F.expr(f"count_if(100 * sold <= {pct} * sold_total) + 1 AS reach_{pct}") for pct in PARETO_PCTS]
     )
-    return ranked.join(reach, VENUE).selectExpr(
+    return look_up(ranked, reach, VENUE).selectExpr(
         *VENUE_ARTICLE,
         "units",
         "cents / 100 AS amount",
@@ -170,7 +172,8 @@ def department_weekly_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*week, "department_code")
         .agg(F.sum(cents("amount")).alias("cents"), F.count_distinct("article_code").alias("article_count"))
     )
-    weeks = index_periods(sold, VENUE, ["report_start"]).join(sold.groupBy(*week).agg(F.sum("cents").alias("week_cents")), week)
+    week_totals = sold.groupBy(*week).agg(F.sum("cents").alias("week_cents"))
+    weeks = index_periods(sold, VENUE, ["report_start"]).join(week_totals, week)
     return (
         complete_grid(sold.select(*department).distinct(), weeks, VENUE)
         .join(sold, [*week, "department_code"], "left")

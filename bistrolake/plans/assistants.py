@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bistrolake.functions.numeric import share_where
 from bistrolake.functions.text import constant, fold
 from bistrolake.operators.ordered import first_per_key
+from bistrolake.operators.skew import look_up
 from bistrolake.plans.review_insights import SCORE_NOISE
 from bistrolake.plans.reviews import aspect_rows, clean_reviews, with_aspects
 from bistrolake.registry import job
@@ -41,7 +42,7 @@ def annotate_answers(answers: DataFrame, review_aspects: DataFrame, lexicon: Lex
     return (
         answers.withColumns({"folded_response": fold("response_text"), "folded_brand": fold("brand")})
         .withColumns({"names_brand": _is_named("folded_brand"), "attributes": lexicon.attributes_in("folded_response")})
-        .join(complaints, VENUE, "left")
+        .transform(look_up, complaints, VENUE, "left")
         .selectExpr(*answers.columns, "names_brand", "attributes", alerts)
     )
 
@@ -68,7 +69,7 @@ def assistant_answer_collection(
     usable = recorded.where(F.expr("NOT simulated AND response_text IS NOT NULL") & F.lit(not ask_again))
     known = usable.groupBy(*question, "provider").agg(F.max_by("response_text", "answer_id").alias("response_text"))
     wanted = materialize(
-        battery.join(providers, VENUE)
+        look_up(battery, providers, VENUE)
         .withColumn("provider", F.explode("providers"))
         .join(known, [*question, "provider"], "left")
         .select(*VENUE_PROVIDER, "prompt", *details, "response_text")

@@ -26,7 +26,12 @@ LOAD_NUMBERS = ("row_id", "entry_id")
 RESERVATION_CATEGORIES = ["status", "shift", "origin", "referrer", "reservation_type", "dining_zone"]
 
 # Measures and the tables that hold them.
-SUMMARISED = {"document_total": "tickets", "units": "article_sales", "amount": "article_sales", "people": "reservations"}
+SUMMARISED = {
+    "document_total": "tickets",
+    "units": "article_sales",
+    "amount": "article_sales",
+    "people": "reservations",
+}
 SCREENED = {
     "document_total": "tickets",
     "people": "reservations",
@@ -56,7 +61,8 @@ def bronze_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether weather, bookings and sales reports cover every day on which a venue sold something."""
     tables = Tables(spark, data_dir)
-    days = {name: tables[name].selectExpr(*VENUE, f"{DATED_BY[name]} AS day") for name in ("weather_days", "reservations")}
+    dated_sources = ("weather_days", "reservations")
+    days = {name: tables[name].selectExpr(*VENUE, f"{DATED_BY[name]} AS day") for name in dated_sources}
     days["article_sales"] = report_periods(tables["article_sales"]).select(
         *VENUE, each_day("report_start", "report_end").alias("day")
     )

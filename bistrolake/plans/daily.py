@@ -9,8 +9,9 @@ from bistrolake import settings
 from bistrolake.errors import InvalidInputError
 from bistrolake.functions.dates import within
 from bistrolake.operators.checks import require_unique
-from bistrolake.operators.quantiles import exact_quantiles
+from bistrolake.operators.quantiles import quantile_of_sorted, quantiles_across_tasks
 from bistrolake.operators.series import Series
+from bistrolake.operators.skew import split_hot_groups
 from bistrolake.plans.local_calendar import NO_EVENT, NO_HOLIDAY, event_days, holidays, relevant_events
 from bistrolake.plans.reservations import booking_outcomes, clean_reservations
 from bistrolake.plans.weather import WEATHER_MEASURES, clean_weather
@@ -35,28 +36,43 @@ def service_days(tickets: DataFrame) -> DataFrame:
     return _dated(tickets).select(*VENUE_DAY).distinct()
 
 
-def daily_sales(tickets: DataFrame, *also: Column) -> DataFrame:
-    """Each day's revenue and tickets, and any further aggregates.
+def daily_revenue(tickets: DataFrame) -> DataFrame:
+    return _dated(tickets).groupBy(*VENUE_DAY).agg(F.sum("document_total").alias("revenue"))
+
+
+def ticket_statistics(tickets: DataFrame, keys: list[str], *also: Column) -> DataFrame:
+    """Revenue, distinct documents and the distribution of the amounts per group, plus any further aggregates.
 
-    ``ticket_mean`` is per loaded row and ``ticket_avg`` per distinct document.
+    ``ticket_mean`` is per loaded row and ``ticket_avg`` per distinct document. Groups that were counted and fit in a
+    task get all of it from one shuffle. Hot groups count their documents and find their median across tasks.
     """
-    return (
-        _dated(tickets)
-        .groupBy(*VENUE_DAY)
+    totals = [
+        F.sum("document_total").alias("revenue"),
+        F.avg("document_total").alias("ticket_mean"),
+        F.stddev_samp("document_total").alias("ticket_std"),
+        *also,
+    ]
+    ordinary, hot = split_hot_groups(tickets, keys)
+    groups = (
+        ordinary.groupBy(*keys)
         .agg(
-            F.sum("document_total").alias("revenue"),
-            F.count_distinct("document_id").alias("ticket_count"),
-            F.avg("document_total").alias("ticket_mean"),
-            F.stddev_samp("document_total").alias("ticket_std"),
-            *also,
+            F.size(F.collect_set("document_id")).cast("bigint").alias("ticket_count"),
+            F.sort_array(F.collect_list("document_total")).alias("amounts"),
+            *totals,
         )
-        .withColumn("ticket_avg", F.try_divide("revenue", "ticket_count"))
+        .withColumn("ticket_median", quantile_of_sorted("amounts", 0.5))
+        .drop("amounts")
     )
+    if hot is not None:
+        counted = hot.groupBy(*keys).agg(F.count_distinct("document_id").alias("ticket_count"), *totals)
+        medians = quantiles_across_tasks(hot, keys, "document_total", {"ticket_median": 0.5})
+        groups = groups.unionByName(counted.join(medians, keys))
+    leading = [*keys, "revenue", "ticket_count", "ticket_mean", "ticket_median"]
+    return groups.selectExpr(*dict.fromkeys(leading + groups.columns), "revenue / ticket_count AS ticket_avg")
 
 
-def with_ticket_median(days: DataFrame, tickets: DataFrame) -> DataFrame:
-    medians = exact_quantiles(_dated(tickets), VENUE_DAY, "document_total", {"ticket_median": 0.5})
-    return days.join(medians, VENUE_DAY, "left")
+def daily_sales(tickets: DataFrame, *also: Column) -> DataFrame:
+    return ticket_statistics(_dated(tickets), VENUE_DAY, *also)
 
 
 def with_weekday(days: DataFrame, weekend: tuple[int, ...] = settings.TRADING_WEEKEND) -> DataFrame:
@@ -73,11 +89,13 @@ def with_events(days: DataFrame, events: DataFrame) -> DataFrame:
     found = event_days(events).selectExpr(
         *VENUE, "event_date AS service_date", "true AS has_event", "event_intensity", "event_level"
     )
-    return days.join(found, VENUE_DAY, "left").fillna({"has_event": False, "event_intensity": 0, "event_level": NO_EVENT})
+    quiet = {"has_event": False, "event_intensity": 0, "event_level": NO_EVENT}
+    return days.join(found, VENUE_DAY, "left").fillna(quiet)
 
 
 def with_bookings(days: DataFrame, silver_reservations: DataFrame) -> DataFrame:
-    found = booking_outcomes(silver_reservations).selectExpr(*VENUE, "reservation_date AS service_date", *BOOKING_MEASURES)
+    outcomes = booking_outcomes(silver_reservations)
+    found = outcomes.selectExpr(*VENUE, "reservation_date AS service_date", *BOOKING_MEASURES)
     return days.join(found, VENUE_DAY, "left").fillna(0, BOOKING_MEASURES)
 
 
@@ -102,9 +120,9 @@ def with_context(days: DataFrame, tables: Tables, sources: tuple[str, ...] = CON
     return days
 
 
-def master_days(tables: Tables, sources: tuple[str, ...] = CONTEXT_TABLES) -> DataFrame:
-    """The daily master for analyses, which do not need the median ticket."""
-    return with_context(daily_sales(tables["tickets"]), tables, sources)
+def revenue_days(tables: Tables, sources: tuple[str, ...] = CONTEXT_TABLES) -> DataFrame:
+    """The daily master for analyses that need only the revenue of the tickets, which is far cheaper to get."""
+    return with_context(daily_revenue(tables["tickets"]), tables, sources)
 
 
 def write_daily_master(lake: Lake, days: DataFrame) -> DataFrame:
@@ -139,7 +157,8 @@ def fill_calendar(series: DataFrame, bucket: str, step: str, measures: list[str]
     return (
         series.withColumn("until", F.coalesce(F.date_sub(following, 1), bucket))
         .selectExpr(*VENUE, *measures, f"posexplode(sequence({bucket}, until, interval {step})) AS (gap, {bucket})")
-        .selectExpr(*VENUE, bucket, "gap = 0 AS is_open", *[f"IF(gap = 0, {name}, NULL) AS {name}" for name in measures])
+        .withColumn("is_open", F.expr("gap = 0"))
+        .selectExpr(*VENUE, bucket, "is_open", *[f"IF(is_open, {name}, NULL) AS {name}" for name in measures])
     )
 
 
@@ -147,7 +166,7 @@ def fill_calendar(series: DataFrame, bucket: str, step: str, measures: list[str]
 def gold_daily_master(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and write the table that the daily analyses and models start from."""
     tables = Tables(spark, data_dir)
-    sales = with_ticket_median(daily_sales(tables["tickets"]), tables["tickets"]).drop("ticket_std", "ticket_avg")
+    sales = daily_sales(tables["tickets"]).drop("ticket_std", "ticket_avg")
     return write_daily_master(Lake(spark, output_dir), with_context(sales, tables))
 
 
@@ -170,14 +189,8 @@ def revenue_history(
     """Revenue, tickets and typical spend per week, month, quarter or year of a date range, empty buckets included."""
     if bucket not in BUCKET_STEPS:
         raise InvalidInputError(f"the bucket must be one of {list(BUCKET_STEPS)}")
-    keys = [*VENUE, "bucket_start"]
     tickets = Tables(spark, data_dir)["tickets"].where(within("ticket_date", first, last))
-    tickets = tickets.withColumn("bucket_start", F.trunc("ticket_date", bucket))
-    totals = tickets.groupBy(*keys).agg(
-        F.sum("document_total").alias("revenue"),
-        F.count_distinct("document_id").alias("ticket_count"),
-        F.avg("document_total").alias("ticket_mean"),
-    )
-    buckets = totals.join(exact_quantiles(tickets, keys, "document_total", {"ticket_median": 0.5}), keys)
+    bucketed = tickets.withColumn("bucket_start", F.trunc("ticket_date", bucket))
+    buckets = ticket_statistics(bucketed, [*VENUE, "bucket_start"])
     measures = ["revenue", "ticket_count", "ticket_mean", "ticket_median"]
     return fill_calendar(buckets, "bucket_start", BUCKET_STEPS[bucket], measures).fillna(0, ["revenue", "ticket_count"])

@@ -34,6 +34,5 @@ def binary_source_decoding(
             "errors/binary_files": decoded.where("error IS NOT NULL").select(*FILE, "error"),
         }
     )
-    return decoded.selectExpr(
-        *FILE, "extension", "error IS NULL AS is_decoded", "size(rows) AS row_count", "size(words) AS word_count", "error"
-    )
+    sizes = ["array_size(rows) AS row_count", "array_size(words) AS word_count"]
+    return decoded.selectExpr(*FILE, "extension", "error IS NULL AS is_decoded", *sizes, "error")

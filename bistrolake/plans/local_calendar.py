@@ -40,7 +40,9 @@ def holidays(calendar: DataFrame) -> DataFrame:
 
 
 def relevant_events(
-    calendar: DataFrame, excluded_categories: tuple[str, ...] = EXCLUDED_CATEGORIES, excluded_titles: tuple[str, ...] = ()
+    calendar: DataFrame,
+    excluded_categories: tuple[str, ...] = EXCLUDED_CATEGORIES,
+    excluded_titles: tuple[str, ...] = (),
 ) -> DataFrame:
     """The events that can affect demand; one without an end lasts a day."""
     excluded = (

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from bistrolake.functions.numeric import cents
 from bistrolake.operators.baskets import frequent_pairs
 from bistrolake.operators.checks import repeated_keys
+from bistrolake.operators.skew import look_up
 from bistrolake.registry import job
 from bistrolake.schemas import VENUE
 from bistrolake.sources.receipts import (
@@ -82,17 +83,16 @@ def reconcile(receipts: DataFrame, tickets: DataFrame) -> DataFrame:
     A receipt is looked up under each of the few amounts within tolerance. That keeps the join an equality, in
     which a document with many versions and many printed copies never pairs the one with the other.
     """
-    claim = [*TICKET, "total_cents", "receipt_date"]
     receipts = receipts.withColumn("total_cents", cents("total").try_cast("bigint"))
     listed = materialize(
         tickets.withColumnRenamed("document_id", "ticket_id")
-        .join(receipts.select(*TICKET), TICKET, "left_semi")
+        .transform(look_up, receipts.select(*TICKET).distinct(), TICKET, "left_semi")
         .groupBy(*TICKET, cents("document_total").try_cast("bigint").alias("listed_cents"))
         .agg(F.count("*").alias("ticket_rows"), F.collect_set("ticket_date").alias("listed_dates"))
     )
     nearby = F.sequence(F.col("total_cents") - BALANCE_TOLERANCE_CENTS, F.col("total_cents") + BALANCE_TOLERANCE_CENTS)
     agreement = (
-        receipts.select("receipt_id", *claim, F.explode(nearby).alias("listed_cents"))
+        receipts.select("receipt_id", *TICKET, "receipt_date", F.explode(nearby).alias("listed_cents"))
         .join(listed, [*TICKET, "listed_cents"])
         .groupBy("receipt_id")
         .agg(F.bool_or(F.expr("array_contains(listed_dates, receipt_date) IS TRUE")).alias("same_date"))
@@ -104,7 +104,7 @@ def reconcile(receipts: DataFrame, tickets: DataFrame) -> DataFrame:
         WHEN NOT same_date THEN 'date_differs'
         ELSE 'matched' END AS outcome"""
     return (
-        receipts.join(listed.groupBy(*TICKET).agg(F.sum("ticket_rows").alias("ticket_rows")), TICKET, "left")
+        look_up(receipts, listed.groupBy(*TICKET).agg(F.sum("ticket_rows").alias("ticket_rows")), TICKET, "left")
         .join(agreement, "receipt_id", "left")
         .selectExpr("receipt_id", *TICKET, "total AS receipt_total", "coalesce(ticket_rows, 0) AS ticket_rows", outcome)
     )

@@ -73,7 +73,7 @@ def _gold(sources: Tables, lake: Lake) -> None:
     tickets = _read_checked(lake, "silver/merged_tickets")
     sales = daily.daily_sales(tickets, F.expr("bool_or(merge_action <> 'kept') AS has_new_tickets"))
     days = (
-        daily.with_ticket_median(sales.drop("ticket_std", "ticket_avg"), tickets)
+        sales.drop("ticket_std", "ticket_avg")
         .transform(daily.with_weekday)
         .transform(daily.with_holidays, _read_checked(lake, "silver/holidays"))
         .transform(daily.with_events, _read_checked(lake, "silver/events"))

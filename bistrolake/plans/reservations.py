@@ -123,10 +123,11 @@ def silver_reservations(
     """Take reservations to Silver, and report unknown statuses, rows cut off and bookings entered too late."""
     bronze = Tables(spark, data_dir).validated("reservations")
     silver = clean_reservations(bronze, cutoff)
+    unmapped = describe_bookings(bronze).where("status_group IS NULL")
     written = Lake(spark, output_dir).write_all(
         {
             "silver/reservations": silver,
-            "reports/unmapped_statuses": describe_bookings(bronze).where("status_group IS NULL").groupBy("status").count(),
+            "reports/unmapped_statuses": unmapped.groupBy("status").count(),
             "reports/reservations_cut_off": bronze.groupBy(*VENUE).agg(
                 F.count_if(~before_cutoff(cutoff)).alias("after_cutoff"),
                 F.count_if(F.isnull("reservation_datetime")).alias("without_time"),
@@ -159,7 +160,10 @@ def silver_generic_reservations(
         raise InvalidInputError(f"the columns {needed} cannot be dropped")
     tables = Tables(spark, data_dir, optional=["reservations", "tickets"])
     bronze = tables["reservations"]
-    silver = merge_variants(bronze, VENUE, "origin") if merge_spellings else bronze.selectExpr("*", "false AS origin_changed")
+    if merge_spellings:
+        silver = merge_variants(bronze, VENUE, "origin")
+    else:
+        silver = bronze.withColumn("origin_changed", F.lit(False))
     silver = silver.withColumn("possible_walk_in", F.expr("(created_datetime > reservation_datetime) IS TRUE"))
     if cut_at_last_ticket and "tickets" not in tables.absent:
         last_tickets = materialize(tables["tickets"].groupBy(*VENUE).agg(F.max("ticket_date").alias("last_ticket")))

@@ -8,7 +8,7 @@ from bistrolake.operators.association import best_transform, correlation_matrix
 from bistrolake.operators.least_squares import cross_validated_r2, ols_summary, stepwise_selection
 from bistrolake.operators.reshape import melt
 from bistrolake.operators.splits import consecutive_blocks
-from bistrolake.plans.daily import SERVICE_DAYS, master_days
+from bistrolake.plans.daily import SERVICE_DAYS, daily_sales, revenue_days, with_context
 from bistrolake.registry import job
 from bistrolake.schemas import VENUE
 from bistrolake.sources.tables import Tables
@@ -27,13 +27,14 @@ CORRELATED = [
     "precipitation_mm",
 ]
 TRANSFORMED = ["guests_completed", "temperature_mean", "precipitation_mm", "wind_speed_max"]
-REGRESSION_TERMS = ("is_weekend", "is_holiday", "event_intensity", "temperature_mean", "precipitation_mm", "weekend_rain")
+CALENDAR_TERMS = ("is_weekend", "is_holiday", "event_intensity")
+REGRESSION_TERMS = (*CALENDAR_TERMS, "temperature_mean", "precipitation_mm", "weekend_rain")
 MIN_REGRESSION_DAYS = 30
 
 
 def _regression_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
-        master_days(Tables(spark, data_dir), ("local_calendar", "weather_days"))
+        revenue_days(Tables(spark, data_dir), ("local_calendar", "weather_days"))
         .dropna(subset=["temperature_mean", "precipitation_mm"])
         .withColumn("weekend_rain", F.expr("int(is_weekend) * precipitation_mm"))
     )
@@ -51,7 +52,7 @@ def revenue_by_condition(spark: SparkSession, data_dir: str) -> DataFrame:
         "temperature": band(F.col("temperature_mean"), {f"q{n + 1}": F.col("quartiles")[n] for n in range(3)}, "q4"),
     }
     return (
-        master_days(Tables(spark, data_dir), ("local_calendar", "weather_days"))
+        revenue_days(Tables(spark, data_dir), ("local_calendar", "weather_days"))
         .withColumn("quartiles", quartiles)
         .select(*VENUE, "revenue", melt(factors, "factor", "bucket"))
         .where("bucket IS NOT NULL")
@@ -69,19 +70,25 @@ def revenue_by_condition(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def holiday_weekday_control(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue with and without holidays and events on the same weekday, so the weekday cannot explain the gap."""
-    sides = {"holiday": "is_holiday", "non_holiday": "NOT is_holiday", "event": "has_event", "non_event": "NOT has_event"}
+    sides = {
+        "holiday": "is_holiday",
+        "non_holiday": "NOT is_holiday",
+        "event": "has_event",
+        "non_event": "NOT has_event",
+    }
     measures = [
         F.expr(measure)
         for name, chosen in sides.items()
         for measure in (f"count_if({chosen}) AS {name}_days", f"avg(IF({chosen}, revenue, NULL)) AS {name}_mean")
     ]
-    return master_days(Tables(spark, data_dir), ("local_calendar",)).groupBy(*VENUE, "weekday").agg(*measures)
+    return revenue_days(Tables(spark, data_dir), ("local_calendar",)).groupBy(*VENUE, "weekday").agg(*measures)
 
 
 @job
 def daily_correlation_matrix(spark: SparkSession, data_dir: str, collinear_above: float = COLLINEAR_ABOVE) -> DataFrame:
     """Correlate revenue and its candidate drivers per venue, and warn of pairs that say the same thing."""
-    days = master_days(Tables(spark, data_dir)).withColumn("revenue", cents("revenue") / 100)
+    tables = Tables(spark, data_dir)
+    days = with_context(daily_sales(tables["tickets"]), tables).withColumn("revenue", cents("revenue") / 100)
     return (
         correlation_matrix(days, VENUE, CORRELATED)
         .withColumnRenamed("row_count", "day_count")
@@ -92,7 +99,7 @@ def daily_correlation_matrix(spark: SparkSession, data_dir: str, collinear_above
 @job
 def revenue_best_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transformation of each driver that relates most linearly to a venue's revenue."""
-    days = master_days(Tables(spark, data_dir), ("reservations", "weather_days"))
+    days = revenue_days(Tables(spark, data_dir), ("reservations", "weather_days"))
     return best_transform(days, VENUE, TRANSFORMED, "revenue").withColumnRenamed("row_count", "day_count")
 
 
@@ -106,7 +113,8 @@ def revenue_ols_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def revenue_stepwise_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms of the revenue regression that are worth keeping at each venue."""
-    return stepwise_selection(_regression_days(spark, data_dir), VENUE, "revenue", REGRESSION_TERMS, MIN_REGRESSION_DAYS)
+    days = _regression_days(spark, data_dir)
+    return stepwise_selection(days, VENUE, "revenue", REGRESSION_TERMS, MIN_REGRESSION_DAYS)
 
 
 @job

@@ -16,6 +16,7 @@ from bistrolake.operators.ordered import number_rows, top_k
 from bistrolake.operators.quantiles import exact_quantiles
 from bistrolake.operators.reshape import crosstab
 from bistrolake.operators.series import Series
+from bistrolake.operators.skew import look_up
 from bistrolake.plans.reviews import (
     NEGATIVE,
     NEUTRAL,
@@ -86,7 +87,7 @@ def with_menu_presence(dishes: DataFrame, menu: DataFrame) -> DataFrame:
     matches = "size(filter(words, word -> contains(entry, word))) >= least(size(words), 2)"
     found = (
         menu.select(*VENUE, fold("entry_name").alias("entry"))
-        .join(wanted, VENUE)
+        .transform(look_up, wanted, VENUE)
         .selectExpr(*VENUE, "entry", "inline(wanted)")
         .groupBy(*VENUE_DISH)
         .agg(F.expr(f"bool_or({matches}) AS on_menu"))
@@ -165,7 +166,7 @@ def critical_unanswered_reviews(spark: SparkSession, data_dir: str, output_dir:
     dated = clean_reviews(Tables(spark, data_dir)["reviews"])
     reviews = materialize(dated.select(*VENUE, "review_date", F.when(is_open, details).alias("complaint")))
     cutoffs = reviews.groupBy(*VENUE).agg(F.add_months(F.max("review_date"), -URGENT_MONTHS).alias("cutoff"))
-    recent = reviews.where("complaint IS NOT NULL").join(cutoffs, VENUE).where("review_date >= cutoff")
+    recent = look_up(reviews.where("complaint IS NOT NULL"), cutoffs, VENUE).where("review_date >= cutoff")
     alerts = number_rows(recent.select("complaint.*"), VENUE, ["review_date", "review_id"], "urgency_rank")
     return Lake(spark, output_dir).publish("critical_unanswered_reviews", alerts)
 

@@ -13,6 +13,7 @@ from bistrolake.functions.parsing import integer, iso_date, price_band, relative
 from bistrolake.functions.text import captured, fold, split_trimmed, strip
 from bistrolake.operators.ordered import first_per_key
 from bistrolake.operators.profiling import null_shares
+from bistrolake.operators.skew import look_up
 from bistrolake.registry import job
 from bistrolake.schemas import VENUE
 from bistrolake.session import in_parallel
@@ -83,7 +84,7 @@ def with_author_profile(reviews: DataFrame, engagement: DataFrame) -> DataFrame:
     sampled = first_per_key(engagement.withColumns(match), keys, ["file_id", "record_no"])
     return (
         reviews.withColumns(match | {"profile": fold("profile_detail")})
-        .join(sampled.select(*keys, F.struct(*own, "reactions").alias("sampled")), keys, "left")
+        .transform(look_up, sampled.select(*keys, F.struct(*own, "reactions").alias("sampled")), keys, "left")
         .select(
             *reviews.columns,
             *[F.coalesce(f"sampled.{name}", value).alias(name) for name, value in own.items()],

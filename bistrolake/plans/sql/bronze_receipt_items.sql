@@ -18,7 +18,8 @@ WITH lines AS (
     SELECT *,
         [CASE
             WHEN regexp_full_match(word, 'INVITA\.?|INVITADO|DTO\.?') THEN 0
-            WHEN regexp_full_match(word, '\d{1,6}(\.\d{3})*,\d{2}') THEN replace(replace(word, '.', ''), ',', '.')::double
+            WHEN regexp_full_match(word, '\d{1,6}(\.\d{3})*,\d{2}')
+                THEN replace(replace(word, '.', ''), ',', '.')::double
         END FOR word IN words] AS prices,
         len(words) >= 4 AND prices[-1] + prices[-2] IS NOT NULL AS is_priced
     FROM (

@@ -20,7 +20,8 @@ WITH sales AS (
 ), remembered AS (
     SELECT *,
         coalesce(last(suggested IGNORE NULLS) OVER history,
-            first(suggested IGNORE NULLS) OVER (history ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)) AS is_suggested,
+            first(suggested IGNORE NULLS) OVER (history ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING))
+                AS is_suggested,
         list_reverse(list(units_per_day) OVER (history ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) AS past
     FROM grid
     WINDOW history AS (PARTITION BY venue_id, article_code ORDER BY report_start, report_end)

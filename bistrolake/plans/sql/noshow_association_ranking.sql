@@ -18,7 +18,8 @@ WITH numbers AS (
     WINDOW variable AS (PARTITION BY variable_name)
 )
 SELECT variable_name, sum(size)::bigint AS row_count, count(*)::int AS category_count,
-    sum(greatest(abs(no_shows - size * rate) - if(categories = 2, 0.5, 0), 0) ** 2 / nullif(size * rate * (1 - rate), 0))
+    sum(greatest(abs(no_shows - size * rate) - if(categories = 2, 0.5, 0), 0) ** 2
+        / nullif(size * rate * (1 - rate), 0))
         FILTER (categories > 1) AS chi_square,
     sqrt(chi_square / row_count) AS cramers_v,
     (row_number() OVER (ORDER BY cramers_v DESC NULLS LAST, variable_name))::int AS association_rank

@@ -5,7 +5,8 @@ WITH features AS (
     FROM gold_article_panel
     WINDOW history AS (PARTITION BY venue_id, article_code ORDER BY report_start, report_end)
 ), centred AS (
-    SELECT *, units_per_day + 0 * x AS y, round(x - avg(x) OVER article, 11) AS dx, round(y - avg(y) OVER article, 11) AS dy
+    SELECT *, units_per_day + 0 * x AS y, round(x - avg(x) OVER article, 11) AS dx,
+        round(y - avg(y) OVER article, 11) AS dy
     FROM features UNPIVOT INCLUDE NULLS (x FOR feature IN (lag_1, lag_2, mean_3, ewma_3))
     WINDOW article AS (PARTITION BY venue_id, article_code, feature)
 )

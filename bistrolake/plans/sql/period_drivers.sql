@@ -11,6 +11,7 @@ SELECT venue_id, report_start, report_end, (report_end - report_start + 1)::int
     count(*) FILTER (has_event) AS event_days, sum(event_intensity)::bigint AS event_intensity,
     sum(guests_completed)::bigint AS guests_completed, sum(precipitation_mm) AS precipitation_mm,
     sum(sunshine_duration_h) AS sunshine_duration_h, avg(temperature_mean) AS temperature_mean,
-    avg(no_show_rate) AS no_show_rate, avg(cancellation_rate) AS cancellation_rate, max(wind_speed_max) AS wind_speed_max
+    avg(no_show_rate) AS no_show_rate, avg(cancellation_rate) AS cancellation_rate,
+    max(wind_speed_max) AS wind_speed_max
 FROM days
 GROUP BY ALL

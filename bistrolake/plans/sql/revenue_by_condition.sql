@@ -1,6 +1,7 @@
 -- uses: gold_daily_master
 WITH conditions AS (
-    SELECT venue_id, revenue, weekday::varchar AS weekday, strftime(service_date, '%Y-%m') AS month, event_level AS event,
+    SELECT venue_id, revenue, weekday::varchar AS weekday, strftime(service_date, '%Y-%m') AS month,
+        event_level AS event,
         CASE
             WHEN precipitation_mm <= 0 THEN 'none' WHEN precipitation_mm <= 1 THEN 'light'
             WHEN precipitation_mm <= 5 THEN 'moderate' WHEN precipitation_mm > 5 THEN 'heavy'

@@ -1,6 +1,7 @@
 -- uses: advance_bookings, revenue_feature_table
 WITH inputs AS (
-    SELECT venue_id, service_date, isodow(service_date) - 1.0::double AS weekday, (weekday IN (4, 5))::double AS is_weekend,
+    SELECT venue_id, service_date, isodow(service_date) - 1.0::double AS weekday,
+        (weekday IN (4, 5))::double AS is_weekend,
         advance_count, advance_guests, lag_7, lag_14, lag_28, cos(2 * pi() * weekday / 7) AS week_cos
     FROM advance_bookings JOIN revenue_feature_table USING (venue_id, service_date)
 ), drivers AS (

@@ -14,7 +14,8 @@ SELECT DISTINCT ON (review_id) review_id,
     coalesce(MAP {'True': true, 'False': false}[field['es_local_guide']], profile.guide <> '', false) AS is_local_guide,
     coalesce(try_cast(regexp_extract(field['n_resenas_autor'], '^[+-]?\d+$') AS bigint),
         if(platform = 'maps', try_cast(profile.written AS bigint), contributions)) AS author_reviews,
-    coalesce(try_cast(regexp_extract(field['n_fotos_autor'], '^[+-]?\d+$') AS bigint), try_cast(profile.photos AS bigint))
+    coalesce(try_cast(regexp_extract(field['n_fotos_autor'], '^[+-]?\d+$') AS bigint), try_cast(profile.photos
+        AS bigint))
         AS author_photos,
     file_id IS NOT NULL AS is_enriched,
     try_cast(regexp_extract(field['reacciones_total'], '^[+-]?\d+$') AS bigint) AS reactions

@@ -20,7 +20,8 @@ WITH measures (venue_id, measure, value) AS (
 SELECT venue_id, measure, value_count, rule_used,
     count(*) FILTER (
         value NOT BETWEEN q1 - 3 * (q3 - q1) - 1e-9 AND q3 + 3 * (q3 - q1) + 1e-9
-        AND (rule_used = 'z' AND abs(value - mean) > 3 * deviation OR rule_used = 'mad' AND abs(value - middle) > 8 * scale)
+        AND (rule_used = 'z' AND abs(value - mean) > 3 * deviation
+            OR rule_used = 'mad' AND abs(value - middle) > 8 * scale)
     ) AS outlier_count,
     if(outlier_count > 0, p999, NULL) AS flag_threshold,
     if(outlier_count > 0, count(*) FILTER (value > p999 + 1e-9), 0) AS flagged_count

@@ -1,7 +1,9 @@
 -- uses: receipt_text_lines, bronze_receipt_items
 WITH lines AS (
-    SELECT receipt_id, line_no, upper(line_text) AS line, contains(line, 'BASE') AND contains(line, 'IVA') AS is_heading,
-        [replace(replace(a, '.', ''), ',', '.')::double FOR a IN regexp_extract_all(line_text, '\d{1,6}(\.\d{3})*,\d{2}')]
+    SELECT receipt_id, line_no, upper(line_text) AS line,
+        contains(line, 'BASE') AND contains(line, 'IVA') AS is_heading,
+        [replace(replace(a, '.', ''), ',', '.')::double
+            FOR a IN regexp_extract_all(line_text, '\d{1,6}(\.\d{3})*,\d{2}')]
             AS amounts
     FROM receipt_text_lines
 ), below AS (

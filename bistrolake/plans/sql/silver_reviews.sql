@@ -10,7 +10,7 @@ SELECT review_id, venue_id, platform, author,
     if(platform = 'maps',
         DATE '2026-08-21' - coalesce(try_cast(ago.count AS int), 1)
             * MAP {'dia': 1, 'semana': 7, 'mes': 30, 'ano': 365}[ago.unit],
-        try_strptime(date_text, '%Y-%m-%d')::date) AS review_date,
+        try_cast(regexp_extract(date_text, '^\d{4}-\d{2}-\d{2}$') AS date)) AS review_date,
     coalesce(try_cast(band.low AS double), above) AS price_min,
     coalesce(try_cast(band.high AS double), 1.25 * above) AS price_max, (price_min + price_max) / 2 AS price_mid,
     [trim(dish) FOR dish IN string_split(coalesce(dishes_mentioned, ''), ',') IF trim(dish) <> ''] AS dishes_raw,

@@ -89,7 +89,7 @@ def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_distinct("source_file").alias("source_files"),
             F.min("document_total").alias("min_total"),
             F.max("document_total").alias("max_total"),
-            F.expr("min(document_total) < max(document_total) OR min(ticket_date) < max(ticket_date) AS is_conflicting"),
+            F.expr("min_total < max_total OR min(ticket_date) < max(ticket_date) AS is_conflicting"),
         )
     )
 

@@ -109,7 +109,8 @@ def with_weather_outlook(days: DataFrame, weather: DataFrame, text_files: DataFr
         .join(weather.select(*WEATHER_DAY, measures.alias("historical_data")), WEATHER_DAY, "left")
         .join(forecasts.select(*WEATHER_DAY, measures.alias("live_forecast")), WEATHER_DAY, "left")
         .join(usual, [*VENUE, "day_of_year"], "left")
-        .withColumns({"weather_source": F.when(is_known, source_name), "chosen": F.when(is_known, F.coalesce(*sources))})
+        .withColumn("weather_source", F.when(is_known, source_name))
+        .withColumn("chosen", F.when(is_known, F.coalesce(*sources)))
         .selectExpr(*days.columns, "weather_source", "chosen.*")
     )
 
@@ -137,7 +138,7 @@ def bronze_weather_blocks(spark: SparkSession, data_dir: str, output_dir: str |
 def silver_weather_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert downloaded days into ``silver/weather_history``, which starts from the ``weather_days`` table."""
     tables = Tables(spark, data_dir)
-    seed = _in_hours(tables["weather_days"]).select(*WEATHER_DAY, *WEATHER_MEASURES, F.lit("kept").alias("merge_action"))
+    seed = _in_hours(tables["weather_days"]).selectExpr(*WEATHER_DAY, *WEATHER_MEASURES, "'kept' AS merge_action")
     history = KeyedTable(spark, Lake(spark, output_dir).path("silver/weather_history"), WEATHER_DAY, seed.schema)
     stored = history.read() if history.next_version() else seed
     return history.replace(merge_weather(stored, downloaded_days(tables["text_files"])))

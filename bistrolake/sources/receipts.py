@@ -171,10 +171,11 @@ def with_totals(receipts: DataFrame) -> DataFrame:
     def last_amount(is_label: Callable[[Column], Column], lines_ahead: int) -> Column:
         return spanish_number(F.try_element_at(_labelled_amounts(is_label, 0, lines_ahead, 1), F.lit(-1)))
 
-    item_cents = F.aggregate("items.amount", F.lit(0.0), lambda total, amount: total + F.zeroifnull(cents(amount)))
+    amount = F.lit(SPANISH_AMOUNT)
+    item_cents = F.aggregate("items.amount", F.lit(0.0), lambda total, price: total + F.zeroifnull(cents(price)))
     return (
         receipts.withColumn("capitals", F.transform("lines.line_text", F.upper))
-        .withColumn("amounts", F.transform("capitals", lambda line: F.regexp_extract_all(line, F.lit(SPANISH_AMOUNT), 0)))
+        .withColumn("amounts", F.transform("capitals", lambda line: F.regexp_extract_all(line, amount, 0)))
         .withColumn("tax_line", _labelled_amounts(is_tax_heading, 1, 4, 3))
         .withColumns(
             {
