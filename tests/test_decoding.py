@@ -1,0 +1,84 @@
+"""Binary uploads. The files are made up for the tests, and some are corrupted on purpose."""
+
+import io
+import zipfile
+import zlib
+
+from bistrolake.plans.decoding import binary_source_decoding
+from bistrolake.plans.receipts import receipt_text_lines
+from bistrolake.sources.binary_files import decode_pdf, decode_xlsx
+from bistrolake.sources.tables import Tables
+from tests.support import rows_of
+
+XLSX_PARTS = {
+    "xl/sharedStrings.xml": "<sst><si><t>Fecha</t></si><si><r><t>Menú </t></r><r><t>&amp; café</t></r></si></sst>",
+    "xl/styles.xml": """<styleSheet><numFmts><numFmt numFmtId="164" formatCode="[h]:mm:ss"/>
+        <numFmt numFmtId="165" formatCode="[Red]0.00 &quot;uds&quot;"/></numFmts>
+        <cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs></styleSheet>""",
+    "xl/worksheets/sheet1.xml": """<worksheet xmlns="urn:example"><sheetData>
+        <row r="1"><c r="A1" t="s"><v>0</v></c><c r="C1" t="s"><v>1</v></c></row>
+        <row r="3"><c r="A3" s="1"><v>46204</v></c><c r="B3" s="2"><v>1.0416666667</v></c>
+        <c r="C3" s="3"><v>12.5</v></c><c r="D3" t="inlineStr"><is><t>ñ</t></is></c></row></sheetData></worksheet>""",
+}
+SHEET = [(0, ["Fecha", None, "Menú & café"]), (2, ["2026-07-01 00:00:00", "25:00:00", "12.5", "ñ"])]
+
+
+def workbook() -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as book:
+        for name, part in XLSX_PARTS.items():
+            book.writestr(name, part)
+    return content.getvalue()
+
+
+def receipt() -> bytes:
+    first = zlib.compress(rb"BT /F1 10 Tf 10 380 Td (Caf\351 \(solo\)) Tj 0 -12 Td [(1,) -5 ( 50)] TJ ET")
+    return b"".join(
+        [
+            b"%PDF-1.4\n1 0 obj << /Type /Pages /MediaBox [0 0 200 400] >> endobj\n",
+            b"2 0 obj << /Type /Page /Contents 3 0 R >> endobj\n",
+            b"3 0 obj << /Filter /FlateDecode >> stream\n" + first + b"\nendstream endobj\n",
+            b"4 0 obj << /Type /Page /MediaBox [0 0 200 100] /Contents 5 0 R >> endobj\n",
+            b"5 0 obj << >> stream\nBT /F1 10 Tf 1 0 0 1 5 70 Tm (TOTAL) Tj ET\nendstream endobj\n%%EOF\n",
+        ]
+    )
+
+
+def test_workbook_cells_keep_their_positions_and_dates_are_written_out():
+    assert [(row["row_no"], row["cells"]) for row in decode_xlsx(workbook())["rows"]] == SHEET
+
+
+def test_pdf_words_are_placed_from_the_top_of_their_page():
+    assert [tuple(word.values()) for word in decode_pdf(receipt())["words"]] == [
+        (1, 10, 20, "Café"),
+        (1, 40, 20, "(solo)"),
+        (1, 10, 32, "1,"),
+        (1, 28, 32, "50"),
+        (2, 5, 30, "TOTAL"),
+    ]
+
+
+def test_corrupt_files_are_isolated_and_the_rest_feeds_the_other_jobs(spark, tmp_path, lake):
+    uploads = {
+        "julio/Total Artículos.XLSX": workbook(),
+        "cortado.xlsx": workbook()[:90],
+        "~$abierto.xlsx": b"lock",
+        "a.pdf": receipt(),
+        "b.pdf": receipt()[:150],
+        "notas.txt": b"nada",
+    }
+    for name, content in uploads.items():
+        path = tmp_path / "uploads" / "venue_id=7" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content)
+    outcome = binary_source_decoding(spark, str(tmp_path / "uploads"), lake.root)
+    assert rows_of(outcome, "file_name", "venue_id", "row_count", "word_count") == [
+        ("a.pdf", 7, None, 5),
+        ("b.pdf", 7, None, None),
+        ("cortado.xlsx", 7, None, None),
+        ("julio/Total Artículos.XLSX", 7, 2, None),
+    ]
+    assert rows_of(lake.read("errors/binary_files"), "file_name") == [("b.pdf",), ("cortado.xlsx",)]
+    decoded = lake.path("decoded")
+    assert rows_of(Tables(spark, decoded).validated("sheet_rows"), "row_no", "cells") == SHEET
+    assert rows_of(receipt_text_lines(spark, decoded), "line_no", "line_text") == [(1, "Café (solo)"), (2, "1, 50"), (3, "TOTAL")]
