@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from bistrolake.session import in_parallel
 from bistrolake.storage import files
@@ -36,11 +37,14 @@ class Lake:
         return files.exists(self.spark, self.path(name))
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """Read a table with the schema that it was written with, which an empty table's files could not tell."""
+        schema = StructType.fromJson(files.read_json(self.spark, self.path(f"{name}/_schema.json")))
+        return self.spark.read.schema(schema).parquet(self.path(name))
 
     def write(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table and return it as read back."""
         frame.write.mode("overwrite").partitionBy(*partition_by).parquet(self.path(name))
+        files.write_json(self.spark, self.path(f"{name}/_schema.json"), frame.schema.jsonValue())
         return self.spark.read.schema(frame.schema).parquet(self.path(name))
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
