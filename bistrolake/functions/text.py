@@ -6,12 +6,10 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WHITE_SPACE = "".join(character for character in map(chr, range(0x3001)) if character.isspace())
-
 
 def strip(text: Column | str) -> Column:
     """Remove white space of any kind, no-break spaces included, from both ends."""
-    return F.btrim(text, F.lit(_WHITE_SPACE))
+    return F.regexp_extract(text, r"(?sU)\S(?:.*\S)?", 0)
 
 
 def squeeze(text: Column | str) -> Column:

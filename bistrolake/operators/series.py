@@ -5,14 +5,26 @@ All expressions of one ``Series`` share its partitioning and order, and so cost
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from bistrolake.errors import InvalidInputError
 
+TREND_ROWS = 7
+
+
+class Memory(NamedTuple):
+    """A look back over so many rows of a column. The trend is the mean of the last week less the mean of them all."""
+
+    source: str
+    kind: Literal["lag", "mean", "std", "sum", "trend"]
+    rows: int
+
 
 @dataclass(frozen=True)
 class Series:
@@ -49,13 +61,34 @@ class Series:
         series = f"PARTITION BY {', '.join(self.keys)} ORDER BY {', '.join(self.order)}"
         return F.expr(f"max({column}) OVER ({series} RANGE BETWEEN {days} PRECEDING AND {days} PRECEDING)")
 
-    def rolling(
-        self, aggregate: Callable[[str], Column], column: str, width: int, at_least: int | None = None
-    ) -> Column:
-        """An aggregate of the last ``width`` known rows; by default it needs a third of them, and at least two."""
-        frame = self.window.rowsBetween(-(self.horizon + width - 1), -self.horizon)
-        enough = F.count(column).over(frame) >= (at_least or max(2, width // 3))
-        return F.when(enough, aggregate(column).over(frame))
+    def with_memory(self, frame: DataFrame, features: Mapping[str, Memory]) -> DataFrame:
+        """Add the named looks back. A rolling statistic needs values in a third of its rows, and at least two.
+
+        Spark recomputes a sliding frame for every row, so counts, sums and means are taken as differences of
+        running totals instead. Only deviations, which would lose precision that way, use a frame.
+        """
+        so_far = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        totals = {}
+        for source in sorted({feature.source for feature in features.values()}):
+            totals[f"_count_{source}"] = F.count(source).over(so_far)
+            totals[f"_sum_{source}"] = F.sum(source).over(so_far)
+
+        @cache
+        def rolled(total: str, width: int) -> Column:
+            return self.lag(total, 1) - F.coalesce(self.lag(total, width + 1), F.lit(0))
+
+        def column(source: str, kind: str, rows: int) -> Column:
+            if kind == "lag":
+                return self.lag(source, rows)
+            if kind == "trend":
+                return column(source, "mean", TREND_ROWS) - column(source, "mean", rows)
+            count, value = rolled(f"_count_{source}", rows), rolled(f"_sum_{source}", rows)
+            if kind == "std":
+                value = F.stddev_samp(source).over(self.window.rowsBetween(1 - self.horizon - rows, -self.horizon))
+            return F.when(count >= max(2, rows // 3), value / count if kind == "mean" else value)
+
+        remembered = {name: column(*feature) for name, feature in features.items()}
+        return frame.withColumns(totals).withColumns(remembered).drop(*totals)
 
     def centered_mean(self, column: str, width: int) -> Column:
         """The mean of a full window around the row; an even window reaches one row further back than ahead."""

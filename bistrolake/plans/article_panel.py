@@ -165,7 +165,7 @@ def panel_memory_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     memory = {
         "lag_1": F.col("lag_1"),
         "lag_2": ARTICLE_HISTORY.lag("units_per_day", 2),
-        "mean_3": ARTICLE_HISTORY.rolling(F.avg, "units_per_day", 3, at_least=3),
+        "mean_3": sum(ARTICLE_HISTORY.lag("units_per_day", steps) for steps in (1, 2, 3)) / 3,
         "ewma_3": F.col("ewma_3"),
     }
     panel = article_panel(Tables(spark, data_dir)["article_sales"]).withColumns(memory)

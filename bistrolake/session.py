@@ -17,6 +17,16 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot venue's join partition even when the step after the join then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Compressed days and reviews are few bytes but much work; by default Spark would pack them into very few tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # The JVM never compiles a longer generated method, and wide feature tables would otherwise produce them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The streams remember every document and change; RocksDB keeps that state off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Recording the Python call site of every column expression dominates the planning time of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -34,7 +34,8 @@ class Outcome(NamedTuple):
 def arrow_table(schema: str, rows: Iterable[Mapping | tuple]) -> pa.Table:
     """Rows as tuples or as dictionaries; a column that a row leaves out is null. ``schema`` may name an input table."""
     fields = to_arrow_schema(StructType.fromDDL(TABLES.get(schema, schema)))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, fields)
 
 
 def frame(schema: str, rows: Iterable[Mapping | tuple]) -> DataFrame:

@@ -14,7 +14,8 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 
 
 def test_a_job_runs_with_parameters_and_keeps_its_result(small_dir, lake):
-    main(["revenue_history", "--data", small_dir, "--output", lake.root, "--set", "bucket=year", "--set", "first=2026-03-01"])
+    parameters = ["--set", "bucket=year", "--set", "first=2026-03-01"]
+    main(["revenue_history", "--data", small_dir, "--output", lake.root, *parameters])
     assert set(rows_of(lake.read("results/revenue_history"), "bucket_start")) == {(date(2026, 1, 1),)}
 
 

@@ -14,7 +14,8 @@ XLSX_PARTS = {
     "xl/sharedStrings.xml": "<sst><si><t>Fecha</t></si><si><r><t>Menú </t></r><r><t>&amp; café</t></r></si></sst>",
     "xl/styles.xml": """<styleSheet><numFmts><numFmt numFmtId="164" formatCode="[h]:mm:ss"/>
         <numFmt numFmtId="165" formatCode="[Red]0.00 &quot;uds&quot;"/></numFmts>
-        <cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs></styleSheet>""",
+        <cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>
+        </styleSheet>""",
     "xl/worksheets/sheet1.xml": """<worksheet xmlns="urn:example"><sheetData>
         <row r="1"><c r="A1" t="s"><v>0</v></c><c r="C1" t="s"><v>1</v></c></row>
         <row r="3"><c r="A3" s="1"><v>46204</v></c><c r="B3" s="2"><v>1.0416666667</v></c>
@@ -81,4 +82,5 @@ def test_corrupt_files_are_isolated_and_the_rest_feeds_the_other_jobs(spark, tmp
     assert rows_of(lake.read("errors/binary_files"), "file_name") == [("b.pdf",), ("cortado.xlsx",)]
     decoded = lake.path("decoded")
     assert rows_of(Tables(spark, decoded).validated("sheet_rows"), "row_no", "cells") == SHEET
-    assert rows_of(receipt_text_lines(spark, decoded), "line_no", "line_text") == [(1, "Café (solo)"), (2, "1, 50"), (3, "TOTAL")]
+    lines = rows_of(receipt_text_lines(spark, decoded), "line_no", "line_text")
+    assert lines == [(1, "Café (solo)"), (2, "1, 50"), (3, "TOTAL")]

@@ -61,9 +61,9 @@ def test_csv_records_agree_with_the_standard_reader():
         ("".join(generator.choices(pieces, k=generator.randrange(40))), generator.choice(delimited.DELIMITERS))
         for _ in range(400)
     ]
-    parsed = frame("body string, delimiter string", files).select("*", delimited.csv_records("body", F.col("delimiter")))
-    for body, delimiter, records in parsed.collect():
-        assert records == [record for record in csv.reader(io.StringIO(body, newline=""), delimiter=delimiter) if record]
+    table = frame("body string, delimiter string", files)
+    for body, delimiter, records in table.select("*", delimited.csv_records("body", F.col("delimiter"))).collect():
+        assert records == list(filter(None, csv.reader(io.StringIO(body, newline=""), delimiter=delimiter)))
 
 
 def test_a_huge_quoted_field_is_read_whole():

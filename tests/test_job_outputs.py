@@ -116,7 +116,8 @@ def test_error_concentration(outcome):
 def test_noshow_filters_account_for_every_row(outcome, medium_dir):
     counts = outcome.table("reports/noshow_filters").set_index("outcome")["count"]
     assert (counts["kept"], counts.sum()) == (len(outcome.rows), len(stated("silver_reservations", medium_dir)))
-    assert outcome.table("reports/bookings_without_weather").bookings.sum() >= outcome.rows.temperature_mean.isna().sum()
+    uncovered = outcome.table("reports/bookings_without_weather")
+    assert uncovered.bookings.sum() >= outcome.rows.temperature_mean.isna().sum()
 
 
 @pytest.mark.job("silver_reviews")
@@ -140,7 +141,8 @@ def test_top_aspects_within_a_date_range(spark, small_dir):
     first, last = date(2026, 1, 1), date(2026, 5, 23)
     aspects = stated("silver_review_aspects", small_dir).dropna(subset="review_date")
     expected = (aspects.review_date.between(first, last) & (aspects.aspect_label != "Neutro")).sum()
-    assert review_insights.review_top_aspects(spark, small_dir, first, last, top=999).toPandas().mentions.sum() == expected
+    subjects = review_insights.review_top_aspects(spark, small_dir, first, last, top=999)
+    assert subjects.toPandas().mentions.sum() == expected
 
 
 def test_screened_values_are_offered_with_outliers_blanked(spark, small_dir, lake):
@@ -162,7 +164,7 @@ def test_estimated_quantiles_stay_within_their_rank_error(spark, medium_dir):
 
 
 def test_estimated_documents_are_close_and_ignore_repeats_and_order(spark, medium_dir, tmp_path):
-    estimates = dict(rows_of(tickets.approx_distinct_documents(spark, medium_dir), "period_name", "estimated_documents"))
+    estimates = {period: found for period, _, found in rows_of(tickets.approx_distinct_documents(spark, medium_dir))}
     exact = """SELECT coalesce(month, 'all'), count(DISTINCT (venue_id, document_id))
         FROM (SELECT *, strftime(ticket_date, '%Y-%m') AS month FROM tickets) GROUP BY ROLLUP (month)"""
     assert estimates == pytest.approx(dict(zip(*run_sql(exact, medium_dir).to_pydict().values())), rel=0.05)

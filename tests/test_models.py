@@ -84,7 +84,8 @@ def test_long_range_ticket(outcome):
 def test_scoring_covers_history_and_the_next_month(outcome, medium_dir):
     rows, venues = outcome.rows, outcome.rows.venue_id.nunique()
     history = len(stated("revenue_feature_table", medium_dir))
-    assert dict(rows.forecast_mode.value_counts()) == {"historical": history, "forecast": 3 * venues, "long_range": 27 * venues}
+    modes = rows.forecast_mode.value_counts().to_dict()
+    assert modes == {"historical": history, "forecast": 3 * venues, "long_range": 27 * venues}
     assert np.isfinite(rows[["predicted_revenue", "predicted_ticket_avg"]]).all(axis=None)
     assert (rows.actual_revenue.notna() == (rows.forecast_mode == "historical")).all()
     planned = stated("weather_source_cascade", medium_dir).rename(columns={"weather_date": "target_date"})
@@ -110,7 +111,8 @@ def test_rescoring_uses_the_saved_models_and_only_overridden_dates_move(spark, o
 
 
 def test_incomplete_overrides_are_refused(spark, small_dir):
-    half = frame("venue_id bigint, target_date date, has_event boolean, event_intensity int", [(1, date(2026, 7, 10), True)])
+    schema = "venue_id bigint, target_date date, has_event boolean, event_intensity int"
+    half = frame(schema, [(1, date(2026, 7, 10), True)])
     for overrides in ({"weather_overrides": half}, {"event_overrides": half}):
         with pytest.raises(InvalidInputError):
             daily_scoring.daily_forecast_scoring(spark, small_dir, **overrides)
@@ -139,7 +141,8 @@ def test_the_weekday_matters_most(outcome):
 def test_shuffling_reorders_one_feature_within_each_venue():
     spec = ModelSpec(["venue_id"], "y", ["a"], [], "phase", 1)
     days = [(venue, date(2026, 1, n), 0.0, 0.0, 0.0, [100.0 * venue + n] * 3) for venue in (1, 2) for n in range(1, 21)]
-    prepared = frame("venue_id int, service_date date, actual double, level double, size double, inputs array<double>", days)
+    schema = "venue_id int, service_date date, actual double, level double, size double, inputs array<double>"
+    prepared = frame(schema, days)
     copies = daily_scoring.shuffled_copies(prepared, spec, ["a", "phase"], 2, seed=1).toPandas()
     assert len(copies) == 2 * 2 * len(days)
     for (venue, feature, _), rows in copies.sort_values("service_date").groupby(["venue_id", "feature", "repeat"]):
@@ -155,9 +158,10 @@ def test_same_day_outcomes_are_refused_as_inputs():
 
 def test_test_days_do_not_influence_the_long_range_model(spark, tmp_path):
     def predictions(folder: str, late_total: float) -> list[tuple]:
-        days = [(1, "T", date(2026, 1, 1) + timedelta(n), 50.0 + 20 * (n % 7) if n < 40 else late_total) for n in range(50)]
-        short_lived = [(2, "T", date(2026, 1, 1), 5.0)]
-        data_dir = deliver(tmp_path / folder, tickets=days + short_lived, reservations=[], weather_days=[], local_calendar=[])
+        totals = [50.0 + 20 * (n % 7) for n in range(40)] + [late_total] * 10
+        days = [(1, "T", date(2026, 1, 1) + timedelta(n), total) for n, total in enumerate(totals)]
+        days.append((2, "only ticket", date(2026, 1, 1), 5.0))
+        data_dir = deliver(tmp_path / folder, tickets=days, reservations=[], weather_days=[], local_calendar=[])
         return rows_of(daily_forecast.revenue_forecast_long_range(spark, data_dir), *DAY, "round(predicted, 6)")
 
     first = predictions("first", 1.0)

@@ -16,7 +16,7 @@ from bistrolake.operators import association, curves, metrics, ordered, profilin
 from bistrolake.operators.baskets import frequent_pairs
 from bistrolake.operators.imputation import Imputer, merge_variants
 from bistrolake.operators.outliers import OutlierRule
-from bistrolake.operators.series import Series, with_ewma
+from bistrolake.operators.series import Memory, Series, with_ewma
 from bistrolake.operators.skew import MAX_GROUP_ROWS, split_hot_groups
 from bistrolake.plans.daily import ticket_statistics
 from tests.support import frame, rows_of
@@ -88,15 +88,13 @@ def test_values_are_carried_across_empty_blocks_but_not_across_groups():
 def test_series_memory_matches_pandas_beyond_the_range_of_plain_weights():
     values = pd.Series(np.random.default_rng(1).normal(50, 20, 1500)).mask(lambda series: series.index % 11 == 4)
     rows = [(1, place, None if math.isnan(value) else value) for place, value in values.items()]
+    memory = {kind: Memory("value", kind, 14) for kind in ("lag", "mean", "std", "sum")}
     series = Series(["key"], ["place"], horizon=2)
-    found = (
-        with_ewma(frame("key int, place int, value double", rows), ["key"], "place", "value", 3, "ewma")
-        .select("place", "ewma", series.lag("value", 7), series.rolling(F.stddev_samp, "value", 14))
-        .toPandas()
-        .sort_values("place")
-    )
-    expected = [values.shift(1).ewm(span=3).mean(), values.shift(8), values.shift(2).rolling(14, min_periods=4).std()]
-    np.testing.assert_allclose(found.iloc[:, 1:].to_numpy(), np.column_stack(expected), rtol=1e-9)
+    remembered = series.with_memory(frame("key int, place int, value double", rows), memory)
+    found = with_ewma(remembered, ["key"], "place", "value", 3, "ewma").toPandas().sort_values("place")
+    rolling = values.shift(2).rolling(14, min_periods=4)
+    expected = [values.shift(15), rolling.mean(), rolling.std(), rolling.sum(), values.shift(1).ewm(span=3).mean()]
+    np.testing.assert_allclose(found[[*memory, "ewma"]].to_numpy(), np.column_stack(expected), rtol=1e-9)
 
 
 def test_a_series_may_not_see_its_own_row():
@@ -126,9 +124,9 @@ def test_imputation(either_route):
     rows = [(number, 1, value) for number, value in enumerate(observed + [None] * 2000)] + [(9000, 2, None)]
     bookings = frame("id int, venue int, people int", rows)
     imputer = Imputer(bookings, ["venue"], "people")
-    filled = imputer.by_draw(bookings, "draw", "id", seed=1)
-    filled = rows_of(imputer.by_mode(imputer.by_median(imputer.by_mean(filled, "mean"), "median"), "mode"),
-                     "id", "draw", "mean", "median", "mode")
+    drawn = imputer.by_draw(bookings, "draw", "id", seed=1)
+    every_way = imputer.by_mode(imputer.by_median(imputer.by_mean(drawn, "mean"), "median"), "mode")
+    filled = rows_of(every_way, "id", "draw", "mean", "median", "mode")
     assert [row[1:] for row in filled[:100]] == [(value,) * 4 for value in observed]
     assert {row[2:] for row in filled[100:-1]} == {(np.mean(observed), 2.0, 2)}
     assert filled[-1] == (9000, None, None, None, None)
@@ -152,14 +150,16 @@ def test_curves_match_counting_every_pair(either_route):
     summary = curves.curve_summary(curve, []).first()
     positives, negatives = ([score for score, label in scored if label is side] for side in (True, False))
     precisions = [np.mean([label for score, label in scored if score >= cut]) for cut in positives]
-    f1 = {cut: 2 * sum(p >= cut for p in positives) / (len(positives) + sum(s >= cut for s, _ in scored)) for cut, _ in scored}
+    flagged = {cut: [label for score, label in scored if score >= cut] for cut, _ in scored}
+    f1 = {cut: 2 * sum(labels) / (len(positives) + len(labels)) for cut, labels in flagged.items()}
     assert summary.roc_auc == pytest.approx(np.mean([(p > n) + (p == n) / 2 for p in positives for n in negatives]))
     assert summary.average_precision == pytest.approx(np.mean(precisions))
     assert summary.best_threshold == max(f1, key=lambda cut: (f1[cut], -cut))
 
 
 def test_a_curve_of_one_class_has_no_area():
-    curve = curves.threshold_curve(frame("score double, label boolean", [(0.2, True), (0.4, True)]), [], "score", "label")
+    scored = frame("score double, label boolean", [(0.2, True), (0.4, True)])
+    curve = curves.threshold_curve(scored, [], "score", "label")
     assert rows_of(curves.curve_summary(curve, []), "roc_auc", "average_precision") == [(None, None)]
 
 
@@ -186,7 +186,8 @@ def test_cramers_v_corrects_only_two_by_two_tables():
 
 def test_rank_correlation_shares_ranks_between_ties(skewed):
     table = pd.DataFrame([(1, number // 7, value) for number, _, value in skewed], columns=["key", "x", "y"])
-    result = association.rank_correlation(frame("key int, x int, y double", table.to_dict("records")), ["key"], "x", "y")
+    points = frame("key int, x int, y double", table.to_dict("records"))
+    result = association.rank_correlation(points, ["key"], "x", "y")
     assert result.first().spearman == pytest.approx(table.x.rank().corr(table.y.rank()))
 
 
@@ -228,7 +229,8 @@ def test_pruned_search_matches_scoring_every_document():
     words = [f"w{number}" for number in range(60)]
 
     def sentence() -> str:
-        return "de la " + " ".join(generator.choices(words, [1 / (n + 1) for n in range(60)], k=generator.randrange(30)))
+        chosen = generator.choices(words, [1 / (n + 1) for n in range(60)], k=generator.randrange(30))
+        return " ".join(["de", "la", *chosen])
 
     documents = [sentence() for _ in range(80)] + ["de la w7 w9"] * 40 + ["", None]
     questions = [sentence() for _ in range(25)] + ["w7 w9", "de", "nada conocido", None]
@@ -241,7 +243,7 @@ def test_pruned_search_matches_scoring_every_document():
 
     def vector(text: str | None) -> dict[str, float]:
         known = {term: count for term, count in counts(text).items() if frequency[term]}
-        raw = {term: count * (math.log((1 + len(documents)) / (1 + frequency[term])) + 1) for term, count in known.items()}
+        raw = {term: n * (math.log((1 + len(documents)) / (1 + frequency[term])) + 1) for term, n in known.items()}
         return {term: weight / math.hypot(*raw.values()) for term, weight in raw.items()}
 
     expected = []
@@ -249,5 +251,6 @@ def test_pruned_search_matches_scoring_every_document():
         scores = [sum(weight * asked.get(term, 0) for term, weight in vector(text).items()) for text in documents]
         hits = sorted((-round(score, 9), doc) for doc, score in enumerate(scores) if score >= 0.05)[:4]
         expected += [(number, rank, doc, pytest.approx(-score)) for rank, (score, doc) in enumerate(hits, 1)]
-    corpus, asked = frame("doc int, text string", enumerate(documents)), frame("q int, text string", enumerate(questions))
+    corpus = frame("doc int, text string", enumerate(documents))
+    asked = frame("q int, text string", enumerate(questions))
     assert rows_of(tfidf.search(corpus, asked, [], "doc", "q", "text", 4, 0.05)) == expected

@@ -20,11 +20,12 @@ def test_revenue_memory_reads_three_columns_and_sorts_only_days(spark, small_dir
     plan = plan_of(daily_features.revenue_feature_table(spark, small_dir), capsys)
     assert "ReadSchema: struct<venue_id:bigint,ticket_date:date,document_total:double>" in plan
     assert shuffle_keys(plan) == ["venue_id, service_date", "venue_id"]
-    assert len(re.findall(r"^\(\d+\) Window", plan, re.MULTILINE)) == 1
+    assert len(re.findall(r"^\(\d+\) Sort", plan, re.MULTILINE)) == 1
 
 
 def test_receipts_are_parsed_once_and_without_grouping(spark, small_dir, capsys):
-    for result in (parse_receipts(Tables(spark, small_dir)["receipt_pdfs"]), receipts.receipt_text_lines(spark, small_dir)):
+    parsed = parse_receipts(Tables(spark, small_dir)["receipt_pdfs"])
+    for result in (parsed, receipts.receipt_text_lines(spark, small_dir)):
         plan = plan_of(result, capsys)
         assert not shuffle_keys(plan)
         assert plan.count("aggregate(placed") == 1
@@ -37,4 +38,5 @@ def test_review_copies_are_dropped_before_the_only_shuffle(spark, small_dir, cap
 
 
 def test_distinct_documents_shuffle_only_sketches(spark, small_dir, capsys):
-    assert not any("document_id" in keys for keys in shuffle_keys(plan_of(tickets.approx_distinct_documents(spark, small_dir), capsys)))
+    plan = plan_of(tickets.approx_distinct_documents(spark, small_dir), capsys)
+    assert not any("document_id" in keys for keys in shuffle_keys(plan))

@@ -9,12 +9,17 @@ from bistrolake.sources.tables import Tables
 from tests.support import deliver, rows_of
 
 DAY = date(2026, 7, 8)
-STORED = [(1, "A", DAY, 99.0, 1, "old.xls"), (1, "A", DAY, 10.0, 1, "new.xls", None, None, DAY), (1, "B", DAY, 20.0, 1, "x")]
+STORED = [
+    (1, "A", DAY, 99.0, 1, "undated.xls"),
+    (1, "A", DAY, 10.0, 1, "dated.xls", None, None, DAY),
+    (1, "B", DAY, 20.0, 1, "undated.xls"),
+]
 
 
 def listing(name: str, **totals: str) -> list[tuple]:
     lines = [[None, "08/07/2026", None, document, None, total, None, "1"] for document, total in totals.items()]
-    return [(1, name, number, cells) for number, cells in enumerate([["Documentos con emisión de comprobante"], *lines])]
+    sheet = [["Documentos con emisión de comprobante"], *lines]
+    return [(1, name, number, cells) for number, cells in enumerate(sheet)]
 
 
 def test_ticket_deliveries_accumulate_in_the_stored_table(spark, tmp_path, lake):

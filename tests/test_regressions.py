@@ -6,7 +6,7 @@ import pytest
 
 from bistrolake.operators.least_squares import cross_validated_r2, ols_summary
 from bistrolake.operators.logistic import LogisticData
-from bistrolake.operators.selection import greedy_search
+from bistrolake.operators.selection import DIRECTIONS, greedy_search
 from bistrolake.plans import noshow, revenue_analysis
 from tests.support import frame, rows_of, stated
 
@@ -77,10 +77,11 @@ def test_no_permitted_move_improves_the_selected_revenue_terms(spark, medium_dir
 
 def test_stepwise_search_can_undo_an_earlier_move():
     scores = {"": 10, "a": 7, "b": 8, "c": 8, "ab": 6, "ac": 6, "abc": 4, "bc": 3}
-    paths = {
-        direction: [step.moved for step in greedy_search(lambda models: [scores["".join(m)] for m in models], "abc", direction)]
-        for direction in ("forward", "backward", "stepwise")
-    }
+
+    def score_all(models: list[tuple]) -> list[int]:
+        return [scores["".join(model)] for model in models]
+
+    paths = {way: [step.moved for step in greedy_search(score_all, "abc", way)] for way in DIRECTIONS}
     assert paths == {"forward": [None, *"abc"], "backward": [None, "a"], "stepwise": [None, *"abca"]}
 
 

@@ -64,7 +64,8 @@ def test_articles_take_the_department_above_them_and_the_last_header_cell_decide
         spaced("9", "TARTA", "1", "6"),
     ]
     sales = workbooks({"Total Artículos.xls": sheet}).article_sales()
-    assert rows_of(sales, "article_code", "department_name", "amount", "report_start", "report_end", "turn", "is_summary") == [
+    header = ["report_start", "report_end", "turn", "is_summary"]
+    assert rows_of(sales, "article_code", "department_name", "amount", *header) == [
         (code, department, amount, date(2026, 6, 1), None, "Noche: 2", True)
         for code, department, amount in [(5, None, 2), (7, "POSTRES", -9.5), (9, "POSTRES", 6)]
     ]
@@ -104,7 +105,8 @@ def test_a_forecast_counts_only_where_the_first_entry_of_a_date_is_complete():
 
 
 def test_calendar_records_may_span_lines():
-    body = '\ufeffnombre_evento,fecha_inicio,intensidad_sugerida\r\n"Feria,\n""grande""",2027-02-30,2.5\r\n\r\nB,2027-03-01'
+    body = "﻿nombre_evento,fecha_inicio,intensidad_sugerida\r\n"
+    body += '"Feria,\n""grande""",2027-02-30,2.5\r\n\r\nB,2027-03-01'
     entries = csv_files.calendar_entries(text_files("events", body, None, ""))
     assert rows_of(entries, "record_no", "title", "start_date", "intensity", "is_complete") == [
         (1, 'Feria,\n"grande"', None, None, False),
@@ -136,7 +138,8 @@ def test_the_date_order_is_settled_per_partner_file():
     names = {"d": "reservation_date", "h": "reservation_time"}
     bodies = ["d,h,D,nota\n01/02/2026,21:30,otra\n02/13/2026,tarde", "d\n01/02/2026", "d\n01/02/2026"]
     proposals = [proposal("reservas", names, day_first=day_first) for day_first in (True, None, False)]
-    loaded = partner_files.mapped_records(partner_files.intake(text_files("partner", *bodies, proposals=proposals)), "reservas")
+    files = partner_files.intake(text_files("partner", *bodies, proposals=proposals))
+    loaded = partner_files.mapped_records(files, "reservas")
     assert rows_of(loaded, "file_id", "reservation_date", "reservation_datetime", "extras.field") == [
         (0, date(2026, 1, 2), datetime(2026, 1, 2, 21, 30), ["otra", ""]),
         (0, date(2026, 2, 13), None, ["", ""]),
@@ -161,8 +164,9 @@ def test_mappings_are_proposed_from_approved_ones_and_never_approved():
     known = proposal("facturas", {"Nº": "ticket_id", "Emitida": "fecha", "A pagar": "total"})
     unapproved = proposal("menu", {"Aparato": "article_code", "Fallo": "article_name"}, approved=False)
     bodies = ["", "", "Uso interno||\nEMITIDA|a pagar|Cobro\n06/16/2026|9|caja", "Aparato;Fallo\nhorno;frío", None]
-    drafts = partner_files.propose_mappings(text_files("partner", *bodies, proposals=[known, unapproved, None, None, None]))
-    assert rows_of(drafts, "file_id", "entity", "approved", "header_row", "day_first", "target_names", "missing_required") == [
+    files = text_files("partner", *bodies, proposals=[known, unapproved, None, None, None])
+    drafted = ["entity", "approved", "header_row", "day_first", "target_names", "missing_required"]
+    assert rows_of(partner_files.propose_mappings(files), "file_id", *drafted) == [
         (2, "facturas", False, 1, False, ["fecha", "total"], ["ticket_id"]),
         (3, None, False, None, None, None, None),
         (4, None, False, None, None, None, None),
@@ -213,12 +217,14 @@ def test_amount_and_date_must_agree_in_the_same_version_of_a_ticket():
         [(number, 1, *claim) for number, claim in enumerate(claims)],
     )
     outcomes = [row[1:] for row in rows_of(reconcile(printed, tickets), "receipt_id", "ticket_rows", "outcome")]
-    assert outcomes == [(3, "matched"), (3, "amount_differs"), (3, "date_differs"), (3, "no_total"), (0, "unknown_document")]
+    listed = [(3, outcome) for outcome in ("matched", "amount_differs", "date_differs", "no_total")]
+    assert outcomes == [*listed, (0, "unknown_document")]
 
 
 def test_markdown_sections_carry_the_title():
-    bodies = ["# Casa\r\nIntro\r\n## Vacía\r\n\r\n##  Horario \r\nDe 1 a 4\r\n### Verano\r\nDe 2 a 5\r\n", "Una línea", "x\n## A\nb", None]
-    assert rows_of(markdown_chunks(text_files("knowledge", *bodies)), "file_id", "chunk_no", "heading", "chunk_text") == [
+    rules = "# Casa\r\nIntro\r\n## Vacía\r\n\r\n##  Horario \r\nDe 1 a 4\r\n### Verano\r\nDe 2 a 5\r\n"
+    chunks = markdown_chunks(text_files("knowledge", rules, "Una línea", "x\n## A\nb", None))
+    assert rows_of(chunks, "file_id", "chunk_no", "heading", "chunk_text") == [
         (0, 0, None, "# Casa\nIntro"),
         (0, 1, "Horario", "# Casa\n## Horario\nDe 1 a 4\n### Verano\nDe 2 a 5"),
         (1, 0, None, "Una línea"),
