@@ -14,6 +14,7 @@ from bistrolake.errors import InvalidInputError
 from bistrolake.registry import Job, all_jobs
 from bistrolake.session import build_session
 from bistrolake.storage.lake import Lake
+from bistrolake.storage.scratch import scratch_cleanup
 
 
 def parse_parameters(run: Job, assignments: Sequence[str]) -> dict[str, Any]:
@@ -52,10 +53,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if "output_dir" in inspect.signature(run).parameters:
         parameters["output_dir"] = options.output
     spark = SparkSession.getActiveSession() or build_session()
-    result = run(spark, options.data, **parameters)
-    if options.output:
-        result = Lake(spark, options.output).write(f"results/{options.job}", result)
-    result.show()
+    with scratch_cleanup(spark):
+        result = run(spark, options.data, **parameters)
+        if options.output:
+            result = Lake(spark, options.output).write(f"results/{options.job}", result)
+        result.show()
 
 
 if __name__ == "__main__":

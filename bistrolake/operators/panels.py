@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bistrolake.operators.series import Series
-from bistrolake.operators.skew import look_up
+from bistrolake.operators.skew import look_up, spread_by
 
 
 def index_periods(frame: DataFrame, keys: Sequence[str], period: Sequence[str]) -> DataFrame:
@@ -25,6 +25,7 @@ def complete_grid(entities: DataFrame, periods: DataFrame, keys: Sequence[str])
     counts = periods.where("period_index = 0").select(*keys, "period_count")
     return (
         look_up(entities, counts, keys)
+        .transform(spread_by, entities.columns)
         .withColumn("period_index", F.expr("explode(sequence(0, period_count - 1))"))
         .join(periods.drop("period_count"), [*keys, "period_index"])
     )

@@ -1,4 +1,4 @@
-"""From the files that venues upload to the two tables that the workbook and receipt jobs read."""
+"""From the files that venues upload to the tables that the other jobs read."""
 
 from collections.abc import Mapping
 
@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bistrolake.operators.ordered import number_rows
 from bistrolake.registry import job
-from bistrolake.sources.binary_files import DECODERS, Decoder, decode_folder
+from bistrolake.sources.binary_files import DECODERS, Decoder, decode_folder, read_text_folder
+from bistrolake.sources.tables import conformed
 from bistrolake.storage.lake import Lake
 from bistrolake.storage.scratch import materialize
 
@@ -19,18 +20,20 @@ def binary_source_decoding(
 ) -> DataFrame:
     """Decode the workbooks and receipt PDFs under ``data_dir``, and say what each file held.
 
-    ``<output_dir>/decoded`` can then serve as the data folder of the workbook and receipt jobs. A corrupt file goes
-    to ``errors/binary_files`` and does not affect the others.
+    Text files are gathered too, so ``<output_dir>/decoded`` can serve as the data folder of all Bronze jobs. A corrupt
+    file goes to ``errors/binary_files`` and does not affect the others.
     """
     decoded = materialize(decode_folder(spark, data_dir, decoders))
     pdfs = decoded.where("extension = 'pdf'")
     receipt_ids = number_rows(pdfs.select(*FILE), [], FILE, "receipt_id", "bigint")
+    texts = number_rows(read_text_folder(spark, data_dir), [], ["delivered_at", "kind", *FILE], "file_id", "bigint")
     Lake(spark, output_dir).write_all(
         {
             "decoded/sheet_rows.parquet": decoded.selectExpr("venue_id", "file_name AS source_file", "inline(rows)"),
             "decoded/receipt_pdfs.parquet": pdfs.join(receipt_ids, FILE).selectExpr(
                 "receipt_id", "venue_id", "file_name AS pdf_name", "words"
             ),
+            "decoded/text_files.parquet": conformed(texts, "text_files"),
             "errors/binary_files": decoded.where("error IS NOT NULL").select(*FILE, "error"),
         }
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from bistrolake.functions.numeric import band, cents
 from bistrolake.operators.association import best_transform, correlation_matrix
+from bistrolake.operators.design import with_interactions
 from bistrolake.operators.least_squares import cross_validated_r2, ols_summary, stepwise_selection
 from bistrolake.operators.reshape import melt
 from bistrolake.operators.splits import consecutive_blocks
@@ -27,8 +28,9 @@ CORRELATED = [
     "precipitation_mm",
 ]
 TRANSFORMED = ["guests_completed", "temperature_mean", "precipitation_mm", "wind_speed_max"]
-CALENDAR_TERMS = ("is_weekend", "is_holiday", "event_intensity")
-REGRESSION_TERMS = (*CALENDAR_TERMS, "temperature_mean", "precipitation_mm", "weekend_rain")
+INTERACTIONS = {"weekend_rain": ("is_weekend", "precipitation_mm")}
+MAIN_EFFECTS = ("is_weekend", "is_holiday", "event_intensity", "temperature_mean", "precipitation_mm")
+REGRESSION_TERMS = (*MAIN_EFFECTS, *INTERACTIONS)
 MIN_REGRESSION_DAYS = 30
 
 
@@ -36,7 +38,7 @@ def _regression_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         revenue_days(Tables(spark, data_dir), ("local_calendar", "weather_days"))
         .dropna(subset=["temperature_mean", "precipitation_mm"])
-        .withColumn("weekend_rain", F.expr("int(is_weekend) * precipitation_mm"))
+        .transform(with_interactions, INTERACTIONS)
     )
 
 

@@ -7,6 +7,7 @@ from bistrolake import settings
 from bistrolake.functions.numeric import cents
 from bistrolake.operators.checks import require_same_count
 from bistrolake.operators.ordered import latest_version
+from bistrolake.operators.outliers import OutlierRule
 from bistrolake.operators.quantiles import exact_quantiles, histogram
 from bistrolake.operators.reshape import melt
 from bistrolake.plans.workbooks import delivered_workbooks
@@ -18,6 +19,7 @@ from bistrolake.storage.lake import Lake
 from bistrolake.storage.scratch import materialize
 
 TICKET_VALUES = ["ticket_date", "document_total", "receipt_count"]
+TICKET_FLAGS = ["weekday", "is_closing_day", "is_amount_outlier"]
 QUANTILE_LEVELS = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95, "p99": 0.99, "p999": 0.999}
 CLOSED_BELOW_SHARE = 0.1
 
@@ -38,6 +40,19 @@ def clean_tickets(tickets: DataFrame, closing_weekday: int = settings.CLOSING_WE
     )
 
 
+def weekday_activity(tickets: DataFrame, below_share: float = CLOSED_BELOW_SHARE) -> DataFrame:
+    """Tickets per active day on each of a venue's weekdays, compared with the mean of its weekdays."""
+    return (
+        tickets.groupBy(*VENUE, "ticket_date")
+        .count()
+        .repartition(*VENUE)
+        .groupBy(*VENUE, F.weekday("ticket_date").alias("weekday"))
+        .agg(F.count("*").alias("active_days"), F.avg("count").alias("rows_per_day"))
+        .withColumn("venue_level", F.avg("rows_per_day").over(Window.partitionBy(*VENUE)))
+        .withColumn("is_closing_day", F.expr("round(rows_per_day / venue_level, 9)") < below_share)
+    )
+
+
 def merge_tickets(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """The current version of every document: the last delivered one, else the most recently exported stored one."""
     exported_on = F.col("report_generated_on") if "report_generated_on" in stored.columns else F.lit(0)
@@ -57,7 +72,7 @@ def silver_tickets(
     bronze = Tables(spark, data_dir).validated("tickets")
     silver = Lake(spark, output_dir).write("silver/tickets", clean_tickets(bronze, closing_weekday))
     require_same_count(bronze, silver, "silver/tickets")
-    return silver.select(*DOCUMENT, "ticket_date", "document_total", "weekday", "is_closing_day", "is_amount_outlier")
+    return silver.select(*DOCUMENT, "ticket_date", "document_total", *TICKET_FLAGS)
 
 
 @job
@@ -97,16 +112,26 @@ def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def closing_weekday_detection(spark: SparkSession, data_dir: str, below_share: float = CLOSED_BELOW_SHARE) -> DataFrame:
     """Find each venue's closing day: a weekday on which it issues only a small share of its usual tickets."""
-    return (
-        Tables(spark, data_dir)["tickets"]
-        .groupBy(*VENUE, "ticket_date")
-        .count()
-        .repartition(*VENUE)
-        .groupBy(*VENUE, F.weekday("ticket_date").alias("weekday"))
-        .agg(F.count("*").alias("active_days"), F.avg("count").alias("rows_per_day"))
-        .withColumn("venue_level", F.avg("rows_per_day").over(Window.partitionBy(*VENUE)))
-        .withColumn("is_closing_day", F.expr("round(rows_per_day / venue_level, 9)") < below_share)
+    return weekday_activity(Tables(spark, data_dir)["tickets"], below_share)
+
+
+@job
+def silver_generic_tickets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Flag a newly onboarded restaurant's tickets by what its own data shows, without assuming a closing day.
+
+    Closing days are detected, and the highest amounts are flagged only at venues that have real outliers.
+    """
+    bronze = Tables(spark, data_dir).validated("tickets")
+    thresholds = OutlierRule(bronze, VENUE, "document_total").audit().select(*VENUE, "flag_threshold")
+    rules = materialize(weekday_activity(bronze).join(thresholds, VENUE, "left"))
+    flagged = (
+        bronze.withColumn("weekday", F.weekday("ticket_date"))
+        .join(rules, [*VENUE, "weekday"])
+        .withColumn("is_amount_outlier", F.expr("(document_total > flag_threshold) IS TRUE"))
     )
+    silver = Lake(spark, output_dir).write("silver/generic_tickets", flagged.select(*bronze.columns, *TICKET_FLAGS))
+    require_same_count(bronze, silver, "silver/generic_tickets")
+    return silver.select(*DOCUMENT, "ticket_date", "document_total", *TICKET_FLAGS)
 
 
 @job

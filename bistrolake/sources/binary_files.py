@@ -1,4 +1,4 @@
-"""Folders of workbooks and receipt PDFs, decoded on the executors into cell rows and positioned words.
+"""Folders of uploads. Workbooks and receipt PDFs are decoded on the executors into cell rows and positioned words.
 
 The two built-in decoders cover what tills write: .xlsx sheets, and PDFs that print plain text in a standard font.
 For legacy .xls files or embedded fonts, pass a decoder built on a full library under that extension.
@@ -137,3 +137,16 @@ def decode_folder(spark: SparkSession, folder: str, decoders: Mapping[str, Decod
         .where(F.col("extension").isin(*decoders) & ~F.col("file_name").rlike(r"(\A|/)~\$"))
         .mapInPandas(decode_batches, _DECODED)
     )
+
+
+def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per UTF-8 text file in ``<folder>/venue_id=<id>/<kind>/``, with its body and delivery time."""
+    located = r"/venue_id=(\d+)/([^/]+)/([^/]+)\z"
+    texts = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True, pathGlobFilter="*.{csv,json,md}")
+    return texts.where(F.col("path").rlike(located)).select(
+        captured("path", located, 1).cast("bigint").alias("venue_id"),
+        captured("path", located, 2).alias("kind"),
+        captured("path", located, 3).alias("file_name"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
+        F.col("modificationTime").alias("delivered_at"),
+    )

@@ -22,6 +22,7 @@ _SALES = f"""{_REPORT}, department_code bigint, department_name string, article_
     units double, amount double"""
 _SALES_REQUIRED = ("department_code", "article_code", "units", "amount")
 
+# The entities under the names that mappings use for them.
 ENTITIES = {
     "reservas": Entity(
         "reservations",

@@ -71,11 +71,11 @@ def _day_text(field: Column) -> Column:
     return captured(strip(field), r"\A([^ T]*)")
 
 
-def _day_first_lead(position: Column) -> Column:
+def _day_first_lead(position: Column, data_type: str = "date") -> Column:
     """How many more of a file's dates in this column parse day first than month first."""
 
     def vote(record: Column) -> Column:
-        text = _day_text(F.get(record, position))
+        text = (strip if data_type == "date" else _day_text)(F.get(record, position))
         return slash_date(text, True).isNotNull().cast("int") - slash_date(text, False).isNotNull().cast("int")
 
     data = F.slice("records", F.col("header_row") + 2, F.size("records"))
@@ -119,7 +119,7 @@ def mapped_records(files: DataFrame, entity_name: str) -> DataFrame:
 
     tie_break = F.when(F.col("proposal.day_first").eqNullSafe(False), -0.5).otherwise(0.5)
     date_orders = {
-        f"{name}_day_first": _day_first_lead(position[name]) + tie_break > 0
+        f"{name}_day_first": _day_first_lead(position[name], data_type) + tie_break > 0
         for name, data_type in columns.items()
         if data_type in ("date", "timestamp")
     }

@@ -6,11 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bistrolake.errors import DataCheckError
 from bistrolake.operators.checks import require_columns
-from bistrolake.operators.reshape import small_table
+from bistrolake.operators.reshape import small_table, union_all
 from bistrolake.schemas import TABLES
 from bistrolake.storage import files
 
 
+def conformed(frame: DataFrame, name: str) -> DataFrame:
+    """Exactly the declared columns of an input table; those that ``frame`` lacks are null."""
+    declared = small_table(frame.sparkSession, [], TABLES[name])
+    return union_all([declared, frame]).select(*declared.columns)
+
+
 class Tables:
     """Reads input tables by name with their declared schemas: ``Tables(spark, data_dir)["tickets"]``.
 

@@ -6,25 +6,26 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """Return the paths matching ``pattern``, in name order."""
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
 def fingerprint(spark: SparkSession, path: str) -> list[int] | None:
     """Return the size, file count and change time of a file or folder, or None if it is absent."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return None
     content = file_system.getContentSummary(location)
@@ -32,7 +33,7 @@ def fingerprint(spark: SparkSession, path: str) -> list[int] | None:
 
 
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(json.dumps(value, indent=2).encode())
@@ -41,7 +42,7 @@ def write_json(spark: SparkSession, path: str, value: Any) -> None:
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))

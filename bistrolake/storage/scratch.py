@@ -6,10 +6,15 @@ size, so that Spark broadcasts it only while it is below the session's broadcast
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bistrolake.errors import InvalidInputError
+from bistrolake.storage import files
+
+_written: list[str] = []
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,4 +38,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once, for a result that several later steps read."""
     path = new_folder(frame.sparkSession, "scratch")
     frame.write.parquet(path)
+    _written.append(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def scratch_cleanup(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the scratch tables that this process wrote meanwhile. Use their results inside the block."""
+    earlier = len(_written)
+    try:
+        yield
+    finally:
+        while len(_written) > earlier:
+            file_system, location = files.locate(spark, _written.pop())
+            file_system.delete(location, True)

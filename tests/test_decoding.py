@@ -67,6 +67,7 @@ def test_corrupt_files_are_isolated_and_the_rest_feeds_the_other_jobs(spark, tmp
         "a.pdf": receipt(),
         "b.pdf": receipt()[:150],
         "notas.txt": b"nada",
+        "knowledge/menú del día.md": "# Menú".encode(),
     }
     for name, content in uploads.items():
         path = tmp_path / "uploads" / "venue_id=7" / name
@@ -82,5 +83,8 @@ def test_corrupt_files_are_isolated_and_the_rest_feeds_the_other_jobs(spark, tmp
     assert rows_of(lake.read("errors/binary_files"), "file_name") == [("b.pdf",), ("cortado.xlsx",)]
     decoded = lake.path("decoded")
     assert rows_of(Tables(spark, decoded).validated("sheet_rows"), "row_no", "cells") == SHEET
+    assert rows_of(Tables(spark, decoded).validated("text_files")) == [
+        (1, 7, "knowledge", "menú del día.md", "# Menú", None)
+    ]
     lines = rows_of(receipt_text_lines(spark, decoded), "line_no", "line_text")
     assert lines == [(1, "Café (solo)"), (2, "1, 50"), (3, "TOTAL")]

@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from bistrolake.storage.keyed_table import KeyedTable
-from bistrolake.storage.scratch import materialize, shared_folder
+from bistrolake.storage.scratch import materialize, scratch_cleanup, shared_folder
 from tests.support import frame, rows_of
 
 SCHEMA = "id int, value string"
@@ -49,3 +49,11 @@ def test_scratch_tables_live_in_the_shared_checkpoint_folder(spark):
     folder = shared_folder(spark).removeprefix("file:")
     assert folder == spark.conf.get("spark.checkpoint.dir", folder)
     assert all(folder in file for file in materialize(frame(SCHEMA, [(1, "a")])).inputFiles())
+
+
+def test_cleanup_removes_only_the_scratch_tables_of_its_block(spark):
+    earlier = materialize(frame(SCHEMA, [(1, "a")]))
+    with scratch_cleanup(spark):
+        written = materialize(earlier).inputFiles()
+    assert not any(Path(file.removeprefix("file://")).exists() for file in written)
+    assert rows_of(earlier) == [(1, "a")]
