@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from bistrolake.functions.text import unaccent
 from bistrolake.operators.ordered import top_k
-from bistrolake.operators.skew import look_up
+from bistrolake.operators.skew import look_up, spread_by
 from bistrolake.storage.scratch import materialize
 
 TOKEN = r"[\p{L}\p{N}_]{2,}+"
@@ -25,22 +25,34 @@ def term_counts(texts: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
     return (
         texts.select(*keys, F.lower(text).alias("_lower"))
         .select(*keys, F.regexp_extract_all(unaccent("_lower"), F.lit(TOKEN), 0).alias("tokens"))
-        .selectExpr(*keys, "tokens", "posexplode(tokens) AS (place, token)")
-        .selectExpr(*keys, "stack(2, token, concat(token, ' ', get(tokens, place + 1))) AS term")
+        .selectExpr(*keys, "inline(arrays_zip(tokens, slice(tokens, 2, size(tokens)))) AS (token, next_token)")
+        .selectExpr(*keys, "stack(2, token, concat(token, ' ', next_token)) AS term")
         .where("term IS NOT NULL")
         .groupBy(*keys, "term")
         .agg(F.count("*").alias("term_count"))
     )
 
 
-def _vocabulary(postings: DataFrame, documents: DataFrame, corpus: Sequence[str]) -> DataFrame:
-    """Each term's ``frequency`` among the documents and its smoothed inverse, ``idf``."""
+def _with_corpus_size(rows: DataFrame, documents: DataFrame, corpus: Sequence[str]) -> DataFrame:
+    if not corpus:
+        return rows.withColumn("corpus_size", F.lit(documents.count()))
+    return look_up(rows, documents.groupBy(*corpus).agg(F.count("*").alias("corpus_size")), corpus)
+
+
+def _postings(documents: DataFrame, corpus: Sequence[str], doc_id: str, text: str) -> tuple[DataFrame, DataFrame]:
+    """The term counts of every document, and the ``frequency`` of each term that more than one document holds.
+
+    Most word pairs occur in a single document. Leaving them implicit shrinks the table that every posting joins.
+    """
+    keys = [*corpus, doc_id, "corpus_size", "copies"]
+    postings = materialize(term_counts(spread_by(documents, [doc_id]), keys, text))
     frequencies = postings.groupBy(*corpus, "term").agg(F.sum("copies").alias("frequency"))
-    if corpus:
-        sized = look_up(frequencies, documents.groupBy(*corpus).agg(F.count("*").alias("_size")), corpus)
-    else:
-        sized = frequencies.withColumn("_size", F.lit(documents.count()))
-    return sized.withColumn("idf", F.expr("ln((1 + _size) / (1 + frequency)) + 1")).drop("_size")
+    return postings, materialize(frequencies.where("frequency > 1"))
+
+
+def _with_idf(postings: DataFrame, shared_terms: DataFrame, corpus: Sequence[str]) -> DataFrame:
+    counted = postings.join(shared_terms, [*corpus, "term"], "left").fillna(1, "frequency")
+    return counted.withColumn("idf", F.expr("ln((1 + corpus_size) / (1 + frequency)) + 1"))
 
 
 def _unit_length(weighted: DataFrame, text_keys: Sequence[str]) -> DataFrame:
@@ -50,15 +62,17 @@ def _unit_length(weighted: DataFrame, text_keys: Sequence[str]) -> DataFrame:
 
 def tfidf_index(documents: DataFrame, corpus: Sequence[str], doc_id: str, text: str) -> DataFrame:
     """One row per document and term, with its count, its document frequency and its unit-length weight."""
-    postings = materialize(term_counts(documents.repartition(doc_id), [*corpus, doc_id], text))
-    vocabulary = materialize(_vocabulary(postings.withColumn("copies", F.lit(1)), documents, corpus))
-    weighted = _unit_length(postings.join(vocabulary, [*corpus, "term"]), [doc_id])
+    sized = _with_corpus_size(documents, documents, corpus).withColumn("copies", F.lit(1))
+    weighted = _unit_length(_with_idf(*_postings(sized, corpus, doc_id, text), corpus), [doc_id])
     return weighted.select(doc_id, "term", *corpus, "term_count", "frequency", "weight")
 
 
 def _contenders(documents: DataFrame, corpus: Sequence[str], doc_id: str, text: str, k: int) -> DataFrame:
-    """The documents that can be hits. Equal texts score equally and ties go to the lowest id, so of many copies
-    only the first ``k`` can; the very first counts for them all, in ``copies``, when terms are weighed."""
+    """The documents that can be hits.
+
+    Equal texts score equally and ties go to the lowest id, so of many copies only the first ``k`` can be. The very
+    first stands for them all, as ``copies``, when terms are counted.
+    """
     same_text = [*corpus, "digest"]
     digests = materialize(documents.select(*corpus, doc_id, F.sha2(text, 256).alias("digest")))
     first_copies = (
@@ -66,28 +80,28 @@ def _contenders(documents: DataFrame, corpus: Sequence[str], doc_id: str, text:
         .join(digests.groupBy(*same_text).count(), same_text)
         .selectExpr(doc_id, "IF(copy_no = 1, count, 0) AS copies")
     )
-    return documents.join(first_copies, doc_id).repartition(doc_id)
+    return documents.join(first_copies, doc_id)
 
 
 def _plan_questions(
     asked: DataFrame, matches: DataFrame, term: list[str], question: list[str], k: int, min_score: float
 ) -> DataFrame:
-    """Mark the question terms that are too weak to put a document among the hits (the MaxScore rule).
+    """Weigh the question terms that the corpus has, and mark those too weak to make a hit (the MaxScore rule).
 
     A hit scores at least ``floor``: the minimum score, or what ``k`` documents already get from a single term.
     The commonest terms whose best possible contributions add up to less than that are ``is_minor``.
     """
-    leaders = top_k(matches.select(*term, "doc_weight"), term, [F.desc("doc_weight")], k, "place")
-    limits = leaders.groupBy(*term).agg(
+    leaders = top_k(matches, term, [F.desc("doc_weight")], k, "place")
+    limits = leaders.groupBy(*term, "frequency", "idf").agg(
         F.max("doc_weight").alias("best"), F.expr(f"max(IF(place = {k}, doc_weight, 0)) AS assured")
     )
     commonest_first = Window.partitionBy(*question).orderBy(F.desc("frequency"), "term")
     whole = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     floor = F.greatest(F.max(F.expr("weight * assured")).over(whole), F.lit(min_score)) - _MARGIN
     return (
-        look_up(asked, limits, term)
+        _unit_length(look_up(asked, limits, term), question)
         .withColumns({"floor": floor, "reach": F.sum(F.expr("weight * best")).over(commonest_first)})
-        .withColumn("is_minor", F.expr("reach < floor"))
+        .selectExpr(*question, "term", "weight", "floor", "reach", "reach < floor AS is_minor")
     )
 
 
@@ -107,22 +121,15 @@ def search(
     with every document, only complete the scores of documents that rarer words have found. The result is exact.
     """
     term, question = [*corpus, "term"], [*corpus, question_id]
-    contenders = _contenders(documents, corpus, doc_id, text, k)
-    postings = materialize(term_counts(contenders, [*corpus, doc_id, "copies"], text))
-    question_terms = term_counts(questions, question, text)
-    wanted = question_terms.select(*term).distinct().withColumn("is_asked", F.lit(True))
-    vocabulary = materialize(_vocabulary(postings, documents, corpus).join(wanted, term, "left"))
-    asked = _unit_length(question_terms.join(vocabulary.where("is_asked"), term), question)
+    contenders = _with_corpus_size(_contenders(documents, corpus, doc_id, text, k), documents, corpus)
+    postings, shared_terms = _postings(contenders, corpus, doc_id, text)
+    asked = materialize(term_counts(questions, question, text))
+    length = F.expr("sqrt(sum(pow(term_count * idf, 2))) AS length")
     matches = materialize(
-        postings.join(vocabulary, term)
-        .withColumn("raw", F.expr("term_count * idf"))
-        .groupBy(*corpus, doc_id)
-        .agg(
-            F.expr("sqrt(sum(raw * raw)) AS length"),
-            F.expr("collect_list(IF(is_asked, struct(term, raw), NULL)) AS found"),
-        )
-        .selectExpr(*corpus, doc_id, "length", "inline(found)")
-        .selectExpr(*term, doc_id, "raw / length AS doc_weight")
+        look_up(postings, asked.select(*term).distinct(), term, "left_semi")
+        .transform(_with_idf, shared_terms, corpus)
+        .join(_with_idf(postings, shared_terms, corpus).groupBy(doc_id).agg(length), doc_id)
+        .selectExpr(*term, doc_id, "frequency", "idf", "term_count * idf / length AS doc_weight")
     )
     planned = materialize(_plan_questions(asked, matches, term, question, k, min_score))
     remainders = planned.groupBy(*question).agg(

@@ -164,7 +164,7 @@ def fill_calendar(series: DataFrame, bucket: str, step: str, measures: list[str]
 
 @job
 def gold_daily_master(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build and write the table that the daily analyses and models start from."""
+    """Build, check and write each service day's sales beside its holidays, events, bookings and weather."""
     tables = Tables(spark, data_dir)
     sales = daily_sales(tables["tickets"]).drop("ticket_std", "ticket_avg")
     return write_daily_master(Lake(spark, output_dir), with_context(sales, tables))

@@ -43,7 +43,8 @@ class Lake:
 
     def write(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table and return it as read back."""
-        frame.write.mode("overwrite").partitionBy(*partition_by).parquet(self.path(name))
+        writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(*partition_by).parquet(self.path(name))
         files.write_json(self.spark, self.path(f"{name}/_schema.json"), frame.schema.jsonValue())
         return self.spark.read.schema(frame.schema).parquet(self.path(name))
 
