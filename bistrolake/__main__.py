@@ -32,6 +32,7 @@ def parse_parameters(run: Job, assignments: Sequence[str]) -> dict[str, Any]:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """List the jobs, or run one and show the start of its result."""
     jobs = all_jobs()
     parser = argparse.ArgumentParser(prog="bistrolake", description="Run a job, or list them all when none is named.")
     parser.add_argument("job", nargs="?", choices=jobs, metavar="job")

@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 
 
 def clock_time(moment: datetime) -> Column:
+    """A constant clock time."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
 def at_time(day: Column, since_midnight: Column) -> Column:
+    """The clock time that lies an interval after the start of a day."""
     return day.cast("timestamp_ntz") + since_midnight
 
 
 def hour_start(moment: Column) -> Column:
+    """The start of the clock hour."""
     return at_time(moment.cast("date"), F.make_dt_interval(F.lit(0), F.hour(moment)))
 
 
@@ -25,6 +28,7 @@ def hours_between(start: str, end: str) -> Column:
 
 
 def decimal_hour(moment: Column | str) -> Column:
+    """The time of day in hours: 21:30 is 21.5."""
     return F.hour(moment) + F.minute(moment) / 60
 
 

@@ -49,4 +49,5 @@ def field_named(fields: Column | str, headers: Column | str, name: str) -> Colum
 
 
 def empty_as_null(text: Column) -> Column:
+    """CSV has no null; an empty field stands for it."""
     return F.when(text != "", text)

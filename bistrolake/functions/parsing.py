@@ -36,6 +36,7 @@ def whole_number(text: Column | str) -> Column:
 
 
 def integer(text: Column | str) -> Column:
+    """An optionally signed run of digits."""
     return captured(text, r"\A([+-]?\d+)\z").try_cast("bigint")
 
 
@@ -45,6 +46,7 @@ def spanish_number(text: Column | str) -> Column:
 
 
 def yes_or_no(text: Column) -> Column:
+    """A boolean written exactly as one of the known words."""
     return F.when(text.isin(*TRUE_WORDS), True).when(text.isin(*FALSE_WORDS), False)
 
 

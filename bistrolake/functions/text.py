@@ -24,7 +24,8 @@ def unaccent(text: Column | str) -> Column:
     that call only in projections and filters: select the result before grouping or joining on it.
     """
     decomposed = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), text, F.lit(True))
-    return F.when(F.isnotnull(text), F.regexp_replace(decomposed, r"\p{M}++", ""))
+    beyond_ascii = F.octet_length(text) > F.length(text)
+    return F.coalesce(F.when(beyond_ascii, F.regexp_replace(decomposed, r"\p{M}++", "")), text)
 
 
 def fold(text: Column | str) -> Column:

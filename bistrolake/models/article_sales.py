@@ -10,7 +10,7 @@ from bistrolake.models.pooled import ModelSpec, PooledModel
 from bistrolake.operators.association import rank_correlation
 from bistrolake.operators.metrics import forecast_errors
 from bistrolake.operators.ordered import top_k
-from bistrolake.operators.reshape import melt
+from bistrolake.operators.reshape import melt, union_all
 from bistrolake.operators.skew import look_up
 from bistrolake.operators.splits import require_train_before_test
 from bistrolake.plans.article_panel import PANEL_KEY, with_memory, zero_filled_panel
@@ -80,53 +80,66 @@ def article_sales_model(spark: SparkSession, data_dir: str, output_dir: str | No
     return tested
 
 
+def _with_next_period(panel: DataFrame) -> DataFrame:
+    """The panel with its memory, and after each article's last period an empty one that receives the latest."""
+    next_periods = panel.groupBy(*VENUE_ARTICLE, "period_count").agg(
+        F.max("period_count").alias("period_index"),
+        F.max("report_end").alias("report_end"),
+        F.avg("units_per_day").alias("mean_pace"),
+    )
+    return materialize(with_memory(panel.unionByName(next_periods, allowMissingColumns=True)))
+
+
+def _coming_weeks(
+    remembered: DataFrame, drivers: DataFrame, weeks_ahead: int, overrides: Mapping[str, float] | None
+) -> DataFrame:
+    """The first week continues the real history; later ones remember only the article's mean."""
+    expected = [(F.lit(float(overrides[name])) if overrides else F.avg(name)).alias(name) for name in DRIVERS]
+    panel_drivers = drivers.join(remembered.select(*VENUE_PERIOD).distinct(), VENUE_PERIOD)
+    return (
+        remembered.where("period_index = period_count")
+        .transform(look_up, panel_drivers.groupBy(*VENUE).agg(*expected), VENUE)
+        .withColumn("weeks_ahead", F.explode(F.sequence(F.lit(1), F.lit(weeks_ahead))))
+        .withColumns({name: F.expr(f"IF(weeks_ahead = 1, {name}, mean_pace)") for name in PACE_MEMORY})
+        .withColumn("report_end", F.date_add("report_end", WEEK_DAYS * F.col("weeks_ahead")))
+        .withColumn("report_start", F.date_sub("report_end", WEEK_DAYS - 1))
+    )
+
+
 @job
 def article_sales_outlook(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     weeks_ahead: int = WEEKS_AHEAD,
+    with_history: bool = True,
     driver_overrides: Mapping[str, float] | None = None,
 ) -> DataFrame:
-    """Predict every regular article's sales in the weeks after its venue's last report.
+    """Predict every regular article's sales in the coming weeks, and in its past periods beside what it really sold.
 
-    The model saved in ``output_dir`` is used, and trained first if there is none. The first week continues the real
-    history; later weeks remember only the article's mean. Drivers are the venue's means, unless all are overridden.
+    The model saved in ``output_dir`` is used, and trained first if there is none. The drivers of coming weeks are
+    the venue's means, unless all of them are overridden.
     """
     if driver_overrides and (set(driver_overrides) != set(DRIVERS) or None in driver_overrides.values()):
         raise InvalidInputError(f"driver overrides must give a value for exactly {DRIVERS}")
     path = Lake(spark, output_dir).path(MODEL)
     panel, drivers = _panel_and_drivers(spark, data_dir)
-    next_periods = panel.groupBy(*VENUE_ARTICLE, "period_count").agg(
-        F.max("period_count").alias("period_index"),
-        F.max("report_end").alias("last_end"),
-        F.avg("units_per_day").alias("mean_pace"),
-    )
-    remembered = materialize(with_memory(panel.unionByName(next_periods, allowMissingColumns=True)))
+    remembered = _with_next_period(panel)
+    past, coming = _split(remembered, drivers), _coming_weeks(remembered, drivers, weeks_ahead, driver_overrides)
     if not PooledModel.is_saved(spark, path):
-        PooledModel.fit(SPEC, _split(remembered, drivers).where("NOT is_test")).save(path)
-    expected = {name: F.lit(float(driver_overrides[name])) if driver_overrides else F.avg(name) for name in DRIVERS}
-    expected_drivers = (
-        drivers.join(panel.select(*VENUE_PERIOD).distinct(), VENUE_PERIOD)
-        .groupBy(*VENUE)
-        .agg(*[value.alias(name) for name, value in expected.items()])
-    )
-    weeks = (
-        remembered.where("period_index = period_count")
-        .transform(look_up, expected_drivers, VENUE)
-        .withColumn("weeks_ahead", F.explode(F.sequence(F.lit(1), F.lit(weeks_ahead))))
-        .withColumns({name: F.expr(f"IF(weeks_ahead = 1, {name}, mean_pace)") for name in PACE_MEMORY})
-    )
-    predicted = PooledModel.load(spark, path).predict(weeks)
+        PooledModel.fit(SPEC, past.where("NOT is_test")).save(path)
+    predicted = PooledModel.load(spark, path).predict(union_all([coming, past]) if with_history else coming)
+    mode = "CASE WHEN weeks_ahead IS NULL THEN 'historical' WHEN weeks_ahead = 1 THEN 'forecast' ELSE 'long_range' END"
     return predicted.selectExpr(
         *VENUE,
         "weeks_ahead",
-        f"date_add(last_end, {WEEK_DAYS} * (weeks_ahead - 1) + 1) AS period_start",
-        f"date_add(last_end, {WEEK_DAYS} * weeks_ahead) AS period_end",
-        "IF(weeks_ahead = 1, 'forecast', 'long_range') AS forecast_mode",
+        "report_start AS period_start",
+        "report_end AS period_end",
+        f"{mode} AS forecast_mode",
         "article_code",
         "greatest(predicted, 0D) AS predicted_units_per_day",
-        f"{WEEK_DAYS} * predicted_units_per_day AS predicted_units",
+        "(datediff(report_end, report_start) + 1) * predicted_units_per_day AS predicted_units",
+        "units AS actual_units",
     )
 
 
@@ -139,7 +152,7 @@ def article_top_forecast(
     driver_overrides: Mapping[str, float] | None = None,
 ) -> DataFrame:
     """The articles that each venue is expected to sell most in each of the next four weeks."""
-    outlook = article_sales_outlook(spark, data_dir, output_dir, driver_overrides=driver_overrides)
+    outlook = article_sales_outlook(spark, data_dir, output_dir, with_history=False, driver_overrides=driver_overrides)
     week = [*VENUE, "weeks_ahead"]
     ranked = top_k(outlook, week, [F.desc("predicted_units_per_day"), "article_code"], top, "forecast_rank")
-    return ranked.select(*week, "forecast_rank", *outlook.drop(*week).columns)
+    return ranked.select(*week, "forecast_rank", *outlook.drop(*week, "actual_units").columns)

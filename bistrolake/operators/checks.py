@@ -10,6 +10,7 @@ EXAMPLES_SHOWN = 5
 
 
 def require_columns(frame: DataFrame, columns: Iterable[str], table: str) -> DataFrame:
+    """Return ``frame``, or fail naming the columns that it lacks."""
     missing = [column for column in columns if column not in frame.columns]
     if missing:
         raise DataCheckError(f"{table} lacks the required columns {missing}")
@@ -29,10 +30,12 @@ def repeated_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def require_unique(frame: DataFrame, keys: Sequence[str], table: str) -> None:
+    """Fail if any key occurs twice."""
     require_none(repeated_keys(frame, keys), f"{table} repeats its key {list(keys)}")
 
 
 def require_same_count(before: DataFrame, after: DataFrame, table: str) -> None:
+    """Fail if a step that should only add columns lost or multiplied rows."""
     expected, found = before.count(), after.count()
     if expected != found:
         raise DataCheckError(f"{table} has {found} rows, but its source has {expected}")

@@ -20,7 +20,8 @@ from bistrolake.operators.selection import INTERCEPT, Terms, criterion_costs
 from bistrolake.storage.scratch import materialize
 
 MAX_PASSES = 100
-STEP_TOLERANCE = 1e-9
+# Newton's method squares its error, so the point after a step this short needs no pass of its own.
+LAST_STEP = 1e-5
 
 
 class LogisticFit(NamedTuple):
@@ -41,6 +42,20 @@ class LogisticFit(NamedTuple):
         penalty = np.diag([0.0] + [1.0] * len(self.terms))
         return np.linalg.solve(self.information + penalty, self.gradient - penalty @ self.coefficients)
 
+    def advanced(self, step: np.ndarray) -> "LogisticFit":
+        """The fit a very short step further on, where the likelihood is as good as quadratic."""
+        gain = float(self.gradient @ step - step @ self.information @ step / 2)
+        return self._replace(coefficients=self.coefficients + step, log_likelihood=self.log_likelihood + gain)
+
+    def guess_for(self, terms: Terms) -> np.ndarray:
+        """Starting coefficients for a similar model: new terms at 0, and the others making up for dropped ones."""
+        names = np.array([INTERCEPT, *self.terms])
+        kept = np.isin(names, [INTERCEPT, *terms])
+        dropped_effect = self.information[np.ix_(kept, ~kept)] @ self.coefficients[~kept]
+        shift = np.linalg.lstsq(self.information[np.ix_(kept, kept)], dropped_effect)[0]
+        known = dict(zip(names[kept], self.coefficients[kept] + shift))
+        return np.array([known.get(name, 0.0) for name in (INTERCEPT, *terms)])
+
     def standard_errors(self) -> list[float | None]:
         """From the inverse information matrix; None for a coefficient that the data cannot tell from the others."""
         inverse = np.linalg.pinv(self.information, rcond=1e-13, hermitian=True)
@@ -101,13 +116,11 @@ class LogisticData:
         return fits
 
     def _starting_point(self, terms: Terms) -> np.ndarray:
-        """The best model already fitted on a subset of ``terms``, else the one that knows only the base rate."""
-        nested = [fit for fit in self._fitted.values() if set(fit.terms) <= set(terms)]
-        if not nested:
+        """A guess from the most similar model already fitted, else the base rate alone."""
+        if not self._fitted:
             return np.array([math.log(self.positives / (self.rows - self.positives))] + [0.0] * len(terms))
-        best = max(nested, key=lambda fit: fit.objective)
-        slopes = dict(zip(best.terms, best.coefficients[1:]))
-        return np.array([best.coefficients[0], *(slopes.get(term, 0.0) for term in terms)])
+        nearest = min(self._fitted.values(), key=lambda fit: (len(set(fit.terms) ^ set(terms)), -fit.objective))
+        return nearest.guess_for(terms)
 
     def fit_all(self, models: Sequence[Terms]) -> list[LogisticFit]:
         """Fit each list of terms to convergence. A step that makes a model worse is halved."""
@@ -123,8 +136,8 @@ class LogisticData:
                     continue
                 best[fit.terms], step = fit, fit.newton_step()
                 points[fit.terms] = fit.coefficients + step
-                if np.abs(step).max() < STEP_TOLERANCE:
-                    self._fitted[fit.terms] = fit
+                if np.abs(step).max() < LAST_STEP:
+                    self._fitted[fit.terms] = fit.advanced(step)
                     del points[fit.terms]
         raise DataCheckError(f"the logistic models {list(points)} did not converge in {MAX_PASSES} passes")
 
@@ -147,7 +160,7 @@ class LogisticData:
             "pseudo_r2": 1 - full.log_likelihood / base.log_likelihood,
             **{name: self.deviances([terms], cost)[0] for name, cost in criterion_costs(self.rows).items()},
         }
-        errors = full.standard_errors()
+        errors = self._evaluate({terms: full.coefficients})[0].standard_errors()
         losses = [None, *((fit.log_likelihood - full.log_likelihood) / base.log_likelihood for fit in reduced)]
         rows = [
             {

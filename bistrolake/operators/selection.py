@@ -13,6 +13,8 @@ Terms = tuple[str, ...]
 
 
 class Step(NamedTuple):
+    """The term that was added or removed, and the model and score after that."""
+
     moved: str | None
     terms: Terms
     score: float

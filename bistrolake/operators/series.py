@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from bistrolake.errors import InvalidInputError
 
 TREND_ROWS = 7
+# Values from this size on get a running total of their own, so that a mistyped one cannot blur the cents after it.
+_HUGE = 10_000_000
 
 
 class Memory(NamedTuple):
@@ -71,7 +73,8 @@ class Series:
         totals = {}
         for source in sorted({feature.source for feature in features.values()}):
             totals[f"_count_{source}"] = F.count(source).over(so_far)
-            totals[f"_sum_{source}"] = F.sum(source).over(so_far)
+            totals[f"_usual_{source}"] = F.expr(f"sum(IF(abs({source}) < {_HUGE}, {source}, 0))").over(so_far)
+            totals[f"_huge_{source}"] = F.expr(f"sum(IF(abs({source}) >= {_HUGE}, {source}, 0))").over(so_far)
 
         @cache
         def rolled(total: str, width: int) -> Column:
@@ -82,7 +85,8 @@ class Series:
                 return self.lag(source, rows)
             if kind == "trend":
                 return column(source, "mean", TREND_ROWS) - column(source, "mean", rows)
-            count, value = rolled(f"_count_{source}", rows), rolled(f"_sum_{source}", rows)
+            count = rolled(f"_count_{source}", rows)
+            value = rolled(f"_usual_{source}", rows) + rolled(f"_huge_{source}", rows)
             if kind == "std":
                 value = F.stddev_samp(source).over(self.window.rowsBetween(1 - self.horizon - rows, -self.horizon))
             return F.when(count >= max(2, rows // 3), value / count if kind == "mean" else value)

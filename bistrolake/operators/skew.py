@@ -11,6 +11,7 @@ from bistrolake.storage.scratch import materialize
 # Session setting: the most rows of one group that a single task may sort or hold.
 MAX_GROUP_ROWS = "spark.bistrolake.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 500_000
+MAX_BROADCAST_KEYS = 100_000
 
 
 def split_hot_groups(frame: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
@@ -26,6 +27,8 @@ def split_hot_groups(frame: DataFrame, keys: Sequence[str]) -> tuple[DataFrame,
     if not keys:
         return frame.limit(0), frame
     hot_keys = materialize(hot_keys.select(*keys))
+    if hot_keys.count() <= MAX_BROADCAST_KEYS:
+        hot_keys = F.broadcast(hot_keys)
     return join_null_safe(frame, hot_keys, keys, "left_anti"), join_null_safe(frame, hot_keys, keys, "left_semi")
 
 

@@ -1,4 +1,4 @@
-"""Splitting rows into those to learn from and those to be judged on."""
+"""Splitting rows into those to learn from and those to test on."""
 
 from collections.abc import Sequence
 
@@ -52,6 +52,7 @@ def stratified_folds(frame: DataFrame, label: str, row_id: str, folds: int, seed
 
 
 def require_train_before_test(frame: DataFrame, keys: Sequence[str], time: str) -> None:
+    """Fail if any group learns from a time at or after the first one that it is tested on."""
     spans = frame.groupBy(*keys).agg(
         F.expr(f"max(IF(is_test, NULL, {time})) AS last_train"), F.expr(f"min(IF(is_test, {time}, NULL)) AS first_test")
     )

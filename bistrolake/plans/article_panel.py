@@ -77,6 +77,7 @@ def with_memory(panel: DataFrame) -> DataFrame:
 
 
 def article_panel(sales: DataFrame) -> DataFrame:
+    """The zero-filled panel with its memory."""
     return with_memory(zero_filled_panel(sales))
 
 
@@ -127,6 +128,7 @@ def panel_coverage(panel: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 def require_complete(panel: DataFrame) -> None:
+    """Fail unless every article has as many rows as its venue has periods."""
     lengths = panel.groupBy(*VENUE_ARTICLE, "period_count").count()
     require_none(lengths.where("count <> period_count"), "some articles lack a row for every period of their venue")
 

@@ -32,6 +32,7 @@ def is_invitation() -> Column:
 
 
 def clean_article_sales(sales: DataFrame) -> DataFrame:
+    """Mark invitations and zero their amount, and add the report's length and the units per day."""
     period_days = days_spanned("report_start", "report_end")
     return sales.withColumns(
         {

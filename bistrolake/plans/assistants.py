@@ -104,7 +104,7 @@ def assistant_share_of_voice(spark: SparkSession, data_dir: str, output_dir: str
 def assistant_positioning_scorecard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score a venue with each assistant: up for being named, down when answers echo what its guests complain about."""
     tables, lake = Tables(spark, data_dir), Lake(spark, output_dir)
-    lexicon = Lexicon(tables["review_terms"])
+    lexicon = Lexicon(tables["review_terms"], ["attribute"])
     aspects = aspect_rows(with_aspects(clean_reviews(tables["reviews"]), lexicon))
     answers = lake.write("gold/annotated_answers", annotate_answers(tables["assistant_answers"], aspects, lexicon))
     attribute_counts = (

@@ -33,10 +33,12 @@ def _dated(tickets: DataFrame) -> DataFrame:
 
 
 def service_days(tickets: DataFrame) -> DataFrame:
+    """The days on which each venue issued any ticket."""
     return _dated(tickets).select(*VENUE_DAY).distinct()
 
 
 def daily_revenue(tickets: DataFrame) -> DataFrame:
+    """The sum of each service day's tickets."""
     return _dated(tickets).groupBy(*VENUE_DAY).agg(F.sum("document_total").alias("revenue"))
 
 
@@ -72,20 +74,24 @@ def ticket_statistics(tickets: DataFrame, keys: list[str], *also: Column) -> Dat
 
 
 def daily_sales(tickets: DataFrame, *also: Column) -> DataFrame:
+    """The ticket statistics of each service day."""
     return ticket_statistics(_dated(tickets), VENUE_DAY, *also)
 
 
 def with_weekday(days: DataFrame, weekend: tuple[int, ...] = settings.TRADING_WEEKEND) -> DataFrame:
+    """Add the weekday, from Monday = 0. By default the weekend is a restaurant's busy days, Friday and Saturday."""
     weekday = F.weekday("service_date")
     return days.withColumns({"weekday": weekday, "is_weekend": weekday.isin(*weekend)})
 
 
 def with_holidays(days: DataFrame, holiday_days: DataFrame) -> DataFrame:
+    """Add whether the day is a holiday, and its name."""
     found = holiday_days.selectExpr(*VENUE, "holiday_date AS service_date", "true AS is_holiday", "holiday_name")
     return days.join(found, VENUE_DAY, "left").fillna({"is_holiday": False, "holiday_name": NO_HOLIDAY})
 
 
 def with_events(days: DataFrame, events: DataFrame) -> DataFrame:
+    """Add whether the day has an event, and the intensity of the dominant one."""
     found = event_days(events).selectExpr(
         *VENUE, "event_date AS service_date", "true AS has_event", "event_intensity", "event_level"
     )
@@ -94,12 +100,14 @@ def with_events(days: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def with_bookings(days: DataFrame, silver_reservations: DataFrame) -> DataFrame:
+    """Add how the day's bookings ended; a day without any gets zeros."""
     outcomes = booking_outcomes(silver_reservations)
     found = outcomes.selectExpr(*VENUE, "reservation_date AS service_date", *BOOKING_MEASURES)
     return days.join(found, VENUE_DAY, "left").fillna(0, BOOKING_MEASURES)
 
 
 def with_weather(days: DataFrame, weather: DataFrame) -> DataFrame:
+    """Add the day's weather measures, null where they are unknown."""
     return days.join(weather.selectExpr(*VENUE, "weather_date AS service_date", *WEATHER_MEASURES), VENUE_DAY, "left")
 
 
@@ -125,29 +133,33 @@ def revenue_days(tables: Tables, sources: tuple[str, ...] = CONTEXT_TABLES) -> D
     return with_context(daily_revenue(tables["tickets"]), tables, sources)
 
 
-def write_daily_master(lake: Lake, days: DataFrame) -> DataFrame:
+def write_daily_master(lake: Lake, days: DataFrame, name: str = DAILY_MASTER) -> DataFrame:
     """Write the Gold table by month, sorted by venue and day; check its key and report the days with gaps."""
     by_month = (
         days.withColumn("service_month", F.trunc("service_date", "month"))
         .hint("rebalance", "service_month")
         .sortWithinPartitions("service_month", *VENUE_DAY)
     )
-    gold = lake.write(DAILY_MASTER, by_month, partition_by=["service_month"]).drop("service_month")
-    null_names = ", ".join(f"IF({name} IS NULL, '{name}', NULL)" for name in gold.columns)
+    gold = lake.write(name, by_month, partition_by=["service_month"]).drop("service_month")
+    null_names = ", ".join(f"IF({column} IS NULL, '{column}', NULL)" for column in gold.columns)
     gaps = gold.selectExpr(*VENUE_DAY, f"concat_ws(',', {null_names}) AS null_columns").where("null_columns <> ''")
     in_parallel(
         lake.spark,
-        [lambda: require_unique(gold, VENUE_DAY, DAILY_MASTER), lambda: lake.write("reports/days_with_nulls", gaps)],
+        [lambda: require_unique(gold, VENUE_DAY, name), lambda: lake.write("reports/days_with_nulls", gaps)],
     )
     return gold
 
 
 def read_daily_master(
-    lake: Lake, venue_id: int | None = None, first: date | None = None, last: date | None = None
+    lake: Lake,
+    venue_id: int | None = None,
+    first: date | None = None,
+    last: date | None = None,
+    name: str = DAILY_MASTER,
 ) -> DataFrame:
     """Read the Gold table, opening only the months of an inclusive date range."""
     months = within("service_month", first and first.replace(day=1), last)
-    days = lake.read(DAILY_MASTER).where(months & within("service_date", first, last)).drop("service_month")
+    days = lake.read(name).where(months & within("service_date", first, last)).drop("service_month")
     return days if venue_id is None else days.where(F.col("venue_id") == venue_id)
 
 

@@ -60,6 +60,7 @@ def event_occurrences(events: DataFrame) -> DataFrame:
 
 
 def event_level(intensity: str) -> Column:
+    """The label of an intensity; one outside the scale counts as no event."""
     labels = [F.when(F.col(intensity) == level, label) for level, label in EVENT_LEVELS.items()]
     return F.coalesce(*labels, F.lit(NO_EVENT))
 

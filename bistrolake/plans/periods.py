@@ -33,6 +33,7 @@ PERIOD_DRIVERS = {
 
 
 def report_periods(sales: DataFrame) -> DataFrame:
+    """Each venue's distinct report periods, without undated and reversed ones."""
     return sales.where("report_start <= report_end").select(*VENUE_PERIOD).distinct()
 
 

@@ -26,12 +26,17 @@ log = logging.getLogger(__name__)
 
 OPTIONAL_SOURCES = ("sheet_rows", "text_files", "reservations", "weather_days", "local_calendar")
 
+# The merged tables are named like input tables, so that other jobs can take ``silver/current`` as a data folder.
+CURRENT_TICKETS = "silver/current/tickets.parquet"
+CURRENT_WEATHER = "silver/current/weather_days.parquet"
+CURRENT_MASTER = "gold/current_daily_master"
+
 # What each layer needs from the tables of the layer before.
 REQUIRED_COLUMNS = {
     "bronze/tickets": [*DOCUMENT, *TICKET_VALUES, "source_file", "row_no"],
     "bronze/daily_weather": [*VENUE, "file_id", "line_no", "observed_at", *SERVICE_NAMES.values()],
-    "silver/merged_tickets": [*DOCUMENT, *TICKET_VALUES, "merge_action"],
-    "silver/daily_weather": [*WEATHER_DAY, *WEATHER_MEASURES],
+    CURRENT_TICKETS: [*DOCUMENT, *TICKET_VALUES, "merge_action"],
+    CURRENT_WEATHER: [*WEATHER_DAY, *WEATHER_MEASURES],
     "silver/reservations": [*VENUE, "reservation_date", "status_group", "people", "reference_code"],
     "silver/holidays": [*VENUE, "holiday_date", "holiday_name"],
     "silver/events": [*VENUE, "entry_id", "start_date", "end_date", "title", "category", "intensity"],
@@ -58,10 +63,11 @@ def _bronze(sources: Tables, lake: Lake) -> None:
 
 def _silver(sources: Tables, lake: Lake) -> None:
     calendar, stored_weather = sources.validated("local_calendar"), clean_weather(sources.validated("weather_days"))
+    weather = merge_weather(stored_weather, _read_checked(lake, "bronze/daily_weather"))
     lake.write_all(
         {
-            "silver/merged_tickets": merge_tickets(sources.validated("tickets"), _read_checked(lake, "bronze/tickets")),
-            "silver/daily_weather": merge_weather(stored_weather, _read_checked(lake, "bronze/daily_weather")),
+            CURRENT_TICKETS: merge_tickets(sources.validated("tickets"), _read_checked(lake, "bronze/tickets")),
+            CURRENT_WEATHER: weather.withColumn("sunshine_duration_s", F.col("sunshine_duration_h") * 3600),
             "silver/reservations": clean_reservations(sources.validated("reservations")),
             "silver/holidays": holidays(calendar),
             "silver/events": relevant_events(calendar),
@@ -70,7 +76,7 @@ def _silver(sources: Tables, lake: Lake) -> None:
 
 
 def _gold(sources: Tables, lake: Lake) -> None:
-    tickets = _read_checked(lake, "silver/merged_tickets")
+    tickets = _read_checked(lake, CURRENT_TICKETS)
     sales = daily.daily_sales(tickets, F.expr("bool_or(merge_action <> 'kept') AS has_new_tickets"))
     days = (
         sales.drop("ticket_std", "ticket_avg")
@@ -78,9 +84,9 @@ def _gold(sources: Tables, lake: Lake) -> None:
         .transform(daily.with_holidays, _read_checked(lake, "silver/holidays"))
         .transform(daily.with_events, _read_checked(lake, "silver/events"))
         .transform(daily.with_bookings, _read_checked(lake, "silver/reservations"))
-        .transform(daily.with_weather, _read_checked(lake, "silver/daily_weather"))
+        .transform(daily.with_weather, _read_checked(lake, CURRENT_WEATHER))
     )
-    daily.write_daily_master(lake, days)
+    daily.write_daily_master(lake, days, CURRENT_MASTER)
 
 
 LAYERS = {"bronze": _bronze, "silver": _silver, "gold": _gold}
@@ -124,7 +130,7 @@ def layered_refresh(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     lake = Lake(spark, output_dir)
     refresh(Tables(spark, data_dir, optional=OPTIONAL_SOURCES), lake)
-    return daily.read_daily_master(lake).select(
+    return daily.read_daily_master(lake, name=CURRENT_MASTER).select(
         *VENUE_DAY,
         "revenue",
         "ticket_count",

@@ -1,7 +1,6 @@
 """Exported reservations: cleaning, daily outcomes, and the demand that is known in advance."""
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,8 +37,9 @@ SPARSE_COLUMNS = ("referrer", "entered_by", "reference_note")
 ADVANCE_COUNTS = ["advance_count", "advance_guests", "advance_large_parties"]
 
 
-def before_cutoff(cutoff: datetime = settings.BOOKING_CUTOFF) -> Column:
-    return F.col("reservation_datetime") <= clock_time(cutoff)
+def before_cutoff(spark: SparkSession) -> Column:
+    """Whether the visit was due by the cutoff; null when its time is unknown."""
+    return F.col("reservation_datetime") <= clock_time(settings.booking_cutoff(spark))
 
 
 def describe_bookings(reservations: DataFrame) -> DataFrame:
@@ -57,9 +57,9 @@ def describe_bookings(reservations: DataFrame) -> DataFrame:
     ).withColumn("lead_hours", F.expr(f"IF(is_walk_in AND lead_hours < {LATEST_WALK_IN_HOURS}, NULL, lead_hours)"))
 
 
-def clean_reservations(reservations: DataFrame, cutoff: datetime = settings.BOOKING_CUTOFF) -> DataFrame:
+def clean_reservations(reservations: DataFrame) -> DataFrame:
     """The Silver reservations: described, and limited to visits whose outcome is known."""
-    return describe_bookings(reservations.where(before_cutoff(cutoff))).drop(*SPARSE_COLUMNS)
+    return describe_bookings(reservations.where(before_cutoff(reservations.sparkSession))).drop(*SPARSE_COLUMNS)
 
 
 def late_entries(reservations: DataFrame) -> DataFrame:
@@ -117,19 +117,17 @@ def with_advance_bookings(days: DataFrame, reservations: DataFrame, horizon: int
 
 
 @job
-def silver_reservations(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime = settings.BOOKING_CUTOFF
-) -> DataFrame:
+def silver_reservations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take reservations to Silver, and report unknown statuses, rows cut off and bookings entered too late."""
     bronze = Tables(spark, data_dir).validated("reservations")
-    silver = clean_reservations(bronze, cutoff)
+    silver = clean_reservations(bronze)
     unmapped = describe_bookings(bronze).where("status_group IS NULL")
     written = Lake(spark, output_dir).write_all(
         {
             "silver/reservations": silver,
             "reports/unmapped_statuses": unmapped.groupBy("status").count(),
             "reports/reservations_cut_off": bronze.groupBy(*VENUE).agg(
-                F.count_if(~before_cutoff(cutoff)).alias("after_cutoff"),
+                F.count_if(~before_cutoff(spark)).alias("after_cutoff"),
                 F.count_if(F.isnull("reservation_datetime")).alias("without_time"),
             ),
             "reports/late_entries": late_entries(silver),
@@ -153,7 +151,7 @@ def silver_generic_reservations(
     """Clean a newly onboarded restaurant's reservations by rules that need no knowledge of it.
 
     The three last parameters are a person's approvals; ``reports/reservation_null_shares`` proposes the columns to
-    drop. Without a ``tickets`` table the cut is skipped, and ``reports/absent_sources`` says so.
+    drop. Without a ``tickets`` table the cut is skipped, and ``reports/skipped_sources`` says so.
     """
     result = ["row_id", *VENUE, "reservation_date", "origin", "origin_changed", "possible_walk_in"]
     if needed := sorted(set(drop_columns) & set(result)):
@@ -172,7 +170,7 @@ def silver_generic_reservations(
         {
             "silver/generic_reservations": silver.drop("last_ticket", *drop_columns),
             "reports/reservation_null_shares": null_shares(bronze),
-            "reports/absent_sources": tables.absence_report(),
+            "reports/skipped_sources": tables.absence_report(),
         }
     )
     return written["silver/generic_reservations"].select(*result)

@@ -96,7 +96,7 @@ def with_menu_presence(dishes: DataFrame, menu: DataFrame) -> DataFrame:
 
 
 def quality_alerts(review_scores: DataFrame, below_z: float = ALERT_BELOW_Z) -> DataFrame:
-    """Average (venue_id, review_date, review_score) by month, and judge a venue's last month by its earlier ones."""
+    """Average (venue_id, review_date, review_score) by month, and test a venue's last month against earlier ones."""
     months = Series(VENUE, ["month_start"])
     earlier = months.window.rowsBetween(Window.unboundedPreceding, -1)
     verdict = f"""CASE
@@ -174,10 +174,11 @@ def critical_unanswered_reviews(spark: SparkSession, data_dir: str, output_dir:
 @job
 def gold_dish_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Place each venue's dishes by how often and how well guests speak of them, and check that they are still sold."""
+    reviews = scored_reviews(Tables(spark, data_dir), ["dish"])
     dishes, menu = in_parallel(
         spark,
         [
-            lambda: materialize(dish_quadrants(_aspects_of(scored_reviews(Tables(spark, data_dir)), "dish", "dish"))),
+            lambda: materialize(dish_quadrants(_aspects_of(reviews, "dish", "dish"))),
             lambda: delivered_workbooks(spark, data_dir).catalogue().where("dataset = 'menu'"),
         ],
     )
@@ -191,7 +192,8 @@ def gold_dish_complaints(spark: SparkSession, data_dir: str, output_dir: str | N
         name: F.expr(f"exists(aspects, a -> a.entity_type = 'attribute' AND a.entity_name = '{attribute}')")
         for name, attribute in COMPLAINT_SUBJECTS.items()
     }
-    dishes = _aspects_of(scored_reviews(Tables(spark, data_dir)).withColumns(subjects), "dish", "dish", *subjects)
+    reviews = scored_reviews(Tables(spark, data_dir), ["dish", "attribute"])
+    dishes = _aspects_of(reviews.withColumns(subjects), "dish", "dish", *subjects)
     is_complaint = F.col("aspect_label") == NEGATIVE
     fixed = F.greatest("aspect_score", F.lit(0.0))
     complaints = (
@@ -224,7 +226,7 @@ def gold_staff_ranking(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Rank each venue's staff by their mentions, with how warm those are."""
     most_mentioned = Window.partitionBy(*VENUE).orderBy(F.desc("mentions"), "staff_member")
     staff = (
-        _aspects_of(scored_reviews(Tables(spark, data_dir)), "staff", "staff_member")
+        _aspects_of(scored_reviews(Tables(spark, data_dir), ["staff"]), "staff", "staff_member")
         .groupBy(*VENUE, "staff_member")
         .agg(
             F.count("*").alias("mentions"),

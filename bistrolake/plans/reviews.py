@@ -3,7 +3,7 @@
 After the shuffle that removes duplicates, everything is computed within the review's own row.
 """
 
-from datetime import date
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from bistrolake.registry import job
 from bistrolake.schemas import VENUE
 from bistrolake.session import in_parallel
 from bistrolake.sources.csv_files import engagement_records
-from bistrolake.sources.lexicon import Lexicon
+from bistrolake.sources.lexicon import ENTITY_TYPES, Lexicon
 from bistrolake.sources.tables import Tables
 from bistrolake.storage.lake import Lake
 
@@ -46,10 +46,10 @@ def distinct_reviews(reviews: DataFrame) -> DataFrame:
     return first_per_key(trimmed, [*VENUE, "author", "review_text"], ["review_id"])
 
 
-def clean_reviews(reviews: DataFrame, collected_on: date = settings.REVIEWS_COLLECTED_ON) -> DataFrame:
+def clean_reviews(reviews: DataFrame) -> DataFrame:
     """The distinct reviews with real dates, numeric price bands, dish lists and whether the owner replied."""
     price_min, price_max = price_band("folded_price")
-    on_maps = relative_date("folded_date", collected_on)
+    on_maps = relative_date("folded_date", settings.reviews_collected_on(reviews.sparkSession))
     folded = {"folded_date": fold("date_text"), "folded_price": fold("price_range")}
     return (
         distinct_reviews(reviews)
@@ -95,6 +95,7 @@ def with_author_profile(reviews: DataFrame, engagement: DataFrame) -> DataFrame:
 
 
 def sentiment_label(score: Column) -> Column:
+    """Positive, neutral or negative."""
     return F.when(score > NEUTRAL_WITHIN, POSITIVE).when(score < -NEUTRAL_WITHIN, NEGATIVE).otherwise(NEUTRAL)
 
 
@@ -115,6 +116,7 @@ def with_clauses(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 
 def with_mentions(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Add the ``mentions`` of each clean review."""
     mentions = lexicon.mentions("folded_text", F.transform("dishes_raw", fold))
     return reviews.withColumn("folded_text", fold("review_text")).withColumn("mentions", mentions)
 
@@ -157,20 +159,16 @@ def aspect_rows(reviews: DataFrame, *also: str) -> DataFrame:
     )
 
 
-def scored_reviews(tables: Tables) -> DataFrame:
-    return with_aspects(clean_reviews(tables["reviews"]), Lexicon(tables["review_terms"]))
+def scored_reviews(tables: Tables, entity_types: Sequence[str] = ENTITY_TYPES) -> DataFrame:
+    """The clean reviews with their scored ``aspects`` of the given types."""
+    return with_aspects(clean_reviews(tables["reviews"]), Lexicon(tables["review_terms"], entity_types))
 
 
 @job
-def silver_reviews(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    collected_on: date = settings.REVIEWS_COLLECTED_ON,
-) -> DataFrame:
+def silver_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take both platforms' reviews to Silver, with a sample to read and reports on nulls, duplicates and volume."""
     bronze, lake = Tables(spark, data_dir)["reviews"], Lake(spark, output_dir)
-    silver = lake.write("silver/reviews", clean_reviews(bronze, collected_on))
+    silver = lake.write("silver/reviews", clean_reviews(bronze))
     collected = bronze.groupBy(*VENUE).agg(F.count("*").alias("collected"))
     kept = silver.groupBy(*VENUE).agg(F.count("*").alias("kept"))
     month = F.trunc("review_date", "month").alias("month_start")

@@ -51,6 +51,7 @@ def merge_weather(stored: DataFrame, downloaded: DataFrame) -> DataFrame:
 
 
 def downloaded_days(text_files: DataFrame) -> DataFrame:
+    """The daily lines of all weather downloads, with one column per measure."""
     return weather_files.block_table(weather_files.block_lines(text_files), "daily", weather_files.DAILY_MEASURES)
 
 

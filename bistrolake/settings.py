@@ -1,14 +1,14 @@
-"""Business dates and rules that jobs use as the defaults of their parameters."""
+"""Business dates and rules."""
 
 from datetime import date, datetime
 
-# The moment of the last booking export: visits after it have no outcome yet.
-BOOKING_CUTOFF = datetime(2026, 7, 9)
+from pyspark.sql import SparkSession
 
-# The day on which reviews were collected; relative dates such as "hace 4 meses" count back from it.
-REVIEWS_COLLECTED_ON = date(2026, 8, 21)
+# Session settings for the two dates that move with each new export, and that many jobs depend on.
+BOOKING_CUTOFF = "spark.bistrolake.bookingCutoff"
+REVIEWS_COLLECTED_ON = "spark.bistrolake.reviewsCollectedOn"
 
-# The dates for which planners want a weather outlook.
+# The dates for which planners want a weather outlook, unless they ask for others.
 PLANNING_START = date(2026, 7, 1)
 PLANNING_END = date(2026, 8, 31)
 
@@ -19,3 +19,13 @@ CALENDAR_WEEKEND = (5, 6)
 
 LARGE_PARTY_ABOVE = 20
 SEED = 42
+
+
+def booking_cutoff(spark: SparkSession) -> datetime:
+    """The moment of the last booking export: visits after it have no outcome yet."""
+    return datetime.fromisoformat(spark.conf.get(BOOKING_CUTOFF, "2026-07-09 00:00:00"))
+
+
+def reviews_collected_on(spark: SparkSession) -> date:
+    """The day on which the reviews were collected; relative dates such as "hace 4 meses" count back from it."""
+    return date.fromisoformat(spark.conf.get(REVIEWS_COLLECTED_ON, "2026-08-21"))

@@ -1,6 +1,7 @@
 """The group's hand-kept dictionary of sentiment words, dishes, staff and attributes, as column expressions."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +13,17 @@ from bistrolake.functions.text import constant
 # shuffle, and no more than this many entries are ever fetched.
 MAX_TERMS = 50_000
 
+ENTITY_TYPES = ("dish", "staff", "attribute")
 INTENSIFIER_FACTOR = 1.5
 FULL_SCORE_WORDS = 3
 _WORD_CHARACTER = r"[\p{L}\p{N}_]"
 
 
 class Lexicon:
-    def __init__(self, review_terms: DataFrame):
+    """The dictionary, limited to the ``entity_types`` that a job asks about."""
+
+    def __init__(self, review_terms: DataFrame, entity_types: Sequence[str] = ENTITY_TYPES):
+        self.entity_types = entity_types
         self.entries = sorted(review_terms.select("kind", "term", "canonical").take(MAX_TERMS + 1))
         if len(self.entries) > MAX_TERMS:
             raise DataCheckError(f"review_terms holds more than the {MAX_TERMS} entries of a hand-kept dictionary")
@@ -77,4 +82,4 @@ class Lexicon:
             entity_type = F.lit(kind).alias("entity_type")
             return F.transform(names[kind], lambda name: F.struct(entity_type, name.alias("entity_name")))
 
-        return F.concat(*map(typed, names))
+        return F.concat(*map(typed, self.entity_types))

@@ -20,6 +20,7 @@ def conformed(frame: DataFrame, name: str) -> DataFrame:
 class Tables:
     """Reads input tables by name with their declared schemas: ``Tables(spark, data_dir)["tickets"]``.
 
+    ``data_dir`` may list several folders, separated by commas; each table then comes from the first one that has it.
     A table listed as ``optional`` reads as empty when it is absent.
     """
 
@@ -29,7 +30,8 @@ class Tables:
         self.absent = [name for name in optional if not files.exists(spark, self.path(name))]
 
     def path(self, name: str) -> str:
-        return f"{self.data_dir}/{name}.parquet"
+        *preferred, last = (f"{folder}/{name}.parquet" for folder in self.data_dir.split(","))
+        return next((path for path in preferred if files.exists(self.spark, path)), last)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self.absent:

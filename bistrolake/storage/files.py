@@ -13,6 +13,7 @@ def locate(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
     file_system, location = locate(spark, path)
     return file_system.exists(location)
 
@@ -33,6 +34,7 @@ def fingerprint(spark: SparkSession, path: str) -> list[int] | None:
 
 
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Write a small value as one JSON file, replacing an earlier one."""
     file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
@@ -42,6 +44,7 @@ def write_json(spark: SparkSession, path: str, value: Any) -> None:
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
+    """Read what ``write_json`` wrote."""
     file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:

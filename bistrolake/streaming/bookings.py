@@ -78,8 +78,8 @@ def rejected_changes(log: DataFrame, bookings: DataFrame) -> DataFrame:
         WHEN change_type = 'create' THEN IF(stamp > made, 'already_created', NULL)
         WHEN made IS NULL THEN 'unknown_booking'
         WHEN stamp < made THEN 'before_create' END) AS reason"""
-    judged = _inspected(log).join(bookings.selectExpr("booking_id", made), "booking_id", "left")
-    return judged.selectExpr(*log.columns, reason).where("reason IS NOT NULL").distinct()
+    placed = _inspected(log).join(bookings.selectExpr("booking_id", made), "booking_id", "left")
+    return placed.selectExpr(*log.columns, reason).where("reason IS NOT NULL").distinct()
 
 
 def expected_on(bookings: DataFrame, day: date) -> DataFrame:

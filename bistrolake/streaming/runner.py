@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from bistrolake.schemas import TABLES
+from bistrolake.sources.tables import Tables
 from bistrolake.storage.keyed_table import KeyedTable
 from bistrolake.storage.lake import Lake
 
@@ -19,9 +20,10 @@ FILES_PER_BATCH = 10_000
 
 def read_stream(spark: SparkSession, data_dir: str, table: str, files_per_batch: int) -> DataFrame:
     """Stream an input table. Naming it by a pattern lets Spark accept a single file as well as a folder."""
+    folder, _, name = Tables(spark, data_dir).path(table).rpartition("/")
     reader = spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", files_per_batch)
     # Spark would otherwise ignore a late delivery whose files are dated over a week before the newest one.
-    return reader.option("maxFileAge", "36500d").parquet(f"{data_dir}/{{{table}.parquet}}")
+    return reader.option("maxFileAge", "36500d").parquet(f"{folder}/{{{name}}}")
 
 
 def drain(changes: DataFrame, lake: Lake, name: str, store: Callable[[DataFrame, int], None]) -> None:

@@ -1,4 +1,5 @@
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -13,6 +14,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert [name for name, _ in listed] == list(all_jobs())
 
 
+def test_every_job_is_documented():
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f".{name}`" not in catalogue] == []
+
+
 def test_a_job_runs_with_parameters_and_keeps_its_result(small_dir, lake):
     parameters = ["--set", "bucket=year", "--set", "first=2026-03-01"]
     main(["revenue_history", "--data", small_dir, "--output", lake.root, *parameters])

@@ -81,7 +81,7 @@ def test_generic_cleaning_skips_what_it_cannot_do(spark, tmp_path, lake):
     data_dir = deliver(tmp_path, reservations=bookings)
     assert reservations.silver_generic_reservations(spark, data_dir, lake.root, drop_columns=["referrer"]).count() == 1
     assert "referrer" not in lake.read("silver/generic_reservations").columns
-    assert rows_of(lake.read("reports/absent_sources")) == [("tickets",)]
+    assert rows_of(lake.read("reports/skipped_sources")) == [("tickets",)]
     suggested = dict(rows_of(lake.read("reports/reservation_null_shares"), "column_name", "drop_suggested"))
     assert suggested["group_name"] and not suggested["origin"]
 

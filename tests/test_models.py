@@ -200,6 +200,17 @@ def test_top_articles(outcome, medium_dir):
         assert week.article_code.iloc[0] in history.groupby("article_code").units_per_day.mean().nlargest(3)
 
 
+@pytest.mark.job("article_sales_outlook")
+def test_article_outlook_covers_past_and_coming_weeks(outcome, medium_dir):
+    panel = stated("gold_article_panel", medium_dir)
+    articles = panel.lag_1.isna().sum()
+    modes = outcome.rows.forecast_mode.value_counts().to_dict()
+    assert modes == {"historical": len(panel) - articles, "forecast": articles, "long_range": 3 * articles}
+    past = outcome.rows.dropna(subset="actual_units")
+    assert len(past) == modes["historical"]
+    assert past.predicted_units.sum() == pytest.approx(past.actual_units.sum(), rel=0.03)
+
+
 @pytest.mark.job("demand_model_selection")
 def test_demand_leaderboard(outcome, medium_dir):
     board = outcome.rows.sort_values("leaderboard_rank").set_index("model_name")

@@ -97,6 +97,12 @@ def test_series_memory_matches_pandas_beyond_the_range_of_plain_weights():
     np.testing.assert_allclose(found[[*memory, "ewma"]].to_numpy(), np.column_stack(expected), rtol=1e-9)
 
 
+def test_a_huge_value_leaves_no_trace_once_it_is_out_of_the_window():
+    rows = frame("key int, place int, value double", [(1, place, 0.01 if place else 1e19) for place in range(5)])
+    remembered = Series(["key"], ["place"]).with_memory(rows, {"sum": Memory("value", "sum", 3)})
+    assert [row[1] for row in rows_of(remembered, "place", "sum")] == [None, None, 1e19, 1e19, pytest.approx(0.03)]
+
+
 def test_a_series_may_not_see_its_own_row():
     with pytest.raises(InvalidInputError):
         Series(["key"], ["day"], horizon=0)

@@ -2,11 +2,12 @@
 
 from datetime import date
 
+from bistrolake.plans.daily import gold_daily_master
 from bistrolake.plans.refresh import OPTIONAL_SOURCES, layered_refresh, refresh
 from bistrolake.plans.tickets import ticket_report_merge
 from bistrolake.plans.weather import silver_weather_merge
 from bistrolake.sources.tables import Tables
-from tests.support import deliver, rows_of
+from tests.support import assert_same_rows, deliver, rows_of
 
 DAY = date(2026, 7, 8)
 STORED = [
@@ -57,3 +58,9 @@ def test_the_refresh_resumes_and_starts_over_only_for_new_deliveries(spark, tmp_
     deliver(tmp_path / "data", sheet_rows=[*listing("1.xls", B="21", C="30"), (1, "turnos.xls", 0, ["Persona"])])
     assert gold() == [(61, 3, True)]
     assert rows_of(lake.read("errors/workbooks"), "source_file") == [("turnos.xls",)]
+
+
+def test_other_jobs_can_build_on_the_refreshed_tables(spark, small_dir, lake):
+    refreshed = layered_refresh(spark, small_dir, lake.root).drop("has_new_tickets")
+    rebuilt = gold_daily_master(spark, f"{lake.path('silver/current')},{small_dir}")
+    assert_same_rows(rebuilt.select(*refreshed.columns).toArrow(), refreshed.toArrow())

@@ -17,10 +17,10 @@ def design(rows: pd.DataFrame, terms) -> np.ndarray:
     return np.column_stack([np.ones(len(rows)), *(rows[term].to_numpy(float) for term in terms)])
 
 
-def squared_error(fitting: pd.DataFrame, terms, judged: pd.DataFrame | None = None) -> float:
-    judged = fitting if judged is None else judged
+def squared_error(fitting: pd.DataFrame, terms, tested: pd.DataFrame | None = None) -> float:
+    tested = fitting if tested is None else tested
     coefficients = np.linalg.lstsq(design(fitting, terms), fitting.revenue)[0]
-    return ((judged.revenue - design(judged, terms) @ coefficients) ** 2).sum()
+    return ((tested.revenue - design(tested, terms) @ coefficients) ** 2).sum()
 
 
 def has_full_rank(days: pd.DataFrame) -> bool:

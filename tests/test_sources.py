@@ -4,8 +4,9 @@ from datetime import date, datetime
 
 import pytest
 
+from bistrolake import settings
 from bistrolake.errors import DataCheckError
-from bistrolake.plans import reviews
+from bistrolake.plans import reservations, reviews
 from bistrolake.plans.receipts import reconcile
 from bistrolake.sources import csv_files, partner_files, receipts, weather_files
 from bistrolake.sources.lexicon import Lexicon
@@ -173,6 +174,16 @@ def test_mappings_are_proposed_from_approved_ones_and_never_approved():
     ]
 
 
+def test_withheld_mappings_are_recovered_from_the_other_files(spark, medium_dir):
+    files = Tables(spark, medium_dir)["text_files"]
+    withheld = files.where("proposal.approved AND file_id % 3 = 0")
+    expected = partner_files.intake(withheld).where("matched_names > 0")
+    others = files.where("proposal IS NOT NULL AND file_id % 3 > 0")
+    drafts = partner_files.propose_mappings(others.unionByName(withheld.drop("proposal"), allowMissingColumns=True))
+    truth = rows_of(expected, "file_id", "proposal.entity", "header_row")
+    assert truth and set(truth) <= set(rows_of(drafts, "file_id", "entity", "header_row"))
+
+
 def test_a_line_follows_the_mean_of_its_words_not_the_last_one():
     words = [(1, 9.0, 0.0, "b"), (1, 1.0, 3.0, "a"), (1, 20.0, 4.5, "c"), (1, 0.0, 5.6, "d"), (2, 0.0, 0.0, "e")]
     words += [None, (1, None, 0.0, "sin sitio"), (1, 0.0, 50.0, "\u00a0")]
@@ -245,6 +256,16 @@ def test_sentiment_follows_the_clause_that_names_the_subject():
     ]
 
 
+def test_the_booking_cutoff_is_inclusive_and_follows_the_session(spark):
+    bookings = frame("reservations", [(day, 1, None, datetime(2026, 7, day)) for day in (9, 10, 11)])
+    assert rows_of(reservations.clean_reservations(bookings), "row_id") == [(9,)]
+    spark.conf.set(settings.BOOKING_CUTOFF, "2026-07-10")
+    try:
+        assert rows_of(reservations.clean_reservations(bookings), "row_id") == [(9,), (10,)]
+    finally:
+        spark.conf.unset(settings.BOOKING_CUTOFF)
+
+
 def test_a_table_with_missing_columns_is_refused(spark, tmp_path):
     frame("venue_id bigint", [(1,)]).write.parquet(str(tmp_path / "tickets.parquet"))
     with pytest.raises(DataCheckError, match="document_total"):
