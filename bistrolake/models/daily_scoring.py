@@ -224,7 +224,7 @@ def shuffled_copies(prepared: DataFrame, spec: ModelSpec, features: list[str], r
     donors = copies.select(*deal, place(draw, "service_date"), F.col("inputs").alias("donated"))
     return (
         spread_by(copies.select("*", place("service_date")), [*deal, "place"])
-        .join(donors.hint("shuffle_hash"), [*deal, "place"])
+        .join(donors, [*deal, "place"])
         .select("*", F.inline(constant(stretches, "array<struct<feature: string, start: int, width: int>>")))
         .selectExpr(*VENUE_DAY, "feature", "repeat", "actual", "level", "size", swapped)
     )

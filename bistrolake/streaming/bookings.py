@@ -14,7 +14,7 @@ from bistrolake.sources.tables import Tables
 from bistrolake.storage.keyed_table import KeyedTable
 from bistrolake.storage.lake import Lake
 from bistrolake.storage.scratch import materialize
-from bistrolake.streaming.runner import FILES_PER_BATCH, drain, keep_current, read_stream
+from bistrolake.streaming.runner import FILES_PER_BATCH, drain, first_sightings, keep_current, read_stream
 
 FIELDS = ["booking_date", "booking_time", "people", "guest_name", "status", "notes"]
 PENDING, CANCELLED = "pendiente", "cancelada"
@@ -146,11 +146,14 @@ def stream_booking_day_totals(
 def stream_booking_activity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Count the requests to each venue's booking desk per hour, valid or not, in ``gold/booking_activity``."""
+    """Count the requests to each venue's booking desk per hour, valid or not, in ``gold/booking_activity``.
+
+    A redelivered change is an exact copy, and counts once however late it comes.
+    """
     hours = (
         read_stream(spark, data_dir, "booking_log", files_per_batch)
         .select("change_id", *VENUE, "changed_at", "change_type", "people")
-        .dropDuplicates(["change_id"])
+        .transform(first_sightings)
         .groupBy(*VENUE, hour_start(F.col("changed_at")).alias("hour_start"))
         .agg(
             F.count("*").alias("changes"),

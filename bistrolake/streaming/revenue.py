@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bistrolake.registry import job
 from bistrolake.schemas import VENUE_DAY
 from bistrolake.storage.lake import Lake
-from bistrolake.streaming.runner import FILES_PER_BATCH, keep_current, read_stream
+from bistrolake.streaming.runner import FILES_PER_BATCH, first_sightings, keep_current, read_stream
 
 
 def running_revenue(tickets: DataFrame) -> DataFrame:
@@ -16,10 +16,10 @@ def running_revenue(tickets: DataFrame) -> DataFrame:
     own. The state is one small entry per document, spread by document, and one per day.
     """
     dated = tickets.withColumnRenamed("ticket_date", "service_date")
-    first_sightings = dated.select(*VENUE_DAY, "document_id").dropDuplicates()
+    documents = first_sightings(dated.select(*VENUE_DAY, "document_id"))
     return (
         dated.select(*VENUE_DAY, "document_total")
-        .unionByName(first_sightings, allowMissingColumns=True)
+        .unionByName(documents, allowMissingColumns=True)
         .groupBy(*VENUE_DAY)
         .agg(
             F.sum("document_total").alias("revenue"),

@@ -6,8 +6,9 @@ replayed after a stop is neither lost nor counted twice. There are no watermarks
 still have to count.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from bistrolake.schemas import TABLES
@@ -26,6 +27,20 @@ def read_stream(spark: SparkSession, data_dir: str, table: str, files_per_batch:
     return reader.option("maxFileAge", "36500d").parquet(f"{folder}/{{{name}}}")
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the first batch that has it.
+
+    Spark sends every copy of a row to the one task that holds its state. Copies are therefore first dropped where
+    they are read, so that a row delivered millions of times does not swamp that task.
+    """
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates()
+
+
 def drain(changes: DataFrame, lake: Lake, name: str, store: Callable[[DataFrame, int], None]) -> None:
     """Pass the rows that each pending batch changes to ``store``, with the number of the batch."""
     (
