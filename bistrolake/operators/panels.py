@@ -23,9 +23,11 @@ def complete_grid(entities: DataFrame, periods: DataFrame, keys: Sequence[str])
     is built by as many tasks as hold its entities.
     """
     counts = periods.where("period_index = 0").select(*keys, "period_count")
+    # In their given order these columns usually partition the entities already, and Spark would skip the spreading.
+    entity = entities.columns[::-1]
     return (
         look_up(entities, counts, keys)
-        .transform(spread_by, entities.columns)
+        .transform(spread_by, entity)
         .withColumn("period_index", F.expr("explode(sequence(0, period_count - 1))"))
         .join(periods.drop("period_count"), [*keys, "period_index"])
     )

@@ -2,13 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bistrolake import settings
 from bistrolake.functions.dates import each_day
 from bistrolake.operators.ordered import first_per_key, latest_version, rows_at_maximum
 from bistrolake.operators.reshape import melt
+from bistrolake.operators.skew import spread_by
 from bistrolake.registry import job
 from bistrolake.schemas import VENUE
 from bistrolake.sources import weather_files
@@ -58,38 +59,25 @@ def downloaded_days(text_files: DataFrame) -> DataFrame:
 def climatology(weather: DataFrame, window_days: int = CLIMATE_WINDOW_DAYS) -> DataFrame:
     """Each venue's mean weather around every day of the year, or over all its days where it has none nearby.
 
-    Days are summed per place on the circle of the year, and a sliding frame runs over a year that is extended at
-    both ends, so the history is never multiplied by the width of the window.
+    Each day counts towards the places near it on the circle of the year. It is copied to them only after the shuffle
+    by venue, and the copies are summed where they are made.
     """
-    sums = {"days": F.count("*")}
-    for name in WEATHER_MEASURES:
-        sums |= {f"{name}_sum": F.sum(name), f"{name}_count": F.count(name)}
-    by_venue = weather.repartition(*VENUE)
-    by_place = by_venue.groupBy(*VENUE, (F.dayofyear("weather_date") % YEAR_DAYS).alias("place")).agg(
-        F.collect_set(F.year("weather_date")).alias("years"), *[total.alias(name) for name, total in sums.items()]
-    )
-    overall = by_venue.groupBy(*VENUE).agg(
-        F.struct(
-            F.count("*").alias("sample_days"),
-            F.size(F.collect_set(F.year("weather_date"))).cast("bigint").alias("sample_years"),
-            *[F.avg(name).alias(name) for name in WEATHER_MEASURES],
-        ).alias("overall")
-    )
-    frame = Window.partitionBy(*VENUE).orderBy("day_of_year").rowsBetween(-window_days, window_days)
-    near = {name: F.sum(name).over(frame) for name in sums}
-    nearby = F.struct(
-        near["days"].alias("sample_days"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("years").over(frame)))).cast("bigint").alias("sample_years"),
-        *[F.try_divide(near[f"{name}_sum"], near[f"{name}_count"]).alias(name) for name in WEATHER_MEASURES],
+    sample = {"sample_days": F.count("*"), "sample_years": F.count_distinct(F.year("weather_date"))}
+    sample |= {name: F.avg(name) for name in WEATHER_MEASURES}
+    by_venue = spread_by(weather, VENUE)
+    nearby = (
+        by_venue.withColumn("offset", F.explode(F.sequence(F.lit(-window_days), F.lit(window_days))))
+        .groupBy(*VENUE, F.expr(f"pmod(dayofyear(weather_date) + offset, {YEAR_DAYS}) AS place"))
+        .agg(*[statistic.alias(name) for name, statistic in sample.items()])
     )
+    chosen = [f"IF(sample_days IS NULL, overall_{name}, {name}) AS {name}" for name in sample]
     return (
-        overall.withColumn("day_of_year", F.expr(f"explode(sequence({1 - window_days}, {366 + window_days}))"))
-        .withColumn("place", F.pmod("day_of_year", F.lit(YEAR_DAYS)))
-        .join(by_place, [*VENUE, "place"], "left")
-        .withColumn("nearby", nearby)
-        .where("day_of_year BETWEEN 1 AND 366")
-        .selectExpr(*VENUE, "day_of_year", "IF(nearby.sample_days > 0, nearby, overall) AS sample")
-        .select(*VENUE, "day_of_year", "sample.*")
+        by_venue.groupBy(*VENUE)
+        .agg(*[statistic.alias(f"overall_{name}") for name, statistic in sample.items()])
+        .withColumn("day_of_year", F.explode(F.sequence(F.lit(1), F.lit(YEAR_DAYS + 1))))
+        .withColumn("place", F.col("day_of_year") % YEAR_DAYS)
+        .join(nearby, [*VENUE, "place"], "left")
+        .selectExpr(*VENUE, "day_of_year", *chosen)
     )
 
 

@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from bistrolake.errors import InvalidInputError
 from bistrolake.storage import files
 
+# A row group is read by one task, and well-compressed rows would otherwise fill one by the million.
+ROW_GROUP_ROWS = 100_000
+
 _written: list[str] = []
 
 
@@ -37,7 +40,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once, for a result that several later steps read."""
     path = new_folder(frame.sparkSession, "scratch")
-    frame.write.parquet(path)
+    frame.write.option("parquet.block.row.count.limit", ROW_GROUP_ROWS).parquet(path)
     _written.append(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 

@@ -4,6 +4,7 @@ import math
 import random
 import re
 from collections import Counter
+from datetime import date
 from itertools import combinations
 
 import numpy as np
@@ -19,6 +20,7 @@ from bistrolake.operators.outliers import OutlierRule
 from bistrolake.operators.series import Memory, Series, with_ewma
 from bistrolake.operators.skew import MAX_GROUP_ROWS, split_hot_groups
 from bistrolake.plans.daily import ticket_statistics
+from bistrolake.plans.weather import clean_weather, climatology
 from tests.support import frame, rows_of
 
 
@@ -77,6 +79,14 @@ def test_ticket_statistics(skewed, either_route):
     assert rows_of(result, "key", "revenue", "ticket_count", "ticket_median") == sorted(expected)
 
 
+def test_climatology_wraps_around_new_year_and_falls_back_on_all_days():
+    days = [(1, date(2024, 12, 31), 2.0), (1, date(2024, 12, 31), 2.0), (1, date(2026, 1, 8), 4.0)]
+    usual = climatology(clean_weather(frame("weather_days", [*days, (1, date(2025, 7, 1), 30.0)])))
+    by_day = {row.day_of_year: (row.sample_days, row.sample_years, row.temperature_max) for row in usual.collect()}
+    assert len(by_day) == 366
+    assert [by_day[day] for day in (1, 366, 365, 100)] == [(2, 2, 3.0), (2, 2, 3.0), (1, 1, 2.0), (3, 3, 12.0)]
+
+
 def test_values_are_carried_across_empty_blocks_but_not_across_groups():
     labels = {("a", 3): "first", ("a", 17): "second", ("b", 9): "own"}
     rows = [(key, place, labels.get((key, place))) for key in "ab" for place in range(20)]
