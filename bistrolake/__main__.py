@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from typing import Any, get_args
 
@@ -31,9 +31,9 @@ def parse_parameters(run: Job, assignments: Sequence[str]) -> dict[str, Any]:
     return parameters
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """List the jobs, or run one and show the start of its result."""
-    jobs = all_jobs()
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """List the jobs (by default, all registered ones), or run one and show the start of its result."""
+    jobs = jobs or all_jobs()
     parser = argparse.ArgumentParser(prog="bistrolake", description="Run a job, or list them all when none is named.")
     parser.add_argument("job", nargs="?", choices=jobs, metavar="job")
     parser.add_argument("--data", help="the folder of input tables")
