@@ -21,14 +21,15 @@ from bistrolake.settings import SEED
 from bistrolake.storage.scratch import materialize
 
 SYMBOL = r"[#*$%&|<>]"
+# From this length on a line is a paragraph: no header or footer, and no more likely content for being longer.
+PARAGRAPH_WORDS = 30
 
 # The features of a line, and what each is taken to say for content before any line has been labelled.
 PRIOR_WEIGHTS = {
     "bias": -1.0,
     "log_words": 1.0,
     "ends_sentence": 1.5,
-    "first_line": 0.0,
-    "last_line": 0.0,
+    "short_at_edge": -0.5,
     "seen_before": -3.0,
     "capitals_share": -6.0,
     "symbol_share": -10.0,
@@ -96,6 +97,7 @@ class Lines:
     def features(self) -> np.ndarray:
         """A row for each line with a word, in the order of ``PRIOR_WEIGHTS``."""
         words, position = self.words.counts[self.worded], count_up(self.counts)
+        at_edge = (position == 0) | (position == np.repeat(self.counts - 1, self.counts))
         last_words = self.words.vocabulary.take(self.words.ids[self.words.bounds[1:][self.worded] - 1])
         stutters = (np.diff(self.words.ids, prepend=-1) == 0) & (np.diff(self.words.owner, prepend=-1) == 0)
 
@@ -104,10 +106,9 @@ class Lines:
 
         columns = {
             "bias": np.ones(len(words)),
-            "log_words": np.log(np.minimum(words, 30)),
+            "log_words": np.log(np.minimum(words, PARAGRAPH_WORDS)),
             "ends_sentence": pc.match_substring_regex(last_words, r"""[.?!。…]["'”»)]?$""").to_numpy(False),
-            "first_line": position == 0,
-            "last_line": position == np.repeat(self.counts - 1, self.counts),
+            "short_at_edge": at_edge & (words < PARAGRAPH_WORDS),
             "seen_before": self.seen_before[self.worded],
             "capitals_share": share(self.of_words(pc.utf8_is_upper)),
             "symbol_share": share(self.symbols > 0),
