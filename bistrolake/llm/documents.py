@@ -13,6 +13,9 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 SPACED_WORD = WORD + r"[\x20\x09-\x0D]*"
 
+KEY_TYPE = "struct<doc_id: long, version: int>"
+DOCUMENT_KEY = f"document {KEY_TYPE}"
+
 
 def whole_text() -> Column:
     """The ``text`` column, with null read as empty."""
@@ -45,11 +48,11 @@ def excerpt(text: Column, ranges: Column) -> Column:
 
 
 def document_key() -> Column:
-    """What results are joined by. It is never null, and tells apart different texts that came under one id."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("version")).alias("document")
-
+    """What results are joined by. It is never null, and tells apart different texts that came under one id.
 
-DOCUMENT_KEY = "document struct<doc_id: long, version: int>"
+    It has exactly the type of a key read from Parquet. Otherwise a join would cast it, and shuffle it a second time.
+    """
+    return F.struct("doc_id", F.hash("text")).cast(KEY_TYPE).alias("document")
 
 
 def unused_name(frame: DataFrame) -> str:
