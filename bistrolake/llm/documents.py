@@ -6,6 +6,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bistrolake.functions.arrays import let
 from bistrolake.operators.ordered import first_per_key
 
 # Words are separated by ASCII white space only, so that every engine and locale counts them alike.
@@ -30,11 +31,6 @@ def word_count(text: Column) -> Column:
     return F.regexp_count(text, F.lit(WORD)).cast("long")
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once; inside an array function Spark would compute it per element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def pick(items: Column, positions: Column) -> Column:
     """The elements of ``items`` at the given positions, counted from 0."""
     return let(items, lambda bound: F.transform(positions, lambda position: F.get(bound, position.cast("int"))))

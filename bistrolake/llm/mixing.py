@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bistrolake.errors import InvalidInputError
-from bistrolake.llm.documents import document_key, excerpt, fetch, let, pick, unpack, whole_text, word_count, words
-from bistrolake.llm.ordering import even_slices, permute, running_offsets, uniform
+from bistrolake.functions.arrays import let, permute
+from bistrolake.llm.documents import document_key, excerpt, fetch, pick, unpack, whole_text, word_count, words
+from bistrolake.llm.ordering import even_slices, running_offsets, uniform
 from bistrolake.operators.ordered import number_rows, running_totals
 from bistrolake.settings import SEED
 from bistrolake.storage.scratch import materialize

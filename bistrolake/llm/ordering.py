@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SLICES_PER_TASK = 8
-SWAP_PASSES = 32
 
 
 def uniform(*values: Column | str) -> Column:
@@ -16,20 +15,6 @@ def uniform(*values: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(2**53)
 
 
-def permute(index: Column, size: Column, key: Column) -> Column:
-    """The image of ``index`` under the pseudorandom permutation of ``0 .. size - 1`` that ``key`` chooses.
-
-    This is the swap-or-not shuffle (Hoang, Morris and Rogaway, 2012). Each pass pairs the indices up and lets a coin
-    swap each pair, so it is a bijection for every size and needs neither a table nor a sort.
-    """
-
-    def swap_or_not(position: Column, step: Column) -> Column:
-        partner = F.pmod(F.pmod(F.xxhash64(key, step), size) - position, size)
-        return F.when(F.xxhash64(key, step, F.greatest(position, partner)) < 0, partner).otherwise(position)
-
-    return F.aggregate(F.sequence(F.lit(1), F.lit(SWAP_PASSES)), index.cast("long"), swap_or_not)
-
-
 def even_slices(rows: DataFrame, fraction: Column) -> Column:
     """Cut an order by an evenly spread ``fraction`` into a few slices for each shuffle partition."""
     return F.floor(fraction * SLICES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bistrolake.errors import InvalidInputError
-from bistrolake.llm.documents import attach, document_key, let, whole_text
+from bistrolake.functions.arrays import let
+from bistrolake.llm.documents import attach, document_key, whole_text
 from bistrolake.storage.scratch import materialize
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"

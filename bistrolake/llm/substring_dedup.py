@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bistrolake.errors import InvalidInputError
+from bistrolake.functions.arrays import let
 from bistrolake.llm.batches import Words, as_lists, bounds_of, count_up, text_chunks, whole_groups
-from bistrolake.llm.documents import DOCUMENT_KEY, attach, document_key, excerpt, let, whole_text, word_count
+from bistrolake.llm.documents import DOCUMENT_KEY, attach, document_key, excerpt, whole_text, word_count
 from bistrolake.operators.skew import look_up
 from bistrolake.storage.scratch import materialize
 
