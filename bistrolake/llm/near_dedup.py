@@ -126,15 +126,15 @@ def _straggler_tiles(members: DataFrame, components: DataFrame, similarity: Simi
     return grid.withColumn("tile", F.xxhash64("leader", "row", "column"))
 
 
-def _confirmed_components(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The components of all exact links within groups.
+def _confirmed_components(members: DataFrame, known_links: DataFrame, similarity: Similarity) -> DataFrame:
+    """The components of the known links and of all exact links within groups.
 
     Most groups are one tile. A larger one is dealt into tiles twice, at random, which already connects a family of near
     copies at linear cost. Only members that this leaves apart, and that could still have a link, meet all the others.
     """
     dealt = members.withColumn("deal", F.expr("explode(sequence(1, IF(blocks > 1, 2, 1)))"))
     tiles = dealt.withColumn("tile", F.xxhash64("leader", "deal", _block("blocks", F.col("deal"))))
-    components = connected_components(_links(tiles, similarity))
+    components = connected_components(_links(tiles, similarity).unionByName(known_links))
     remaining = _straggler_tiles(members.where("blocks > 1"), components, similarity)
     if remaining is None:
         return components
@@ -167,10 +167,11 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     grouped = materialize(candidate_groups(signed, forest, similarity.node_size).join(sets.drop("digest"), "doc_id"))
     sized = look_up(grouped, _with_blocks(grouped, similarity.node_size, "blocks"), ["leader"])
     members = fetch(sized, docs.select("doc_id", "text")).select("leader", "blocks", "doc_id", "n_shingles", "row.text")
-    components = _confirmed_components(materialize(members), similarity)
-    by_set = sets.join(components, "doc_id", "left").select("digest", F.coalesce("component_id", "doc_id").alias("root"))
-    return look_up(sketches.select("document", "n_shingles", "digest").distinct(), by_set, ["digest"], "left").select(
-        "document", "n_shingles", F.when(F.isnotnull("document.doc_id"), F.col("root")).alias("component_id")
+    copies = sketches.selectExpr("digest", "document.doc_id AS high").join(sets.withColumnRenamed("doc_id", "low"), "digest")
+    components = _confirmed_components(materialize(members), copies.where("high > low").select("high", "low"), similarity)
+    sizes = sketches.select("document", "n_shingles", "document.doc_id").distinct()
+    return sizes.join(components, "doc_id", "left").select(
+        "document", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
 
