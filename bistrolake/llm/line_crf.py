@@ -33,7 +33,7 @@ class LineModel(NamedTuple):
         return np.array(labels[::-1], bool)
 
     def log_loss(self, features: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
-        """The negative log-likelihood of ``labels`` and its gradient (weights, then transitions), by forward-backward."""
+        """The negative log-likelihood of ``labels`` and its gradient by weights and transitions (forward-backward)."""
         position, last = count_up(counts), np.cumsum(counts)[counts > 0] - 1
         steps = np.split(np.argsort(position, kind="stable"), np.cumsum(np.bincount(position))[:-1])[1:]
         scores = np.outer(features @ self.weights, [0, 1])

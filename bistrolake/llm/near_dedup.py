@@ -167,8 +167,9 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     grouped = materialize(candidate_groups(signed, forest, similarity.node_size).join(sets.drop("digest"), "doc_id"))
     sized = look_up(grouped, _with_blocks(grouped, similarity.node_size, "blocks"), ["leader"])
     members = fetch(sized, docs.select("doc_id", "text")).select("leader", "blocks", "doc_id", "n_shingles", "row.text")
-    copies = sketches.selectExpr("digest", "document.doc_id AS high").join(sets.withColumnRenamed("doc_id", "low"), "digest")
-    components = _confirmed_components(materialize(members), copies.where("high > low").select("high", "low"), similarity)
+    equal = sketches.selectExpr("digest", "document.doc_id AS high").join(sets, "digest")
+    copies = equal.selectExpr("high", "doc_id AS low").where("high > low")
+    components = _confirmed_components(materialize(members), copies, similarity)
     sizes = sketches.select("document", "n_shingles", "document.doc_id").distinct()
     return sizes.join(components, "doc_id", "left").select(
         "document", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")

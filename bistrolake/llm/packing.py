@@ -30,7 +30,9 @@ logger = logging.getLogger(__name__)
 ID_TYPE = np.dtype("<u4")
 
 
-def _cut(tokenizer: Broadcast, capacity: int, end_id: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(
+    tokenizer: Broadcast, capacity: int, end_id: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     encoder = None
     for chunk in text_chunks(batches, max_bytes=1 << 22):
         encoder = encoder or Encoder(tokenizer.value)
@@ -82,7 +84,7 @@ def _places(spark: SparkSession, bins: Counter[Filling]) -> DataFrame:
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, max_steps: int = 10_000_000, seed: int = SEED) -> DataFrame:
-    """Add ``sequence_id`` (gapless from 0) and ``offset`` to every piece, using its ``doc_id``, ``piece`` and ``length``.
+    """Add ``sequence_id`` (gapless from 0) and ``offset`` to every row with ``doc_id``, ``piece`` and ``length``.
 
     ``max_steps`` bounds the branch-and-bound search; all pieces are placed whatever it is, in no more sequences than
     best fit decreasing needs. Pieces of equal length take their places in a seeded order. Sequences of one filling

@@ -167,7 +167,7 @@ def _training_rows(batches):
 
 
 def fit_line_model(examples: DataFrame, max_lines: int = 100_000, penalty: float = 1.0) -> LineModel:
-    """Fit the field to at most ``max_lines`` lines of ``examples``: ``text``, and ``content_lines`` with a flag per line.
+    """Fit the field to at most ``max_lines`` lines of ``examples``: ``text`` and the flags ``content_lines``.
 
     The fit starts from ``PRIOR`` and is drawn back to it by ``penalty``; without examples, the prior is the model.
     Rows whose flags do not match their lines in number are ignored.
