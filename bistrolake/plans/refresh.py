@@ -1,6 +1,5 @@
 """The nightly refresh: from newly delivered files, through Bronze and Silver, to the Gold daily table."""
 
-import json
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,14 +11,13 @@ from bistrolake.plans import daily
 from bistrolake.plans.local_calendar import holidays, relevant_events
 from bistrolake.plans.reservations import clean_reservations
 from bistrolake.plans.tickets import TICKET_VALUES, merge_tickets
-from bistrolake.plans.weather import WEATHER_DAY, WEATHER_MEASURES, clean_weather, downloaded_days, merge_weather
+from bistrolake.plans.weather import WEATHER_DAY, WEATHER_MEASURES, clean_weather, merge_weather
 from bistrolake.plans.workbooks import unreadable_workbooks
 from bistrolake.registry import job
 from bistrolake.schemas import DOCUMENT, VENUE, VENUE_DAY
 from bistrolake.sources.tables import Tables
-from bistrolake.sources.weather_files import SERVICE_NAMES, rejected_downloads
+from bistrolake.sources.weather_files import SERVICE_NAMES, block_lines, delivered_table, rejected_downloads
 from bistrolake.sources.workbooks import Workbooks
-from bistrolake.storage import files
 from bistrolake.storage.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -53,7 +51,7 @@ def _bronze(sources: Tables, lake: Lake) -> None:
     lake.write_all(
         {
             "bronze/tickets": workbooks.tickets(),
-            "bronze/daily_weather": downloaded_days(text_files),
+            "bronze/daily_weather": delivered_table(block_lines(text_files), "daily"),
             "errors/workbooks": unreadable_workbooks(workbooks.inventory()),
             "errors/weather_files": rejected_downloads(text_files),
             "reports/absent_sources": sources.absence_report(),
@@ -92,26 +90,16 @@ def _gold(sources: Tables, lake: Lake) -> None:
 LAYERS = {"bronze": _bronze, "silver": _silver, "gold": _gold}
 
 
-def _finished_layers(lake: Lake, inputs: dict) -> list[str]:
-    """The layers already built from exactly these inputs. A progress note that was cut off counts as none."""
-    try:
-        progress = files.read_json(lake.spark, lake.path("progress.json")) if lake.has("progress.json") else {}
-    except json.JSONDecodeError:
-        return []
-    return progress["finished"] if progress.get("inputs") == inputs else []
-
-
 def refresh(sources: Tables, lake: Lake, until: str = "gold") -> list[str]:
-    """Build the layers up to ``until`` that are not finished yet for the current inputs, and return their names."""
+    """Build the layers up to ``until`` that are not finished for the current files and settings, and name them."""
     if until not in LAYERS:
         raise InvalidInputError(f"the last layer must be one of {list(LAYERS)}")
-    paths = [sources.path(name) for name in ("tickets", *OPTIONAL_SOURCES)]
-    inputs = {path: files.fingerprint(lake.spark, path) for path in paths}
-    finished = _finished_layers(lake, inputs)
+    inputs, progress = sources.provenance("tickets", *OPTIONAL_SOURCES), lake.note("progress.json")
+    finished = progress["finished"] if progress.get("inputs") == inputs else []
     pending = list(LAYERS)[len(finished) : list(LAYERS).index(until) + 1]
 
     def note_progress() -> None:
-        files.write_json(lake.spark, lake.path("progress.json"), {"inputs": inputs, "finished": finished})
+        lake.write_note("progress.json", {"inputs": inputs, "finished": finished})
 
     note_progress()
     for layer in pending:

@@ -9,6 +9,8 @@ WORKBOOK = ["venue_id", "source_file"]
 
 _REPORT = """source_file string, report_start date, report_end date, report_generated_on date,
     terminal_start string, terminal_end string, turn string"""
+_PROPOSAL = """proposal struct<entity: string, approved: boolean, header_row: int, day_first: boolean,
+    renames: array<struct<source_name: string, target_name: string>>>"""
 
 TABLES = {
     "tickets": f"""venue_id bigint, document_id string, ticket_date date, document_total double,
@@ -29,9 +31,9 @@ TABLES = {
         title string, category string, proximity string, intensity int, expected_impact string,
         demand_direction string""",
     "sheet_rows": "venue_id bigint, source_file string, row_no int, cells array<string>",
-    "text_files": """file_id bigint, venue_id bigint, kind string, file_name string, body string,
-        proposal struct<entity: string, approved: boolean, header_row: int, day_first: boolean,
-            renames: array<struct<source_name: string, target_name: string>>>""",
+    "text_files": f"file_id bigint, venue_id bigint, kind string, file_name string, body string, {_PROPOSAL}",
+    "partner_exports": f"file_id bigint, venue_id bigint, file_name string, body string, {_PROPOSAL}",
+    "bronze_fields": "entity string, target_name string, field_type string, is_required boolean",
     "receipt_pdfs": """receipt_id bigint, venue_id bigint, pdf_name string,
         words array<struct<page_no: int, x0: double, y0: double, word: string>>""",
     "reviews": """review_id bigint, venue_id bigint, platform string, author string, profile_detail string,
@@ -40,6 +42,9 @@ TABLES = {
         review_text string""",
     "assistant_answers": """answer_id bigint, venue_id bigint, provider string, prompt_category string,
         prompt string, response_text string, simulated boolean, brand string, competitors array<string>""",
+    "assistant_questions": """question_id bigint, venue_id bigint, brand string, town string,
+        competitors array<string>, providers array<string>, prompt_category string, template string,
+        calls array<struct<provider: string, http_status: int, reply_text: string>>""",
     "review_terms": "term string, kind string, canonical string",
     "documents": "doc_id bigint, text string",
     "benchmark": "item_id bigint, text string",

@@ -29,3 +29,8 @@ def booking_cutoff(spark: SparkSession) -> datetime:
 def reviews_collected_on(spark: SparkSession) -> date:
     """The day on which the reviews were collected; relative dates such as "hace 4 meses" count back from it."""
     return date.fromisoformat(spark.conf.get(REVIEWS_COLLECTED_ON, "2026-08-21"))
+
+
+def in_force(spark: SparkSession) -> dict[str, str]:
+    """Every session setting that changes results, so that a stored result can tell whether it is still valid."""
+    return {BOOKING_CUTOFF: str(booking_cutoff(spark)), REVIEWS_COLLECTED_ON: str(reviews_collected_on(spark))}

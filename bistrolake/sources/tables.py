@@ -1,15 +1,19 @@
 """The input tables: one Parquet file or folder named ``<table>.parquet`` each, under a data folder."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bistrolake import settings
 from bistrolake.errors import DataCheckError
 from bistrolake.operators.checks import require_columns
 from bistrolake.operators.reshape import small_table, union_all
 from bistrolake.schemas import TABLES
 from bistrolake.storage import files
 
+# The ids of some venues, or None for all.
+Venues = Sequence[int] | None
+
 
 def conformed(frame: DataFrame, name: str) -> DataFrame:
     """Exactly the declared columns of an input table; those that ``frame`` lacks are null."""
@@ -21,11 +25,13 @@ class Tables:
     """Reads input tables by name with their declared schemas: ``Tables(spark, data_dir)["tickets"]``.
 
     ``data_dir`` may list several folders, separated by commas; each table then comes from the first one that has it.
-    A table listed as ``optional`` reads as empty when it is absent.
+    A table listed as ``optional`` reads as empty when it is absent. With ``venues``, only their rows are read; a filter
+    on a job's result cannot always reach the scan, because Spark moves none past the folding of accents.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, optional: Iterable[str] = ()):
+    def __init__(self, spark: SparkSession, data_dir: str, optional: Iterable[str] = (), venues: Venues = None):
         self.spark = spark
+        self.venues = venues
         self.data_dir = str(data_dir)
         self.absent = [name for name in optional if not files.exists(spark, self.path(name))]
 
@@ -36,7 +42,18 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         if name in self.absent:
             return small_table(self.spark, [], TABLES[name])
-        return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
+        table = self.spark.read.schema(TABLES[name]).parquet(self.path(name))
+        if self.venues is None or "venue_id" not in table.columns:
+            return table
+        return table.where(table["venue_id"].isin(*self.venues))
+
+    def provenance(self, *names: str) -> dict:
+        """All that a result built from the named tables depends on: their files, the venues and the settings."""
+        return {
+            "files": {path: files.fingerprint(self.spark, path) for path in map(self.path, names)},
+            "venues": None if self.venues is None else sorted(self.venues),
+            "settings": settings.in_force(self.spark),
+        }
 
     def validated(self, name: str) -> DataFrame:
         """Read a table after checking that it has every declared column; Spark would read absent ones as null."""

@@ -1,5 +1,6 @@
 """The output folder of a job: Bronze, Silver and Gold tables, reports, exports and models."""
 
+import json
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -36,6 +37,16 @@ class Lake:
     def has(self, name: str) -> bool:
         return files.exists(self.spark, self.path(name))
 
+    def note(self, name: str) -> dict:
+        """A small JSON note; one that is absent or was cut off is empty."""
+        try:
+            return files.read_json(self.spark, self.path(name)) if self.has(name) else {}
+        except json.JSONDecodeError:
+            return {}
+
+    def write_note(self, name: str, note: dict) -> None:
+        files.write_json(self.spark, self.path(name), note)
+
     def read(self, name: str) -> DataFrame:
         """Read a table with the schema that it was written with, which an empty table's files could not tell."""
         schema = StructType.fromJson(files.read_json(self.spark, self.path(f"{name}/_schema.json")))
