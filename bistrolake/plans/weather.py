@@ -1,6 +1,7 @@
 """Weather: downloads to Bronze, the Silver history, and an outlook for any date."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,18 @@ WEATHER_MEASURES = [
     "sunshine_duration_h",
 ]
 
+# A daily reading outside these limits (°C, mm, hours, km/h) is a sensor fault. Tables keep it; models ignore it.
+PLAUSIBLE_WEATHER = {
+    "temperature_max": (-60, 60),
+    "temperature_min": (-60, 60),
+    "temperature_mean": (-60, 60),
+    "temperature_range": (-60, 60),
+    "precipitation_mm": (0, 1000),
+    "precipitation_hours": (0, 25),
+    "wind_speed_max": (0, 180),
+    "sunshine_duration_h": (0, 25),
+}
+
 CLIMATE_WINDOW_DAYS = 7
 # The year is a circle of 365 days; day 366 of a leap year falls on day 1.
 YEAR_DAYS = 365
@@ -43,6 +56,13 @@ def clean_weather(weather_days: DataFrame) -> DataFrame:
     return _in_hours(weather_days).groupBy(*WEATHER_DAY).agg(*[F.max(name).alias(name) for name in WEATHER_MEASURES])
 
 
+def report_sensor_faults(tables: Tables, lake: Lake) -> DataFrame:
+    """Write each reading outside ``PLAUSIBLE_WEATHER`` to ``reports/weather_sensor_faults``."""
+    faults = {name: F.when(~F.col(name).between(*PLAUSIBLE_WEATHER[name]), F.col(name)) for name in WEATHER_MEASURES}
+    readings = _in_hours(tables["weather_days"]).select(*WEATHER_DAY, melt(faults, "measure", "reading"))
+    return lake.write("reports/weather_sensor_faults", readings.where("reading IS NOT NULL").distinct())
+
+
 def merge_weather(stored: DataFrame, downloaded: DataFrame) -> DataFrame:
     """Lay the daily lines of downloads over the stored days; the latest line replaces its day whole."""
     incoming = _in_hours(
@@ -52,8 +72,8 @@ def merge_weather(stored: DataFrame, downloaded: DataFrame) -> DataFrame:
 
 
 def downloaded_days(text_files: DataFrame) -> DataFrame:
-    """The daily lines of all weather downloads, with one column per measure."""
-    return weather_files.block_table(weather_files.block_lines(text_files), "daily", weather_files.DAILY_MEASURES)
+    """The daily lines of all weather downloads, with the measures that the history keeps."""
+    return weather_files.block_table(weather_files.block_lines(text_files), "daily")
 
 
 def climatology(weather: DataFrame, window_days: int = CLIMATE_WINDOW_DAYS) -> DataFrame:
@@ -115,8 +135,8 @@ def bronze_weather_blocks(spark: SparkSession, data_dir: str, output_dir: str |
     written = Lake(spark, output_dir).write_all(
         {
             "bronze/weather_readings": weather_files.readings(lines),
-            "bronze/hourly_weather": weather_files.block_table(lines, "hourly", weather_files.HOURLY_MEASURES),
-            "bronze/daily_weather": weather_files.block_table(lines, "daily", weather_files.DAILY_MEASURES),
+            "bronze/hourly_weather": weather_files.delivered_table(lines, "hourly"),
+            "bronze/daily_weather": weather_files.delivered_table(lines, "daily"),
             "errors/weather_files": weather_files.rejected_downloads(text_files),
         }
     )
@@ -125,19 +145,18 @@ def bronze_weather_blocks(spark: SparkSession, data_dir: str, output_dir: str |
 
 @job
 def silver_weather_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Upsert downloaded days into ``silver/weather_history``, which starts from the ``weather_days`` table."""
+    """Upsert downloaded days into ``silver/weather_history``, on top of the ``weather_days`` table."""
     tables = Tables(spark, data_dir)
     seed = _in_hours(tables["weather_days"]).selectExpr(*WEATHER_DAY, *WEATHER_MEASURES, "'kept' AS merge_action")
     history = KeyedTable(spark, Lake(spark, output_dir).path("silver/weather_history"), WEATHER_DAY, seed.schema)
-    stored = history.read() if history.next_version() else seed
-    return history.replace(merge_weather(stored, downloaded_days(tables["text_files"])))
+    return history.merge(seed, partial(merge_weather, downloaded=downloaded_days(tables["text_files"])))
 
 
 @job
 def silver_hourly_weather(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One clean row per venue and downloaded hour; where downloads overlap, the latest one counts."""
     lines = weather_files.block_lines(Tables(spark, data_dir)["text_files"])
-    hours = weather_files.block_table(lines, "hourly", weather_files.HOURLY_MEASURES)
+    hours = weather_files.block_table(lines, "hourly")
     latest = first_per_key(hours, [*VENUE, "observed_at"], [F.desc("file_id"), F.desc("line_no")]).selectExpr(
         *VENUE,
         "observed_at",
@@ -172,3 +191,9 @@ def weather_record_days(spark: SparkSession, data_dir: str) -> DataFrame:
     weather = clean_weather(Tables(spark, data_dir)["weather_days"])
     readings = weather.select(*WEATHER_DAY, melt(measures, "measure", "reading"))
     return rows_at_maximum(readings, [*VENUE, "measure"], "reading").select(*WEATHER_DAY, "measure", "reading")
+
+
+@job
+def weather_sensor_faults(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The readings that are too extreme to be real, which every model therefore treats as missing."""
+    return report_sensor_faults(Tables(spark, data_dir), Lake(spark, output_dir))
