@@ -1,5 +1,7 @@
 """Till documents: cleaning, merging new deliveries, and checks on what was loaded."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ TICKET_VALUES = ["ticket_date", "document_total", "receipt_count"]
 TICKET_FLAGS = ["weekday", "is_closing_day", "is_amount_outlier"]
 QUANTILE_LEVELS = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95, "p99": 0.99, "p999": 0.999}
 CLOSED_BELOW_SHARE = 0.1
+OUTLIER_LEVEL = 0.999
 
 # Approximate quantiles are off by at most one part in this many rows.
 QUANTILE_ACCURACY = 4000
@@ -29,9 +32,11 @@ QUANTILE_ACCURACY = 4000
 SKETCH_BITS = 14
 
 
-def clean_tickets(tickets: DataFrame, closing_weekday: int = settings.CLOSING_WEEKDAY) -> DataFrame:
-    """Flag tickets on the weekly closing day and those above their venue's 99.9th percentile; none is removed."""
-    limits = materialize(exact_quantiles(tickets, VENUE, "document_total", {"amount_limit": 0.999}))
+def clean_tickets(
+    tickets: DataFrame, closing_weekday: int = settings.CLOSING_WEEKDAY, outlier_level: float = OUTLIER_LEVEL
+) -> DataFrame:
+    """Flag tickets on the weekly closing day and those above their venue's quantile ``outlier_level``; none goes."""
+    limits = materialize(exact_quantiles(tickets, VENUE, "document_total", {"amount_limit": outlier_level}))
     return tickets.join(limits, VENUE).select(
         *tickets.columns,
         F.weekday("ticket_date").alias("weekday"),
@@ -53,6 +58,22 @@ def weekday_activity(tickets: DataFrame, below_share: float = CLOSED_BELOW_SHARE
     )
 
 
+def flag_by_own_data(tickets: DataFrame) -> DataFrame:
+    """Flag tickets on a detected closing day, and the highest amounts of venues that have real outliers."""
+    thresholds = materialize(OutlierRule(tickets, VENUE, "document_total").audit().select(*VENUE, "flag_threshold"))
+    weekdays = materialize(weekday_activity(tickets.where("ticket_date IS NOT NULL")))
+    flags = [
+        "is_closing_day IS TRUE AS is_closing_day",
+        "(document_total > flag_threshold) IS TRUE AS is_amount_outlier",
+    ]
+    return (
+        tickets.withColumn("weekday", F.weekday("ticket_date"))
+        .join(weekdays, [*VENUE, "weekday"], "left")
+        .join(thresholds, VENUE, "left")
+        .selectExpr(*tickets.columns, "weekday", *flags)
+    )
+
+
 def merge_tickets(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """The current version of every document: the last delivered one, else the most recently exported stored one."""
     exported_on = F.col("report_generated_on") if "report_generated_on" in stored.columns else F.lit(0)
@@ -66,23 +87,26 @@ def merge_tickets(stored: DataFrame, delivered: DataFrame) -> DataFrame:
 
 @job
 def silver_tickets(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, closing_weekday: int = settings.CLOSING_WEEKDAY
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    closing_weekday: int = settings.CLOSING_WEEKDAY,
+    outlier_level: float = OUTLIER_LEVEL,
 ) -> DataFrame:
     """Take tickets to Silver with their weekday and their flags."""
     bronze = Tables(spark, data_dir).validated("tickets")
-    silver = Lake(spark, output_dir).write("silver/tickets", clean_tickets(bronze, closing_weekday))
+    silver = Lake(spark, output_dir).write("silver/tickets", clean_tickets(bronze, closing_weekday, outlier_level))
     require_same_count(bronze, silver, "silver/tickets")
     return silver.select(*DOCUMENT, "ticket_date", "document_total", *TICKET_FLAGS)
 
 
 @job
 def ticket_report_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Upsert delivered ticket listings into ``silver/current_tickets``, which starts from the ``tickets`` table."""
+    """Upsert delivered ticket listings into ``silver/current_tickets``, on top of the ``tickets`` table."""
     seed = Tables(spark, data_dir)["tickets"]
     schema = seed.select(*DOCUMENT, *TICKET_VALUES, F.lit("kept").alias("merge_action")).schema
     current = KeyedTable(spark, Lake(spark, output_dir).path("silver/current_tickets"), DOCUMENT, schema)
-    stored = current.read() if current.next_version() else seed
-    return current.replace(merge_tickets(stored, delivered_workbooks(spark, data_dir).tickets()))
+    return current.merge(seed, partial(merge_tickets, delivered=delivered_workbooks(spark, data_dir).tickets()))
 
 
 @job
@@ -122,14 +146,7 @@ def silver_generic_tickets(spark: SparkSession, data_dir: str, output_dir: str |
     Closing days are detected, and the highest amounts are flagged only at venues that have real outliers.
     """
     bronze = Tables(spark, data_dir).validated("tickets")
-    thresholds = OutlierRule(bronze, VENUE, "document_total").audit().select(*VENUE, "flag_threshold")
-    rules = materialize(weekday_activity(bronze).join(thresholds, VENUE, "left"))
-    flagged = (
-        bronze.withColumn("weekday", F.weekday("ticket_date"))
-        .join(rules, [*VENUE, "weekday"])
-        .withColumn("is_amount_outlier", F.expr("(document_total > flag_threshold) IS TRUE"))
-    )
-    silver = Lake(spark, output_dir).write("silver/generic_tickets", flagged.select(*bronze.columns, *TICKET_FLAGS))
+    silver = Lake(spark, output_dir).write("silver/generic_tickets", flag_by_own_data(bronze))
     require_same_count(bronze, silver, "silver/generic_tickets")
     return silver.select(*DOCUMENT, "ticket_date", "document_total", *TICKET_FLAGS)
 

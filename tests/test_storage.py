@@ -27,6 +27,16 @@ def test_upserts_deletes_replays_and_compaction(table):
     assert not any("/changes/0/" in file for file in table.read().inputFiles())
 
 
+def test_a_run_removes_its_own_expired_versions_and_only_lists_those_of_earlier_runs(spark, table, lake):
+    table.replace(frame(SCHEMA, [(0, "first run")]))
+    later_run = KeyedTable(spark, table.path, ["id"], table.schema, compact_after=1)
+    for version in range(1, 7):
+        later_run.upsert(frame(SCHEMA, [(version, "later")]), version)
+    assert sorted(int(folder.name) for folder in Path(table.path).glob("*/*/")) == [0, 4, 5, 6]
+    assert lake.note("table/_expired.json") == ["whole/0"]
+    assert (later_run.read().count(), later_run.read(before=6).count()) == (7, 6)
+
+
 def test_an_interrupted_write_leaves_the_table_readable(table):
     table.replace(frame(SCHEMA, [(1, "a")]))
     with pytest.raises(PySparkException):
