@@ -5,12 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bistrolake.functions.dates import hour_start
+from bistrolake.functions.dates import hour_start, within
 from bistrolake.functions.parsing import iso_date
+from bistrolake.operators.ordered import running_totals
+from bistrolake.operators.reshape import union_all
+from bistrolake.operators.skew import look_up
 from bistrolake.registry import job
 from bistrolake.schemas import VENUE
 from bistrolake.session import in_parallel
-from bistrolake.sources.tables import Tables
+from bistrolake.sources.tables import Venues
 from bistrolake.storage.keyed_table import KeyedTable
 from bistrolake.storage.lake import Lake
 from bistrolake.storage.scratch import materialize
@@ -25,11 +28,16 @@ BOOKING_DAY = ["venue_id", "booking_date"]
 _FAULT = f"""CASE
     WHEN change_type = 'cancel' THEN NULL
     WHEN change_type NOT IN ('create', 'update') THEN 'unknown_type'
+    WHEN change_type = 'update' AND {" AND ".join(f"{field} IS NULL" for field in FIELDS)} THEN 'no_fields'
+    WHEN change_type = 'update' AND status NOT IN {STATUSES} THEN 'invalid_status'
     WHEN people <= 0 OR change_type = 'create' AND people IS NULL THEN 'invalid_people'
-    WHEN parsed_date IS NULL AND (change_type = 'create' OR booking_date IS NOT NULL) THEN 'invalid_date'
-    WHEN change_type = 'create' THEN NULL
-    WHEN status NOT IN {STATUSES} THEN 'invalid_status'
-    WHEN {" AND ".join(f"{field} IS NULL" for field in FIELDS)} THEN 'empty_update' END"""
+    WHEN parsed_date IS NULL AND (change_type = 'create' OR booking_date IS NOT NULL) THEN 'invalid_date' END"""
+
+# Why a change has no effect, given the stamp of the create that made its booking.
+_REASON = """CASE
+    WHEN change_type = 'create' AND stamp > made THEN 'duplicate_create'
+    WHEN fault IS NOT NULL THEN fault
+    WHEN made IS NULL OR stamp < made THEN 'unknown_booking' END"""
 
 
 def _inspected(log: DataFrame) -> DataFrame:
@@ -66,25 +74,59 @@ def current_bookings(log: DataFrame) -> DataFrame:
             *[f"IF(last_{field}.stamp > made.stamp, last_{field}.value, made.{field}) AS {field}" for field in FIELDS],
             "made.stamp.changed_at AS created_at",
             "greatest(made.stamp.changed_at, last_changed_at) AS updated_at",
-            "made.stamp.change_id AS created_by_change",
         )
     )
 
 
-def rejected_changes(log: DataFrame, bookings: DataFrame) -> DataFrame:
-    """The changes that have no effect, with the ``reason``. A create that arrives late can still redeem one."""
-    made = "struct(created_at AS changed_at, created_by_change AS change_id) AS made"
-    reason = """coalesce(fault, CASE
-        WHEN change_type = 'create' THEN IF(stamp > made, 'already_created', NULL)
-        WHEN made IS NULL THEN 'unknown_booking'
-        WHEN stamp < made THEN 'before_create' END) AS reason"""
-    placed = _inspected(log).join(bookings.selectExpr("booking_id", made), "booking_id", "left")
-    return placed.selectExpr(*log.columns, reason).where("reason IS NOT NULL").distinct()
+def with_reason(changes: DataFrame) -> DataFrame:
+    """Add why each change is refused as ``reason``. ``changes`` must hold each booking's first valid create."""
+    inspected = _inspected(changes)
+    creates = inspected.where("change_type = 'create' AND fault IS NULL")
+    placed = look_up(inspected, creates.groupBy("booking_id").agg(F.min("stamp").alias("made")), ["booking_id"], "left")
+    return placed.selectExpr(*changes.columns, f"{_REASON} AS reason")
+
 
+def keep_rejections(log: DataFrame, lake: Lake) -> DataFrame:
+    """Keep ``errors/booking_changes`` current with a stream of changes, and return it.
+
+    A late create can only move a booking's beginning earlier. That may redeem a refused change or displace the create
+    that stood, but never undoes an accepted update. So only refused changes and standing creates are remembered, and a
+    batch revisits only those of the bookings that it touches.
+    """
+    spark, name = lake.spark, "errors/booking_changes"
+    creates = KeyedTable(spark, lake.path("silver/booking_creates"), ["booking_id"], log.schema)
+    refused = KeyedTable(spark, lake.path(name), ["change_id"], log.selectExpr("*", "string(NULL) AS reason").schema)
 
-def expected_on(bookings: DataFrame, day: date) -> DataFrame:
-    """The bookings of one day that are not cancelled."""
-    return bookings.where((F.col("booking_date") == day) & (F.col("status") != CANCELLED))
+    def store(batch: DataFrame, batch_id: int) -> None:
+        remembered = union_all([refused.read(before=batch_id), creates.read(before=batch_id)])
+        touched = union_all([batch, look_up(remembered, batch.select("booking_id").distinct(), ["booking_id"])])
+        judged = materialize(with_reason(touched.groupBy(*log.columns).agg(F.max("reason").alias("earlier_reason"))))
+        revised = judged.where("NOT reason <=> earlier_reason").drop("earlier_reason")
+        standing = judged.where("change_type = 'create' AND reason IS NULL").select(*log.columns)
+        in_parallel(
+            spark,
+            [lambda: refused.upsert(revised, batch_id, "reason IS NULL"), lambda: creates.upsert(standing, batch_id)],
+        )
+
+    drain(log, lake, name, store)
+    return refused.read()
+
+
+def _keep_bookings(log: DataFrame, lake: Lake) -> DataFrame:
+    return keep_current(current_bookings(log), lake, "silver/bookings", ["booking_id"])
+
+
+def day_sheets(bookings: DataFrame) -> DataFrame:
+    """Number the bookings of each venue and day by their time, those without one first, beside the day's totals."""
+    amounts = {"sheet_position": F.lit(1), "guests": F.col("people")}
+    return running_totals(bookings, BOOKING_DAY, ["booking_time", "booking_id"], amounts).selectExpr(
+        "booking_id",
+        *BOOKING_DAY,
+        "sheet_position",
+        *FIELDS[1:],
+        "sheet_position_total AS day_bookings",
+        "guests_total AS day_guests",
+    )
 
 
 def _contributions(bookings: DataFrame, sign: int) -> DataFrame:
@@ -101,11 +143,33 @@ def booking_store_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Apply newly arrived changes to ``silver/bookings``, and list those refused in ``errors/booking_changes``."""
-    lake = Lake(spark, output_dir)
-    states = current_bookings(read_stream(spark, data_dir, "booking_log", files_per_batch))
-    bookings = keep_current(states, lake, "silver/bookings", ["booking_id"])
-    lake.write("errors/booking_changes", rejected_changes(Tables(spark, data_dir)["booking_log"], bookings))
-    return bookings.drop("created_by_change")
+    log, lake = read_stream(spark, data_dir, "booking_log", files_per_batch), Lake(spark, output_dir)
+    return in_parallel(spark, [lambda: _keep_bookings(log, lake), lambda: keep_rejections(log, lake)])[0]
+
+
+@job
+def booking_rejected_changes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """The changes that the booking store refuses, each with one reason; a late create revises earlier verdicts."""
+    refused = keep_rejections(read_stream(spark, data_dir, "booking_log", files_per_batch), Lake(spark, output_dir))
+    return refused.select("change_id", "booking_id", *VENUE, "changed_at", "change_type", "reason")
+
+
+@job
+def booking_day_sheet(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    venues: Venues = None,
+    first: date | None = None,
+    last: date | None = None,
+    include_cancelled: bool = False,
+) -> DataFrame:
+    """The bookings that each venue expects on each day, in time order, from the store brought up to date."""
+    bookings = _keep_bookings(read_stream(spark, data_dir, "booking_log", FILES_PER_BATCH), Lake(spark, output_dir))
+    wanted = within("booking_date", first, last) & ((F.col("status") != CANCELLED) | F.lit(include_cancelled))
+    return day_sheets(bookings.where(wanted if venues is None else wanted & F.col("venue_id").isin(*venues)))
 
 
 @job

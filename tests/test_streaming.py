@@ -80,9 +80,57 @@ def test_booking_store(spark, tmp_path, lake, monkeypatch, log):
     state, rejected = replay(log)
     expected = sorted(tuple(booking[name] for name in stored.columns) for booking in state.values())
     assert rows_of(stored.withColumn("booking_date", stored.booking_date.cast("string"))) == expected
-    assert [row[0] for row in rows_of(lake.read("errors/booking_changes"), "change_id")] == sorted(rejected)
+    refused = bookings.booking_rejected_changes(spark, str(tmp_path), lake.root)
+    assert [row[0] for row in rows_of(refused, "change_id")] == sorted(rejected)
     due = [b for b in state.values() if b["booking_date"] == VALID_DAYS[0] and b["status"] != "cancelada"]
-    assert bookings.expected_on(stored, date(2026, 7, 1)).count() == len(due)
+    sheet = bookings.booking_day_sheet(spark, str(tmp_path), lake.root, last=date(2026, 7, 1))
+    assert rows_of(sheet, "booking_id") == sorted((booking["booking_id"],) for booking in due)
+
+
+def change(number: int, booking: int, kind: str, **fields) -> dict:
+    """Changes are made in the order of their numbers."""
+    stamp = {"change_id": number, "changed_at": datetime(2026, 6, 30) + timedelta(minutes=number)}
+    return {**stamp, "booking_id": booking, "venue_id": 1, "change_type": kind, **fields}
+
+
+def test_a_late_create_revises_only_its_own_booking_s_rejections(spark, tmp_path, lake):
+    def reasons(*delivered: dict) -> dict[int, str]:
+        refused = bookings.booking_rejected_changes(spark, deliver(tmp_path, booking_log=delivered), lake.root)
+        return dict(rows_of(refused, "change_id", "reason"))
+
+    valid = {"booking_date": "2026-07-01", "people": 2}
+    first = [
+        change(2, 1, "cancel"),
+        change(3, 1, "create", people=0),
+        change(4, 1, "create", **valid),
+        change(5, 1, "update", status="", people=0),
+        change(6, 1, "update"),
+        change(7, 2, "merge"),
+        change(8, 2, "update", booking_date=""),
+        change(9, 2, "update", notes=""),
+    ]
+    lasting = {5: "invalid_status", 6: "no_fields", 7: "unknown_type", 8: "invalid_date", 9: "unknown_booking"}
+    assert reasons(*first) == {2: "unknown_booking", 3: "invalid_people"} | lasting
+    assert reasons(change(1, 1, "create", **valid), first[4]) == {
+        3: "duplicate_create",
+        4: "duplicate_create",
+    } | lasting
+    assert rows_of(spark.read.parquet(lake.path("errors/booking_changes/changes/1")), "change_id") == [(2,), (3,), (4,)]
+
+
+def test_the_day_sheet_orders_times_as_text_with_unknown_ones_first(spark, tmp_path, lake):
+    times = ["9:00", "21:00", None, "21:00", "13:00", "14:00"]
+    log = [
+        change(n, n, "create", booking_date="2026-07-01", people=n, booking_time=at) for n, at in enumerate(times, 1)
+    ]
+    data_dir = deliver(
+        tmp_path, booking_log=[*log, change(7, 5, "cancel"), change(8, 6, "update", booking_date="2026-07-02")]
+    )
+    columns = ["day(booking_date)", "sheet_position", "booking_id", "day_bookings", "day_guests"]
+    expected = [*((1, place, booking, 4, 10) for place, booking in enumerate([3, 2, 4, 1], 1)), (2, 1, 6, 1, 6)]
+    assert rows_of(bookings.booking_day_sheet(spark, data_dir, lake.root), *columns) == expected
+    assert bookings.booking_day_sheet(spark, data_dir, lake.root, [1], include_cancelled=True).count() == 6
+    assert bookings.booking_day_sheet(spark, data_dir, lake.root, [2]).isEmpty()
 
 
 def test_day_totals(spark, tmp_path, lake, monkeypatch, log):
