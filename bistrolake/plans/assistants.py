@@ -8,19 +8,22 @@ from pyspark.sql import functions as F
 from bistrolake.functions.numeric import share_where
 from bistrolake.functions.text import constant, fold
 from bistrolake.operators.ordered import first_per_key
+from bistrolake.operators.reshape import union_all
 from bistrolake.operators.skew import look_up
 from bistrolake.plans.review_insights import SCORE_NOISE
 from bistrolake.plans.reviews import aspect_rows, clean_reviews, with_aspects
 from bistrolake.registry import job
 from bistrolake.schemas import VENUE
 from bistrolake.session import in_parallel
-from bistrolake.sources.assistants import Client, ask_assistants
-from bistrolake.sources.lexicon import Lexicon
+from bistrolake.sources.assistants import ATTEMPTS, CONCURRENCY, RETRIED, Client, ask_assistants
+from bistrolake.sources.lexicon import Lexicon, mentions, text_probes
 from bistrolake.sources.tables import Tables
 from bistrolake.storage.lake import Lake
 from bistrolake.storage.scratch import materialize
 
 VENUE_PROVIDER = ["venue_id", "provider"]
+QUESTION = ["venue_id", "prompt"]
+TOWN = "{town}"
 VOICE_WEIGHT, CALM_WEIGHT = 0.7, 0.3
 
 
@@ -39,43 +42,79 @@ def annotate_answers(answers: DataFrame, review_aspects: DataFrame, lexicon: Lex
         .agg(F.collect_list("entity_name").alias("complaints"))
     )
     alerts = "array_intersect(attributes, coalesce(complaints, array())) AS alerts"
+    attributes = F.filter(mentions("folded_response"), lambda found: found["entity_type"] == "attribute")["entity_name"]
+    folded = answers.withColumns({"folded_response": fold("response_text"), "folded_brand": fold("brand")})
     return (
-        answers.withColumns({"folded_response": fold("response_text"), "folded_brand": fold("brand")})
-        .withColumns({"names_brand": _is_named("folded_brand"), "attributes": lexicon.attributes_in("folded_response")})
+        lexicon.with_entries(folded, "answer_id", text_probes("folded_response"))
+        .withColumns({"names_brand": _is_named("folded_brand"), "attributes": attributes})
         .transform(look_up, complaints, VENUE, "left")
         .selectExpr(*answers.columns, "names_brand", "attributes", alerts)
     )
 
 
+def _prompt() -> Column:
+    return F.replace("template", F.lit(TOWN), "town").alias("prompt")
+
+
+def logged_replies(questions: DataFrame) -> DataFrame:
+    """Each question's reply from each of its assistants, where the logged calls got one within the allowed attempts."""
+    attempts = f"slice(filter(calls, call -> call.provider = provider), 1, {ATTEMPTS})"
+    decisive = f"get(filter({attempts}, call -> NOT (call.http_status IN {RETRIED} OR call.http_status >= 500)), 0)"
+    return (
+        questions.withColumn("provider", F.explode(F.array_distinct(F.array_compact("providers"))))
+        .withColumn("decisive", F.expr(decisive))
+        .withColumn("response_text", F.expr("IF(decisive.http_status = 200, nullif(decisive.reply_text, ''), NULL)"))
+        .select(*VENUE_PROVIDER, _prompt(), "question_id", "response_text")
+    )
+
+
+def question_battery(questions: DataFrame, recorded: DataFrame, templates: Mapping[str, str]) -> DataFrame:
+    """One row per venue and prompt: its own templates, those given for all venues, and what was asked before."""
+    listed = [{"template": template, "prompt_category": category} for template, category in templates.items()]
+    for_all = first_per_key(questions, VENUE, [F.desc("question_id")]).drop("template", "prompt_category")
+    for_all = for_all.select(
+        "*", F.inline(constant(listed, "array<struct<template: string, prompt_category: string>>"))
+    )
+    prompts = union_all([union_all([questions, for_all]).withColumn("prompt", _prompt()), recorded])
+    return first_per_key(prompts, QUESTION, [F.desc("question_id"), F.desc("answer_id"), "prompt_category"])
+
+
 @job
 def assistant_answer_collection(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     clients: Mapping[str, Client] | None = None,
+    templates: Mapping[str, str] | None = None,
     ask_again: bool = False,
+    concurrency: int = CONCURRENCY,
 ) -> DataFrame:
     """Get an answer from each of a venue's assistants to each of its questions.
 
-    The questions and assistants are those on record for the venue, plus the assistants in ``clients``. A real
-    answer on record is reused unless ``ask_again``. All others are asked, and get a labelled stand-in on failure.
+    A venue needs only a row in ``assistant_questions`` to be asked about. ``templates`` gives further questions for
+    all of them, each with its category; ``{town}`` stands for the town. The assistants are those listed or on record
+    for the venue, plus those in ``clients``. A real answer on record is reused unless ``ask_again``. All others are
+    asked, ``concurrency`` at a time, and get a labelled stand-in on failure.
     """
-    recorded, clients = Tables(spark, data_dir)["assistant_answers"], clients or {}
-    question, details = [*VENUE, "prompt"], ["prompt_category", "brand", "competitors"]
-    battery = first_per_key(recorded, question, [F.desc("answer_id")]).select(*question, *details)
-    providers = recorded.groupBy(*VENUE).agg(
-        F.array_union(F.collect_set("provider"), constant(list(clients), "array<string>")).alias("providers")
-    )
-    usable = recorded.where(F.expr("NOT simulated AND response_text IS NOT NULL") & F.lit(not ask_again))
-    known = usable.groupBy(*question, "provider").agg(F.max_by("response_text", "answer_id").alias("response_text"))
+    tables, clients = Tables(spark, data_dir, optional=["assistant_questions", "assistant_answers"]), clients or {}
+    questions, recorded = tables["assistant_questions"], tables["assistant_answers"]
+    details = ["prompt_category", "brand", "competitors"]
+    battery = question_battery(questions, recorded, templates or {}).select(*QUESTION, *details)
+    history = union_all([recorded, logged_replies(questions)])
+    providers = history.groupBy(*VENUE).agg(F.collect_set("provider").alias("providers"))
+    everyone = F.array_union(F.coalesce("providers", F.array()), constant(list(clients), "array<string>"))
+    usable = history.where(F.expr("simulated IS NOT TRUE AND response_text IS NOT NULL") & F.lit(not ask_again))
+    latest = F.max_by("response_text", F.struct("answer_id", "question_id")).alias("response_text")
+    known = usable.groupBy(*QUESTION, "provider").agg(latest)
     wanted = materialize(
-        look_up(battery, providers, VENUE)
-        .withColumn("provider", F.explode("providers"))
-        .join(known, [*question, "provider"], "left")
+        look_up(battery, providers, VENUE, "left")
+        .withColumn("provider", F.explode(everyone))
+        .join(known, [*QUESTION, "provider"], "left")
         .select(*VENUE_PROVIDER, "prompt", *details, "response_text")
     )
     reused = wanted.where("response_text IS NOT NULL").selectExpr("*", "false AS simulated", "0 AS attempts")
-    asked = ask_assistants(wanted.where("response_text IS NULL").drop("response_text"), clients)
+    unanswered = wanted.where("response_text IS NULL").drop("response_text")
+    asked = ask_assistants(unanswered, clients, concurrency=concurrency)
     answers = reused.unionByName(asked, allowMissingColumns=True)
     return Lake(spark, output_dir).write("bronze/assistant_answers", answers)
 

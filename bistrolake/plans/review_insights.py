@@ -30,7 +30,7 @@ from bistrolake.plans.workbooks import delivered_workbooks
 from bistrolake.registry import job
 from bistrolake.schemas import VENUE
 from bistrolake.session import in_parallel
-from bistrolake.sources.tables import Tables
+from bistrolake.sources.tables import Tables, Venues
 from bistrolake.storage.lake import Lake
 from bistrolake.storage.scratch import materialize
 
@@ -87,6 +87,7 @@ def with_menu_presence(dishes: DataFrame, menu: DataFrame) -> DataFrame:
     matches = "size(filter(words, word -> contains(entry, word))) >= least(size(words), 2)"
     found = (
         menu.select(*VENUE, fold("entry_name").alias("entry"))
+        .distinct()
         .transform(look_up, wanted, VENUE)
         .selectExpr(*VENUE, "entry", "inline(wanted)")
         .groupBy(*VENUE_DISH)
@@ -126,9 +127,9 @@ def quality_alerts(review_scores: DataFrame, below_z: float = ALERT_BELOW_Z) ->
 
 
 @job
-def review_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_label_agreement(spark: SparkSession, data_dir: str, venues: Venues = None) -> DataFrame:
     """Cross the computed sentiment of whole reviews with the label that their source gave them."""
-    reviews = scored_reviews(Tables(spark, data_dir)).select(
+    reviews = scored_reviews(Tables(spark, data_dir, venues=venues)).select(
         F.col("sentiment").alias("source_label"), F.round(F.expr(_REVIEW_SCORE), 8).alias("score")
     )
     labelled = reviews.withColumn("computed_label", F.when(F.isnotnull("score"), sentiment_label(F.col("score"))))
@@ -138,12 +139,12 @@ def review_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def review_sentiment_mix(
-    spark: SparkSession, data_dir: str, first: date | None = None, last: date | None = None
+    spark: SparkSession, data_dir: str, first: date | None = None, last: date | None = None, venues: Venues = None
 ) -> DataFrame:
     """Each platform's mix of sentiment at a venue, how often the owner answers each kind, and what guests spent."""
     platform, kind = [*VENUE, "platform"], [*VENUE, "platform", "sentiment"]
     prices = materialize(
-        clean_reviews(Tables(spark, data_dir)["reviews"])
+        clean_reviews(Tables(spark, data_dir, venues=venues)["reviews"])
         .where(F.isnotnull("sentiment") & within("review_date", first, last))
         .groupBy(*kind, "price_mid")
         .agg(F.count("*").alias("reviews"), F.count_if("owner_responded").alias("answered"))
@@ -240,11 +241,16 @@ def gold_staff_ranking(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 @job
 def review_top_aspects(
-    spark: SparkSession, data_dir: str, first: date | None = None, last: date | None = None, top: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    first: date | None = None,
+    last: date | None = None,
+    top: int = 5,
+    venues: Venues = None,
 ) -> DataFrame:
     """The subjects that a venue's guests praise and criticise most, optionally within an inclusive date range."""
     subjects = (
-        aspect_rows(scored_reviews(Tables(spark, data_dir)))
+        aspect_rows(scored_reviews(Tables(spark, data_dir, venues=venues)))
         .where((F.col("aspect_label") != NEUTRAL) & within("review_date", first, last))
         .groupBy(*VENUE, "aspect_label", "entity_name")
         .agg(F.count("*").alias("mentions"), F.avg("aspect_score").alias("mean_score"))
@@ -254,7 +260,9 @@ def review_top_aspects(
 
 
 @job
-def review_quality_alert(spark: SparkSession, data_dir: str, below_z: float = ALERT_BELOW_Z) -> DataFrame:
+def review_quality_alert(
+    spark: SparkSession, data_dir: str, below_z: float = ALERT_BELOW_Z, venues: Venues = None
+) -> DataFrame:
     """Each venue's review sentiment by month, with an alert when its latest month falls unusually far."""
-    reviews = scored_reviews(Tables(spark, data_dir))
+    reviews = scored_reviews(Tables(spark, data_dir, venues=venues))
     return quality_alerts(reviews.selectExpr(*VENUE, "review_date", f"{_REVIEW_SCORE} AS review_score"), below_z)

@@ -1,6 +1,6 @@
 """Guest reviews: one clean table for both platforms, what each review mentions, and how it feels about it.
 
-After the shuffle that removes duplicates, everything is computed within the review's own row.
+Once a review has been joined to the dictionary entries that it holds, everything is computed within its own row.
 """
 
 from collections.abc import Sequence
@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bistrolake import settings
+from bistrolake.functions.arrays import let
 from bistrolake.functions.parsing import integer, iso_date, price_band, relative_date
 from bistrolake.functions.text import captured, fold, split_trimmed, strip
 from bistrolake.operators.ordered import first_per_key
@@ -18,8 +19,17 @@ from bistrolake.registry import job
 from bistrolake.schemas import VENUE
 from bistrolake.session import in_parallel
 from bistrolake.sources.csv_files import engagement_records
-from bistrolake.sources.lexicon import ENTITY_TYPES, Lexicon
-from bistrolake.sources.tables import Tables
+from bistrolake.sources.lexicon import (
+    ENTITY_TYPES,
+    Lexicon,
+    clause_score,
+    dish_probes,
+    mentions,
+    sentiment_words,
+    text_probes,
+    token_probes,
+)
+from bistrolake.sources.tables import Tables, Venues
 from bistrolake.storage.lake import Lake
 
 POSITIVE, NEUTRAL, NEGATIVE = "Positivo", "Neutro", "Negativo"
@@ -99,8 +109,8 @@ def sentiment_label(score: Column) -> Column:
     return F.when(score > NEUTRAL_WITHIN, POSITIVE).when(score < -NEUTRAL_WITHIN, NEGATIVE).otherwise(NEUTRAL)
 
 
-def with_clauses(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Add the ``clauses`` of each review, with their text as written and folded, and their score."""
+def _with_tokens(reviews: DataFrame) -> DataFrame:
+    """Add the ``clauses`` of each review: their text as written and folded, and their tokens."""
 
     def folded(text: Column) -> Column:
         return F.struct(text.alias("clause_text"), fold(text).alias("folded"))
@@ -108,17 +118,37 @@ def with_clauses(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
     def tokenised(clause: Column) -> Column:
         return clause.withField("tokens", F.regexp_extract_all(clause["folded"], F.lit("[a-z]+"), 0))
 
-    def scored(clause: Column) -> Column:
-        return clause.withField("score", lexicon.clause_score(clause["tokens"])).dropFields("tokens")
-
     pieces = split_trimmed("review_text", CLAUSE_BREAK)
-    return reviews.withColumn("clauses", F.transform(F.transform(F.transform(pieces, folded), tokenised), scored))
+    return reviews.withColumn("clauses", F.transform(F.transform(pieces, folded), tokenised))
+
+
+def _sentiment_probes() -> Column:
+    return token_probes(F.flatten("clauses.tokens"))
+
+
+def _entity_probes() -> Column:
+    return F.concat(dish_probes(F.transform("dishes_raw", fold)), text_probes("folded_text"))
+
+
+def _scored_clauses() -> Column:
+    def scored(words: Column) -> Column:
+        return F.transform("clauses", lambda clause: clause.withField("score", clause_score(clause["tokens"], words)))
+
+    return let(sentiment_words(), scored)
+
+
+def with_clauses(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Add the ``clauses`` of each review, each with its ``score``."""
+    matched = lexicon.with_entries(_with_tokens(reviews), "review_id", _sentiment_probes())
+    return matched.withColumn("clauses", _scored_clauses())
 
 
 def with_mentions(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add the ``mentions`` of each clean review."""
-    mentions = lexicon.mentions("folded_text", F.transform("dishes_raw", fold))
-    return reviews.withColumn("folded_text", fold("review_text")).withColumn("mentions", mentions)
+    matched = lexicon.with_entries(
+        reviews.withColumn("folded_text", fold("review_text")), "review_id", _entity_probes()
+    )
+    return matched.withColumn("mentions", mentions("folded_text"))
 
 
 def with_aspects(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -141,9 +171,11 @@ def with_aspects(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
         score = F.round(LEXICAL_WEIGHT * lexical + PRIOR_WEIGHT * prior, 9)
         return mention.withField("aspect_score", score).dropFields("name")
 
-    named = F.transform("mentions", lambda mention: mention.withField("name", fold(mention["entity_name"])))
+    named = F.transform(mentions("folded_text"), lambda found: found.withField("name", fold(found["entity_name"])))
+    prepared = _with_tokens(reviews).withColumn("folded_text", fold("review_text"))
     return (
-        with_mentions(with_clauses(reviews, lexicon), lexicon)
+        lexicon.with_entries(prepared, "review_id", _sentiment_probes(), _entity_probes())
+        .withColumn("clauses", _scored_clauses())
         .withColumns({"liked": fold("positive_aspects"), "disliked": fold("negative_aspects")})
         .select(*reviews.columns, F.transform(named, scored).alias("aspects"))
     )
@@ -184,17 +216,17 @@ def silver_reviews(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 @job
-def review_profile_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_profile_enrichment(spark: SparkSession, data_dir: str, venues: Venues = None) -> DataFrame:
     """How experienced each review's author is, completed from a sample that shares no id with the reviews."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, venues=venues)
     profiles = with_author_profile(distinct_reviews(tables["reviews"]), engagement_records(tables["text_files"]))
     return profiles.select("review_id", "is_local_guide", "author_reviews", "author_photos", "is_enriched", "reactions")
 
 
 @job
-def review_entity_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_entity_mentions(spark: SparkSession, data_dir: str, venues: Venues = None) -> DataFrame:
     """The dishes, staff members and attributes that each review mentions, under their canonical names."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, venues=venues)
     return (
         with_mentions(clean_reviews(tables["reviews"]), Lexicon(tables["review_terms"]))
         .select("review_id", F.inline_outer("mentions"), *VENUE)
@@ -203,9 +235,9 @@ def review_entity_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def review_clause_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_clause_sentiment(spark: SparkSession, data_dir: str, venues: Venues = None) -> DataFrame:
     """Every clause of every review with its sentiment, so that praise and complaint in one review stay apart."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, venues=venues)
     return (
         with_clauses(distinct_reviews(tables["reviews"]), Lexicon(tables["review_terms"]))
         .select("review_id", F.posexplode_outer("clauses"))

@@ -16,6 +16,11 @@ Client = Callable[[str], str]
 # A stand-in names no venue, so that a failed call can never count as a mention.
 STAND_IN = "[SIMULADA] El asistente no ha respondido a esta pregunta."
 
+ATTEMPTS = 3
+CONCURRENCY = 8
+# Besides server errors and network failures, these HTTP statuses may pass: a timeout and a rate limit.
+RETRIED = (408, 429)
+
 
 def chat_completions_client(url: str, model: str, api_key: Callable[[], str], timeout: float = 30) -> Client:
     """A client for a chat-completions endpoint. ``api_key`` runs on the executor, so no task carries the secret."""
@@ -31,12 +36,16 @@ def chat_completions_client(url: str, model: str, api_key: Callable[[], str], ti
 
 def _may_pass(error: Exception) -> bool:
     if isinstance(error, urllib.error.HTTPError):
-        return error.code == 429 or error.code >= 500
+        return error.code in RETRIED or error.code >= 500
     return isinstance(error, OSError)
 
 
 def ask_assistants(
-    questions: DataFrame, clients: Mapping[str, Client], attempts: int = 3, pause: float = 1.5, concurrency: int = 8
+    questions: DataFrame,
+    clients: Mapping[str, Client],
+    attempts: int = ATTEMPTS,
+    pause: float = 1.5,
+    concurrency: int = CONCURRENCY,
 ) -> DataFrame:
     """Add response_text, simulated, attempts and error to rows that have a ``provider`` and a ``prompt``.
 

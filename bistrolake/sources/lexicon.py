@@ -1,85 +1,115 @@
-"""The group's hand-kept dictionary of sentiment words, dishes, staff and attributes, as column expressions."""
+"""The group's dictionary of sentiment words, dishes, staff and attributes.
+
+Staff and dishes grow with the venues, so the dictionary stays a table. Each text is joined to it on equality and gets
+the few ``entries`` that it holds; scoring then happens within the text's own row.
+"""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bistrolake.errors import DataCheckError
-from bistrolake.functions.text import constant
-
-# The dictionary does not grow with the reviews. It is built into the plan, so that scoring needs no join or
-# shuffle, and no more than this many entries are ever fetched.
-MAX_TERMS = 50_000
-
 ENTITY_TYPES = ("dish", "staff", "attribute")
+SENTIMENT_KINDS = ("positive", "negative", "negator", "intensifier")
 INTENSIFIER_FACTOR = 1.5
 FULL_SCORE_WORDS = 3
+
+# A term that is looked for inside a text is joined on its opening: the longest of these lengths that it has.
+OPENING_LENGTHS = (32, 16, 8, 4, 2, 1)
 _WORD_CHARACTER = r"[\p{L}\p{N}_]"
+_STRETCH = rf"(?s)(?<!{_WORD_CHARACTER})(?=(.{{1,{OPENING_LENGTHS[0]}}}))"
+
+
+def _probes(values: Column, compared_as: str) -> Column:
+    return F.transform(
+        F.array_distinct(F.coalesce(values, F.array())),
+        lambda value: F.struct(F.lit(compared_as).alias("compared_as"), value.alias("probe")),
+    )
+
+
+def token_probes(tokens: Column) -> Column:
+    """Look for sentiment words that equal one of ``tokens``."""
+    return _probes(tokens, "token")
+
+
+def dish_probes(folded_dishes: Column) -> Column:
+    """Look for dishes that equal an entry of a list."""
+    return _probes(folded_dishes, "dish")
+
+
+def text_probes(folded_text: str) -> Column:
+    """Look for staff and attributes that begin anywhere in a text where no word is under way."""
+    return _probes(F.regexp_extract_all(folded_text, F.lit(_STRETCH)), "text")
 
 
 class Lexicon:
     """The dictionary, limited to the ``entity_types`` that a job asks about."""
 
     def __init__(self, review_terms: DataFrame, entity_types: Sequence[str] = ENTITY_TYPES):
-        self.entity_types = entity_types
-        self.entries = sorted(review_terms.select("kind", "term", "canonical").take(MAX_TERMS + 1))
-        if len(self.entries) > MAX_TERMS:
-            raise DataCheckError(f"review_terms holds more than the {MAX_TERMS} entries of a hand-kept dictionary")
-
-    def _terms(self, kind: str) -> dict[str, str]:
-        return {entry.term: entry.canonical for entry in self.entries if entry.kind == kind}
-
-    def _is(self, kind: str, token: Column) -> Column:
-        return token.isin(list(self._terms(kind)))
-
-    def clause_score(self, tokens: Column) -> Column:
-        """Score a clause from -1 to 1. Either of the two tokens before a word may strengthen or reverse it."""
-
-        def worth(token: Column, index: Column) -> Column:
-            def factor(kind: str, value: float) -> Column:
-                applies = self._is(kind, F.get(tokens, index - 1)) | self._is(kind, F.get(tokens, index - 2))
-                return F.when(applies, value).otherwise(1.0)
-
-            polarity = F.when(self._is("positive", token), 1.0).when(self._is("negative", token), -1.0)
-            return F.coalesce(polarity * factor("intensifier", INTENSIFIER_FACTOR) * factor("negator", -1.0), F.lit(0))
-
-        total = F.aggregate(F.transform(tokens, worth), F.lit(0.0), lambda so_far, value: so_far + value)
-        return F.greatest(F.least(total / FULL_SCORE_WORDS, F.lit(1.0)), F.lit(-1.0))
-
-    def _found_in(self, folded_text: str, kind: str, whole_word: bool) -> Column:
-        ending = f"(?!{_WORD_CHARACTER})" if whole_word else ""
-        entries = constant(
-            [
-                {"term": term, "pattern": f"(?<!{_WORD_CHARACTER}){re.escape(term)}{ending}", "name": name}
-                for term, name in self._terms(kind).items()
-            ],
-            "array<struct<term: string, pattern: string, name: string>>",
+        kind, term = F.col("kind"), F.col("term")
+        compared_as = F.when(kind.isin(*SENTIMENT_KINDS), "token").when(kind == "dish", "dish").otherwise("text")
+        opening = F.coalesce(*[F.when(F.length(term) >= size, F.substring(term, 1, size)) for size in OPENING_LENGTHS])
+        self.terms = review_terms.where(kind.isin(*SENTIMENT_KINDS, *entity_types)).select(
+            compared_as.alias("compared_as"),
+            F.when(compared_as == "text", opening).otherwise(term).alias("opening"),
+            F.struct("kind", "term", "canonical").alias("entry"),
         )
 
-        def occurs(entry: Column) -> Column:
-            # The plain substring test is cheap and spares nearly all of the pattern matching.
-            return F.contains(folded_text, entry["term"]) & F.regexp_like(folded_text, entry["pattern"])
+    def with_entries(self, texts: DataFrame, text_id: str, *probes: Column) -> DataFrame:
+        """Add ``entries``: the (kind, term, canonical) that any of the probes finds in each row."""
+        openings = F.array_distinct(F.array(*[F.substring("probe", 1, size) for size in OPENING_LENGTHS]))
+        found = (
+            texts.select(text_id, F.concat(*probes).alias("probes"))
+            .select(text_id, F.inline_outer("probes"))
+            .withColumn(
+                "opening", F.explode(F.when(F.col("compared_as") == "text", openings).otherwise(F.array("probe")))
+            )
+            .join(self.terms, ["compared_as", "opening"])
+            .where(F.startswith("probe", F.substring("entry.term", 1, OPENING_LENGTHS[0])))
+            .groupBy(text_id)
+            .agg(F.collect_set("entry").alias("entries"))
+        )
+        return texts.join(found, text_id, "left").withColumn("entries", F.coalesce("entries", F.array()))
+
+
+def _entries_of(kind: str) -> Column:
+    return F.filter("entries", lambda entry: entry["kind"] == kind)
+
+
+def sentiment_words() -> Column:
+    """The row's ``entries`` as a struct of terms by sentiment kind."""
+    return F.struct(*[_entries_of(kind)["term"].alias(kind) for kind in SENTIMENT_KINDS])
+
+
+def clause_score(tokens: Column, words: Column) -> Column:
+    """Score a clause from -1 to 1. Either of the two tokens before a word may strengthen or reverse it."""
+
+    def worth(token: Column, index: Column) -> Column:
+        def factor(kind: str, value: float) -> Column:
+            before = [F.array_contains(words[kind], F.get(tokens, index - back)) for back in (1, 2)]
+            return F.when(before[0] | before[1], value).otherwise(1.0)
+
+        strength = factor("intensifier", INTENSIFIER_FACTOR) * factor("negator", -1.0)
+        positive, negative = (F.array_contains(words[kind], token) for kind in ("positive", "negative"))
+        return F.when(positive, strength).when(negative, -strength).otherwise(0.0)
+
+    total = F.aggregate(F.transform(tokens, worth), F.lit(0.0), lambda so_far, value: so_far + value)
+    return F.greatest(F.least(total / FULL_SCORE_WORDS, F.lit(1.0)), F.lit(-1.0))
+
 
-        return F.array_distinct(F.filter(entries, occurs)["name"])
+def mentions(folded_text: str) -> Column:
+    """The distinct (entity_type, entity_name) among the row's ``entries``, once their whole terms are confirmed.
 
-    def attributes_in(self, folded_text: str) -> Column:
-        """The attributes that a text brings up; their terms also match as the beginning of a longer word."""
-        return self._found_in(folded_text, "attribute", whole_word=False)
+    A staff term must end where a word does; an attribute also matches as the beginning of a longer word.
+    """
 
-    def mentions(self, folded_text: str, folded_dishes: Column) -> Column:
-        """The distinct (entity_type, entity_name) pairs of a review."""
-        dishes = constant(self._terms("dish"), "map<string,string>")
-        known_dishes = F.array_compact(F.transform(folded_dishes, lambda dish: F.try_element_at(dishes, dish)))
-        names = {
-            "dish": F.array_distinct(known_dishes),
-            "staff": self._found_in(folded_text, "staff", whole_word=True),
-            "attribute": self.attributes_in(folded_text),
-        }
+    def is_mentioned(entry: Column) -> Column:
+        literal = F.regexp_replace(entry["term"], r"\p{Punct}", r"\\$0")
+        ending = F.when(entry["kind"] == "staff", f"(?!{_WORD_CHARACTER})").otherwise("")
+        in_text = F.regexp_like(folded_text, F.concat(F.lit(f"(?<!{_WORD_CHARACTER})"), literal, ending))
+        return F.when(entry["kind"].isin("staff", "attribute"), in_text).otherwise(entry["kind"] == "dish")
 
-        def typed(kind: str) -> Column:
-            entity_type = F.lit(kind).alias("entity_type")
-            return F.transform(names[kind], lambda name: F.struct(entity_type, name.alias("entity_name")))
+    def named(entry: Column) -> Column:
+        return F.struct(entry["kind"].alias("entity_type"), entry["canonical"].alias("entity_name"))
 
-        return F.concat(*map(typed, self.entity_types))
+    return F.sort_array(F.array_distinct(F.transform(F.filter("entries", is_mentioned), named)))

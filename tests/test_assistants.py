@@ -54,6 +54,23 @@ def test_only_questions_without_a_real_answer_are_asked(spark, tmp_path):
     ]
 
 
+def test_a_venue_without_answers_is_asked_about_and_logged_replies_are_reused(spark, tmp_path):
+    statuses = {"norte": [429, None, 200], "sur": [401, 200], "este": [500, 503, 408, 200]}
+    calls = [(provider, status, f"{provider} {status}") for provider, own in statuses.items() for status in own]
+    question = (1, 5, "Casa", "$1 Alba", None, [*statuses, "norte", None], "Precio", "{town} o {town}", calls)
+    clients = dict.fromkeys(["norte", "sur"], failing(0, 0))
+    data_dir, templates = deliver(tmp_path, assistant_questions=[question]), {"terraza en {town}": "Local"}
+    answers = assistant_answer_collection(spark, data_dir, clients=clients, templates=templates, concurrency=2)
+    assert rows_of(answers, "prompt_category", "provider", "response_text") == [
+        ("Local", "este", STAND_IN),
+        ("Local", "norte", "Sobre terraza en $1 Alba"),
+        ("Local", "sur", "Sobre terraza en $1 Alba"),
+        ("Precio", "este", STAND_IN),
+        ("Precio", "norte", "norte 200"),
+        ("Precio", "sur", "Sobre $1 Alba o $1 Alba"),
+    ]
+
+
 def test_chat_completions_client(monkeypatch):
     def reply(request, timeout):
         content = f"{request.get_header('Authorization')}: {json.loads(request.data)['messages'][0]['content']}"

@@ -31,10 +31,16 @@ def test_receipts_are_parsed_once_and_without_grouping(spark, small_dir, capsys)
         assert plan.count("aggregate(placed") == 1
 
 
-def test_review_copies_are_dropped_before_the_only_shuffle(spark, small_dir, capsys):
+def test_review_copies_are_dropped_before_their_shuffle_and_the_dictionary_is_joined(spark, small_dir, capsys):
     plan = plan_of(reviews.aspect_rows(reviews.scored_reviews(Tables(spark, small_dir))), capsys)
-    assert shuffle_keys(plan) == ["venue_id, author, review_text"]
+    assert set(shuffle_keys(plan)) == {"venue_id, author, review_text", "review_id"}
     assert "row_number(), 1, Partial" in plan
+    assert "review_terms.parquet" in plan and not re.search("NestedLoop|Cartesian", plan)
+
+
+def test_chosen_venues_reach_the_scan_before_any_text_is_folded(spark, small_dir, capsys):
+    plan = plan_of(reviews.review_entity_mentions(spark, small_dir, venues=[2]), capsys)
+    assert plan.count("EqualTo(venue_id,2)") == plan.count("/reviews.parquet") > 0
 
 
 def test_distinct_documents_shuffle_only_sketches(spark, small_dir, capsys):
