@@ -5,149 +5,184 @@ the columns that separate independent corpora; it is empty for a single shared o
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bistrolake.functions.text import unaccent
 from bistrolake.operators.ordered import top_k
 from bistrolake.operators.skew import look_up, spread_by
+from bistrolake.storage.lake import Lake
 from bistrolake.storage.scratch import materialize
 
 TOKEN = r"[\p{L}\p{N}_]{2,}+"
 SCORE_DECIMALS = 9
+# For each wanted hit, this many promising documents are scored first, to learn what a hit must reach.
+SEEDS_PER_HIT = 4
+# The skipped postings may be worth this share of that score; the rest of it is left to rule documents out.
+MINOR_SHARE = 0.5
+# The postings of a common term are divided into parts of about this size, each of which meets its questions.
+POSTINGS_PER_PART = 10_000
 # Bounds are loosened by this much, so that rounding can never prune a hit or a tie.
 _MARGIN = 1e-8
 
 
-def term_counts(texts: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
-    """How often each token and each pair of consecutive tokens occurs in each text."""
+def term_counts(texts: DataFrame, keys: Sequence[str], text: str, marker: Column | None = None) -> DataFrame:
+    """How often each token and each pair of consecutive tokens occurs in each text; ``marker`` is one more term."""
+    marker = F.lit(None).cast("string") if marker is None else marker
     return (
-        texts.select(*keys, F.lower(text).alias("_lower"))
-        .select(*keys, F.regexp_extract_all(unaccent("_lower"), F.lit(TOKEN), 0).alias("tokens"))
-        .selectExpr(*keys, "inline(arrays_zip(tokens, slice(tokens, 2, size(tokens)))) AS (token, next_token)")
-        .selectExpr(*keys, "stack(2, token, concat(token, ' ', next_token)) AS term")
+        texts.select(*keys, F.lower(F.coalesce(text, F.lit(""))).alias("_lower"), marker.alias("_marker"))
+        .select(*keys, "_marker", F.regexp_extract_all(unaccent("_lower"), F.lit(TOKEN), 0).alias("tokens"))
+        .selectExpr(
+            *keys, "inline(arrays_zip(tokens || array(_marker), slice(tokens, 2, size(tokens)))) AS (one, next)"
+        )
+        .selectExpr(*keys, "stack(2, one, concat(one, ' ', next)) AS term")
         .where("term IS NOT NULL")
         .groupBy(*keys, "term")
         .agg(F.count("*").alias("term_count"))
     )
 
 
-def _with_corpus_size(rows: DataFrame, documents: DataFrame, corpus: Sequence[str]) -> DataFrame:
-    if not corpus:
-        return rows.withColumn("corpus_size", F.lit(documents.count()))
-    return look_up(rows, documents.groupBy(*corpus).agg(F.count("*").alias("corpus_size")), corpus)
-
-
-def _postings(documents: DataFrame, corpus: Sequence[str], doc_id: str, text: str) -> tuple[DataFrame, DataFrame]:
-    """The term counts of every document, and the ``frequency`` of each term that more than one document holds.
-
-    Most word pairs occur in a single document. Leaving them implicit shrinks the table that every posting joins.
-    """
-    keys = [*corpus, doc_id, "corpus_size", "copies"]
-    postings = materialize(term_counts(spread_by(documents, [doc_id]), keys, text))
-    frequencies = postings.groupBy(*corpus, "term").agg(F.sum("copies").alias("frequency"))
-    return postings, materialize(frequencies.where("frequency > 1"))
-
-
-def _with_idf(postings: DataFrame, shared_terms: DataFrame, corpus: Sequence[str]) -> DataFrame:
-    counted = postings.join(shared_terms, [*corpus, "term"], "left").fillna(1, "frequency")
-    return counted.withColumn("idf", F.expr("ln((1 + corpus_size) / (1 + frequency)) + 1"))
-
-
 def _unit_length(weighted: DataFrame, text_keys: Sequence[str]) -> DataFrame:
     raw = F.col("term_count") * F.col("idf")
     return weighted.withColumn("weight", raw / F.sqrt(F.sum(raw * raw).over(Window.partitionBy(*text_keys))))
 
 
-def tfidf_index(documents: DataFrame, corpus: Sequence[str], doc_id: str, text: str) -> DataFrame:
-    """One row per document and term, with its count, its document frequency and its unit-length weight."""
-    sized = _with_corpus_size(documents, documents, corpus).withColumn("copies", F.lit(1))
-    weighted = _unit_length(_with_idf(*_postings(sized, corpus, doc_id, text), corpus), [doc_id])
-    return weighted.select(doc_id, "term", *corpus, "term_count", "frequency", "weight")
-
-
-def _contenders(documents: DataFrame, corpus: Sequence[str], doc_id: str, text: str, k: int) -> DataFrame:
-    """The documents that can be hits.
-
-    Equal texts score equally and ties go to the lowest id, so of many copies only the first ``k`` can be. The very
-    first stands for them all, as ``copies``, when terms are counted.
+class TfidfIndex(NamedTuple):
+    """``postings`` has each document's terms with their count, document frequency, idf and unit-length weight.
+    ``digests`` has one row per document, and tells which are copies of each other.
     """
-    same_text = [*corpus, "digest"]
-    digests = materialize(documents.select(*corpus, doc_id, F.sha2(text, 256).alias("digest")))
-    first_copies = (
-        top_k(digests, same_text, [doc_id], k, "copy_no")
-        .join(digests.groupBy(*same_text).count(), same_text)
-        .selectExpr(doc_id, "IF(copy_no = 1, count, 0) AS copies")
-    )
-    return documents.join(first_copies, doc_id)
-
-
-def _plan_questions(
-    asked: DataFrame, matches: DataFrame, term: list[str], question: list[str], k: int, min_score: float
-) -> DataFrame:
-    """Weigh the question terms that the corpus has, and mark those too weak to make a hit (the MaxScore rule).
 
-    A hit scores at least ``floor``: the minimum score, or what ``k`` documents already get from a single term.
-    The commonest terms whose best possible contributions add up to less than that are ``is_minor``.
+    corpus: Sequence[str]
+    doc_id: str
+    postings: DataFrame
+    digests: DataFrame
+
+    @classmethod
+    def build(cls, documents: DataFrame, corpus: Sequence[str], doc_id: str, text: str) -> "TfidfIndex":
+        """Read the documents once. Each also gets its digest as a term, so that even an empty one is counted."""
+        digest = F.concat(F.lit(" "), F.md5(F.coalesce(text, F.lit(""))))
+        counted = materialize(term_counts(spread_by(documents, [doc_id]), [*corpus, doc_id], text, digest))
+        is_digest = F.col("term").startswith(" ")
+        digests = counted.where(is_digest).selectExpr(*corpus, doc_id, "term AS digest")
+        terms = counted.where(~is_digest)
+        # Most word pairs occur in a single document. Leaving them implicit shrinks the table that every posting joins.
+        shared = terms.groupBy(*corpus, "term").agg(F.count("*").alias("frequency")).where("frequency > 1")
+        if corpus:
+            sized = look_up(terms, digests.groupBy(*corpus).agg(F.count("*").alias("corpus_size")), corpus)
+        else:
+            sized = terms.withColumn("corpus_size", F.lit(digests.count()))
+        weighted = (
+            look_up(sized, shared, [*corpus, "term"], "left")
+            .fillna(1, "frequency")
+            .withColumn("idf", F.expr("ln((1 + corpus_size) / (1 + frequency)) + 1"))
+            .transform(_unit_length, [doc_id])
+        )
+        postings = weighted.select(doc_id, "term", *corpus, "term_count", "frequency", "idf", "weight")
+        return cls(corpus, doc_id, postings, digests)
+
+    def save(self, lake: Lake, name: str) -> None:
+        lake.write_all({f"{name}/postings": self.postings, f"{name}/digests": self.digests})
+
+    @classmethod
+    def load(cls, lake: Lake, name: str) -> "TfidfIndex":
+        digests = lake.read(f"{name}/digests")
+        *corpus, doc_id, _ = digests.columns
+        return cls(corpus, doc_id, lake.read(f"{name}/postings"), digests)
+
+
+class Search:
+    """The search of an index for the ``k`` documents most similar to each question, by the MaxScore rule.
+
+    A few promising documents are scored first, and the k-th best of them is a floor that every hit reaches. A term's
+    postings lie in *bands* of similar weight. The crowded, light bands that together could not lift a document to the
+    floor are *minor*: they only complete the scores of documents that other postings have brought near it. The result
+    is exact.
     """
-    leaders = top_k(matches, term, [F.desc("doc_weight")], k, "place")
-    limits = leaders.groupBy(*term, "frequency", "idf").agg(
-        F.max("doc_weight").alias("best"), F.expr(f"max(IF(place = {k}, doc_weight, 0)) AS assured")
-    )
-    commonest_first = Window.partitionBy(*question).orderBy(F.desc("frequency"), "term")
-    whole = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    floor = F.greatest(F.max(F.expr("weight * assured")).over(whole), F.lit(min_score)) - _MARGIN
-    return (
-        _unit_length(look_up(asked, limits, term), question)
-        .withColumns({"floor": floor, "reach": F.sum(F.expr("weight * best")).over(commonest_first)})
-        .selectExpr(*question, "term", "weight", "floor", "reach", "reach < floor AS is_minor")
-    )
 
-
-def search(
-    documents: DataFrame,
-    questions: DataFrame,
-    corpus: Sequence[str],
-    doc_id: str,
-    question_id: str,
-    text: str,
-    k: int,
-    min_score: float,
-) -> DataFrame:
-    """The ``k`` documents of its corpus that are most similar to each question, as (hit_rank, doc_id, score).
-
-    Questions meet documents only through shared terms, and near-universal words, which would pair every question
-    with every document, only complete the scores of documents that rarer words have found. The result is exact.
-    """
-    term, question = [*corpus, "term"], [*corpus, question_id]
-    contenders = _with_corpus_size(_contenders(documents, corpus, doc_id, text, k), documents, corpus)
-    postings, shared_terms = _postings(contenders, corpus, doc_id, text)
-    asked = materialize(term_counts(questions, question, text))
-    length = F.expr("sqrt(sum(pow(term_count * idf, 2))) AS length")
-    matches = materialize(
-        look_up(postings, asked.select(*term).distinct(), term, "left_semi")
-        .transform(_with_idf, shared_terms, corpus)
-        .join(_with_idf(postings, shared_terms, corpus).groupBy(doc_id).agg(length), doc_id)
-        .selectExpr(*term, doc_id, "frequency", "idf", "term_count * idf / length AS doc_weight")
-    )
-    planned = materialize(_plan_questions(asked, matches, term, question, k, min_score))
-    remainders = planned.groupBy(*question).agg(
-        F.expr("max(floor) - max(IF(is_minor, reach, 0)) AS needed"),
-        F.expr("collect_list(IF(is_minor, struct(term, weight), NULL)) AS minor_terms"),
-    )
-    scores = (
-        planned.where("NOT is_minor")
-        .join(matches, term)
-        .groupBy(*question, doc_id)
-        .agg(F.expr("sum(weight * doc_weight) AS major_score"))
-        .transform(look_up, remainders, question)
-        .where("major_score >= needed")
-        .selectExpr(*question, doc_id, "major_score", "inline_outer(minor_terms)")
-        .join(matches, [*term, doc_id], "left")
-        .groupBy(*question, doc_id)
-        .agg(F.expr("max(major_score) + coalesce(sum(weight * doc_weight), 0) AS score"))
-        .where(F.col("score") >= min_score)
-    )
-    best_first = [F.rint(F.col("score") * 10**SCORE_DECIMALS).desc(), doc_id]
-    return top_k(scores, question, best_first, k, "hit_rank").select(*question, "hit_rank", doc_id, "score")
+    def __init__(self, index: TfidfIndex, questions: DataFrame, question_id: str, text: str, k: int, min_score: float):
+        self.doc_id, self.k, self.min_score = index.doc_id, k, min_score
+        self.term, self.question = [*index.corpus, "term"], [*index.corpus, question_id]
+        asked = materialize(term_counts(questions, self.question, text))
+        # Equal texts score equally and ties go to the lowest id, so of many copies only the first k can be hits.
+        contenders = top_k(index.digests, [*index.corpus, "digest"], [self.doc_id], k, "copy_no")
+        self.matches = materialize(
+            look_up(index.postings, asked.select(*self.term).distinct(), self.term, "left_semi")
+            .join(contenders, self.doc_id, "left_semi")
+            .selectExpr(*self.term, self.doc_id, "idf", "weight AS doc_weight", "floor(2 * log2(weight)) AS band")
+        )
+        leaders = top_k(self.matches, self.term, [F.desc("doc_weight"), self.doc_id], k, "place")
+        leaders = leaders.groupBy(*self.term, "idf").agg(
+            F.expr(f"collect_list(({self.doc_id}, doc_weight)) AS leaders")
+        )
+        weighted = materialize(_unit_length(look_up(asked, leaders, self.term), self.question))
+        self.planned = materialize(self._plan(weighted))
+
+    def _floors(self, weighted: DataFrame) -> DataFrame:
+        pair, product = [*self.question, self.doc_id], F.expr("sum(weight * doc_weight) AS score")
+        promising = weighted.select(*self.question, "weight", F.inline("leaders")).groupBy(*pair).agg(product)
+        assured = F.get(F.sort_array(F.collect_list("score"), asc=False), self.k - 1)
+        return (
+            top_k(promising, self.question, [F.desc("score"), self.doc_id], SEEDS_PER_HIT * self.k, "place")
+            .join(weighted, self.question)
+            .join(self.matches, [*self.term, self.doc_id])
+            .groupBy(*pair)
+            .agg(product)
+            .groupBy(*self.question)
+            .agg((F.greatest(assured, F.lit(self.min_score)) - _MARGIN).alias("floor"))
+        )
+
+    def _plan(self, weighted: DataFrame) -> DataFrame:
+        """Each question's bands. Those that save most postings for what they add to the bound become minor first, but
+        within a term always from the lightest up, so that its minor postings are bounded by its last minor band.
+        """
+        bands = self.matches.groupBy(*self.term, "band").agg(
+            F.count("*").alias("postings"), F.max("doc_weight").alias("best")
+        )
+        upwards = Window.partitionBy(*self.question, "term").orderBy("band")
+        by_saving = Window.partitionBy(*self.question).orderBy(F.desc("saving"), "term", "band")
+        return (
+            look_up(weighted.drop("leaders", "idf"), bands, self.term)
+            .join(self._floors(weighted), self.question)
+            .withColumn("added", F.col("weight") * (F.col("best") - F.lag("best", 1, 0.0).over(upwards)))
+            .withColumn("saving", F.min(F.try_divide("postings", "added")).over(upwards))
+            .withColumn("is_minor", F.sum("added").over(by_saving) < MINOR_SHARE * F.col("floor"))
+        )
+
+    def partial_scores(self) -> DataFrame:
+        """The questions and documents that share a posting which is not minor, with their ``major_score``."""
+        band = [*self.term, "band"]
+        major = self.planned.where("NOT is_minor").withColumn("parts", F.ceil(F.col("postings") / POSTINGS_PER_PART))
+        postings = look_up(self.matches, major.select(*band, "parts").distinct(), band)
+        return (
+            major.withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
+            .join(postings.withColumn("part", F.pmod(F.xxhash64(self.doc_id), "parts")), [*band, "part"])
+            .groupBy(*self.question, self.doc_id)
+            .agg(F.expr("sum(weight * doc_weight) AS major_score"))
+        )
+
+    def candidates(self) -> DataFrame:
+        """The pairs that could still reach the floor, with their question's ``minor_terms``."""
+        terms = self.planned.groupBy(*self.question, "floor", "term", "weight").agg(
+            F.expr("max(IF(is_minor, best, 0)) AS bound")
+        )
+        remainders = terms.groupBy(*self.question).agg(
+            F.expr("max(floor) - sum(weight * bound) AS needed"),
+            F.expr("collect_list(IF(bound > 0, struct(term, weight, bound), NULL)) AS minor_terms"),
+        )
+        return look_up(self.partial_scores(), remainders, self.question).where("major_score >= needed")
+
+    def hits(self) -> DataFrame:
+        """Each question's hits as (hit_rank, document id, score)."""
+        scores = (
+            self.candidates()
+            .selectExpr(*self.question, self.doc_id, "major_score", "inline_outer(minor_terms)")
+            .join(self.matches, [*self.term, self.doc_id], "left")
+            .groupBy(*self.question, self.doc_id)
+            .agg(F.expr("max(major_score) + sum(IF(doc_weight <= bound, weight * doc_weight, 0)) AS score"))
+            .where(F.col("score") >= self.min_score)
+        )
+        best_first = [F.rint(F.col("score") * 10**SCORE_DECIMALS).desc(), self.doc_id]
+        ranked = top_k(scores, self.question, best_first, self.k, "hit_rank")
+        return ranked.select(*self.question, "hit_rank", self.doc_id, "score")

@@ -1,14 +1,17 @@
 """Passage retrieval over what is written about a venue, to ground answers to diners' questions."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from bistrolake.operators.tfidf import search, tfidf_index
+from bistrolake.operators.tfidf import Search, TfidfIndex
 from bistrolake.plans.reviews import clean_reviews
 from bistrolake.registry import job
 from bistrolake.schemas import VENUE
 from bistrolake.sources.markdown import markdown_chunks
-from bistrolake.sources.tables import Tables
-from bistrolake.storage.scratch import materialize
+from bistrolake.sources.tables import Tables, Venues
+from bistrolake.storage.lake import Lake
 
 HITS = 4
 MIN_SCORE = 0.05
@@ -30,30 +33,57 @@ def corpus_chunks(text_files: DataFrame, reviews: DataFrame) -> DataFrame:
     return sections.unionByName(opinions, allowMissingColumns=True)
 
 
+def _chunks(tables: Tables) -> DataFrame:
+    return corpus_chunks(tables["text_files"], clean_reviews(tables["reviews"]))
+
+
+def _chunk_index(tables: Tables) -> TfidfIndex:
+    return TfidfIndex.build(_chunks(tables), VENUE, "chunk_id", "chunk_text")
+
+
+def stored_index(lake: Lake, name: str, provenance: dict, build: Callable[[], TfidfIndex]) -> TfidfIndex:
+    """The index ``name`` of the lake, built first unless it is there and was made from the same files and settings."""
+    if lake.note(f"{name}/provenance.json") != provenance:
+        lake.write_note(f"{name}/provenance.json", {})
+        build().save(lake, name)
+        lake.write_note(f"{name}/provenance.json", provenance)
+    return TfidfIndex.load(lake, name)
+
+
 @job
-def knowledge_corpus_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+def knowledge_corpus_chunks(spark: SparkSession, data_dir: str, venues: Venues = None) -> DataFrame:
     """Each venue's searchable passages: its documents by section, and its reviews."""
-    tables = Tables(spark, data_dir)
-    return corpus_chunks(tables["text_files"], clean_reviews(tables["reviews"]))
+    return _chunks(Tables(spark, data_dir, venues=venues))
 
 
 @job
-def knowledge_tfidf_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def knowledge_tfidf_index(spark: SparkSession, data_dir: str, venues: Venues = None) -> DataFrame:
     """The TF-IDF weight of every word and word pair of every passage, within its venue's corpus."""
-    chunks = materialize(knowledge_corpus_chunks(spark, data_dir))
-    return tfidf_index(chunks, VENUE, "chunk_id", "chunk_text").withColumnRenamed("frequency", "chunk_frequency")
+    postings = _chunk_index(Tables(spark, data_dir, venues=venues)).postings
+    return postings.drop("idf").withColumnRenamed("frequency", "chunk_frequency")
 
 
 @job
-def knowledge_search(spark: SparkSession, data_dir: str, hits: int = HITS, min_score: float = MIN_SCORE) -> DataFrame:
-    """The passages of a venue that best answer each question that diners ask about it."""
-    chunks = materialize(knowledge_corpus_chunks(spark, data_dir).selectExpr("chunk_id", *VENUE, "chunk_text AS text"))
-    prompts = Tables(spark, data_dir)["assistant_answers"].selectExpr(*VENUE, "prompt", "prompt AS text").distinct()
-    return search(chunks, prompts, VENUE, "chunk_id", "prompt", "text", hits, min_score)
+def knowledge_search(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, hits: int = HITS, min_score: float = MIN_SCORE
+) -> DataFrame:
+    """The passages of a venue that best answer each question that diners ask about it.
+
+    The index is kept in ``output_dir`` and built again only when the documents or reviews have changed.
+    """
+    tables, lake = Tables(spark, data_dir), Lake(spark, output_dir)
+    sources = tables.provenance("text_files", "reviews")
+    index = stored_index(lake, "indexes/knowledge", sources, lambda: _chunk_index(tables))
+    prompts = tables["assistant_answers"].selectExpr(*VENUE, "prompt", "prompt AS text").distinct()
+    return Search(index, prompts, "prompt", "text", hits, min_score).hits()
 
 
 @job
-def document_search(spark: SparkSession, data_dir: str, hits: int = HITS, min_score: float = MIN_SCORE) -> DataFrame:
+def document_search(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, hits: int = HITS, min_score: float = MIN_SCORE
+) -> DataFrame:
     """The same search over one large shared corpus: the ``documents`` most similar to each ``benchmark`` text."""
-    tables = Tables(spark, data_dir)
-    return search(tables["documents"], tables["benchmark"], [], "doc_id", "item_id", "text", hits, min_score)
+    tables, lake = Tables(spark, data_dir), Lake(spark, output_dir)
+    build = partial(TfidfIndex.build, tables["documents"], [], "doc_id", "text")
+    index = stored_index(lake, "indexes/documents", tables.provenance("documents"), build)
+    return Search(index, tables["benchmark"], "item_id", "text", hits, min_score).hits()

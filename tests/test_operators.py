@@ -240,7 +240,8 @@ def test_frequent_pairs_match_counting_them_all():
     assert rows_of(result, "item_a", "item_b", "pair_baskets", "support") == sorted(expected)
 
 
-def test_pruned_search_matches_scoring_every_document():
+def test_pruned_search_of_a_stored_index_matches_scoring_every_document(lake, monkeypatch):
+    monkeypatch.setattr(tfidf, "POSTINGS_PER_PART", 7)
     generator = random.Random(11)
     words = [f"w{number}" for number in range(60)]
 
@@ -269,4 +270,7 @@ def test_pruned_search_matches_scoring_every_document():
         expected += [(number, rank, doc, pytest.approx(-score)) for rank, (score, doc) in enumerate(hits, 1)]
     corpus = frame("doc int, text string", enumerate(documents))
     asked = frame("q int, text string", enumerate(questions))
-    assert rows_of(tfidf.search(corpus, asked, [], "doc", "q", "text", 4, 0.05)) == expected
+    tfidf.TfidfIndex.build(corpus, [], "doc", "text").save(lake, "index")
+    search = tfidf.Search(tfidf.TfidfIndex.load(lake, "index"), asked, "q", "text", 4, 0.05)
+    assert rows_of(search.hits()) == expected
+    assert search.candidates().count() < len(documents) * len(questions) / 3

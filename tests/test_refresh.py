@@ -1,8 +1,11 @@
 """Merges and the layered refresh can be repeated and resumed."""
 
-from datetime import date
+from datetime import date, datetime
 
+from bistrolake import settings
+from bistrolake.operators.tfidf import TfidfIndex
 from bistrolake.plans.daily import gold_daily_master
+from bistrolake.plans.knowledge import document_search
 from bistrolake.plans.refresh import OPTIONAL_SOURCES, layered_refresh, refresh
 from bistrolake.plans.tickets import ticket_report_merge
 from bistrolake.plans.weather import silver_weather_merge
@@ -34,6 +37,44 @@ def test_ticket_deliveries_accumulate_in_the_stored_table(spark, tmp_path, lake)
     assert merged(tuesday) == [("A", 10, "kept"), ("B", 21, "kept"), ("C", 30, "kept"), ("D", 40, "inserted")]
 
 
+def test_a_rerun_follows_the_base_table_and_writes_only_changed_keys(spark, tmp_path, lake):
+    data_dir = deliver(tmp_path, tickets=[*STORED, (1, "Z", DAY, 1.0, 1)], sheet_rows=listing("1.xls", B="21"))
+    ticket_report_merge(spark, data_dir, lake.root)
+    exported_again = [(1, name, DAY, 11.0, 1, "later.xls", None, None, date(2026, 8, 1)) for name in "ABN"]
+    deliver(tmp_path, tickets=exported_again, sheet_rows=listing("2.xls", C="30"))
+    assert rows_of(ticket_report_merge(spark, data_dir, lake.root)) == rows_of(ticket_report_merge(spark, data_dir))
+    written = spark.read.parquet(lake.path("silver/current_tickets/changes/1"))
+    assert rows_of(written, "document_id", "document_total") == [("A", 11), ("C", 30), ("N", 11)]
+
+
+def test_a_day_added_to_the_stored_weather_appears_in_a_rerun(spark, tmp_path, lake):
+    for days in (1, 2):
+        data_dir = deliver(tmp_path, weather_days=[(1, date(2026, 7, days), 20.0)], text_files=[])
+        assert silver_weather_merge(spark, data_dir, lake.root).count() == days
+    assert spark.read.parquet(lake.path("silver/weather_history/changes/1")).count() == 1
+
+
+def test_a_changed_cutoff_rebuilds_gold(spark, tmp_path, lake):
+    visit = {"reservation_date": DAY, "reservation_datetime": datetime(2026, 7, 8, 21), "reference_code": "R"}
+    data_dir = deliver(tmp_path / "data", tickets=STORED, reservations=[{"venue_id": 1, "status": "Sentada", **visit}])
+    assert rows_of(layered_refresh(spark, data_dir, lake.root), "bookings_total") == [(1,)]
+    spark.conf.set(settings.BOOKING_CUTOFF, "2026-07-08 12:00:00")
+    try:
+        assert rows_of(layered_refresh(spark, data_dir, lake.root), "bookings_total") == [(0,)]
+    finally:
+        spark.conf.unset(settings.BOOKING_CUTOFF)
+
+
+def test_the_search_index_is_built_again_only_when_the_documents_change(spark, tmp_path, lake, monkeypatch):
+    data_dir = deliver(tmp_path / "data", documents=[(1, "arroz negro")], benchmark=[(7, "arroz")])
+    assert rows_of(document_search(spark, data_dir, lake.root), "doc_id") == [(1,)]
+    with monkeypatch.context() as patch:
+        patch.setattr(TfidfIndex, "save", None)
+        assert rows_of(document_search(spark, data_dir, lake.root), "doc_id") == [(1,)]
+    deliver(tmp_path / "data", documents=[(2, "arroz")])
+    assert rows_of(document_search(spark, data_dir, lake.root), "hit_rank", "doc_id") == [(1, 2), (2, 1)]
+
+
 def test_a_download_replaces_its_day_whole_however_often_it_is_applied(spark, tmp_path, lake):
     downloads = [(n, 1, "weather", "w.csv", f"time,x\ntime,temperature_2m_max (°C)\n2026-07-08,3{n}") for n in (2, 1)]
     data_dir = deliver(tmp_path, weather_days=[(1, DAY, 20.0, 10.0)] * 2, text_files=downloads)
