@@ -1,5 +1,6 @@
 """The daily master: one row per venue and service day, with its sales and everything that may explain them."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +13,16 @@ from bistrolake.operators.checks import require_unique
 from bistrolake.operators.quantiles import quantile_of_sorted, quantiles_across_tasks
 from bistrolake.operators.series import Series
 from bistrolake.operators.skew import split_hot_groups
-from bistrolake.plans.local_calendar import NO_EVENT, NO_HOLIDAY, event_days, holidays, relevant_events
+from bistrolake.plans.local_calendar import (
+    EXCLUDED_CATEGORIES,
+    EXCLUDED_PROXIMITIES,
+    NO_EVENT,
+    NO_HOLIDAY,
+    Exclusions,
+    event_days,
+    holidays,
+    relevant_events,
+)
 from bistrolake.plans.reservations import booking_outcomes, clean_reservations
 from bistrolake.plans.weather import WEATHER_MEASURES, clean_weather
 from bistrolake.registry import job
@@ -111,7 +121,9 @@ def with_weather(days: DataFrame, weather: DataFrame) -> DataFrame:
     return days.join(weather.selectExpr(*VENUE, "weather_date AS service_date", *WEATHER_MEASURES), VENUE_DAY, "left")
 
 
-def with_context(days: DataFrame, tables: Tables, sources: tuple[str, ...] = CONTEXT_TABLES) -> DataFrame:
+def with_context(
+    days: DataFrame, tables: Tables, sources: tuple[str, ...] = CONTEXT_TABLES, exclusions: Exclusions = Exclusions()
+) -> DataFrame:
     """Add the weekday and the lookups from the named tables.
 
     Every lookup is reduced to one row per venue and day first, so none adds or loses a day, and all of them join
@@ -120,7 +132,7 @@ def with_context(days: DataFrame, tables: Tables, sources: tuple[str, ...] = CON
     days = with_weekday(days)
     if "local_calendar" in sources:
         calendar = tables["local_calendar"]
-        days = with_events(with_holidays(days, holidays(calendar)), relevant_events(calendar))
+        days = with_events(with_holidays(days, holidays(calendar)), relevant_events(calendar, exclusions))
     if "reservations" in sources:
         days = with_bookings(days, clean_reservations(tables["reservations"]))
     if "weather_days" in sources:
@@ -175,11 +187,19 @@ def fill_calendar(series: DataFrame, bucket: str, step: str, measures: list[str]
 
 
 @job
-def gold_daily_master(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def gold_daily_master(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    excluded_categories: Sequence[str] = EXCLUDED_CATEGORIES,
+    excluded_titles: Sequence[str] = (),
+    excluded_proximities: Sequence[str] = EXCLUDED_PROXIMITIES,
+) -> DataFrame:
     """Build, check and write each service day's sales beside its holidays, events, bookings and weather."""
     tables = Tables(spark, data_dir)
     sales = daily_sales(tables["tickets"]).drop("ticket_std", "ticket_avg")
-    return write_daily_master(Lake(spark, output_dir), with_context(sales, tables))
+    exclusions = Exclusions(excluded_categories, excluded_titles, excluded_proximities)
+    return write_daily_master(Lake(spark, output_dir), with_context(sales, tables, exclusions=exclusions))
 
 
 @job

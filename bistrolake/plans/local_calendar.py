@@ -1,5 +1,8 @@
 """Holidays and nearby events."""
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,9 @@ EVENT_DAY = ["venue_id", "event_date"]
 
 # Events that do not move a restaurant's demand: televised sport, and anything far away.
 EXCLUDED_CATEGORIES = ("evento_deportivo_tv",)
-FAR_AWAY = "baja"
+EXCLUDED_PROXIMITIES = ("baja",)
+# The recurring local events that the screening job leaves out by title, unless it is given others.
+SCREENED_TITLES = ("Feria de Rosona", "Feria de Lumin", "Mercado de Druar", "Noches de música de Baleda")
 
 # The label of each expected intensity.
 EVENT_LEVELS = {
@@ -39,18 +44,21 @@ def holidays(calendar: DataFrame) -> DataFrame:
     )
 
 
-def relevant_events(
-    calendar: DataFrame,
-    excluded_categories: tuple[str, ...] = EXCLUDED_CATEGORIES,
-    excluded_titles: tuple[str, ...] = (),
-) -> DataFrame:
+class Exclusions(NamedTuple):
+    """The whole values, compared as stored, that keep an event out of Silver."""
+
+    category: Sequence[str] = EXCLUDED_CATEGORIES
+    title: Sequence[str] = ()
+    proximity: Sequence[str] = EXCLUDED_PROXIMITIES
+
+    def matched(self) -> Column:
+        """The names of the lists that hold an event's value."""
+        return F.array_compact(F.array(*[F.when(F.col(name).isin(*ban), name) for name, ban in self._asdict().items()]))
+
+
+def relevant_events(calendar: DataFrame, exclusions: Exclusions = Exclusions()) -> DataFrame:
     """The events that can affect demand; one without an end lasts a day."""
-    excluded = (
-        F.col("category").isin(*excluded_categories)
-        | F.col("title").isin(*excluded_titles)
-        | (F.col("proximity") == FAR_AWAY)
-    )
-    events = calendar.where((F.col("kind") == "event") & ~excluded.eqNullSafe(True))
+    events = calendar.where((F.col("kind") == "event") & (F.size(exclusions.matched()) == 0))
     return events.withColumn("end_date", F.coalesce("end_date", "start_date")).drop("kind")
 
 
@@ -111,12 +119,42 @@ def bronze_calendar_files(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 @job
-def silver_event_days(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def event_relevance_screening(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    excluded_categories: Sequence[str] = EXCLUDED_CATEGORIES,
+    excluded_titles: Sequence[str] = SCREENED_TITLES,
+    excluded_proximities: Sequence[str] = EXCLUDED_PROXIMITIES,
+) -> DataFrame:
+    """Say for every event which lists keep it out of Silver, and write those that none does."""
+    exclusions = Exclusions(excluded_categories, excluded_titles, excluded_proximities)
+    calendar = Tables(spark, data_dir)["local_calendar"]
+    verdict = ["excluded_by", "size(excluded_by) = 0 AS is_kept", "(end_date < start_date) IS TRUE AS is_reversed"]
+    events = calendar.where("kind = 'event'").withColumn("excluded_by", exclusions.matched())
+    screened = events.selectExpr("entry_id", *VENUE, "start_date", "title", *verdict)
+    counts = ["count(*) AS events_before", "count_if(NOT is_kept) AS excluded", "count_if(is_kept) AS events_after"]
+    report = screened.groupBy(*VENUE).agg(*map(F.expr, counts))
+    kept = relevant_events(calendar, exclusions)
+    Lake(spark, output_dir).write_all({"silver/events": kept, "reports/event_screening": report})
+    return screened
+
+
+@job
+def silver_event_days(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    excluded_categories: Sequence[str] = EXCLUDED_CATEGORIES,
+    excluded_titles: Sequence[str] = (),
+    excluded_proximities: Sequence[str] = EXCLUDED_PROXIMITIES,
+) -> DataFrame:
     """Clean the calendar and give each day its events, with the one that matters most."""
+    exclusions = Exclusions(excluded_categories, excluded_titles, excluded_proximities)
     calendar = Tables(spark, data_dir)["local_calendar"]
     written = Lake(spark, output_dir).write_all(
         {
-            "silver/events": relevant_events(calendar),
+            "silver/events": relevant_events(calendar, exclusions),
             "silver/holidays": holidays(calendar),
             "reports/reversed_events": calendar.where("kind = 'event' AND end_date < start_date"),
         }
