@@ -1,5 +1,7 @@
 """CSV exports of other restaurants' systems, loaded through a column mapping that a person has approved."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from bistrolake.functions.text import captured, constant, snake_case, strip
 from bistrolake.operators.ordered import first_per_key
 from bistrolake.operators.reshape import small_table
 from bistrolake.operators.skew import spread
-from bistrolake.sources.partner_entities import ENTITIES
+from bistrolake.sources.partner_entities import ENTITIES, Entity
 from bistrolake.storage.scratch import materialize
 
 _OUTCOME = """CASE
@@ -96,18 +98,21 @@ def _typed(name: str, data_type: str) -> Column:
         return _date(strip(field), F.col(f"{name}_day_first"))
     if data_type == "timestamp":
         return _moment(_date(_day_text(field), F.col(f"{name}_day_first")), captured(strip(field), r"[ T](.*)"))
+    if data_type == "minute":
+        return at_time(iso_date(strip(field), r" \d{2}:\d{2}"), time_of_day(F.substring_index(strip(field), " ", -1)))
     if data_type == "boolean":
         return yes_or_no(field)
     return {"bigint": whole_number, "double": decimal_number}[data_type](strip(field))
 
 
-def mapped_records(files: DataFrame, entity_name: str) -> DataFrame:
+def mapped_records(files: DataFrame, entity_name: str, entities: Mapping[str, Entity] = ENTITIES) -> DataFrame:
     """The data records of one entity's loaded files, in the entity's schema.
 
-    Columns that a file lacks, and values that do not parse, are null. Whether slash dates put the day first is
-    settled once per file and column. Unmapped columns are kept in ``extras`` as (header, field) pairs.
+    Columns that a file lacks are null, and so are values that do not parse, which ``invalid_values`` counts. Whether
+    slash dates put the day first is settled once per file and column. Unmapped columns are kept in ``extras`` as
+    (header, field) pairs.
     """
-    entity = ENTITIES[entity_name]
+    entity = entities[entity_name]
     columns = entity.columns
     position = {name: F.col("positions")[index] for index, name in enumerate(columns)}
 
@@ -132,6 +137,7 @@ def mapped_records(files: DataFrame, entity_name: str) -> DataFrame:
         )
         for stem in (name.removesuffix("_datetime") for name in columns if name.endswith("_datetime"))
     }
+    filled = " + ".join(f"int({name} IS NOT NULL)" for name in columns)
     return (
         files.where((F.col("outcome") == "loaded") & (F.col("proposal.entity") == entity_name))
         .withColumn("headers", F.get("records", "header_row"))
@@ -140,7 +146,9 @@ def mapped_records(files: DataFrame, entity_name: str) -> DataFrame:
         .selectExpr("* EXCEPT (records, proposal)", "posexplode(records) AS (record_no, fields)")
         .where("record_no > header_row")
         .withColumns({name: empty_as_null(F.get("fields", position[name])) for name in columns})
+        .withColumn("given_values", F.expr(filled))
         .withColumns({name: _typed(name, data_type) for name, data_type in columns.items() if data_type != "string"})
+        .withColumn("invalid_values", F.expr(f"given_values - ({filled})"))
         .withColumns(moments)
         .selectExpr(
             "file_id",
@@ -148,7 +156,8 @@ def mapped_records(files: DataFrame, entity_name: str) -> DataFrame:
             "venue_id",
             "file_name AS source_file",
             *columns,
-            f"{' AND '.join(f'{name} IS NOT NULL' for name in entity.required)} AS is_complete",
+            f"{' AND '.join(f'{name} IS NOT NULL' for name in entity.required) or 'true'} AS is_complete",
+            "invalid_values",
             f"{extras} AS extras",
         )
     )
