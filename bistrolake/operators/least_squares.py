@@ -4,6 +4,7 @@ One Spark aggregation reduces each group to the sums of products of its variable
 terms, and its error on any block of rows, follows from those small matrices, which the executors solve with NumPy.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from bistrolake.functions.numeric import varies
 from bistrolake.operators.selection import DIRECTIONS, INTERCEPT, Terms, criterion_costs, greedy_search
+from bistrolake.storage.scratch import materialize
 
 # Below this share of the sums of squares, a remainder is rounding noise.
 NOISE = 1e-13
@@ -55,6 +57,11 @@ class Products:
         error = float(residual @ self.sums @ residual)
         return error if error > NOISE * self.sums[-1, -1] else 0.0
 
+    def deviance(self, terms: Terms) -> float:
+        """Minus twice the Gaussian log-likelihood of the model on ``terms``."""
+        error = self.squared_error(self.fit(terms))
+        return self.rows * (np.log(2 * np.pi * error / self.rows) + 1) if error else -np.inf
+
     def r2(self, coefficients: np.ndarray) -> float | None:
         total = self.squared_error(self.fit(()))
         return 1 - self.squared_error(coefficients) / total if total else None
@@ -81,8 +88,17 @@ def _solve_each(groups: DataFrame, keys: Sequence[str], solve: Callable[..., Ite
     return groups.mapInPandas(solve_batches, ", ".join([*key_schema, schema]))
 
 
+def student_p_value(t_value: float, freedom: int) -> float:
+    """The two-sided tail of Student's t, by its finite series for whole degrees of freedom."""
+    angle, odd = math.atan(abs(t_value) / math.sqrt(freedom)), freedom % 2
+    steps = np.arange(2 + odd, freedom - 1, 2)
+    series = math.sin(angle) * (1 + np.cumprod((steps - 1) / steps * math.cos(angle) ** 2).sum())
+    return max(0.0, 1 - ((angle + (freedom > 1) * series * math.cos(angle)) * 2 / math.pi if odd else series))
+
+
 def ols_summary(frame: DataFrame, keys: Sequence[str], target: str, terms: Terms, min_rows: int) -> DataFrame:
-    """Per group and term: the coefficient, its classical standard error, and the R² lost without the term.
+    """Per group and term: the coefficient, its classical standard error and p-value, and the R² lost without the
+    term, beside the model's R², AIC and BIC.
 
     Groups with too few rows, a constant target or linearly dependent terms give no rows, here and below.
     """
@@ -94,14 +110,19 @@ def ols_summary(frame: DataFrame, keys: Sequence[str], target: str, terms: Terms
         coefficients = products.fit(terms)
         variance = products.squared_error(coefficients) / (products.rows - len(coefficients))
         errors = np.sqrt(variance * np.diag(products.inverse()))
-        r2 = products.r2(coefficients)
+        r2, freedom = products.r2(coefficients), products.rows - len(coefficients)
+        criteria = [
+            products.deviance(terms) + cost * len(coefficients) for cost in criterion_costs(products.rows).values()
+        ]
         for term, coefficient, error in zip((INTERCEPT, *terms), coefficients, errors):
             without = products.r2(products.fit(tuple(other for other in terms if other != term)))
             loss = None if term == INTERCEPT or r2 is None else r2 - without
-            yield term, products.rows, coefficient, error, coefficient / error if error else None, r2, loss
+            t_value = coefficient / error if error else None
+            p_value = student_p_value(t_value, freedom) if error else None
+            yield term, products.rows, coefficient, error, t_value, r2, loss, p_value, *criteria
 
     schema = """term string, row_count bigint, coefficient double, std_error double, t_value double, r2 double,
-        r2_loss double"""
+        r2_loss double, p_value double, aic double, bic double"""
     return _solve_each(_products(frame, keys, target, terms).where("varies").drop("varies"), keys, solve, schema)
 
 
@@ -112,15 +133,12 @@ def stepwise_selection(frame: DataFrame, keys: Sequence[str], target: str, terms
         products = Products(upper_triangle, terms)
         if products.rows < min_rows or not products.has_independent_terms():
             return
-
-        def deviance(model: Terms) -> float:
-            error = products.squared_error(products.fit(model))
-            return products.rows * (np.log(2 * np.pi * error / products.rows) + 1) if error else -np.inf
-
         for criterion, cost in criterion_costs(products.rows).items():
             for direction in DIRECTIONS:
                 steps = greedy_search(
-                    lambda models: [deviance(model) + cost * (len(model) + 1) for model in models], terms, direction
+                    lambda models: [products.deviance(model) + cost * (len(model) + 1) for model in models],
+                    terms,
+                    direction,
                 )
                 yield direction, criterion, list(steps[-1].terms), len(steps) - 1, steps[-1].score
 
@@ -148,3 +166,30 @@ def cross_validated_r2(
         .agg(F.collect_list(F.struct(fold, "products", "varies")).alias("blocks"))
     )
     return _solve_each(groups, keys, solve, f"{fold} int, r2 double")
+
+
+def ridge_with_effects(
+    frame: DataFrame, keys: Sequence[str], entity: str, target: str, terms: Terms, penalty: float = 1.0
+) -> tuple[DataFrame, DataFrame]:
+    """Per group, the ridge regression on ``terms`` and a 0/1 term for each ``entity``; the intercept is not penalised.
+
+    Returns each group's ``coefficients`` (intercept first) and each entity's ``effect``. The entities' terms never
+    overlap, so they are eliminated entity by entity, and the system that is left does not grow with their number.
+    """
+    width = len(terms) + 2
+    entities = materialize(_products(frame, [*keys, entity], target, terms))
+    # The first products of an entity are those with 1: its count, and its sums of each term and of the target.
+    reduced = [
+        f"sum(products[{index}] - products[{a}] * products[{b}] / (products[0] + {penalty}))"
+        for index, (a, b) in enumerate(zip(*np.triu_indices(width)))
+    ]
+
+    def solve(upper_triangle: np.ndarray) -> Iterator[tuple]:
+        sums = Products(upper_triangle, terms).sums
+        yield (np.linalg.solve(sums[:-1, :-1] + np.diag([0] + [penalty] * len(terms)), sums[:-1, -1]),)
+
+    groups = entities.groupBy(*keys).agg(F.expr(f"array({', '.join(reduced)}) AS products"))
+    coefficients = materialize(_solve_each(groups, keys, solve, "coefficients array<double>"))
+    explained = " + ".join(f"coefficients[{index}] * products[{index}]" for index in range(width - 1))
+    effect = f"(products[{width - 1}] - ({explained})) / (products[0] + {penalty}) AS effect"
+    return coefficients, entities.join(coefficients, list(keys)).selectExpr(*keys, entity, effect)

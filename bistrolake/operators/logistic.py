@@ -68,12 +68,13 @@ class LogisticFit(NamedTuple):
 
 
 class LogisticData:
-    """The rows to learn from, with equal combinations of the terms collapsed into counts."""
+    """The rows to learn from, with equal combinations of the terms collapsed into counts, or sums of weights."""
 
-    def __init__(self, frame: DataFrame, label: str, terms: Sequence[str]):
+    def __init__(self, frame: DataFrame, label: str, terms: Sequence[str], weight: Column | None = None):
+        weight = F.lit(1) if weight is None else weight
         self.cells = materialize(
             frame.groupBy(*[F.col(term).cast("double").alias(term) for term in terms]).agg(
-                F.count("*").alias("_rows"), F.count_if(label).alias("_positives")
+                F.sum(weight).alias("_rows"), F.sum(F.when(F.col(label), weight).otherwise(0)).alias("_positives")
             )
         )
         rows, positives = self.cells.agg(F.sum("_rows"), F.sum("_positives")).first()

@@ -106,10 +106,15 @@ def revenue_best_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def revenue_ols_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Regress each venue's revenue on calendar and weather, with each term's significance and contribution."""
+def revenue_ols_summary(spark: SparkSession, data_dir: str, with_tests: bool = False) -> DataFrame:
+    """Regress each venue's revenue on calendar and weather, with each term's significance and contribution.
+
+    ``with_tests`` adds each term's p-value and the model's AIC and BIC.
+    """
     summary = ols_summary(_regression_days(spark, data_dir), VENUE, "revenue", REGRESSION_TERMS, MIN_REGRESSION_DAYS)
-    return summary.withColumnRenamed("row_count", "day_count")
+    return (
+        summary if with_tests else summary.drop("p_value", "aic", "bic")
+    ).withColumnRenamed("row_count", "day_count")
 
 
 @job
