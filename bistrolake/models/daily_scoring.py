@@ -1,13 +1,11 @@
-"""Using the daily models: forecasts for any dates, what-if scenarios, and which inputs matter."""
+"""Using the daily models: forecasts for any dates, and what-if scenarios."""
 
 from collections.abc import Mapping
 from functools import partial
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bistrolake import settings
 from bistrolake.errors import InvalidInputError
 from bistrolake.functions.dates import each_day
 from bistrolake.functions.text import constant
@@ -21,11 +19,9 @@ from bistrolake.models.daily_forecast import (
     sales_series,
     with_known_inputs,
 )
-from bistrolake.models.pooled import ModelSpec, PooledModel, with_prediction
-from bistrolake.operators.reshape import small_table
-from bistrolake.operators.skew import spread_by
+from bistrolake.models.pooled import PooledModel
 from bistrolake.plans.daily_features import with_memory, with_weather_flags
-from bistrolake.plans.weather import WEATHER_MEASURES, clean_weather, with_weather_outlook
+from bistrolake.plans.weather import PLAUSIBLE_WEATHER, WEATHER_MEASURES, clean_weather, with_weather_outlook
 from bistrolake.registry import job
 from bistrolake.schemas import VENUE, VENUE_DAY
 from bistrolake.session import in_parallel
@@ -45,19 +41,6 @@ EVENT_INPUTS = ["has_event", "event_intensity"]
 OVERRIDABLE = {name: "double" for name in WEATHER_MEASURES} | {"has_event": "boolean", "event_intensity": "int"}
 WEATHER_SCENARIOS = {"unchanged": {}, "rain": {"precipitation_mm": 10}, "heat": {"temperature_max": 35}}
 
-SHUFFLED_INPUTS = [
-    "weekday",
-    "is_holiday",
-    "event_intensity",
-    "temperature_mean",
-    "precipitation_mm",
-    "advance_count",
-    "advance_guests",
-    "lag_1",
-    "lag_7",
-    "mean_28",
-]
-
 _WARNINGS = """array_compact(array(
     IF(forecast_mode = 'long_range', 'too far ahead to use recent days, so less precise', NULL),
     IF(weather_source = 'climatology', 'uses the usual weather of the season, not a forecast', NULL)))"""
@@ -69,6 +52,13 @@ def _saved_models(tables: Tables, lake: Lake) -> list[PooledModel]:
     return in_parallel(lake.spark, [partial(model.saved, lake, history) for model in ALL_MODELS])
 
 
+def _require_plausible(name: str, value: float | None) -> None:
+    """The models would take such a value for a sensor fault and ignore it, so it is refused instead."""
+    low, high = PLAUSIBLE_WEATHER.get(name, (value, value))
+    if value is not None and not low <= value <= high:
+        raise InvalidInputError(f"{name} must lie between {low} and {high}, not at {value}")
+
+
 def _require_complete(overrides: DataFrame | None, columns: list[str]) -> None:
     """Half an override would mix sources in one row, and is usually a mistake."""
     if overrides is None:
@@ -79,6 +69,9 @@ def _require_complete(overrides: DataFrame | None, columns: list[str]) -> None:
     faults = overrides.groupBy(*TARGET_DAY).agg(F.expr(f"count(*) > 1 OR count({', '.join(needed)}) = 0 AS is_faulty"))
     if not faults.where("is_faulty").isEmpty():
         raise InvalidInputError(f"each overridden date needs exactly one row with all of {columns}")
+    for name in PLAUSIBLE_WEATHER.keys() & columns:
+        for value in overrides.agg(F.min(name), F.max(name)).first():
+            _require_plausible(name, value)
 
 
 def _override(days: DataFrame, overrides: DataFrame | None, columns: list[str], **also: str) -> DataFrame:
@@ -180,6 +173,8 @@ def forecast_weather_scenarios(
     changed = sorted({name for overrides in scenarios.values() for name in overrides})
     if unknown := [name for name in changed if name not in OVERRIDABLE]:
         raise InvalidInputError(f"a scenario can set {list(OVERRIDABLE)}, but not {unknown}")
+    for name, value in (item for overrides in scenarios.values() for item in overrides.items()):
+        _require_plausible(name, value)
     lake = Lake(spark, output_dir)
     history = daily_history(Tables(spark, data_dir), *MEMORY)
     revenue, ticket = in_parallel(spark, [partial(model.saved, lake, history) for model in NEXT_DAY_MODELS])
@@ -202,68 +197,3 @@ def forecast_weather_scenarios(
         "scenario_revenue - baseline_revenue AS revenue_difference",
         "scenario_ticket - baseline_ticket AS ticket_difference",
     )
-
-
-def shuffled_copies(prepared: DataFrame, spec: ModelSpec, features: list[str], repeats: int, seed: int) -> DataFrame:
-    """One copy of the prepared days per ``feature`` and ``repeat``, with only that feature reordered in each venue.
-
-    A venue's days are all prepared alike, so swapping a feature is swapping its stretch of the ``inputs`` array.
-    """
-    widths = {name: len(inputs) for name, inputs in spec.inputs().items()}
-    starts = dict(zip(widths, accumulate(widths.values(), initial=1)))
-    stretches = [{"feature": name, "start": starts[name], "width": widths[name]} for name in features]
-    swapped = """concat(slice(inputs, 1, start - 1), slice(donated, start, width),
-        slice(inputs, start + width, size(inputs))) AS inputs"""
-    deal, draw = [*VENUE, "repeat"], F.xxhash64(F.lit(seed), "repeat", *VENUE_DAY)
-    days = materialize(prepared.select(*VENUE_DAY, "actual", "level", "size", "inputs"))
-    copies = spread_by(days.withColumn("repeat", F.explode(F.sequence(F.lit(1), F.lit(repeats)))), deal)
-
-    def place(*order: Column | str) -> Column:
-        return F.row_number().over(Window.partitionBy(*deal).orderBy(*order)).alias("place")
-
-    donors = copies.select(*deal, place(draw, "service_date"), F.col("inputs").alias("donated"))
-    return (
-        spread_by(copies.select("*", place("service_date")), [*deal, "place"])
-        .join(donors, [*deal, "place"])
-        .select("*", F.inline(constant(stretches, "array<struct<feature: string, start: int, width: int>>")))
-        .selectExpr(*VENUE_DAY, "feature", "repeat", "actual", "level", "size", swapped)
-    )
-
-
-@job
-def revenue_permutation_importance(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, repeats: int = 30, seed: int = settings.SEED
-) -> DataFrame:
-    """Rank the main inputs of the revenue model by how much its test error grows when each is shuffled."""
-    days = REVENUE_NEXT_DAY.split(daily_history(Tables(spark, data_dir), "revenue"))
-    model, test = REVENUE_NEXT_DAY.fit(days), days.where("is_test")
-    mae = F.expr("avg(abs(predicted - actual)) AS mae")
-    shuffled = shuffled_copies(model.levels.apply(test), model.levels.spec, SHUFFLED_INPUTS, repeats, seed)
-    per_feature = (
-        with_prediction(shuffled, model.regressor, "predicted")
-        .groupBy("feature", "repeat")
-        .agg(mae)
-        .groupBy("feature")
-        .agg(F.avg("mae").alias("mean"), F.stddev_pop("mae").alias("std"))
-    )
-    (test_days, base_mae), results = in_parallel(
-        spark, [model.predict(test).agg(F.count("*"), mae).first, lambda: per_feature.take(len(SHUFFLED_INPUTS))]
-    )
-    results.sort(key=lambda result: (-round(result.mean - base_mae, 9), result.feature))
-    rows = [
-        {
-            "feature": result.feature,
-            "test_days": test_days,
-            "repeats": repeats,
-            "base_mae": base_mae,
-            "importance_mean": round(result.mean - base_mae, 9),
-            "importance_std": round(result.std, 9),
-            "importance_rank": rank,
-        }
-        for rank, result in enumerate(results, 1)
-    ]
-    schema = """feature string, test_days bigint, repeats int, base_mae double, importance_mean double,
-        importance_std double, importance_rank int"""
-    importance = small_table(spark, rows, schema)
-    Lake(spark, output_dir).export_csv("revenue_permutation_importance", importance)
-    return importance

@@ -8,8 +8,9 @@ import pytest
 
 from bistrolake.errors import InvalidInputError
 from bistrolake.models import article_sales, daily_forecast, daily_scoring
-from bistrolake.models.daily_search import rank_sums
+from bistrolake.models.daily_search import SEARCH_SPACE, rank_sums
 from bistrolake.models.pooled import ModelSpec, PooledModel
+from bistrolake.operators.permutation import shuffled_copies
 from bistrolake.plans.weather import WEATHER_MEASURES
 from tests.support import deliver, frame, rows_of, stated
 
@@ -37,7 +38,7 @@ def test_model_search(spark, outcome, medium_dir):
         assert families.is_selected.tolist() == [True, False, False]
         assert PooledModel.load(spark, model.path(outcome.lake)).family == families.model_family.iloc[0]
         trials = outcome.table(f"reports/{model.name}_trials")
-        assert len(trials) == 3 * 2 * 5
+        assert len(trials) == 5 * sum(map(len, SEARCH_SPACE.values()))
         best = trials.groupby(["family", "setting"]).mae.mean().groupby("family").min()
         assert dict(zip(families.model_family, families.cv_mae)) == pytest.approx(best.to_dict())
 
@@ -118,6 +119,8 @@ def test_incomplete_overrides_are_refused(spark, small_dir):
             daily_scoring.daily_forecast_scoring(spark, small_dir, **overrides)
     with pytest.raises(InvalidInputError):
         daily_scoring.forecast_weather_scenarios(spark, small_dir, scenarios={"wish": {"revenue": 1}})
+    with pytest.raises(InvalidInputError, match="between"):
+        daily_scoring.forecast_weather_scenarios(spark, small_dir, scenarios={"oven": {"temperature_max": 99}})
     with pytest.raises(InvalidInputError):
         article_sales.article_top_forecast(spark, small_dir, driver_overrides={"holiday_days": 1})
 
@@ -131,6 +134,25 @@ def test_scenarios(outcome):
     assert by_name["rain"].revenue_difference.mean() < 0
 
 
+@pytest.mark.job("forecast_weather_scenarios")
+def test_heavier_rain_lowers_every_venue_s_forecast_further(spark, outcome, medium_dir):
+    scenarios = {f"{rain} mm": {"precipitation_mm": rain} for rain in (10, 20, 80)}
+    rows = daily_scoring.forecast_weather_scenarios(spark, medium_dir, outcome.lake.root, scenarios).toPandas()
+    wet = stated("gold_daily_master", medium_dir).query("precipitation_mm > 0").venue_id.value_counts()
+    forecasts = rows[rows.venue_id.isin(wet.index[wet >= 10])].pivot(
+        index=DAY, columns="scenario", values="scenario_revenue"
+    )
+    assert len(forecasts) > 2000 and (forecasts[list(scenarios)].diff(axis=1).iloc[:, 1:] < 0).all(axis=None)
+
+
+def test_a_sensor_fault_counts_as_missing_and_an_extreme_value_in_full():
+    schema, spec = "venue int, x double, y double", ModelSpec(["venue"], "y", ["x"], [], plausible={"x": (0, 1000)})
+    training = frame(schema, [*((1, float(n), 10.0 + 2 * n) for n in range(5)), (1, 9999.0, 14.0)])
+    model = PooledModel.fit(spec, training, setting={"regParam": 1e-9})
+    predicted = model.predict(frame(schema, [(1, 1000.0), (1, 1001.0), (1, None)]))
+    assert rows_of(predicted, "x", "round(predicted, 3)") == [(1000, 2010), (1001, 14), (None, 14)]
+
+
 @pytest.mark.job("revenue_permutation_importance")
 def test_the_weekday_matters_most(outcome):
     ranked = outcome.rows.sort_values("importance_rank")
@@ -138,12 +160,11 @@ def test_the_weekday_matters_most(outcome):
     assert ranked.feature.iloc[0] == "weekday" and ranked.importance_mean.is_monotonic_decreasing
 
 
-def test_shuffling_reorders_one_feature_within_each_venue():
-    spec = ModelSpec(["venue_id"], "y", ["a"], [], "phase", 1)
+def test_shuffling_reorders_one_feature_within_each_venue(either_route):
     days = [(venue, date(2026, 1, n), 0.0, 0.0, 0.0, [100.0 * venue + n] * 3) for venue in (1, 2) for n in range(1, 21)]
     schema = "venue_id int, service_date date, actual double, level double, size double, inputs array<double>"
     prepared = frame(schema, days)
-    copies = daily_scoring.shuffled_copies(prepared, spec, ["a", "phase"], 2, seed=1).toPandas()
+    copies = shuffled_copies(prepared, ["venue_id"], ["service_date"], {"a": 1, "phase": 2}, 2, seed=1).toPandas()
     assert len(copies) == 2 * 2 * len(days)
     for (venue, feature, _), rows in copies.sort_values("service_date").groupby(["venue_id", "feature", "repeat"]):
         first, second, third = np.stack(rows.inputs).T.tolist()
@@ -206,6 +227,7 @@ def test_article_outlook_covers_past_and_coming_weeks(outcome, medium_dir):
     articles = panel.lag_1.isna().sum()
     modes = outcome.rows.forecast_mode.value_counts().to_dict()
     assert modes == {"historical": len(panel) - articles, "forecast": articles, "long_range": 3 * articles}
+    assert outcome.rows.article_name.notna().all()
     past = outcome.rows.dropna(subset="actual_units")
     assert len(past) == modes["historical"]
     assert past.predicted_units.sum() == pytest.approx(past.actual_units.sum(), rel=0.03)
