@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bistrolake.errors import InvalidInputError
+from bistrolake.models.article_effects import EffectsModel
 from bistrolake.models.pooled import ModelSpec, PooledModel
 from bistrolake.operators.association import rank_correlation
 from bistrolake.operators.metrics import forecast_errors
-from bistrolake.operators.ordered import top_k
+from bistrolake.operators.ordered import number_rows, top_k
 from bistrolake.operators.reshape import melt, union_all
 from bistrolake.operators.skew import look_up
 from bistrolake.operators.splits import require_train_before_test
-from bistrolake.plans.article_panel import PANEL_KEY, with_memory, zero_filled_panel
+from bistrolake.plans.article_panel import PANEL_KEY, article_names, with_memory, zero_filled_panel
 from bistrolake.plans.periods import PERIOD_DRIVERS, WEEK_DAYS, period_drivers
+from bistrolake.plans.weather import PLAUSIBLE_WEATHER, report_sensor_faults
 from bistrolake.registry import job
 from bistrolake.schemas import VENUE, VENUE_ARTICLE, VENUE_PERIOD
 from bistrolake.session import in_parallel
@@ -28,7 +30,8 @@ TEST_PERIODS = 6
 WEEKS_AHEAD = 4
 PACE_MEMORY = ["lag_1", "ewma_3"]
 DRIVERS = [name for name in PERIOD_DRIVERS if name != "main_month"]
-SPEC = ModelSpec(VENUE_ARTICLE, "units_per_day", [*PACE_MEMORY, *DRIVERS], ["is_suggested"])
+PLAUSIBLE = {name: PLAUSIBLE_WEATHER[name] for name in ("temperature_mean", "wind_speed_max")}
+SPEC = ModelSpec(VENUE_ARTICLE, "units_per_day", [*PACE_MEMORY, *DRIVERS], ["is_suggested"], plausible=PLAUSIBLE)
 REPORTED_METRICS = ["mae", "relative_mae_pct", "rmse", "r2", "wape", "smape_all_rows", "within_25_pct", "within_40_pct"]
 
 
@@ -49,13 +52,40 @@ def _split(remembered: DataFrame, drivers: DataFrame) -> DataFrame:
     return rows.withColumn("is_test", F.expr(f"period_index >= period_count - {TEST_PERIODS}"))
 
 
+def model_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The panel of the venues that can be modelled, and its training and test rows, checked to be in that order."""
+    panel, drivers = _panel_and_drivers(spark, data_dir)
+    rows = materialize(_split(with_memory(panel), drivers))
+    require_train_before_test(rows, VENUE, "period_index")
+    return panel, rows
+
+
+@job
+def forecastable_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The articles that each venue's sales model can forecast, by name, with the known periods and the next one."""
+    sales = Tables(spark, data_dir)["article_sales"]
+    articles = materialize(
+        zero_filled_panel(sales)
+        .where(F.col("period_count") >= MIN_PERIODS)
+        .groupBy(*VENUE_ARTICLE)
+        .agg(
+            F.count("*").alias("known_periods"),
+            F.min("report_start").alias("first_period_start"),
+            F.date_add(F.max("report_end"), 1).alias("next_period_start"),
+            F.date_add(F.max("report_end"), WEEK_DAYS).alias("next_period_end"),
+        )
+        .join(article_names(sales), VENUE_ARTICLE)
+    )
+    leading = [*VENUE_ARTICLE, "article_name", "name_count", "list_position"]
+    listed = number_rows(articles, VENUE, ["article_name", "article_code"], "list_position", "bigint")
+    return listed.select(*leading, *listed.drop(*leading).columns)
+
+
 @job
 def article_sales_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and save the model of an article's units per day in a week, and return its test predictions."""
     lake = Lake(spark, output_dir)
-    panel, drivers = _panel_and_drivers(spark, data_dir)
-    rows = materialize(_split(with_memory(panel), drivers))
-    require_train_before_test(rows, VENUE, "period_index")
+    panel, rows = model_rows(spark, data_dir)
     model = PooledModel.fit(SPEC, rows.where("NOT is_test"))
     predictions = model.predict(rows.where("is_test")).selectExpr(
         *PANEL_KEY, "units_per_day AS actual", *PACE_MEMORY, "predicted"
@@ -67,14 +97,18 @@ def article_sales_model(spark: SparkSession, data_dir: str, output_dir: str | No
         "reports/article_sales_errors": forecast_errors(long, ["forecast"], REPORTED_METRICS),
         "reports/article_errors": forecast_errors(long, [*VENUE_ARTICLE, "forecast"], REPORTED_METRICS),
     }
-    volumes = tested.groupBy(*VENUE_ARTICLE).agg(F.avg("actual").alias("volume"))
-    effects = model.levels.table.withColumnRenamed("units_per_day_level", "effect").join(volumes, VENUE_ARTICLE)
+
+    def report_effects() -> None:
+        effects = EffectsModel.fit(rows.where("NOT is_test")).effects_with_volume(panel)
+        lake.write("reports/article_effect_ranking", rank_correlation(effects, VENUE, "effect", "total_units"))
+
     in_parallel(
         spark,
         [
             lambda: model.save(lake.path(MODEL)),
             lambda: lake.write_all(errors),
-            lambda: lake.write("reports/article_effect_ranking", rank_correlation(effects, VENUE, "effect", "volume")),
+            lambda: report_sensor_faults(Tables(spark, data_dir), lake),
+            report_effects,
         ],
     )
     return tested
@@ -130,13 +164,14 @@ def article_sales_outlook(
         PooledModel.fit(SPEC, past.where("NOT is_test")).save(path)
     predicted = PooledModel.load(spark, path).predict(union_all([coming, past]) if with_history else coming)
     mode = "CASE WHEN weeks_ahead IS NULL THEN 'historical' WHEN weeks_ahead = 1 THEN 'forecast' ELSE 'long_range' END"
-    return predicted.selectExpr(
+    return predicted.join(article_names(Tables(spark, data_dir)["article_sales"]), VENUE_ARTICLE).selectExpr(
         *VENUE,
         "weeks_ahead",
         "report_start AS period_start",
         "report_end AS period_end",
         f"{mode} AS forecast_mode",
         "article_code",
+        "article_name",
         "greatest(predicted, 0D) AS predicted_units_per_day",
         "(datediff(report_end, report_start) + 1) * predicted_units_per_day AS predicted_units",
         "units AS actual_units",
@@ -155,4 +190,4 @@ def article_top_forecast(
     outlook = article_sales_outlook(spark, data_dir, output_dir, with_history=False, driver_overrides=driver_overrides)
     week = [*VENUE, "weeks_ahead"]
     ranked = top_k(outlook, week, [F.desc("predicted_units_per_day"), "article_code"], top, "forecast_rank")
-    return ranked.select(*week, "forecast_rank", *outlook.drop(*week, "actual_units").columns)
+    return ranked.select(*week, "forecast_rank", *outlook.drop(*week, "article_name", "actual_units").columns)

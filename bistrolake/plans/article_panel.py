@@ -98,6 +98,12 @@ def with_labels(panel: DataFrame, sales: DataFrame) -> DataFrame:
     )
 
 
+def article_names(sales: DataFrame) -> DataFrame:
+    """The name under which each article of the panel was first sold, and how many names it has had."""
+    first = F.min(F.struct(*PERIOD, "article_name"))["article_name"].alias("article_name")
+    return paid_sales(sales).groupBy(*VENUE_ARTICLE).agg(first, F.count_distinct("article_name").alias("name_count"))
+
+
 def article_scales(panel: DataFrame) -> DataFrame:
     """How much each article sells per day, how steadily, and in what share of its periods not at all."""
     return panel.groupBy(*VENUE_ARTICLE).agg(
