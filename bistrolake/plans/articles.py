@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bistrolake.errors import InvalidInputError
 from bistrolake.functions.dates import days_spanned
 from bistrolake.functions.numeric import cents, percent
 from bistrolake.operators.checks import require_same_count
-from bistrolake.operators.ordered import running_totals
+from bistrolake.operators.ordered import running_totals, top_k
 from bistrolake.operators.panels import complete_grid, index_periods
+from bistrolake.operators.quantiles import exact_quantiles
 from bistrolake.operators.series import Series
 from bistrolake.operators.skew import look_up
 from bistrolake.registry import job
@@ -210,3 +212,24 @@ def department_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         percent("amount", "earned_total").alias("amount_pct"),
         F.col("units_rank").cast("int"),
     )
+
+
+@job
+def top_sales_groups(
+    spark: SparkSession,
+    data_dir: str,
+    by: str = "article_name",
+    measure: str = "amount",
+    statistic: str = "sum",
+    top: int = 15,
+) -> DataFrame:
+    """Each venue's leading articles or departments by the sum, mean or median of their weekly amounts or units."""
+    if statistic not in ("sum", "mean", "median"):
+        raise InvalidInputError("the statistic must be sum, mean or median")
+    group = [*VENUE, "group_name"]
+    rows = Tables(spark, data_dir)["article_sales"].select(*VENUE, F.col(by).alias("group_name"), measure).dropna()
+    if statistic == "median":
+        values = exact_quantiles(rows, group, measure, {"group_value": 0.5})
+    else:
+        values = rows.groupBy(*group).agg(getattr(F, statistic)(measure).alias("group_value"))
+    return top_k(values, VENUE, [F.round("group_value", 6).desc(), "group_name"], top, "group_rank")

@@ -184,10 +184,11 @@ def daily_booking_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def booking_outcome_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How bookings end, by channel, shift, weekday and hour of the visit, as counts and shares of each bucket."""
+    """How bookings end, by channel, shift, year, weekday and hour of the visit, as counts and shares of each bucket."""
     factors = {
         "origin": F.col("origin"),
         "shift": F.col("shift"),
+        "year": F.year("reservation_datetime").cast("string"),
         "weekday": F.weekday(F.col("reservation_datetime").cast("date")).cast("string"),
         "hour": F.hour("reservation_datetime").cast("string"),
     }

@@ -1,8 +1,9 @@
 -- uses: silver_reservations
 WITH buckets AS (
-    SELECT s.venue_id, status_group AS outcome, unnest(['origin', 'shift', 'weekday', 'hour']) AS factor,
+    SELECT s.venue_id, status_group AS outcome, unnest(['origin', 'shift', 'weekday', 'hour', 'year']) AS factor,
         coalesce(unnest([
-            s.origin, shift, (isodow(reservation_datetime) - 1)::varchar, hour(reservation_datetime)::varchar
+            s.origin, shift, (isodow(reservation_datetime) - 1)::varchar, hour(reservation_datetime)::varchar,
+            year(reservation_datetime)::varchar
         ]), '(missing)') AS bucket
     FROM silver_reservations s JOIN reservations USING (row_id)
     WHERE status_group IS NOT NULL
