@@ -1,5 +1,6 @@
 """The readers on awkward deliveries. All names, numbers and damaged contents here are made up for the tests."""
 
+import json
 from datetime import date, datetime
 
 import pytest
@@ -8,13 +9,16 @@ from bistrolake import settings
 from bistrolake.errors import DataCheckError
 from bistrolake.plans import reservations, reviews
 from bistrolake.plans.receipts import reconcile
+from bistrolake.plans.weather import bronze_weather_blocks
+from bistrolake.plans.workbooks import bronze_reservations
 from bistrolake.sources import csv_files, partner_files, receipts, weather_files
 from bistrolake.sources.lexicon import Lexicon
 from bistrolake.sources.markdown import markdown_chunks
 from bistrolake.sources.partner_entities import ENTITIES
 from bistrolake.sources.tables import Tables
+from bistrolake.sources.uploads import read_text_folder
 from bistrolake.sources.workbooks import Workbooks
-from tests.support import frame, rows_of
+from tests.support import deliver, frame, rows_of
 
 
 def workbooks(sheets: dict[str, list[list]]) -> Workbooks:
@@ -270,3 +274,32 @@ def test_a_table_with_missing_columns_is_refused(spark, tmp_path):
     frame("venue_id bigint", [(1,)]).write.parquet(str(tmp_path / "tickets.parquet"))
     with pytest.raises(DataCheckError, match="document_total"):
         Tables(spark, str(tmp_path)).validated("tickets")
+
+
+def test_bronze_keeps_the_cells_of_unknown_booking_columns(spark, tmp_path, lake):
+    header = ["Fecha", "Hora", "Estado", "Turno", "Personas", "Alergias", "Estado", "Grupo"]
+    line = ["2026-07-01", "21:00:00", "Sentada", "Cena", "2", "gluten", "Madrid", "boda", "sin título"]
+    data_dir = deliver(tmp_path, sheet_rows=[(1, "r.xlsx", 0, header), (1, "r.xlsx", 1, line)])
+    assert "extra_json" not in bronze_reservations(spark, data_dir, lake.root).columns
+    assert json.loads(lake.read("bronze/reservations").first().extra_json) == [
+        {"header": "Alergias", "field": "gluten"},
+        {"header": "Estado", "field": "Madrid"},
+        {"field": "sin título"},
+    ]
+
+
+def test_bronze_has_a_column_for_every_delivered_measure(spark, tmp_path, lake):
+    body = "time,relative_humidity_2m (%),pm2.5,VENUE_ID\n2026-07-01T10:00,40,9,3\n"
+    body += "time,snowfall_sum (cm)\n2026-07-01,1.5"
+    bronze_weather_blocks(spark, deliver(tmp_path, text_files=[(1, 7, "weather", "w.csv", body)]), lake.root)
+    hourly = ["venue_id", "relative_humidity_2m", "pm2_5", "VENUE_ID_", "rain"]
+    assert rows_of(lake.read("bronze/hourly_weather"), *hourly) == [(7, 40, 9, 3, None)]
+    assert rows_of(lake.read("bronze/daily_weather"), "snowfall_sum") == [(1.5,)]
+
+
+def test_uploaded_text_files_become_a_table(spark, tmp_path):
+    for name in ("knowledge/menú del día.md", "knowledge/notas.txt", "suelto.md"):
+        path = tmp_path / "venue_id=7" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("# Menú", encoding="utf-8")
+    assert rows_of(read_text_folder(spark, str(tmp_path))) == [(1, 7, "knowledge", "menú del día.md", "# Menú", None)]
