@@ -16,6 +16,7 @@ from bistrolake.storage import files
 
 # A row group is read by one task, and well-compressed rows would otherwise fill one by the million.
 ROW_GROUP_ROWS = 100_000
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _written: list[str] = []
 
@@ -45,6 +46,20 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """``materialize`` for a step with large shuffles, whose files Spark is asked to free as soon as it is written.
+
+    They would otherwise stay on the executors' disks until some later garbage collection.
+    """
+    settings = frame.sparkSession.conf
+    before = settings.get(FREE_SHUFFLES)
+    settings.set(FREE_SHUFFLES, "true")
+    try:
+        return materialize(frame)
+    finally:
+        settings.set(FREE_SHUFFLES, before)
+
+
 @contextmanager
 def scratch_cleanup(spark: SparkSession) -> Iterator[None]:
     """On leaving, remove the scratch tables that this process wrote meanwhile. Use their results inside the block."""

@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from bistrolake.storage.keyed_table import KeyedTable
-from bistrolake.storage.scratch import materialize, scratch_cleanup, shared_folder
+from bistrolake.storage.scratch import FREE_SHUFFLES, checkpoint, materialize, scratch_cleanup, shared_folder
 from tests.support import frame, rows_of
 
 SCHEMA = "id int, value string"
@@ -67,3 +67,9 @@ def test_cleanup_removes_only_the_scratch_tables_of_its_block(spark):
         written = materialize(earlier).inputFiles()
     assert not any(Path(file.removeprefix("file://")).exists() for file in written)
     assert rows_of(earlier) == [(1, "a")]
+
+
+def test_a_checkpoint_outlives_its_shuffles_and_leaves_the_session_as_it_was(spark):
+    before = spark.conf.get(FREE_SHUFFLES)
+    assert rows_of(checkpoint(frame(SCHEMA, [(1, "a")] * 2).distinct())) == [(1, "a")]
+    assert spark.conf.get(FREE_SHUFFLES) == before
