@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import SparkSession
 
 # The text that is worked on at once. Arrays derived from it are some tens of times larger.
 CHUNK_BYTES = 1 << 21
@@ -16,6 +17,15 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 1 << 64)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Let this session send Python about a chunk at a time.
+
+    Spark's default batch is 10,000 rows. Of whole documents that is tens of megabytes, held several times over outside
+    the heap for each running task.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", CHUNK_BYTES * 7 // 8)
+
+
 def chunks(texts: pa.Array, max_rows: int = CHUNK_ROWS, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Consecutive ranges of rows within both limits; a longer text is a range of its own."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bistrolake.errors import InvalidInputError
-from bistrolake.llm.batches import CHUNK_BYTES, as_lists, chunks, text_bytes
+from bistrolake.llm.batches import CHUNK_BYTES, as_lists, chunks, text_bytes, use_small_batches
 from bistrolake.llm.documents import with_fields
 from bistrolake.llm.fitting import minimise
 from bistrolake.llm.ordering import uniform
@@ -164,6 +164,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float =
     no letter is ``und`` with score 0, as is every text under a model without languages. Ties go to the first language
     by name.
     """
+    use_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
     @F.arrow_udf("struct<lang_pred: string, score: double, ambiguous: boolean>")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bistrolake.errors import InvalidInputError
-from bistrolake.llm.batches import as_lists, text_chunks, whole_groups
+from bistrolake.llm.batches import as_lists, text_chunks, use_small_batches, whole_groups
 from bistrolake.llm.chosen_path import Forest, candidate_groups
 from bistrolake.llm.components import connected_components, smallest_reachable
 from bistrolake.llm.documents import DOCUMENT_KEY, attach, document_key, fetch, unpack
@@ -149,6 +149,7 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     if similarity.shingle_words < 1 or similarity.node_size < 2:
         raise InvalidInputError("a shingle has at least one word, and a node holds at least two sets")
     forest = Forest.for_recall(similarity.threshold, similarity.recall)
+    use_small_batches(docs.sparkSession)
     sketches = materialize(
         docs.select(document_key(), "text").mapInArrow(
             partial(sketch, similarity.shingle_words, similarity.seed),

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bistrolake.errors import InvalidInputError
-from bistrolake.llm.batches import bounds_of, count_up, text_chunks
+from bistrolake.llm.batches import bounds_of, count_up, text_chunks, use_small_batches
 from bistrolake.llm.bin_completion import Filling, bin_completion
 from bistrolake.llm.documents import unpack
 from bistrolake.llm.ordering import even_slices, running_offsets, uniform
@@ -63,6 +63,7 @@ def token_pieces(docs: DataFrame, capacity: int, end_id: int, tokenizer_path: st
     """
     if capacity < 1:
         raise InvalidInputError("a sequence holds at least one token")
+    use_small_batches(docs.sparkSession)
     tokenizer = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         partial(_cut, tokenizer, capacity, end_id), "doc_id long, piece int, start long, length long, ids binary"

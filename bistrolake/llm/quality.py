@@ -5,7 +5,7 @@ of its neighbours. A document is kept if enough of its words lie in content line
 mostly repetition.
 """
 
-from functools import partial
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bistrolake.llm.batches import Words, as_lists, chunks, count_up, scramble
+from bistrolake.llm.batches import Words, as_lists, chunks, count_up, scramble, use_small_batches
 from bistrolake.llm.documents import WORD, with_fields
 from bistrolake.llm.line_crf import LineModel
 from bistrolake.settings import SEED
@@ -151,7 +151,7 @@ def weak_line_labels(
     return marked.select("text", content.alias("content_lines"))
 
 
-def _training_rows(batches):
+def _training_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in chunks(batch["text"]):
             lines, chunk = Lines(batch["text"][rows]), batch[rows]
@@ -217,11 +217,11 @@ def judge_quality(docs: DataFrame, model: LineModel = PRIOR, rules: Rules = Rule
     Each whole text is judged by itself, without a shuffle, so ids and repeats play no part. A null or empty text is one
     line without words; it has a share of 0 and is not kept. Lines without a word are never content.
     """
-    judge_chunk = partial(_judge, model, rules)
+    use_small_batches(docs.sparkSession)
 
     @F.arrow_udf(_VERDICT)
     def judge(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([judge_chunk(texts[rows]) for rows in chunks(texts)])
+        return pa.concat_arrays([_judge(model, rules, texts[rows]) for rows in chunks(texts)])
 
     # Left to itself, Spark would copy the call into a later filter and judge every text twice.
     return with_fields(docs, judge.asNondeterministic()("text"))

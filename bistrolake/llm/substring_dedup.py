@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from bistrolake.errors import InvalidInputError
 from bistrolake.functions.arrays import let
-from bistrolake.llm.batches import Words, as_lists, bounds_of, count_up, text_chunks, whole_groups
+from bistrolake.llm.batches import Words, as_lists, bounds_of, count_up, text_chunks, use_small_batches, whole_groups
 from bistrolake.llm.documents import DOCUMENT_KEY, attach, document_key, excerpt, whole_text, word_count
 from bistrolake.operators.skew import look_up
 from bistrolake.storage.scratch import materialize
@@ -181,6 +181,7 @@ def duplicate_factors(docs: DataFrame, min_words: int = 50, max_anchor_passages:
     """
     if min_words < 1:
         raise InvalidInputError("a repeat has at least one word")
+    use_small_batches(docs.sparkSession)
     texts = docs.select("doc_id", "text")
     passages = materialize(
         texts.select(document_key(), "text").mapInArrow(
