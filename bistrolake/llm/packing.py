@@ -30,13 +30,18 @@ logger = logging.getLogger(__name__)
 ID_TYPE = np.dtype("<u4")
 
 
+def _encoder(tokenizer: Broadcast) -> Encoder:
+    """A worker keeps a broadcast between its tasks, so an encoder stored on it keeps the words that it has met."""
+    if not hasattr(tokenizer, "encoder"):
+        tokenizer.encoder = Encoder(tokenizer.value)
+    return tokenizer.encoder
+
+
 def _cut(
     tokenizer: Broadcast, capacity: int, end_id: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder = None
     for chunk in text_chunks(batches, max_bytes=1 << 22):
-        encoder = encoder or Encoder(tokenizer.value)
-        ids, bounds = encoder.encode(chunk["text"])
+        ids, bounds = _encoder(tokenizer).encode(chunk["text"])
         ids, sizes = np.insert(ids, bounds[1:], end_id).astype(ID_TYPE, copy=False), np.diff(bounds) + 1
         counts = -(-sizes // capacity)
         owner, piece = np.repeat(np.arange(len(sizes)), counts), count_up(counts)

@@ -12,9 +12,9 @@ from tokenizers import Tokenizer
 from bistrolake.errors import InvalidInputError
 from bistrolake.llm.batches import bounds_of, text_bytes
 
-# The different words whose ids a task remembers; beyond that it starts afresh.
+# The ids of this many different words are remembered: the first ones met, among which are the frequent ones.
 REMEMBERED_WORDS = 1_000_000
-WORDS_PER_CALL = 4096
+WORDS_PER_CALL = 512
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -65,9 +65,10 @@ class Encoder:
         self.known, self.known_ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
 
     def _look_up(self, different: pa.Array) -> pa.Array:
-        if len(self.known) > REMEMBERED_WORDS or not self.by_word:
-            self.known, self.known_ids = self.known[:0], self.known_ids[:0]
-        places = pc.index_in(different, self.known).fill_null(-1).to_numpy().copy()
+        kept = REMEMBERED_WORDS if self.by_word else 0
+        self.known, self.known_ids = self.known[:kept], self.known_ids[:kept]
+        needed, places = pc.index_in(self.known, different).fill_null(-1).to_numpy(), np.full(len(different), -1)
+        places[needed[needed >= 0]] = np.flatnonzero(needed >= 0)
         new = different.filter(places < 0)
         places[places < 0] = len(self.known) + np.arange(len(new))
         learned = [self.known_ids]
