@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SLICES_PER_TASK = 8
+# More slices even out the tasks that sort them, and lengthen the one list of sums that each stratum has.
+SLICES_PER_TASK = 3
 
 
 def uniform(*values: Column | str) -> Column:
