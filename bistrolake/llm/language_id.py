@@ -5,8 +5,8 @@ with one sign from those with the other. A text gets the codeword nearest to the
 loss-weighted decoding (Escalera, Pujol and Radeva, 2008), so a few wrong bits do no harm.
 """
 
+import math
 from collections.abc import Iterator
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +30,7 @@ LONGEST_GRAM = 4
 # The model grows with the languages, so a label column with more values than this is refused.
 MAX_LANGUAGES = 512
 TEXTS_PER_TASK = 1000
+SAMPLE_LANES = 10
 PENALTY = 0.01
 
 
@@ -88,7 +89,7 @@ def _feature_chunks(texts: pa.Array) -> Iterator[np.ndarray]:
 
 
 def _fit_share(code: np.ndarray, examples: pa.Table) -> pa.Table:
-    examples = examples.sort_by([("label", "ascending"), ("rank", "ascending")])
+    examples = examples.sort_by([(name, "ascending") for name in ("label", "lane", "rank")])
     features = np.concatenate(list(_feature_chunks(examples["text"].combine_chunks())))
     signs = code[examples["label"].to_numpy()].astype(np.float32)
 
@@ -133,10 +134,12 @@ def fit_language_model(labelled: DataFrame, texts_per_language: int = 1000, seed
     label, draw = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int"), uniform(F.lit(seed), "text")
     drawn = usable.where(draw < F.get(rates, label)).select("text", label.alias("label")).distinct()
     tasks = sum(min(size, texts_per_language) for size in sizes.values()) // TEXTS_PER_TASK + 1
-    sample = materialize(top_k(drawn, ["label"], [draw], texts_per_language, "rank"))
-    shares = sample.withColumn("share", (F.col("rank") + F.col("label")) % tasks).groupBy("share")
-    fit_share = partial(_fit_share, code)
-    fits = shares.applyInArrow(lambda rows: fit_share(rows), "bit long, weights array<double>")
+    # Each language is cut to its quota in a few lanes, so that no task sorts all of it.
+    lanes = math.gcd(texts_per_language, SAMPLE_LANES)
+    laned = drawn.withColumn("lane", F.pmod(F.xxhash64("text"), lanes))
+    sample = materialize(top_k(laned, ["label", "lane"], [draw], texts_per_language // lanes, "rank"))
+    shares = sample.withColumn("share", F.expr("rank + lane + label") % tasks).groupBy("share")
+    fits = shares.applyInArrow(lambda rows: _fit_share(code, rows), "bit long, weights array<double>")
     _as_matrix(fits.select("bit", F.posexplode("weights")).groupBy("pos", "bit").avg("col"), model.weights)
     checks = shares.applyInArrow(lambda rows: _right_bits(model, rows), "label int, right array<boolean>")
     accuracy = F.expr("(count_if(col) + 1) / (count(*) + 2)")
