@@ -10,7 +10,6 @@ for one block, so neither side is broadcast and equal vectors do not pile up.
 """
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -89,7 +88,8 @@ class IndexShard:
     """One row of the index, ready to be searched. ``postings_read`` counts what its searches have added up."""
 
     def __init__(self, row: pa.Table):
-        stored = {name: row[name].combine_chunks().flatten().to_numpy() for name in row.column_names[2:8]}
+        lists = [field.name for field in row.schema if pa.types.is_list(field.type)]
+        stored = {name: row[name].combine_chunks().flatten().to_numpy() for name in lists}
         self.vec_ids = stored["vec_ids"]
         self.vectors = stored["components"].reshape(len(self.vec_ids), -1)
         self.postings_read = 0
@@ -164,7 +164,7 @@ def search(index: DataFrame, queries: DataFrame, k: int, skip_own: bool = True,
         F.expr(f"explode(sequence(0L, {last_shard})) AS shard"),
     )
     tiles = shards.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block"))
-    search_tile = partial(_search_tile, k, skip_own)
-    hits = tiles.applyInArrow(lambda row, block: search_tile(row, block), "query_id long, vec_id long, score long")
+    schema = "query_id long, vec_id long, score long"
+    hits = tiles.applyInArrow(lambda row, block: _search_tile(k, skip_own, row, block), schema)
     ranked = top_k(hits, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
     return ranked.select("query_id", "rank", "vec_id", "score")
