@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bistrolake.errors import InvalidInputError
-from bistrolake.llm.batches import as_lists, text_chunks, use_small_batches, whole_groups
+from bistrolake.llm.batches import use_small_batches, whole_groups
 from bistrolake.llm.chosen_path import Forest, candidate_groups
 from bistrolake.llm.components import connected_components, smallest_reachable
 from bistrolake.llm.documents import DOCUMENT_KEY, attach, document_key, fetch, unpack
@@ -39,26 +39,34 @@ class Similarity(NamedTuple):
     shingle_words: int = 5
     threshold: float = 0.8
     recall: float = 0.999
-    node_size: int = 256
+    node_size: int = 128
     seed: int = SEED
 
 
-def _link_tiles(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    share = Fraction(similarity.threshold).limit_denominator(10**6)
+def _by_tile(members: DataFrame) -> DataFrame:
+    return members.repartition("tile").sortWithinPartitions("tile", "doc_id")
+
+
+def _tiles(batches: Iterable[pa.RecordBatch], shingle_words: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """The rows and the shingle sets of each tile."""
     for rows in whole_groups(batches, "tile"):
-        sets, ids = shingle_sets(rows["text"], similarity.shingle_words), rows["doc_id"].to_numpy()
-        sizes, roots = np.array(list(map(len, sets))), ids.copy()
+        sets = shingle_sets(rows["text"], shingle_words)
         for first, members in zip(*np.unique(rows["tile"].to_numpy(), return_index=True, return_counts=True)[1:]):
-            tile = slice(first, first + members)
-            common = overlaps(sets[tile])
-            linked = share.denominator * common >= share.numerator * (sizes[tile, None] + sizes[tile] - common)
-            roots[tile] = ids[tile][smallest_reachable(members, *np.nonzero(np.triu(linked, 1)))]
+            yield rows.slice(first, members), sets[first : first + members]
+
+
+def _link_tiles(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    share = Fraction(similarity.threshold).limit_denominator(10**6)
+    for rows, sets in _tiles(batches, similarity.shingle_words):
+        ids, sizes, common = rows["doc_id"].to_numpy(), np.array(list(map(len, sets))), overlaps(sets)
+        linked = share.denominator * common >= share.numerator * (sizes[:, None] + sizes - common)
+        roots = ids[smallest_reachable(len(ids), *np.nonzero(np.triu(linked, 1)))]
         yield pa.record_batch({"high": ids[roots < ids], "low": roots[roots < ids]})
 
 
 def _links(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     """Links that span what the exact comparison of all sets within each ``tile`` connects."""
-    ordered = tiles.select("tile", "doc_id", "text").repartition("tile").sortWithinPartitions("tile", "doc_id")
+    ordered = _by_tile(tiles.select("tile", "doc_id", "text"))
     return ordered.mapInArrow(partial(_link_tiles, similarity), "high long, low long")
 
 
@@ -72,11 +80,13 @@ def _block(blocks: str, salt: Column) -> Column:
     return F.pmod(F.xxhash64("leader", "doc_id", salt), blocks)
 
 
-def _list_shingles(shingle_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches):
-        sets = shingle_sets(chunk["text"], shingle_words)
-        shingles = as_lists(np.concatenate(sets).view(np.int64), np.array(list(map(len, sets))))
-        yield chunk.drop_columns("text").append_column("shingles", shingles)
+def _count_holders(shingle_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each different shingle of a tile, with its number of holders and one of them."""
+    for rows, sets in _tiles(batches, shingle_words):
+        shingles, first, holders = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
+        owners = np.repeat(np.arange(len(sets)), list(map(len, sets)))[first]
+        counted = rows.select(["leader", "doc_id", "n_shingles"]).take(owners)
+        yield counted.append_column("shingle", shingles.view(np.int64)).append_column("holders", holders)
 
 
 def _unlinkable(members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -85,14 +95,14 @@ def _unlinkable(members: DataFrame, similarity: Similarity) -> DataFrame:
     Sets of sizes a and b are linked only if they share t / (1 + t) * (a + b) shingles, and a set cannot share those
     that no other member has.
     """
-    shingles = members.select("leader", "doc_id", "n_shingles", "text").mapInArrow(
-        partial(_list_shingles, similarity.shingle_words),
-        "leader long, doc_id long, n_shingles long, shingles array<long>",
+    tiles = members.withColumn("tile", F.xxhash64("leader", _block("blocks", F.lit(0))))
+    counted = _by_tile(tiles).mapInArrow(
+        partial(_count_holders, similarity.shingle_words),
+        "leader long, doc_id long, n_shingles long, shingle long, holders long",
     )
     private = (
-        shingles.withColumn("shingle", F.explode("shingles"))
-        .groupBy("leader", "shingle")
-        .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles"))
+        counted.groupBy("leader", "shingle")
+        .agg(F.sum("holders").alias("holders"), *[F.min(name).alias(name) for name in ("doc_id", "n_shingles")])
         .where("holders = 1")
         .groupBy("leader", "doc_id", "n_shingles")
         .count()
