@@ -24,7 +24,7 @@ from bistrolake.functions.arrays import let
 from bistrolake.llm.batches import Words, as_lists, bounds_of, count_up, text_chunks, use_small_batches, whole_groups
 from bistrolake.llm.documents import DOCUMENT_KEY, attach, document_key, excerpt, whole_text, word_count
 from bistrolake.operators.skew import look_up
-from bistrolake.storage.scratch import materialize
+from bistrolake.storage.scratch import checkpoint
 
 # Two 64-bit hashes together name the wording of a passage.
 WORDING = ["anchor", "fingerprint"]
@@ -152,7 +152,8 @@ def _with_text(wordings: DataFrame, texts: DataFrame) -> DataFrame:
     passage = F.struct(*WORDING, "copies", "first.start", "first.length")
     wanted = wordings.groupBy("first.document").agg(F.collect_list(passage).alias("passages"))
     holders = attach(texts, wanted, lambda found: {"passages": found["passages"]}).where("passages IS NOT NULL")
-    return holders.select("text", "passages").mapInArrow(
+    # With doc_id kept, this is the same shuffle of texts as the one that cuts them later, and Spark does it once.
+    return holders.select("doc_id", "text", "passages").mapInArrow(
         _spell_passages, "anchor long, fingerprint long, copies long, text string"
     )
 
@@ -183,20 +184,20 @@ def duplicate_factors(docs: DataFrame, min_words: int = 50, max_anchor_passages:
         raise InvalidInputError("a repeat has at least one word")
     use_small_batches(docs.sparkSession)
     texts = docs.select("doc_id", "text")
-    passages = materialize(
+    passages = checkpoint(
         texts.select(document_key(), "text").mapInArrow(
             partial(_locate_passages, min_words),
             f"{DOCUMENT_KEY}, start int, length int, anchor long, fingerprint long, anchor_hits int",
         )
     )
     shared_anchors = passages.groupBy("anchor").agg(F.sum("anchor_hits").alias("hits")).where("hits > 1").drop("hits")
-    occurrences = materialize(look_up(passages.drop("anchor_hits"), shared_anchors, ["anchor"]))
-    wordings = materialize(
+    occurrences = checkpoint(look_up(passages.drop("anchor_hits"), shared_anchors, ["anchor"]))
+    wordings = checkpoint(
         occurrences.groupBy(*WORDING).agg(
             F.count("*").alias("copies"), F.min(F.struct("document", "start", "length")).alias("first")
         )
     )
-    common = materialize(wordings.groupBy("anchor").count().where(F.col("count") > max_anchor_passages))
+    common = checkpoint(wordings.groupBy("anchor").count().where(F.col("count") > max_anchor_passages))
     factors = (
         _with_text(wordings.join(common, "anchor", "left_anti"), texts)
         .repartition("anchor")
