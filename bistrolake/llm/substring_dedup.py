@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bistrolake.errors import InvalidInputError
-from bistrolake.functions.arrays import let
 from bistrolake.llm.batches import Words, as_lists, bounds_of, count_up, text_chunks, use_small_batches, whole_groups
 from bistrolake.llm.documents import DOCUMENT_KEY, attach, document_key, excerpt, whole_text, word_count
 from bistrolake.operators.skew import look_up
@@ -100,8 +99,7 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _locate_passages(min_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    gram = min_words // 3 + 1
+def _locate_passages(min_words: int, gram: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     grams_per_window = min_words - gram + 1
     for chunk in text_chunks(batches):
         words = Words(chunk["text"])
@@ -119,6 +117,7 @@ def _locate_passages(min_words: int, batches: Iterable[pa.RecordBatch]) -> Itera
         yield pa.record_batch(
             {
                 "document": chunk["document"].take(owners[opening]),
+                "copies": chunk["copies"].take(owners[opening]),
                 "start": (starts - words.bounds[owners[opening]]).astype(np.int32),
                 "length": lengths.astype(np.int32),
                 "anchor": anchors[opening].view(np.int64),
@@ -158,43 +157,19 @@ def _with_text(wordings: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def _single_window_factors(passages: DataFrame, min_words: int) -> DataFrame:
-    """The factors of passages whose anchor is too common for one block. They are divided further, by whole windows,
-    and a window is a factor exactly when its wording comes up twice.
-    """
-
-    def digests(tokens: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(tokens) - min_words + 1)
-        return F.transform(starts, lambda start: F.unhex(F.md5(F.array_join(F.slice(tokens, start, min_words), " "))))
-
-    each_window = F.posexplode(let(F.split("text", " "), digests)).alias("skip", "digest")
-    windows = passages.select(*WORDING, "copies", each_window)
-    twice = windows.groupBy("digest").agg(F.sum("copies").alias("found")).where("found > 1")
-    return look_up(windows, twice, ["digest"]).select(*WORDING, "skip", F.lit(min_words).alias("matched"))
-
-
-def duplicate_factors(docs: DataFrame, min_words: int = 50, max_anchor_passages: int = 2000) -> DataFrame:
-    """``document``, ``start`` and exclusive ``end`` (in words) of factors that together cover exactly the windows of
-    ``min_words`` words which also start somewhere else. Factors may overlap.
-
-    Equal passages are parsed once, so a group of copies of any size adds one passage to a block. An anchor with more
-    than ``max_anchor_passages`` different passages is split by whole windows, with the same result.
-    """
-    if min_words < 1:
-        raise InvalidInputError("a repeat has at least one word")
-    use_small_batches(docs.sparkSession)
-    texts = docs.select("doc_id", "text")
+def _factors(texts: DataFrame, min_words: int, gram: int, max_anchor_passages: int) -> DataFrame:
+    """``duplicate_factors`` with anchors of ``gram`` words, for texts that each stand for a number of ``copies``."""
     passages = checkpoint(
-        texts.select(document_key(), "text").mapInArrow(
-            partial(_locate_passages, min_words),
-            f"{DOCUMENT_KEY}, start int, length int, anchor long, fingerprint long, anchor_hits int",
+        texts.select(document_key(), "copies", "text").mapInArrow(
+            partial(_locate_passages, min_words, gram),
+            f"{DOCUMENT_KEY}, copies long, start int, length int, anchor long, fingerprint long, anchor_hits int",
         )
     )
-    shared_anchors = passages.groupBy("anchor").agg(F.sum("anchor_hits").alias("hits")).where("hits > 1").drop("hits")
-    occurrences = checkpoint(look_up(passages.drop("anchor_hits"), shared_anchors, ["anchor"]))
+    hits = passages.groupBy("anchor").agg(F.expr("sum(copies * anchor_hits) AS hits"))
+    occurrences = checkpoint(look_up(passages.drop("anchor_hits"), hits.where("hits > 1").drop("hits"), ["anchor"]))
     wordings = checkpoint(
         occurrences.groupBy(*WORDING).agg(
-            F.count("*").alias("copies"), F.min(F.struct("document", "start", "length")).alias("first")
+            F.sum("copies").alias("copies"), F.min(F.struct("document", "start", "length")).alias("first")
         )
     )
     common = checkpoint(wordings.groupBy("anchor").count().where(F.col("count") > max_anchor_passages))
@@ -206,11 +181,30 @@ def duplicate_factors(docs: DataFrame, min_words: int = 50, max_anchor_passages:
     )
     if not common.isEmpty():
         crowded = _with_text(wordings.join(common, "anchor", "left_semi"), texts)
-        factors = factors.unionByName(_single_window_factors(crowded, min_words))
+        crowded = checkpoint(crowded.withColumn("doc_id", F.col("fingerprint")))
+        inner = _factors(crowded, min_words, min_words, max_anchor_passages)
+        inner = inner.join(crowded.select(document_key(), *WORDING), "document")
+        factors = factors.unionByName(inner.selectExpr(*WORDING, "start AS skip", "end - start AS matched"))
     placed = occurrences.join(factors, WORDING)
     return placed.selectExpr("document", "start + skip AS start", "start + skip + matched AS end")
 
 
+def duplicate_factors(docs: DataFrame, min_words: int = 50, max_anchor_passages: int = 256) -> DataFrame:
+    """``document``, ``start`` and exclusive ``end`` (in words) of factors that together cover exactly the windows of
+    ``min_words`` words which also start somewhere else. Factors may overlap.
+
+    Equal passages are parsed once, so a group of copies of any size adds one passage to a block. If an anchor has more
+    than ``max_anchor_passages`` different ones, they are parsed as a corpus of their own in which every window is its
+    own anchor. That spreads them over all blocks, with the same result.
+    """
+    if min(min_words, max_anchor_passages) < 1:
+        raise InvalidInputError("a repeat has at least one word, and an anchor at least one passage")
+    use_small_batches(docs.sparkSession)
+    return _factors(
+        docs.selectExpr("doc_id", "text", "1L AS copies"), min_words, min_words // 3 + 1, max_anchor_passages
+    )
+
+
 def _span(start: Column, end: Column) -> Column:
     return F.struct(start.alias("start"), end.alias("end"))
 
@@ -227,7 +221,7 @@ def duplicate_spans(factors: DataFrame) -> DataFrame:
     return edges.select("document", F.zip_with(opening, closing, _span).alias("spans"))
 
 
-def remove_repeated_spans(docs: DataFrame, min_words: int = 50, max_anchor_passages: int = 2000) -> DataFrame:
+def remove_repeated_spans(docs: DataFrame, min_words: int = 50, max_anchor_passages: int = 256) -> DataFrame:
     """Remove every word covered by a run of ``min_words`` words that also starts elsewhere, in any document or its own.
 
     All occurrences go, the first too, and runs are judged on the input. Returns every row with what is left as
