@@ -1,6 +1,7 @@
 """Taking all exports of newly onboarded restaurants through Bronze to Silver, whichever entities they deliver."""
 
 from collections import defaultdict
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,6 @@ from bistrolake.plans.tickets import flag_by_own_data
 from bistrolake.plans.tips import clean_tips
 from bistrolake.registry import job
 from bistrolake.schemas import VENUE
-from bistrolake.session import in_parallel
 from bistrolake.sources.partner_entities import Entity
 from bistrolake.sources.partner_files import intake, mapped_records
 from bistrolake.sources.tables import Tables
@@ -62,9 +62,8 @@ def to_silver(bronze: Layer, entity: str) -> DataFrame:
         rows = merge_variants(rows, VENUE, "origin")
     if entity == "reservas" and _has(bronze, entity, "reservation_date") and _has(bronze, "tickets", "date"):
         last_days = bronze["tickets"].groupBy(*VENUE).agg(F.max("date").alias("last_day"))
-        rows = look_up(rows, last_days, VENUE, "left").where(
-            "(reservation_date > last_day) IS NOT TRUE"
-        ).drop("last_day")
+        dated = look_up(rows, last_days, VENUE, "left")
+        rows = dated.where("(reservation_date > last_day) IS NOT TRUE").drop("last_day")
     if entity == "tickets" and _has(bronze, entity, "date", "document_total"):
         rows = flag_by_own_data(rows.withColumn("ticket_date", F.col("date"))).drop("ticket_date")
     if entity in SALES and _has(bronze, entity, "units", "amount"):
@@ -116,11 +115,9 @@ def partner_onboarding_run(spark: SparkSession, data_dir: str, output_dir: str |
     exports = tables["partner_exports"].withColumn("kind", F.lit("partner"))
     files = intake(exports).withColumn("entity", F.col("proposal.entity"))
 
-    def written(layer: str, build) -> Layer:
-        writes = [
-            partial(lambda name: lake.write(f"{layer}/onboarding/{name}", build(name)), name) for name in entities
-        ]
-        return dict(zip(entities, in_parallel(spark, writes)))
+    def written(layer: str, build: Callable[[str], DataFrame]) -> Layer:
+        built = {f"{layer}/onboarding/{name}": build(name) for name in entities}
+        return dict(zip(entities, lake.write_all(built).values()))
 
     bronze = written("bronze", lambda name: mapped_records(files, name, entities))
     silver = written("silver", partial(to_silver, bronze))

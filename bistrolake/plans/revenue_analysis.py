@@ -112,9 +112,8 @@ def revenue_ols_summary(spark: SparkSession, data_dir: str, with_tests: bool = F
     ``with_tests`` adds each term's p-value and the model's AIC and BIC.
     """
     summary = ols_summary(_regression_days(spark, data_dir), VENUE, "revenue", REGRESSION_TERMS, MIN_REGRESSION_DAYS)
-    return (
-        summary if with_tests else summary.drop("p_value", "aic", "bic")
-    ).withColumnRenamed("row_count", "day_count")
+    summary = summary.withColumnRenamed("row_count", "day_count")
+    return summary if with_tests else summary.drop("p_value", "aic", "bic")
 
 
 @job

@@ -145,10 +145,8 @@ def with_clauses(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 def with_mentions(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add the ``mentions`` of each clean review."""
-    matched = lexicon.with_entries(
-        reviews.withColumn("folded_text", fold("review_text")), "review_id", _entity_probes()
-    )
-    return matched.withColumn("mentions", mentions("folded_text"))
+    folded = reviews.withColumn("folded_text", fold("review_text"))
+    return lexicon.with_entries(folded, "review_id", _entity_probes()).withColumn("mentions", mentions("folded_text"))
 
 
 def with_aspects(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:

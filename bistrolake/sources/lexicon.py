@@ -58,12 +58,11 @@ class Lexicon:
     def with_entries(self, texts: DataFrame, text_id: str, *probes: Column) -> DataFrame:
         """Add ``entries``: the (kind, term, canonical) that any of the probes finds in each row."""
         openings = F.array_distinct(F.array(*[F.substring("probe", 1, size) for size in OPENING_LENGTHS]))
+        keys = F.when(F.col("compared_as") == "text", openings).otherwise(F.array("probe"))
         found = (
             texts.select(text_id, F.concat(*probes).alias("probes"))
             .select(text_id, F.inline_outer("probes"))
-            .withColumn(
-                "opening", F.explode(F.when(F.col("compared_as") == "text", openings).otherwise(F.array("probe")))
-            )
+            .withColumn("opening", F.explode(keys))
             .join(self.terms, ["compared_as", "opening"])
             .where(F.startswith("probe", F.substring("entry.term", 1, OPENING_LENGTHS[0])))
             .groupBy(text_id)
