@@ -21,6 +21,7 @@ from bistrolake.llm.chosen_path import Forest, candidate_groups
 from bistrolake.llm.components import connected_components, smallest_reachable
 from bistrolake.llm.documents import DOCUMENT_KEY, attach, document_key, fetch, unpack
 from bistrolake.llm.shingles import overlaps, shingle_sets, sketch
+from bistrolake.operators.ordered import first_per_key
 from bistrolake.operators.skew import look_up
 from bistrolake.settings import SEED
 from bistrolake.storage.scratch import materialize
@@ -85,37 +86,38 @@ def _count_holders(shingle_words: int, batches: Iterable[pa.RecordBatch]) -> Ite
     for rows, sets in _tiles(batches, shingle_words):
         shingles, first, holders = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
         owners = np.repeat(np.arange(len(sets)), list(map(len, sets)))[first]
-        counted = rows.select(["leader", "doc_id", "n_shingles"]).take(owners)
-        yield counted.append_column("shingle", shingles.view(np.int64)).append_column("holders", holders)
+        documents = rows["document"].take(owners)
+        yield pa.record_batch({"document": documents, "shingle": shingles.view(np.int64), "holders": holders})
 
 
 def _unlinkable(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """``leader`` and ``doc_id`` of members that provably have no link in their group.
+    """``leader`` and ``document`` of members that provably have no link in their group.
 
     Sets of sizes a and b are linked only if they share t / (1 + t) * (a + b) shingles, and a set cannot share those
-    that no other member has.
+    that no other member of any group has.
     """
-    tiles = members.withColumn("tile", F.xxhash64("leader", _block("blocks", F.lit(0))))
-    counted = _by_tile(tiles).mapInArrow(
-        partial(_count_holders, similarity.shingle_words),
-        "leader long, doc_id long, n_shingles long, shingle long, holders long",
+    once = first_per_key(members, ["document"], ["leader"])
+    counted = _by_tile(once.withColumn("tile", F.xxhash64("leader", _block("blocks", F.lit(0))))).mapInArrow(
+        partial(_count_holders, similarity.shingle_words), f"{DOCUMENT_KEY}, shingle long, holders long"
     )
     private = (
-        counted.groupBy("leader", "shingle")
-        .agg(F.sum("holders").alias("holders"), *[F.min(name).alias(name) for name in ("doc_id", "n_shingles")])
+        counted.groupBy("shingle")
+        .agg(F.sum("holders").alias("holders"), F.min("document").alias("document"))
         .where("holders = 1")
-        .groupBy("leader", "doc_id", "n_shingles")
+        .groupBy("document")
         .count()
     )
-    smallest = members.groupBy("leader").agg(F.min("n_shingles").alias("smallest"))
+    sizes = members.select("leader", "document", "n_shingles")
+    smallest = sizes.groupBy("leader").agg(F.min("n_shingles").alias("smallest"))
     needed = F.expr("n_shingles + smallest") * (similarity.threshold / (1 + similarity.threshold))
-    return look_up(private, smallest, ["leader"]).where(F.expr("n_shingles - count") < F.floor(needed))
+    bounded = look_up(sizes, smallest, ["leader"]).join(private, "document")
+    return bounded.where(F.expr("n_shingles - count") < F.floor(needed))
 
 
 def _straggler_tiles(members: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame | None:
     """Tiles in which each member outside its group's main component meets the whole group; None if there is none."""
-    member = ["leader", "doc_id"]
-    labelled = members.select(*member).join(components, "doc_id", "left")
+    member = ["leader", "document"]
+    labelled = members.select(*member, "doc_id").join(components, "doc_id", "left")
     labelled = labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
     main = labelled.groupBy("leader", "component_id").count().groupBy("leader")
     main = main.agg(F.max(F.struct("count", "component_id"))["component_id"].alias("main"))
@@ -177,9 +179,9 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     )
     grouped = materialize(candidate_groups(signed, forest, similarity.node_size).join(sets.drop("digest"), "doc_id"))
     sized = look_up(grouped, _with_blocks(grouped, similarity.node_size, "blocks"), ["leader"])
-    members = fetch(sized, docs.select("doc_id", "text")).select("leader", "blocks", "doc_id", "n_shingles", "row.text")
+    members = fetch(sized, docs.select("doc_id", "text")).select(*sized.columns, "row.text")
     equal = sketches.selectExpr("digest", "document.doc_id AS high").join(sets, "digest")
-    copies = equal.selectExpr("high", "doc_id AS low").where("high > low")
+    copies = materialize(equal.selectExpr("high", "doc_id AS low").where("high > low"))
     components = _confirmed_components(materialize(members), copies, similarity)
     sizes = sketches.select("document", "n_shingles", "document.doc_id").distinct()
     return sizes.join(components, "doc_id", "left").select(
