@@ -182,8 +182,8 @@ def _factors(texts: DataFrame, min_words: int, gram: int, max_anchor_passages: i
     if not common.isEmpty():
         crowded = _with_text(wordings.join(common, "anchor", "left_semi"), texts)
         crowded = checkpoint(crowded.withColumn("doc_id", F.col("fingerprint")))
-        inner = _factors(crowded, min_words, min_words, max_anchor_passages)
-        inner = inner.join(crowded.select(document_key(), *WORDING), "document")
+        inner = duplicate_spans(_factors(crowded, min_words, min_words, max_anchor_passages))
+        inner = inner.join(crowded.select(document_key(), *WORDING), "document").select(*WORDING, F.inline("spans"))
         factors = factors.unionByName(inner.selectExpr(*WORDING, "start AS skip", "end - start AS matched"))
     placed = occurrences.join(factors, WORDING)
     return placed.selectExpr("document", "start + skip AS start", "start + skip + matched AS end")
