@@ -26,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     parent, and every link is moved up to the parents of its ends, until only stars are left (after Liu and Tarjan,
     2019). Paths halve at each step, and no step gathers the neighbours of an id in one task.
     """
-    edges = materialize(links.select("high", "low").distinct())
+    edges = materialize(links.select("high", "low"))
     while True:
         parents = edges.groupBy("high").agg(F.min("low"))
         with_parents = look_up(edges, parents.toDF("high", "above_high"), ["high"])

@@ -22,12 +22,15 @@ from bistrolake.llm.components import connected_components, smallest_reachable
 from bistrolake.llm.documents import DOCUMENT_KEY, attach, document_key, fetch, unpack
 from bistrolake.llm.shingles import overlaps, shingle_sets, sketch
 from bistrolake.operators.ordered import first_per_key
+from bistrolake.operators.reshape import union_all
 from bistrolake.operators.skew import look_up
 from bistrolake.settings import SEED
 from bistrolake.storage.scratch import materialize
 
 # Besides its rows, a tile is bounded by about this many shingles.
 TILE_SHINGLES = 1_000_000
+# A shingle that more members of one tile hold is common, and its holders are not listed.
+LISTED_HOLDERS = 4
 
 
 class Similarity(NamedTuple):
@@ -81,56 +84,50 @@ def _block(blocks: str, salt: Column) -> Column:
     return F.pmod(F.xxhash64("leader", "doc_id", salt), blocks)
 
 
-def _count_holders(shingle_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each different shingle of a tile, with its number of holders and one of them."""
+def _list_holders(shingle_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each shingle of a tile with each ``document`` that holds it; one that many hold comes once, without any."""
     for rows, sets in _tiles(batches, shingle_words):
-        shingles, first, holders = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
-        owners = np.repeat(np.arange(len(sets)), list(map(len, sets)))[first]
-        documents = rows["document"].take(owners)
-        yield pa.record_batch({"document": documents, "shingle": shingles.view(np.int64), "holders": holders})
-
-
-def _unlinkable(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """``leader`` and ``document`` of members that provably have no link in their group.
-
-    Sets of sizes a and b are linked only if they share t / (1 + t) * (a + b) shingles, and a set cannot share those
-    that no other member of any group has.
-    """
-    once = first_per_key(members, ["document"], ["leader"])
-    counted = _by_tile(once.withColumn("tile", F.xxhash64("leader", _block("blocks", F.lit(0))))).mapInArrow(
-        partial(_count_holders, similarity.shingle_words), f"{DOCUMENT_KEY}, shingle long, holders long"
+        shingles, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), list(map(len, sets)))
+        _, first, which, holders = np.unique_all(shingles)
+        is_common = holders[which] > LISTED_HOLDERS
+        listed = ~is_common | (first[which] == np.arange(len(shingles)))
+        documents = rows["document"].take(pa.array(owners[listed], mask=is_common[listed]))
+        yield pa.record_batch({"document": documents, "shingle": shingles[listed].view(np.int64)})
+
+
+def _rare_shingles(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each ``document`` and small set of ``holders`` (named by ``tile``): the ``shingles`` that just they have."""
+    held = materialize(
+        _by_tile(members.withColumn("tile", F.xxhash64("leader", _block("blocks", F.lit(0))))).mapInArrow(
+            partial(_list_holders, similarity.shingle_words), f"{DOCUMENT_KEY}, shingle long"
+        )
     )
-    private = (
-        counted.groupBy("shingle")
-        .agg(F.sum("holders").alias("holders"), F.min("document").alias("document"))
-        .where("holders = 1")
-        .groupBy("document")
-        .count()
+    shingles = held.groupBy("shingle").agg(
+        F.expr(
+            "IF(count(document) = count(*), count(*), NULL) AS holders"
+        ), F.expr("bit_xor(xxhash64(document)) AS tile")
     )
-    sizes = members.select("leader", "document", "n_shingles")
-    smallest = sizes.groupBy("leader").agg(F.min("n_shingles").alias("smallest"))
-    needed = F.expr("n_shingles + smallest") * (similarity.threshold / (1 + similarity.threshold))
-    bounded = look_up(sizes, smallest, ["leader"]).join(private, "document")
-    return bounded.where(F.expr("n_shingles - count") < F.floor(needed))
+    rare = look_up(held, shingles.where(F.col("holders") <= similarity.node_size), ["shingle"])
+    return materialize(rare.groupBy("document", "tile", "holders").agg(F.count("*").alias("shingles")))
 
 
-def _straggler_tiles(members: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame | None:
-    """Tiles in which each member outside its group's main component meets the whole group; None if there is none."""
-    member = ["leader", "document"]
-    labelled = members.select(*member, "doc_id").join(components, "doc_id", "left")
+def _outside_main_component(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members outside the largest component of their group, with the size of the group's ``smallest`` set."""
+    labelled = members.drop("text").join(components, "doc_id", "left")
     labelled = labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
-    main = labelled.groupBy("leader", "component_id").count().groupBy("leader")
-    main = main.agg(F.max(F.struct("count", "component_id"))["component_id"].alias("main"))
-    outside = materialize(look_up(labelled, main, ["leader"]).where("component_id <> main"))
-    if outside.isEmpty():
-        return None
-    divided = members.join(outside, "leader", "left_semi")
-    open_cases = outside.join(_unlinkable(divided, similarity), member, "left_anti")
-    stragglers = materialize(members.join(open_cases, member, "left_semi"))
-    if stragglers.isEmpty():
-        return None
-    rows = _with_blocks(stragglers, similarity.node_size, "rows")
-    across = look_up(stragglers, rows, ["leader"]).withColumn("column", F.expr("explode(sequence(0L, blocks - 1))"))
+    groups = (
+        labelled.groupBy("leader", "component_id")
+        .agg(F.count("*").alias("members"), F.min("n_shingles").alias("smallest"))
+        .groupBy("leader")
+        .agg(F.expr("max((members, component_id)).component_id AS main"), F.min("smallest").alias("smallest"))
+    )
+    return materialize(look_up(labelled, groups, ["leader"]).where("component_id <> main"))
+
+
+def _tiles_against_all(visitors: DataFrame, members: DataFrame, node_size: int) -> DataFrame:
+    """A grid of tiles for each group, in which every one of its visitors meets every member."""
+    rows = _with_blocks(visitors, node_size, "rows")
+    across = look_up(visitors, rows, ["leader"]).withColumn("column", F.expr("explode(sequence(0L, blocks - 1))"))
     down = look_up(members, rows, ["leader"]).withColumn("row", F.expr("explode(sequence(0L, rows - 1))"))
     grid = across.withColumn("row", _block("rows", F.lit(0))).unionByName(
         down.withColumn("column", _block("blocks", F.lit(0)))
@@ -138,19 +135,44 @@ def _straggler_tiles(members: DataFrame, components: DataFrame, similarity: Simi
     return grid.withColumn("tile", F.xxhash64("leader", "row", "column"))
 
 
+def _straggler_tiles(members: DataFrame, stragglers: DataFrame, similarity: Similarity) -> DataFrame:
+    """Tiles in which each straggler meets every member of its group that it could be linked with.
+
+    Sets of sizes a and b are linked only if they share t / (1 + t) * (a + b) shingles. A straggler with too few common
+    shingles for that can be linked only with a holder of one of its rare ones, and meets just those.
+    """
+    once = first_per_key(members.join(stragglers, "leader", "left_semi"), ["document"], ["leader"])
+    rare = _rare_shingles(once, similarity)
+    needed = F.expr("n_shingles + smallest") * (similarity.threshold / (1 + similarity.threshold)) - 1e-6
+    counted = stragglers.join(rare.groupBy("document").agg(F.sum("shingles").alias("rare")), "document", "left")
+    unbounded = counted.where(F.expr("n_shingles - coalesce(rare, 0)") >= needed)
+    visitors = materialize(members.join(unbounded, ["leader", "document"], "left_semi"))
+    wanted = rare.where("holders > 1").join(stragglers, "document", "left_semi")
+    by_rare_shingle = rare.join(wanted, "tile", "left_semi").join(once, "document")
+    return union_all([by_rare_shingle, _tiles_against_all(visitors, members, similarity.node_size)])
+
+
 def _confirmed_components(members: DataFrame, known_links: DataFrame, similarity: Similarity) -> DataFrame:
     """The components of the known links and of all exact links within groups.
 
-    Most groups are one tile. A larger one is dealt into tiles twice, at random, which already connects a family of near
-    copies at linear cost. Only members that this leaves apart, and that could still have a link, meet all the others.
+    Most groups are one tile. A larger one is dealt into tiles twice, at random, which connects a family of near copies
+    at linear cost. Its smallest member visits every tile, since pages that share a template are linked through the
+    barest of them. The stragglers that this leaves apart get a second, complete search.
     """
-    dealt = members.withColumn("deal", F.expr("explode(sequence(1, IF(blocks > 1, 2, 1)))"))
-    tiles = dealt.withColumn("tile", F.xxhash64("leader", "deal", _block("blocks", F.col("deal"))))
+    large = members.where("blocks > 1")
+    smallest = first_per_key(large, ["leader"], ["n_shingles", "document"])
+    tiles = (
+        members.withColumn("deal", F.expr("explode(sequence(1, IF(blocks > 1, 2, 1)))"))
+        .withColumn("block", _block("blocks", F.col("deal")))
+        .unionByName(smallest.selectExpr("*", "1 AS deal", "explode(sequence(0L, blocks - 1)) AS block"))
+        .withColumn("tile", F.xxhash64("leader", "deal", "block"))
+    )
     components = connected_components(_links(tiles, similarity).unionByName(known_links))
-    remaining = _straggler_tiles(members.where("blocks > 1"), components, similarity)
-    if remaining is None:
+    stragglers = _outside_main_component(large, components)
+    if stragglers.isEmpty():
         return components
-    return connected_components(components.toDF("high", "low").unionByName(_links(remaining, similarity)))
+    late_links = _links(_straggler_tiles(large, stragglers, similarity), similarity)
+    return connected_components(components.toDF("high", "low").unionByName(late_links))
 
 
 def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -171,13 +193,11 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     sets = materialize(
         sketches.where("document.doc_id IS NOT NULL")
         .groupBy("digest", "n_shingles")
-        .agg(F.min("document").alias("document"))
+        .agg(F.min("document").alias("document"), F.min("signature").alias("signature"))
         .withColumn("doc_id", F.col("document.doc_id"))
     )
-    signed = materialize(
-        sketches.select("document", "signature").join(sets, "document").select("doc_id", "signature").distinct()
-    )
-    grouped = materialize(candidate_groups(signed, forest, similarity.node_size).join(sets.drop("digest"), "doc_id"))
+    groups = candidate_groups(sets.select("doc_id", "signature"), forest, similarity.node_size)
+    grouped = materialize(groups.join(sets.select("doc_id", "document", "n_shingles"), "doc_id"))
     sized = look_up(grouped, _with_blocks(grouped, similarity.node_size, "blocks"), ["leader"])
     members = fetch(sized, docs.select("doc_id", "text")).select(*sized.columns, "row.text")
     equal = sketches.selectExpr("digest", "document.doc_id AS high").join(sets, "digest")

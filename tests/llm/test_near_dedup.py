@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from bistrolake.errors import InvalidInputError
-from bistrolake.llm import shingles
+from bistrolake.llm import near_dedup, shingles
 from bistrolake.llm.chosen_path import Forest
 from bistrolake.llm.components import connected_components, smallest_reachable
 from bistrolake.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicates
@@ -73,6 +73,22 @@ def test_a_large_family_with_outliers_chains_and_shared_boilerplate(node_size):
     assert_equals_brute_force(texts, Similarity(4, node_size=node_size))
 
 
+def test_a_family_and_a_template_of_a_third_each_are_not_compared_pair_by_pair(monkeypatch):
+    generator, compared, links = random.Random(13), [], near_dedup._links
+    base, template = random_words(generator, 150), random_words(generator, 100)
+    texts = [edited(generator, base, generator.randrange(9)) for _ in range(1500)]
+    texts += [template + random_words(generator, generator.randrange(1, 70)) for _ in range(1500)]
+    texts += [random_words(generator, 50) for _ in range(1500)]
+
+    def counting(tiles, similarity):
+        compared.append(tiles.groupBy("tile").count().selectExpr("sum(count * count / 2)").first()[0] or 0)
+        return links(tiles, similarity)
+
+    monkeypatch.setattr(near_dedup, "_links", counting)
+    near_duplicates(documents(enumerate(map(" ".join, texts))), Similarity(4, node_size=16))
+    assert sum(compared) < 1500**2 / 5
+
+
 def test_short_empty_and_very_long_texts_at_another_threshold():
     long = random_words(random.Random(10), 400_000)
     texts = [None, "", " \n", None, "A b", "a\tB\n", "a b c", "É", "é", "x " * 50, "x x x", "a b"]
