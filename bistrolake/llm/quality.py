@@ -23,6 +23,8 @@ from bistrolake.storage.scratch import materialize
 SYMBOL = r"[#*$%&|<>]"
 # From this length on a line is a paragraph: no header or footer, and no more likely content for being longer.
 PARAGRAPH_WORDS = 30
+# A pass of training takes as many steps as the longest chain, so a longer example is learned as several.
+CHAIN_LINES = 128
 
 # The features of a line, and what each is taken to say for content before any line has been labelled.
 PRIOR_WEIGHTS = {
@@ -141,7 +143,7 @@ def weak_line_labels(
     lines = lines.select("example", "position", F.length("line").alias("chars"), F.xxhash64("line").alias("line"))
     common = lines.groupBy("line").agg(F.count_distinct("example").alias("texts")).where(F.col("texts") >= recurring)
     templated = (
-        lines.join(F.broadcast(common), "line")
+        lines.join(common, "line")
         .groupBy("example")
         .agg(F.collect_list("position").alias("positions"), F.sum("chars").alias("chars"))
     )
@@ -182,7 +184,7 @@ def fit_line_model(examples: DataFrame, max_lines: int = 100_000, penalty: float
         .toArrow()
     )
     features = pc.list_flatten(lines["features"]).to_numpy().reshape(-1, len(PRIOR_WEIGHTS))
-    counts = np.unique(lines["example"].to_numpy(), return_counts=True)[1]
+    counts = np.diff(np.flatnonzero(lines["position"].to_numpy() % CHAIN_LINES == 0), append=len(lines))
     return PRIOR.fitted(features, counts, lines["content"].to_numpy(), penalty)
 
 

@@ -97,6 +97,15 @@ def test_neighbours_decide_a_doubtful_line_and_the_content_share_decides_the_doc
     assert judge_quality(documents([(2, bad)]), model, Rules(min_content_share=0.25)).first().kept
 
 
+def test_a_very_long_example_is_learned_from():
+    generator = random.Random(18)
+    verse = "\n".join(prose(generator, 3).upper() for _ in range(30_000))
+    model = fit_line_model(frame("text string, content_lines array<boolean>", [(verse, [True] * 30_000)]))
+    assert [
+        judge_quality(documents([(1, verse[:2000])]), each).first().kept for each in (PRIOR, model)
+    ] == [False, True]
+
+
 def test_held_out_accuracy_from_document_labels(spark, medium_dir):
     docs, labels = read_table(spark, medium_dir), read_table(spark, medium_dir, "labels")
     model = fit_line_model(weak_line_labels(docs, labels.where("doc_id % 2 = 0")))
