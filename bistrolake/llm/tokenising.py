@@ -13,7 +13,7 @@ from bistrolake.errors import InvalidInputError
 from bistrolake.llm.batches import bounds_of, text_bytes
 
 # The ids of this many different words are remembered: the first ones met, among which are the frequent ones.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 600_000
 WORDS_PER_CALL = 512
 
 
@@ -77,6 +77,9 @@ class Encoder:
             encodings = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
             learned.append(pa.array([encoding.ids for encoding in encodings], self.known_ids.type))
         self.known, self.known_ids = pa.concat_arrays([self.known, new]), pa.concat_arrays(learned)
+        # Arrow's allocator would hold on to the replaced arrays for as long as the worker lives.
+        del learned
+        pa.default_memory_pool().release_unused()
         return self.known_ids.take(places)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
