@@ -10,7 +10,7 @@ from bistrolake.functions.numeric import cents
 from bistrolake.operators.checks import require_same_count
 from bistrolake.operators.ordered import latest_version
 from bistrolake.operators.outliers import OutlierRule
-from bistrolake.operators.quantiles import exact_quantiles, histogram
+from bistrolake.operators.quantiles import exact_quantiles, histogram, value_counts
 from bistrolake.operators.reshape import melt
 from bistrolake.plans.workbooks import delivered_workbooks
 from bistrolake.registry import job
@@ -35,8 +35,12 @@ SKETCH_BITS = 14
 def clean_tickets(
     tickets: DataFrame, closing_weekday: int = settings.CLOSING_WEEKDAY, outlier_level: float = OUTLIER_LEVEL
 ) -> DataFrame:
-    """Flag tickets on the weekly closing day and those above their venue's quantile ``outlier_level``; none goes."""
-    limits = materialize(exact_quantiles(tickets, VENUE, "document_total", {"amount_limit": outlier_level}))
+    """Flag tickets on the weekly closing day and those above their venue's quantile ``outlier_level``; none goes.
+
+    Prices repeat, so the tickets are first reduced to counts per amount, and the quantile is found among those.
+    """
+    counts = materialize(value_counts(tickets, VENUE, "document_total"))
+    limits = materialize(exact_quantiles(counts, VENUE, "document_total", {"amount_limit": outlier_level}, "weight"))
     return tickets.join(limits, VENUE).select(
         *tickets.columns,
         F.weekday("ticket_date").alias("weekday"),
