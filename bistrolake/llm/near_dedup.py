@@ -23,9 +23,9 @@ from bistrolake.llm.documents import DOCUMENT_KEY, attach, document_key, fetch,
 from bistrolake.llm.shingles import overlaps, shingle_sets, sketch
 from bistrolake.operators.ordered import first_per_key
 from bistrolake.operators.reshape import union_all
-from bistrolake.operators.skew import look_up
+from bistrolake.operators.skew import MAX_BROADCAST_KEYS, look_up
 from bistrolake.settings import SEED
-from bistrolake.storage.scratch import materialize
+from bistrolake.storage.scratch import materialize, shuffled_joins
 
 # Besides its rows, a tile is bounded by about this many shingles.
 TILE_SHINGLES = 1_000_000
@@ -124,9 +124,8 @@ def _outside_main_component(members: DataFrame, components: DataFrame) -> DataFr
     return materialize(look_up(labelled, groups, ["leader"]).where("component_id <> main"))
 
 
-def _tiles_against_all(visitors: DataFrame, members: DataFrame, node_size: int) -> DataFrame:
-    """A grid of tiles for each group, in which every one of its visitors meets every member."""
-    rows = _with_blocks(visitors, node_size, "rows")
+def _tiles_against_all(visitors: DataFrame, members: DataFrame, rows: DataFrame) -> DataFrame:
+    """A grid of tiles for each group, of so many ``rows``, in which every one of its visitors meets every member."""
     across = look_up(visitors, rows, ["leader"]).withColumn("column", F.expr("explode(sequence(0L, blocks - 1))"))
     down = look_up(members, rows, ["leader"]).withColumn("row", F.expr("explode(sequence(0L, rows - 1))"))
     grid = across.withColumn("row", _block("rows", F.lit(0))).unionByName(
@@ -141,15 +140,18 @@ def _straggler_tiles(members: DataFrame, stragglers: DataFrame, similarity: Simi
     Sets of sizes a and b are linked only if they share t / (1 + t) * (a + b) shingles. A straggler with too few common
     shingles for that can be linked only with a holder of one of its rare ones, and meets just those.
     """
-    once = first_per_key(members.join(stragglers, "leader", "left_semi"), ["document"], ["leader"])
+    # While stragglers are few, their keys go to the texts, which spares shuffling those by group.
+    keys = F.broadcast if stragglers.count() <= MAX_BROADCAST_KEYS else lambda table: table
+    once = first_per_key(members.join(keys(stragglers), "leader", "left_semi"), ["document"], ["leader"])
     rare = _rare_shingles(once, similarity)
     needed = F.expr("n_shingles + smallest") * (similarity.threshold / (1 + similarity.threshold)) - 1e-6
     counted = stragglers.join(rare.groupBy("document").agg(F.sum("shingles").alias("rare")), "document", "left")
     unbounded = counted.where(F.expr("n_shingles - coalesce(rare, 0)") >= needed)
-    visitors = materialize(members.join(unbounded, ["leader", "document"], "left_semi"))
+    visitors = materialize(members.join(keys(unbounded), ["leader", "document"], "left_semi"))
     wanted = rare.where("holders > 1").join(stragglers, "document", "left_semi")
     by_rare_shingle = rare.join(wanted, "tile", "left_semi").join(once, "document")
-    return union_all([by_rare_shingle, _tiles_against_all(visitors, members, similarity.node_size)])
+    rows = keys(_with_blocks(visitors, similarity.node_size, "rows"))
+    return union_all([by_rare_shingle, _tiles_against_all(visitors, members, rows)])
 
 
 def _confirmed_components(members: DataFrame, known_links: DataFrame, similarity: Similarity) -> DataFrame:
@@ -178,7 +180,8 @@ def _confirmed_components(members: DataFrame, known_links: DataFrame, similarity
 def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``document``, ``n_shingles`` and ``component_id`` for each different document with words.
 
-    Texts are read twice and shuffled once; only those of candidates go any further.
+    Texts are read twice and shuffled once; only those of candidates go any further. The tables here grow with the
+    corpus, so only keys that were counted are broadcast.
     """
     if similarity.shingle_words < 1 or similarity.node_size < 2:
         raise InvalidInputError("a shingle has at least one word, and a node holds at least two sets")
@@ -196,15 +199,16 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
         .agg(F.min("document").alias("document"), F.min("signature").alias("signature"))
         .withColumn("doc_id", F.col("document.doc_id"))
     )
-    groups = candidate_groups(sets.select("doc_id", "signature"), forest, similarity.node_size)
-    grouped = materialize(groups.join(sets.select("doc_id", "document", "n_shingles"), "doc_id"))
-    sized = look_up(grouped, _with_blocks(grouped, similarity.node_size, "blocks"), ["leader"])
-    members = fetch(sized, docs.select("doc_id", "text")).select(*sized.columns, "row.text")
-    equal = sketches.selectExpr("digest", "document.doc_id AS high").join(sets, "digest")
-    copies = materialize(equal.selectExpr("high", "doc_id AS low").where("high > low"))
-    components = _confirmed_components(materialize(members), copies, similarity)
+    with shuffled_joins(docs.sparkSession):
+        groups = candidate_groups(sets.select("doc_id", "signature"), forest, similarity.node_size)
+        grouped = materialize(groups.join(sets.select("doc_id", "document", "n_shingles"), "doc_id"))
+        sized = look_up(grouped, _with_blocks(grouped, similarity.node_size, "blocks"), ["leader"])
+        members = fetch(sized, docs.select("doc_id", "text")).select(*sized.columns, "row.text")
+        equal = sketches.selectExpr("digest", "document.doc_id AS high").join(sets, "digest")
+        copies = materialize(equal.selectExpr("high", "doc_id AS low").where("high > low"))
+        components = _confirmed_components(materialize(members), copies, similarity)
     sizes = sketches.select("document", "n_shingles", "document.doc_id").distinct()
-    return sizes.join(components, "doc_id", "left").select(
+    return sizes.join(components.hint("merge"), "doc_id", "left").select(
         "document", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
@@ -228,10 +232,10 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
             "kept": component.eqNullSafe(F.col("doc_id")),
         }
 
-    return attach(docs, similarity_classes(docs, similarity), classified)
+    return attach(docs, similarity_classes(docs, similarity).hint("merge"), classified)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that ``near_duplicates`` marks as kept, with their own columns only; a repeated row stays once."""
-    copies = similarity_classes(docs, similarity).where("component_id <> document.doc_id")
+    copies = similarity_classes(docs, similarity).where("component_id <> document.doc_id").hint("merge")
     return unpack(fetch(docs.select(document_key()).distinct().join(copies, "document", "left_anti"), docs))

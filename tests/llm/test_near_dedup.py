@@ -140,3 +140,13 @@ def test_components_of_long_paths_stars_and_random_links():
     assert smallest_reachable(1000, *np.array(links).T).tolist() == expected
     found = connected_components(frame("high bigint, low bigint", [(max(link), min(link)) for link in links]))
     assert rows_of(found) == [(node, label) for node, label in enumerate(expected) if label < node]
+
+
+def test_no_table_is_broadcast_and_the_session_keeps_its_limit(spark, monkeypatch, capsys):
+    docs, limit = documents([(1, "a b"), (2, "A b"), (3, "c")]), "spark.sql.autoBroadcastJoinThreshold"
+    before, write = spark.conf.get(limit), type(docs).write
+    monkeypatch.setattr(type(docs), "write", property(lambda table: table.explain() or write.fget(table)))
+    near_duplicates(docs).explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
+    assert spark.conf.get(limit) == before
