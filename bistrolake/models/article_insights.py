@@ -10,7 +10,7 @@ from bistrolake.models.pooled import RIDGE, Levels, fit_regressors, with_predict
 from bistrolake.operators.association import rank_correlation
 from bistrolake.operators.metrics import forecast_errors
 from bistrolake.operators.ordered import top_k
-from bistrolake.operators.permutation import importance_table, shuffled_copies
+from bistrolake.operators.permutation import additive_trials, importance_table
 from bistrolake.operators.reshape import melt, small_table, union_all
 from bistrolake.operators.selection import INTERCEPT
 from bistrolake.operators.skew import compact
@@ -116,11 +116,10 @@ def article_permutation_importance(
     """
     _, rows = model_rows(spark, data_dir)
     test = EffectsModel.fit(rows.where("NOT is_test")).contributions(rows.where("is_test"))
-    test = test.select(*PANEL_KEY, "units_per_day", "intercept", "inputs")
-    widths = dict.fromkeys(["article_code", *INPUTS], 1)
-    predicted = sum((F.col("inputs")[index] for index in range(len(widths))), F.col("intercept"))
-    mae = F.avg(F.abs(predicted - F.col("units_per_day"))).alias("loss")
-    test_rows, base_mae = test.agg(F.count("*"), mae).first()
-    trials = shuffled_copies(test, VENUE, PANEL_KEY[1:], widths, repeats, seed).groupBy("feature", "repeat").agg(mae)
+    features = ["article_code", *INPUTS]
+    predicted = sum((F.col("inputs")[index] for index in range(len(features))), F.col("intercept"))
+    test = materialize(test.select(*PANEL_KEY, (predicted - F.col("units_per_day")).alias("error"), "inputs"))
+    test_rows, base_mae = test.selectExpr("count(*)", "avg(abs(error))").first()
+    trials = additive_trials(test, VENUE, PANEL_KEY[1:], features, repeats, seed)
     facts = [f"{test_rows}L AS test_rows", f"{repeats} AS repeats", f"{base_mae or 0}D AS base_mae"]
     return importance_table(trials, base_mae or 0, *facts)
