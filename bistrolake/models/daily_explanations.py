@@ -2,14 +2,15 @@
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bistrolake import settings
 from bistrolake.models.daily_forecast import MEMORY, REVENUE_NEXT_DAY, TICKET_NEXT_DAY, DailyModel, daily_history
-from bistrolake.models.pooled import with_prediction
-from bistrolake.operators.permutation import importance_table, shuffled_copies
+from bistrolake.models.pooled import PooledModel, with_prediction
+from bistrolake.operators.permutation import additive_trials, importance_table
 from bistrolake.operators.reshape import union_all
 from bistrolake.plans.daily_features import driver_levels
 from bistrolake.registry import job
@@ -17,6 +18,7 @@ from bistrolake.schemas import VENUE, VENUE_DAY
 from bistrolake.session import in_parallel
 from bistrolake.sources.tables import Tables
 from bistrolake.storage.lake import Lake
+from bistrolake.storage.scratch import materialize
 
 REPEATS = 30
 SHUFFLED_INPUTS = [
@@ -33,17 +35,31 @@ SHUFFLED_INPUTS = [
 ]
 
 
+def _contributions(fitted: PooledModel) -> dict[str, str]:
+    """What each column adds to a linear model's prediction, as SQL over a row that went through ``Levels.apply``."""
+    columns = fitted.levels.spec.inputs()
+    if fitted.regressor is None:
+        return dict.fromkeys(columns, "0D")
+    terms = (f"inputs[{place}] * {slope}D" for place, slope in enumerate(fitted.regressor.coefficients.toArray()))
+    return {name: f"size * ({' + '.join(islice(terms, len(inputs)))})" for name, inputs in columns.items()}
+
+
 def input_importance(
     model: DailyModel, history: DataFrame, repeats: int, seed: int, features: Sequence[str] | None = None
 ) -> DataFrame:
-    """Fit the model, and rank its inputs by how its test error grows when each is shuffled within every venue."""
+    """Fit the model, and rank its inputs by how its test error grows when each is shuffled within every venue.
+
+    The model is a sum, and a venue's days share one scale, so shuffling an input is shuffling what it contributes.
+    """
     days = model.split(history)
-    fitted, mae = model.fit(days), F.expr("avg(abs(predicted - actual)) AS loss")
-    test = fitted.levels.apply(days.where("is_test")).select(*VENUE_DAY, "actual", "level", "size", "inputs")
-    test_days, base_mae = with_prediction(test, fitted.regressor, "predicted").agg(F.count("*"), mae).first()
-    widths = {name: len(inputs) for name, inputs in model.spec.inputs().items()}
-    shuffled = shuffled_copies(test, VENUE, ["service_date"], widths, repeats, seed, features)
-    trials = with_prediction(shuffled, fitted.regressor, "predicted").groupBy("feature", "repeat").agg(mae)
+    fitted = model.fit(days)
+    contributions = _contributions(fitted)
+    features = list(features or contributions)
+    scored = with_prediction(fitted.levels.apply(days.where("is_test")), fitted.regressor, "predicted")
+    added = f"array({', '.join(contributions[name] for name in features)}) AS inputs"
+    test = materialize(scored.selectExpr(*VENUE_DAY, "predicted - actual AS error", added))
+    test_days, base_mae = test.selectExpr("count(*)", "avg(abs(error))").first()
+    trials = additive_trials(test, VENUE, ["service_date"], features, repeats, seed)
     facts = [f"{test_days}L AS test_days", f"{repeats} AS repeats", f"{base_mae or 0}D AS base_mae"]
     return importance_table(trials, base_mae or 0, *facts)
 
