@@ -1,42 +1,49 @@
 """TF-IDF over words and word pairs, and exact top-k cosine search on it.
 
-Vectors are rows of (text, term, weight), so the vocabulary is open and never sits in one place. ``corpus`` names
-the columns that separate independent corpora; it is empty for a single shared one.
+A corpus is dealt into *parts* of bounded size, and a task turns one part at a time into postings. As rows, postings
+are many times larger than their texts, so they are never shuffled: only the texts and each part's vocabulary are. The
+vocabulary is open and never sits in one place. ``corpus`` names the columns that separate independent corpora; it is
+empty for a single shared one.
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bistrolake.functions.text import unaccent
 from bistrolake.operators.ordered import top_k
-from bistrolake.operators.skew import look_up, spread_by
+from bistrolake.operators.skew import look_up, spread
 from bistrolake.storage.lake import Lake
 from bistrolake.storage.scratch import materialize
 
 TOKEN = r"[\p{L}\p{N}_]{2,}+"
 SCORE_DECIMALS = 9
-# For each wanted hit, this many promising documents are scored first, to learn what a hit must reach.
-SEEDS_PER_HIT = 4
-# The skipped postings may be worth this share of that score; the rest of it is left to rule documents out.
-MINOR_SHARE = 0.5
-# The postings of a common term are divided into parts of about this size, each of which meets its questions.
-POSTINGS_PER_PART = 10_000
+# A part holds at most about this many postings, and meets about this many questions at a time.
+POSTINGS_PER_PART = 500_000
+QUESTIONS_PER_TILE = 20_000
+# The columns of an index after those that name the document.
+LAYOUT = ["part", "parts", "corpus_size", "tokens", "first_term", "frequencies"]
 # Bounds are loosened by this much, so that rounding can never prune a hit or a tie.
 _MARGIN = 1e-8
 
 
-def term_counts(texts: DataFrame, keys: Sequence[str], text: str, marker: Column | None = None) -> DataFrame:
-    """How often each token and each pair of consecutive tokens occurs in each text; ``marker`` is one more term."""
-    marker = F.lit(None).cast("string") if marker is None else marker
+def _tokenised(texts: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
+    lower = texts.select(*keys, F.lower(F.coalesce(text, F.lit(""))).alias("_lower"))
+    return lower.select(*keys, F.regexp_extract_all(unaccent("_lower"), F.lit(TOKEN), 0).alias("tokens"))
+
+
+def term_counts(texts: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
+    """How often each token and each pair of consecutive tokens occurs in each text."""
     return (
-        texts.select(*keys, F.lower(F.coalesce(text, F.lit(""))).alias("_lower"), marker.alias("_marker"))
-        .select(*keys, "_marker", F.regexp_extract_all(unaccent("_lower"), F.lit(TOKEN), 0).alias("tokens"))
-        .selectExpr(
-            *keys, "inline(arrays_zip(tokens || array(_marker), slice(tokens, 2, size(tokens)))) AS (one, next)"
-        )
+        _tokenised(texts, keys, text)
+        .selectExpr(*keys, "inline(arrays_zip(tokens, slice(tokens, 2, size(tokens)))) AS (one, next)")
         .selectExpr(*keys, "stack(2, one, concat(one, ' ', next)) AS term")
         .where("term IS NOT NULL")
         .groupBy(*keys, "term")
@@ -44,145 +51,254 @@ def term_counts(texts: DataFrame, keys: Sequence[str], text: str, marker: Column
     )
 
 
-def _unit_length(weighted: DataFrame, text_keys: Sequence[str]) -> DataFrame:
-    raw = F.col("term_count") * F.col("idf")
-    return weighted.withColumn("weight", raw / F.sqrt(F.sum(raw * raw).over(Window.partitionBy(*text_keys))))
+def _per_corpus(rows: DataFrame, facts: DataFrame, corpus: Sequence[str], how: str = "inner") -> DataFrame:
+    """The facts are written first, so that Spark sees how small they are before it shuffles the rows."""
+    return rows.join(materialize(facts), list(corpus) or F.lit(True), how)
+
+
+def _schema(frame: DataFrame, kept: Sequence[str], added: str) -> str:
+    return ", ".join([*(f"{name} {data_type}" for name, data_type in frame.select(*kept).dtypes), added])
+
+
+def _lists(values: np.ndarray | pa.Array, lengths: Sequence[int]) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), values)
+
+
+def _repeated(rows: pa.Table, names: Sequence[str], times: int) -> dict[str, pa.Array]:
+    return {name: pa.repeat(rows[name][0], times) for name in names}
+
+
+class _Part:
+    """The postings of some documents, in order of ``term``: each has a ``doc``, its place in ``ids``, and a ``count``.
+
+    Words are numbered before pairs, and the same rows get the same numbers in whatever order they come.
+    """
+
+    def __init__(self, rows: pa.Table, doc_id: str):
+        self.rows = rows.sort_by([(doc_id, "ascending"), ("tokens", "ascending")])
+        ids = self.rows[doc_id].combine_chunks().dictionary_encode(null_encoding="encode")
+        tokens = pc.split_pattern(self.rows["tokens"].combine_chunks(), " ")
+        words, row = tokens.flatten().dictionary_encode(), pc.list_parent_indices(tokens).to_numpy()
+        self.ids, self.words = ids.dictionary, words.dictionary
+        word, follows = words.indices.to_numpy().astype(np.int64), row[1:] == row[:-1]
+        pair, pairs = pd.factorize((word[:-1] * len(self.words) + word[1:])[follows])
+        self.firsts, self.seconds = np.divmod(pairs, len(self.words))
+        term, owner = np.append(word, len(self.words) + pair), ids.indices.to_numpy()[np.append(row, row[1:][follows])]
+        postings, self.count = np.unique(term * len(self.ids) + owner, return_counts=True)
+        self.term, self.doc = np.divmod(postings, len(self.ids))
+        self.holders = np.bincount(self.term).astype(np.int32)
+
+    def vocabulary(self) -> pa.Array:
+        space = pa.scalar(" ", self.words.type)
+        pairs = pc.binary_join_element_wise(self.words.take(self.firsts), self.words.take(self.seconds), space)
+        return pa.concat_arrays([self.words, pairs])
+
+    def buckets(self) -> np.ndarray:
+        """Where each term's holders are added up. A corpus has as many buckets as parts."""
+        words = pd.util.hash_array(self.words.to_numpy(zero_copy_only=False), categorize=False).view(np.int64)
+        return np.append(words, (words[self.firsts] >> 1) ^ words[self.seconds]) % self.rows["parts"][0].as_py()
+
+    def weights(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For rows of an index: each term's document frequency and idf, and each posting's unit-length weight."""
+        frequency = pc.list_flatten(self.rows.sort_by("first_term")["frequencies"]).to_numpy().astype(np.int64)
+        idf = np.log((1 + self.rows["corpus_size"][0].as_py()) / (1 + frequency)) + 1
+        raw = self.count * idf[self.term]
+        return frequency, idf, raw / np.sqrt(np.bincount(self.doc, raw * raw))[self.doc]
+
+
+def _frequencies(texts: DataFrame, corpus: Sequence[str], doc_id: str) -> DataFrame:
+    """For each ``part`` and ``bucket``: how many documents of the whole corpus hold each of the part's terms there."""
+    keys = [*corpus, "part"]
+
+    def list_terms(rows: pa.Table) -> pa.Table:
+        part = _Part(rows, doc_id)
+        buckets = part.buckets()
+        order, (used, sizes) = np.argsort(buckets, kind="stable"), np.unique(buckets, return_counts=True)
+        terms = pc.binary_join(_lists(part.vocabulary().take(order), sizes), pa.scalar(",", part.words.type))
+        listed = {"bucket": used, "terms": terms, "holders": _lists(part.holders[order], sizes)}
+        return pa.table(_repeated(rows, keys, len(used)) | listed)
+
+    def add_up(lists: pa.Table) -> pa.Table:
+        terms = pc.split_pattern(lists["terms"].combine_chunks(), ",")
+        term = terms.flatten().dictionary_encode().indices.to_numpy()
+        totals = np.bincount(term, pc.list_flatten(lists["holders"]).to_numpy()).astype(np.int32)
+        found = _lists(totals[term], terms.value_lengths().to_numpy())
+        return lists.select([*keys, "bucket"]).append_column("frequencies", found)
+
+    return (
+        texts.groupBy(*keys)
+        .applyInArrow(list_terms, _schema(texts, keys, "bucket bigint, terms string, holders array<int>"))
+        .groupBy(*corpus, "bucket")
+        .applyInArrow(add_up, _schema(texts, keys, "bucket bigint, frequencies array<int>"))
+    )
 
 
 class TfidfIndex(NamedTuple):
-    """``postings`` has each document's terms with their count, document frequency, idf and unit-length weight.
-    ``digests`` has one row per document, and tells which are copies of each other.
+    """``texts`` has one row per document: its ``part`` and its ``tokens`` joined by spaces. The document frequencies of
+    a part's terms are dealt out over its rows, so that no row is large: each holds those from its ``first_term`` on.
     """
 
     corpus: Sequence[str]
     doc_id: str
-    postings: DataFrame
-    digests: DataFrame
+    texts: DataFrame
 
     @classmethod
     def build(cls, documents: DataFrame, corpus: Sequence[str], doc_id: str, text: str) -> "TfidfIndex":
-        """Read the documents once. Each also gets its digest as a term, so that even an empty one is counted."""
-        digest = F.concat(F.lit(" "), F.md5(F.coalesce(text, F.lit(""))))
-        counted = materialize(term_counts(spread_by(documents, [doc_id]), [*corpus, doc_id], text, digest))
-        is_digest = F.col("term").startswith(" ")
-        digests = counted.where(is_digest).selectExpr(*corpus, doc_id, "term AS digest")
-        terms = counted.where(~is_digest)
-        # Most word pairs occur in a single document. Leaving them implicit shrinks the table that every posting joins.
-        shared = terms.groupBy(*corpus, "term").agg(F.count("*").alias("frequency")).where("frequency > 1")
-        if corpus:
-            sized = look_up(terms, digests.groupBy(*corpus).agg(F.count("*").alias("corpus_size")), corpus)
-        else:
-            sized = terms.withColumn("corpus_size", F.lit(digests.count()))
-        weighted = (
-            look_up(sized, shared, [*corpus, "term"], "left")
-            .fillna(1, "frequency")
-            .withColumn("idf", F.expr("ln((1 + corpus_size) / (1 + frequency)) + 1"))
-            .transform(_unit_length, [doc_id])
+        """Tokenise the documents once. Even an empty one is counted, and rows with one id share their terms."""
+        keys, document = [*corpus, "part"], [*corpus, doc_id]
+        read = spread(documents.select(*document, text)).withColumn("digest", F.hash(F.coalesce(text, F.lit(""))))
+        tokenised = materialize(
+            _tokenised(read, [*document, "digest"], text).selectExpr(
+                *document, "digest", "2 * size(tokens) AS postings", "array_join(tokens, ' ') AS tokens"
+            )
         )
-        postings = weighted.select(doc_id, "term", *corpus, "term_count", "frequency", "idf", "weight")
-        return cls(corpus, doc_id, postings, digests)
+        sizes = tokenised.groupBy(*corpus).agg(
+            F.count_distinct(F.struct(doc_id, "digest")).alias("corpus_size"),
+            F.expr(f"sum(postings) DIV {POSTINGS_PER_PART} + 1 AS parts"),
+        )
+        texts = _per_corpus(tokenised, sizes, corpus).selectExpr(
+            *document, f"pmod(xxhash64({doc_id}), parts) AS part", "parts", "corpus_size", "nullif(tokens, '') tokens"
+        )
+
+        def annotate(rows: pa.Table, totals: pa.Table) -> pa.Table:
+            part = _Part(rows, doc_id)
+            frequency = part.holders.copy()
+            if len(totals):
+                listed = pc.list_flatten(totals.sort_by("bucket")["frequencies"]).to_numpy()
+                frequency[np.argsort(part.buckets(), kind="stable")] = listed
+            bounds = np.arange(len(rows) + 1) * len(frequency) // len(rows)
+            dealt = _lists(frequency, np.diff(bounds))
+            return part.rows.append_column("first_term", [bounds[:-1]]).append_column("frequencies", dealt)
+
+        # A corpus of a single part knows its frequencies already.
+        shared = _frequencies(texts.where("parts > 1") if corpus else texts, corpus, doc_id)
+        schema = _schema(texts, texts.columns, "first_term bigint, frequencies array<int>")
+        parts = texts.toDF(*texts.columns).groupBy(*keys).cogroup(shared.groupBy(*keys))
+        return cls(corpus, doc_id, parts.applyInArrow(annotate, schema))
+
+    @property
+    def postings(self) -> DataFrame:
+        """Each document's terms with their count, document frequency, idf and unit-length weight."""
+        corpus, doc_id = self.corpus, self.doc_id
+
+        def spell_out(rows: pa.Table) -> pa.Table:
+            part = _Part(rows, doc_id)
+            frequency, idf, weight = part.weights()
+            names = {doc_id: part.ids.take(part.doc), "term": part.vocabulary().take(part.term)}
+            counts = {"term_count": part.count, "frequency": frequency[part.term], "idf": idf[part.term]}
+            return pa.table(_repeated(rows, corpus, len(weight)) | names | counts | {"weight": weight})
+
+        added = "term string, term_count bigint, frequency bigint, idf double, weight double"
+        found = self.texts.groupBy(*corpus, "part").applyInArrow(
+            spell_out, _schema(self.texts, [*corpus, doc_id], added)
+        )
+        return found.select(doc_id, "term", *corpus, "term_count", "frequency", "idf", "weight")
 
     def save(self, lake: Lake, name: str) -> None:
-        lake.write_all({f"{name}/postings": self.postings, f"{name}/digests": self.digests})
+        lake.write(f"{name}/texts", self.texts)
 
     @classmethod
     def load(cls, lake: Lake, name: str) -> "TfidfIndex":
-        digests = lake.read(f"{name}/digests")
-        *corpus, doc_id, _ = digests.columns
-        return cls(corpus, doc_id, lake.read(f"{name}/postings"), digests)
+        texts = lake.read(f"{name}/texts")
+        *corpus, doc_id = texts.drop(*LAYOUT).columns
+        return cls(corpus, doc_id, texts)
+
+
+def _leaders(products: np.ndarray, k: int, margin: float) -> np.ndarray:
+    """The places of the positive products within ``margin`` of the k-th highest, best first.
+
+    Ties go to the lowest id, so of equal products, such as those of many copies, only the first k can be hits.
+    """
+    floor = np.partition(products, -k)[-k] if len(products) > k else 0
+    places = np.flatnonzero(products > max(floor - margin, 0))
+    places = places[np.argsort(-products[places], kind="stable")]
+    return places[np.arange(len(places)) - np.searchsorted(-products[places], -products[places]) < k]
+
+
+def _search_part(part: _Part, asked: pa.Table, k: int) -> pa.Table:
+    """Add each question's leading ``ids`` and their ``products`` with its unscaled ``weights``, 0 for absent terms."""
+    _, idf, weight = part.weights()
+    terms, counts = asked["terms"].combine_chunks(), pc.list_flatten(asked["counts"]).to_numpy()
+    found = pc.index_in(terms.flatten(), part.vocabulary()).fill_null(len(idf)).to_numpy()
+    raw, holders = counts * np.append(idf, 0)[found], np.append(part.holders, 0)[found]
+    starts, sizes = np.searchsorted(part.term, found), terms.value_lengths().to_numpy()
+    is_named = part.ids.is_valid().to_numpy(zero_copy_only=False)
+    highest_idf = np.log(1 + part.rows["corpus_size"][0].as_py()) + 1
+    leaders, scores = [], []
+    for own in (slice(*bounds) for bounds in pairwise(np.append(0, np.cumsum(sizes)))):
+        held = holders[own]
+        postings = np.arange(held.sum()) + np.repeat(starts[own] + held - np.cumsum(held), held)
+        products = np.bincount(part.doc[postings], weight[postings] * np.repeat(raw[own], held), len(part.ids))
+        leaders.append(_leaders(products * is_named, k, _MARGIN * highest_idf * counts[own].sum()))
+        scores.append(products[leaders[-1]])
+    kept = list(map(len, leaders))
+    return (
+        asked.append_column("weights", _lists(raw, sizes))
+        .append_column("ids", _lists(part.ids.take(np.concatenate(leaders)), kept))
+        .append_column("products", _lists(np.concatenate(scores, dtype=float), kept))
+    )
 
 
 class Search:
-    """The search of an index for the ``k`` documents most similar to each question, by the MaxScore rule.
+    """The search of an index for the ``k`` documents most similar to each question.
 
-    A few promising documents are scored first, and the k-th best of them is a floor that every hit reaches. A term's
-    postings lie in *bands* of similar weight. The crowded, light bands that together could not lift a document to the
-    floor are *minor*: they only complete the scores of documents that other postings have brought near it. The result
-    is exact.
+    Each part meets its corpus's questions, follows the postings of their terms, and reports only its leaders. A
+    question's length depends on which of its terms any part knows, but scales all its scores alike, so it is applied
+    afterwards. The result is exact.
     """
 
     def __init__(self, index: TfidfIndex, questions: DataFrame, question_id: str, text: str, k: int, min_score: float):
-        self.doc_id, self.k, self.min_score = index.doc_id, k, min_score
-        self.term, self.question = [*index.corpus, "term"], [*index.corpus, question_id]
-        asked = materialize(term_counts(questions, self.question, text))
-        # Equal texts score equally and ties go to the lowest id, so of many copies only the first k can be hits.
-        contenders = top_k(index.digests, [*index.corpus, "digest"], [self.doc_id], k, "copy_no")
-        self.matches = materialize(
-            look_up(index.postings, asked.select(*self.term).distinct(), self.term, "left_semi")
-            .join(contenders, self.doc_id, "left_semi")
-            .selectExpr(*self.term, self.doc_id, "idf", "weight AS doc_weight", "floor(2 * log2(weight)) AS band")
+        corpus, doc_id, question = index.corpus, index.doc_id, [*index.corpus, question_id]
+        self.doc_id, self.question, self.k, self.min_score = doc_id, question, k, min_score
+        asked = materialize(
+            term_counts(questions, question, text)
+            .groupBy(*question)
+            .agg(F.expr("sort_array(collect_list((term, term_count))) AS counted"))
+            .selectExpr(*question, "counted.term AS terms", "counted.term_count AS counts")
         )
-        leaders = top_k(self.matches, self.term, [F.desc("doc_weight"), self.doc_id], k, "place")
-        leaders = leaders.groupBy(*self.term, "idf").agg(
-            F.expr(f"collect_list(({self.doc_id}, doc_weight)) AS leaders")
+        sizes = index.texts.groupBy(*corpus).agg(F.max("parts").alias("parts"))
+        tiles = F.expr(f"count(*) DIV {QUESTIONS_PER_TILE} + 1 AS tiles")
+        crowded = asked.groupBy(*corpus).agg(tiles).where("tiles > 1")
+        down, across = (
+            _per_corpus(side, crowded, corpus, "left").fillna(1, "tiles")
+            for side in (index.texts, _per_corpus(asked, sizes, corpus))
         )
-        weighted = materialize(_unit_length(look_up(asked, leaders, self.term), self.question))
-        self.planned = materialize(self._plan(weighted))
-
-    def _floors(self, weighted: DataFrame) -> DataFrame:
-        pair, product = [*self.question, self.doc_id], F.expr("sum(weight * doc_weight) AS score")
-        promising = weighted.select(*self.question, "weight", F.inline("leaders")).groupBy(*pair).agg(product)
-        assured = F.get(F.sort_array(F.collect_list("score"), asc=False), self.k - 1)
-        return (
-            top_k(promising, self.question, [F.desc("score"), self.doc_id], SEEDS_PER_HIT * self.k, "place")
-            .join(weighted, self.question)
-            .join(self.matches, [*self.term, self.doc_id])
-            .groupBy(*pair)
-            .agg(product)
-            .groupBy(*self.question)
-            .agg((F.greatest(assured, F.lit(self.min_score)) - _MARGIN).alias("floor"))
+        down = down.selectExpr("*", "explode(sequence(0L, tiles - 1)) AS tile")
+        across = across.selectExpr(
+            "*", "explode(sequence(0L, parts - 1)) AS part", f"pmod(xxhash64({question_id}), tiles) AS tile"
         )
 
-    def _plan(self, weighted: DataFrame) -> DataFrame:
-        """Each question's bands. Those that save most postings for what they add to the bound become minor first, but
-        within a term always from the lightest up, so that its minor postings are bounded by its last minor band.
-        """
-        bands = self.matches.groupBy(*self.term, "band").agg(
-            F.count("*").alias("postings"), F.max("doc_weight").alias("best")
-        )
-        upwards = Window.partitionBy(*self.question, "term").orderBy("band")
-        by_saving = Window.partitionBy(*self.question).orderBy(F.desc("saving"), "term", "band")
-        return (
-            look_up(weighted.drop("leaders", "idf"), bands, self.term)
-            .join(self._floors(weighted), self.question)
-            .withColumn("added", F.col("weight") * (F.col("best") - F.lag("best", 1, 0.0).over(upwards)))
-            .withColumn("saving", F.min(F.try_divide("postings", "added")).over(upwards))
-            .withColumn("is_minor", F.sum("added").over(by_saving) < MINOR_SHARE * F.col("floor"))
-        )
+        def search(rows: pa.Table, wanted: pa.Table) -> pa.Table:
+            if not (len(rows) and len(wanted)):
+                return pa.table({})
+            return _search_part(_Part(rows, doc_id), wanted, k).select([*question, "weights", "ids", "products"])
 
-    def partial_scores(self) -> DataFrame:
-        """The questions and documents that share a posting which is not minor, with their ``major_score``."""
-        band = [*self.term, "band"]
-        major = self.planned.where("NOT is_minor").withColumn("parts", F.ceil(F.col("postings") / POSTINGS_PER_PART))
-        postings = look_up(self.matches, major.select(*band, "parts").distinct(), band)
-        return (
-            major.withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
-            .join(postings.withColumn("part", F.pmod(F.xxhash64(self.doc_id), "parts")), [*band, "part"])
-            .groupBy(*self.question, self.doc_id)
-            .agg(F.expr("sum(weight * doc_weight) AS major_score"))
-        )
+        added = f"weights array<double>, ids array<{dict(index.texts.dtypes)[doc_id]}>, products array<double>"
+        grid = down.groupBy(*corpus, "part", "tile").cogroup(across.groupBy(*corpus, "part", "tile"))
+        self.leaders = materialize(grid.applyInArrow(search, _schema(asked, question, added)))
 
     def candidates(self) -> DataFrame:
-        """The pairs that could still reach the floor, with their question's ``minor_terms``."""
-        terms = self.planned.groupBy(*self.question, "floor", "term", "weight").agg(
-            F.expr("max(IF(is_minor, best, 0)) AS bound")
+        """The leaders, with their ``score``, that reach the floor: a hit is as good as the k-th best part's first."""
+        lengths = (
+            self.leaders.selectExpr(*self.question, "posexplode(weights) AS (place, weight)")
+            .where("weight > 0")
+            .groupBy(*self.question, "place")
+            .agg(F.max("weight").alias("weight"))
+            .groupBy(*self.question)
+            .agg(F.expr("sqrt(sum(weight * weight)) AS length"))
         )
-        remainders = terms.groupBy(*self.question).agg(
-            F.expr("max(floor) - sum(weight * bound) AS needed"),
-            F.expr("collect_list(IF(bound > 0, struct(term, weight, bound), NULL)) AS minor_terms"),
+        firsts = self.leaders.selectExpr(*self.question, "get(products, 0) AS floor")
+        floors = top_k(firsts, self.question, [F.desc("floor")], self.k, "place").where(F.col("place") == self.k)
+        return (
+            self.leaders.selectExpr(*self.question, f"inline(arrays_zip(ids, products)) AS ({self.doc_id}, product)")
+            .transform(look_up, lengths.join(floors, self.question, "left"), self.question)
+            .where(F.expr("(product - coalesce(floor, 0)) / length") >= -_MARGIN)
+            .selectExpr(*self.question, self.doc_id, "product / length AS score")
+            .where(F.col("score") >= self.min_score)
         )
-        return look_up(self.partial_scores(), remainders, self.question).where("major_score >= needed")
 
     def hits(self) -> DataFrame:
         """Each question's hits as (hit_rank, document id, score)."""
-        scores = (
-            self.candidates()
-            .selectExpr(*self.question, self.doc_id, "major_score", "inline_outer(minor_terms)")
-            .join(self.matches, [*self.term, self.doc_id], "left")
-            .groupBy(*self.question, self.doc_id)
-            .agg(F.expr("max(major_score) + sum(IF(doc_weight <= bound, weight * doc_weight, 0)) AS score"))
-            .where(F.col("score") >= self.min_score)
-        )
         best_first = [F.rint(F.col("score") * 10**SCORE_DECIMALS).desc(), self.doc_id]
-        ranked = top_k(scores, self.question, best_first, self.k, "hit_rank")
+        ranked = top_k(self.candidates(), self.question, best_first, self.k, "hit_rank")
         return ranked.select(*self.question, "hit_rank", self.doc_id, "score")

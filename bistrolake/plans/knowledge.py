@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bistrolake.operators.tfidf import Search, TfidfIndex
+from bistrolake.operators.tfidf import LAYOUT, Search, TfidfIndex
 from bistrolake.plans.reviews import clean_reviews
 from bistrolake.registry import job
 from bistrolake.schemas import VENUE
@@ -43,6 +43,7 @@ def _chunk_index(tables: Tables) -> TfidfIndex:
 
 def stored_index(lake: Lake, name: str, provenance: dict, build: Callable[[], TfidfIndex]) -> TfidfIndex:
     """The index ``name`` of the lake, built first unless it is there and was made from the same files and settings."""
+    provenance = provenance | {"layout": LAYOUT}
     if lake.note(f"{name}/provenance.json") != provenance:
         lake.write_note(f"{name}/provenance.json", {})
         build().save(lake, name)
