@@ -18,3 +18,22 @@ def test_frequencies_are_added_up_over_parts_and_stored_without_a_row_per_postin
     assert (postings.frequency == postings.groupby("term").term.transform("size")).all()
     assert postings.query("term == 'arroz negro'").doc.sort_values().tolist() == [0, 1, 6, 7]
     assert postings.query("doc == 3")[["term", "term_count", "weight"]].values.tolist() == [["jamon", 2, 1]]
+
+
+def test_a_venue_s_parts_report_only_their_leaders_and_divided_venues_score_alike(monkeypatch):
+    passages = [*((1, f"a{number}", text) for number, text in enumerate(TEXTS)), (2, "b", "arroz"), (3, "c", None)]
+    documents = frame("venue int, chunk string, text string", passages)
+    prompts = [(venue, text, text) for venue in (1, 2, 3, 4) for text in ("arroz negro", "jamon y sepia", "nada")]
+    questions = frame("venue int, prompt string, text string", prompts)
+
+    def search() -> tfidf.Search:
+        index = tfidf.TfidfIndex.build(documents, ["venue"], "chunk", "text")
+        return tfidf.Search(index, questions, "prompt", "text", 2, 0.05)
+
+    whole = search()
+    assert max(rows_of(whole.leaders, "size(ids)")) == (2,)
+    hits = rows_of(whole.hits())
+    assert [(venue, chunk) for venue, _, _, chunk, _ in hits] == [(1, "a1"), (1, "a6"), (1, "a3"), (1, "a2"), (2, "b")]
+    monkeypatch.setattr(tfidf, "POSTINGS_PER_PART", 5)
+    monkeypatch.setattr(tfidf, "QUESTIONS_PER_TILE", 1)
+    assert rows_of(search().hits()) == [(*hit, pytest.approx(score)) for *hit, score in hits]
