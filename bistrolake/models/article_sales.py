@@ -14,7 +14,7 @@ from bistrolake.operators.ordered import number_rows, top_k
 from bistrolake.operators.reshape import melt, union_all
 from bistrolake.operators.skew import look_up
 from bistrolake.operators.splits import require_train_before_test
-from bistrolake.plans.article_panel import PANEL_KEY, article_names, with_memory, zero_filled_panel
+from bistrolake.plans.article_panel import PANEL_KEY, PERIOD, article_names, with_memory, zero_filled_panel
 from bistrolake.plans.periods import PERIOD_DRIVERS, WEEK_DAYS, period_drivers
 from bistrolake.plans.weather import PLAUSIBLE_WEATHER, report_sensor_faults
 from bistrolake.registry import job
@@ -46,9 +46,21 @@ def _panel_and_drivers(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     )
 
 
+def _with_drivers(rows: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Add each period's drivers, looked up in a map per venue, which is as long as the calendar.
+
+    A join by period would scatter an article's rows over all tasks, and the wide sums that the models take per article
+    would then be shuffled once for every row.
+    """
+    period, values = F.struct(*PERIOD), F.struct(*drivers.drop(*VENUE_PERIOD).columns)
+    packed = drivers.groupBy(*VENUE).agg(F.map_from_entries(F.collect_list(F.struct(period, values))).alias("drivers"))
+    found = look_up(rows, packed, VENUE, "left").withColumn("drivers", F.try_element_at("drivers", period))
+    return found.select(*rows.columns, "drivers.*")
+
+
 def _split(remembered: DataFrame, drivers: DataFrame) -> DataFrame:
     """All articles of a venue share one cut. The first period has no memory and is left out."""
-    rows = remembered.where("period_index BETWEEN 1 AND period_count - 1").join(drivers, VENUE_PERIOD, "left")
+    rows = _with_drivers(remembered.where("period_index BETWEEN 1 AND period_count - 1"), drivers)
     return rows.withColumn("is_test", F.expr(f"period_index >= period_count - {TEST_PERIODS}"))
 
 
