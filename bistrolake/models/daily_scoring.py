@@ -20,6 +20,8 @@ from bistrolake.models.daily_forecast import (
     with_known_inputs,
 )
 from bistrolake.models.pooled import PooledModel
+from bistrolake.operators.reshape import join_null_safe
+from bistrolake.plans.daily import SERVICE_DAYS
 from bistrolake.plans.daily_features import with_memory, with_weather_flags
 from bistrolake.plans.weather import PLAUSIBLE_WEATHER, WEATHER_MEASURES, clean_weather, with_weather_outlook
 from bistrolake.registry import job
@@ -36,6 +38,7 @@ ALL_MODELS = (*NEXT_DAY_MODELS, REVENUE_LONG_RANGE, TICKET_LONG_RANGE)
 MEMORY_REACH_DAYS = 3
 DAYS_AHEAD = 30
 
+ALL_MEMORY = MEMORY["revenue"] | MEMORY["ticket_avg"]
 TARGET_DAY = ["venue_id", "target_date"]
 EVENT_INPUTS = ["has_event", "event_intensity"]
 OVERRIDABLE = {name: "double" for name in WEATHER_MEASURES} | {"has_event": "boolean", "event_intensity": "int"}
@@ -46,12 +49,6 @@ _WARNINGS = """array_compact(array(
     IF(weather_source = 'climatology', 'uses the usual weather of the season, not a forecast', NULL)))"""
 
 
-def _saved_models(tables: Tables, lake: Lake) -> list[PooledModel]:
-    untrained = {model.target for model in ALL_MODELS if not PooledModel.is_saved(lake.spark, model.path(lake))}
-    history = daily_history(tables, *sorted(untrained)) if untrained else None
-    return in_parallel(lake.spark, [partial(model.saved, lake, history) for model in ALL_MODELS])
-
-
 def _require_plausible(name: str, value: float | None) -> None:
     """The models would take such a value for a sensor fault and ignore it, so it is refused instead."""
     low, high = PLAUSIBLE_WEATHER.get(name, (value, value))
@@ -87,31 +84,45 @@ def _override(days: DataFrame, overrides: DataFrame | None, columns: list[str],
     )
 
 
-def scoring_inputs(
-    tables: Tables,
-    days_ahead: int,
-    weather_overrides: DataFrame | None = None,
-    event_overrides: DataFrame | None = None,
-) -> DataFrame:
-    """The model inputs of every service day, and of the ``days_ahead`` calendar days after each venue's last.
+def past_and_coming_days(tables: Tables, days_ahead: int) -> DataFrame:
+    """Every service day and the ``days_ahead`` calendar days after each venue's last, with all that is known of them.
 
-    One empty day is put after each series to receive its latest memory, and all future dates share that memory.
-    No forecast is therefore built on another, or depends on which other dates are asked for.
+    The first future date receives the series' latest memory, and all future dates share that memory. No forecast is
+    therefore built on another, or depends on which other dates are asked for. The memory is most of a row, so it is
+    added after the joins.
     """
-    sales = materialize(sales_series(tables["tickets"], MEMORY))
-    next_days = sales.groupBy(*VENUE).agg(F.date_add(F.max("service_date"), 1).alias("service_date"))
-    series = sales.unionByName(next_days.withColumn("is_future", F.lit(True)), allowMissingColumns=True)
-    last_date = F.date_add("service_date", F.when(F.col("is_future"), days_ahead - 1).otherwise(0))
-    mode = f"""CASE WHEN is_future IS NULL THEN 'historical'
-        WHEN datediff(target_date, service_date) < {MEMORY_REACH_DAYS} THEN 'forecast' ELSE 'long_range' END"""
-    days = (
-        with_memory(series, MEMORY["revenue"] | MEMORY["ticket_avg"])
-        .withColumn("target_date", each_day(F.col("service_date"), last_date))
-        .withColumn("forecast_mode", F.expr(mode))
-        .withColumns({"service_date": F.col("target_date"), "weather_date": F.col("target_date")})
+    sales = materialize(sales_series(tables["tickets"], MEMORY).drop("ticket_mean", "ticket_std"))
+    coming = (
+        sales.groupBy(*VENUE)
+        .agg(F.max("service_date").alias("last_date"))
+        .withColumn("service_date", each_day(F.col("last_date"), F.date_add("last_date", days_ahead)))
+        .selectExpr(*VENUE_DAY, "datediff(service_date, last_date) AS days_after")
+        .where("days_after > 0")
     )
-    days = with_weather_outlook(materialize(days), clean_weather(tables["weather_days"]), tables["text_files"])
-    days = with_known_inputs(days, tables)
+    days = sales.withColumn("days_after", F.lit(0)).unionByName(coming, allowMissingColumns=True)
+    days = days.withColumn("weather_date", F.col("service_date"))
+    days = with_weather_outlook(days, clean_weather(tables["weather_days"]), tables["text_files"])
+    places = {"day_no": SERVICE_DAYS.position(), "day_count": SERVICE_DAYS.overall(F.expr("count_if(days_after = 0)"))}
+    days = with_known_inputs(days.drop("weather_date"), tables).withColumns(places)
+    days = materialize(with_memory(days, ALL_MEMORY))
+    latest = days.where("days_after = 1").select(*VENUE, *ALL_MEMORY)
+    future = join_null_safe(days.where("days_after > 0").drop(*ALL_MEMORY), latest, VENUE)
+    return days.where("days_after = 0").unionByName(future)
+
+
+def observed_history(days: DataFrame) -> DataFrame:
+    """What the models learn from: the past ones of ``past_and_coming_days``, without any estimated weather."""
+    observed = {name: F.when(F.col("weather_source") == "historical_data", F.col(name)) for name in WEATHER_MEASURES}
+    return with_weather_flags(days.where("days_after = 0").withColumns(observed))
+
+
+def scoring_inputs(
+    days: DataFrame, weather_overrides: DataFrame | None = None, event_overrides: DataFrame | None = None
+) -> DataFrame:
+    """The ``target_date``, ``forecast_mode`` and model inputs of ``past_and_coming_days``, after any overrides."""
+    mode = f"""CASE WHEN days_after = 0 THEN 'historical'
+        WHEN days_after <= {MEMORY_REACH_DAYS} THEN 'forecast' ELSE 'long_range' END"""
+    days = days.withColumns({"target_date": F.col("service_date"), "forecast_mode": F.expr(mode)})
     days = _override(days, weather_overrides, WEATHER_MEASURES, weather_source="override")
     return with_weather_flags(_override(days, event_overrides, EVENT_INPUTS))
 
@@ -132,14 +143,10 @@ def daily_forecast_scoring(
     """
     _require_complete(weather_overrides, WEATHER_MEASURES)
     _require_complete(event_overrides, EVENT_INPUTS)
-    tables, lake = Tables(spark, data_dir), Lake(spark, output_dir)
-    days, (revenue_near, ticket_near, revenue_far, ticket_far) = in_parallel(
-        spark,
-        [
-            lambda: materialize(scoring_inputs(tables, days_ahead, weather_overrides, event_overrides)),
-            lambda: _saved_models(tables, lake),
-        ],
-    )
+    lake, known = Lake(spark, output_dir), past_and_coming_days(Tables(spark, data_dir), days_ahead)
+    history, days = observed_history(known), scoring_inputs(known, weather_overrides, event_overrides)
+    loads = [partial(model.saved, lake, history) for model in ALL_MODELS]
+    revenue_near, ticket_near, revenue_far, ticket_far = in_parallel(spark, loads)
 
     def scored(rows: DataFrame, revenue: PooledModel, ticket: PooledModel) -> DataFrame:
         return ticket.predict(revenue.predict(rows, "predicted_revenue"), "predicted_ticket_avg")

@@ -100,6 +100,7 @@ def test_scoring_covers_history_and_the_next_month(outcome, medium_dir):
 @pytest.mark.job("daily_forecast_scoring")
 def test_rescoring_uses_the_saved_models_and_only_overridden_dates_move(spark, outcome, medium_dir, monkeypatch):
     monkeypatch.setattr(daily_scoring, "daily_history", None)
+    monkeypatch.setattr(daily_scoring, "observed_history", lambda days: None)
     tomorrow = outcome.rows.query("venue_id == 2 and forecast_mode == 'forecast'").target_date.min()
     key = "venue_id bigint, target_date date"
     storm = frame(f"{key}, {', '.join(f'{name} double' for name in WEATHER_MEASURES)}", [(2, tomorrow, *[9.0] * 7)])
