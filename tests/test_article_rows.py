@@ -32,3 +32,9 @@ def test_each_row_gets_its_period_s_drivers_without_scattering_a_venue(panel_and
         (venue, n, 10 * venue + n if n < 9 else 0) for venue in (1, 2) for n in range(1, 10) for _ in range(3)
     ]
     assert len({(row.venue_id, row.task) for row in rows}) == 2
+
+
+def test_the_sums_of_an_article_s_effect_come_from_one_file(spark, panel_and_drivers, monkeypatch):
+    monkeypatch.setattr(article_sales, "_panel_and_drivers", lambda spark, data_dir: panel_and_drivers)
+    _, rows = article_sales.model_rows(spark, "unread")
+    assert len(set(rows_of(rows.where("NOT is_test"), "venue_id", "article_code", "input_file_name()"))) == 2 * 3
