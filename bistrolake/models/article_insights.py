@@ -8,6 +8,7 @@ from bistrolake.models.article_effects import INPUTS, EffectsModel
 from bistrolake.models.article_sales import PACE_MEMORY, SPEC, model_rows
 from bistrolake.models.pooled import RIDGE, Levels, fit_regressors, with_prediction
 from bistrolake.operators.association import rank_correlation
+from bistrolake.operators.boosting import BoostedTrees
 from bistrolake.operators.metrics import forecast_errors
 from bistrolake.operators.ordered import top_k
 from bistrolake.operators.permutation import additive_trials, importance_table
@@ -34,8 +35,8 @@ def _leaderboard(rows: DataFrame, max_rounds: int, seed: int) -> list[dict]:
     }
     candidates = {
         "ridge": ("linear", RIDGE),
-        "boosting": ("boosting", boosting | {"maxDepth": 4}),
-        "boosting_regularised": ("boosting", boosting | cautious),
+        "boosting": ("block_boosting", boosting | {"maxDepth": 4}),
+        "boosting_regularised": ("block_boosting", boosting | cautious),
     }
     prepared = materialize(
         Levels.fit(SPEC, rows.where("NOT is_test"))
@@ -50,12 +51,13 @@ def _leaderboard(rows: DataFrame, max_rounds: int, seed: int) -> list[dict]:
     errors = forecast_errors(long, ["name", "is_test"], ["row_count", "mae", "rmse"], "units_per_day").collect()
     train, test = ({row.name: row for row in errors if row.is_test == side} for side in (False, True))
     baseline = test["ewma_3"].mae
+    rounds = {name: len(model.trees) for name, model in fitted.items() if isinstance(model, BoostedTrees)}
     return [
         {
             "model_name": name,
             "train_rows": train[name].row_count,
             "test_rows": test[name].row_count,
-            "rounds": getattr(fitted.get(name), "getNumTrees", None),
+            "rounds": rounds.get(name),
             "train_mae": train[name].mae,
             "test_mae": test[name].mae,
             "test_rmse": test[name].rmse,
