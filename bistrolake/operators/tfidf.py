@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from bistrolake.functions.text import unaccent
 from bistrolake.operators.ordered import top_k
-from bistrolake.operators.skew import look_up, spread
+from bistrolake.operators.skew import look_up
 from bistrolake.storage.lake import Lake
 from bistrolake.storage.scratch import materialize
 
@@ -144,9 +144,13 @@ class TfidfIndex(NamedTuple):
 
     @classmethod
     def build(cls, documents: DataFrame, corpus: Sequence[str], doc_id: str, text: str) -> "TfidfIndex":
-        """Tokenise the documents once. Even an empty one is counted, and rows with one id share their terms."""
+        """Tokenise the documents once. Even an empty one is counted, and rows with one id share their terms.
+
+        They are tokenised in the partitions that they come in, so ``spread`` a scan of few splits first. Counting the
+        partitions of any other input here would run its shuffles an extra time.
+        """
         keys, document = [*corpus, "part"], [*corpus, doc_id]
-        read = spread(documents.select(*document, text)).withColumn("digest", F.hash(F.coalesce(text, F.lit(""))))
+        read = documents.select(*document, text).withColumn("digest", F.hash(F.coalesce(text, F.lit(""))))
         tokenised = materialize(
             _tokenised(read, [*document, "digest"], text).selectExpr(
                 *document, "digest", "2 * size(tokens) AS postings", "array_join(tokens, ' ') AS tokens"

@@ -1,10 +1,10 @@
 """Passage retrieval over what is written about a venue, to ground answers to diners' questions."""
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bistrolake.operators.skew import spread
 from bistrolake.operators.tfidf import LAYOUT, Search, TfidfIndex
 from bistrolake.plans.reviews import clean_reviews
 from bistrolake.registry import job
@@ -85,6 +85,9 @@ def document_search(
 ) -> DataFrame:
     """The same search over one large shared corpus: the ``documents`` most similar to each ``benchmark`` text."""
     tables, lake = Tables(spark, data_dir), Lake(spark, output_dir)
-    build = partial(TfidfIndex.build, tables["documents"], [], "doc_id", "text")
+
+    def build() -> TfidfIndex:
+        return TfidfIndex.build(spread(tables["documents"].select("doc_id", "text")), [], "doc_id", "text")
+
     index = stored_index(lake, "indexes/documents", tables.provenance("documents"), build)
     return Search(index, tables["benchmark"], "item_id", "text", hits, min_score).hits()
